@@ -151,14 +151,14 @@ def _track(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made feed, audit, report or model, and show it or write it as Parquet."""
-    result = _queries()[args.name](spark, args.source)
+    result = ready_made_queries()[args.name](spark, args.source)
     if args.out is None:
         return result
     result.write.parquet(args.out)
     return None
 
 
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
         for module in _QUERY_MODULES
@@ -232,7 +232,7 @@ def _parser() -> ArgumentParser:
     command(_stream, source, scope, ledger, inbox)
     command(_track, inbox, out).add_argument("table", choices=_TRACKERS)
     query = command(_query)
-    query.add_argument("name", choices=sorted(_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--source", required=True, help="folder of Parquet tables")
     query.add_argument("--out", help="new folder for the result; default: show the first rows")
     return parser

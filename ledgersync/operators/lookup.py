@@ -16,7 +16,7 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "l
     aggregate is already partitioned by its keys, so in a plain join one task would get all rows
     of a hot key. Restating the keys hides that partitioning and reshuffles the summary alone.
     """
-    return rows.join(summary.withColumns({key: F.coalesce(key, key) for key in on}), list(on), how)
+    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in on}), list(on), how)
 
 
 def as_of_join(

@@ -52,7 +52,8 @@ def accumulate(
     up to the previous row if ``include_current`` is false. The input is computed at once.
     """
     sliced = materialize(_slices(rows, [*by, *order]), "slices")
-    sliced = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
+    # Without groups, all rows form one; a constant would turn the joins on it into loops.
+    sliced = sliced.withColumn("_group", F.struct(*by) if by else F.isnull("_slice"))
     so_far = (
         Window.partitionBy("_slice", *by)
         .orderBy(*order)

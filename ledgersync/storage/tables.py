@@ -88,10 +88,12 @@ class TableSet:
     def write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the folders to `commit`.
 
-        A partitioned table gets no data file and returns no folder if there are no rows.
+        A partitioned table gets no file and returns no folder if there are no rows.
         """
         write = uuid4().hex
         writer = rows.selectExpr(*typed(table.schema)).write.partitionBy(*table.partition_by)
+        # The commit says that a write is complete, so no marker file is needed.
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(f"{self.root}/{table.name}/write={write}")
         return self._root.glob(table.folder_pattern(write))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersync.functions.columns import all_present, ddl
+from ledgersync.functions.columns import all_present
 from ledgersync.functions.dates import epoch_micros, seconds_between
 from ledgersync.plans.joins import INVOICE_KEY, LINE_KEY
 from ledgersync.plans.scope import is_return
@@ -53,19 +53,24 @@ def stream_return_matches(
     Spark does not split a hot key of a streaming join, so the returns of a transaction are dealt
     out to ``salts`` tasks and its invoices are copied to each. Keep that number across restarts.
     """
-    returns = movements.where(is_return()).select(*LINE_KEY, "qty_milli", "posted_at")
-    returns = returns.withColumn("salt", (F.rand() * salts).cast("int"))
-    invoices = invoices.where(all_present(INVOICE_KEY))
-    invoices = invoices.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    ticks = _read_ticks(target)
-    returns = _watermarked(returns, ticks.withColumn("salt", F.lit(-1))).alias("r")
-    invoices = _watermarked(invoices, ticks.withColumn("salt", F.lit(-2))).alias("i")
+    # Rows without a key, ticks among them, get salts that the other side never has.
+    has_key, lot = all_present(INVOICE_KEY), (F.rand() * salts).cast("int")
+    return_salt = lot + F.when(has_key, 0).otherwise(salts)
+    invoice_salts = F.when(has_key, F.lit(list(range(salts)))).otherwise(F.array(lot - salts))
+    returns = (
+        _with_ticks(movements.select(*LINE_KEY, "qty_milli", "posted_at"), target)
+        .where(is_return() | F.isnull("qty_milli"))
+        .withColumn("salt", return_salt)
+        .alias("r")
+    )
+    invoices = _with_ticks(invoices, target).withColumn("salt", invoice_salts)
+    invoices = invoices.withColumn("salt", F.explode("salt")).alias("i")
 
     # Spark frees its state by the range on the watermarked times. Days on those can be an hour
     # short in the session's zone, so the range is generous and the exact test stands beside it.
     reach, returned = F.lit(MAX_WAIT + timedelta(hours=3)), F.col("r.instant")
     conditions = [
-        *(F.col(f"r.{key}") == F.col(f"i.{key}") for key in (*INVOICE_KEY, "salt")),
+        *(F.col(f"r.{key}").eqNullSafe(F.col(f"i.{key}")) for key in (*INVOICE_KEY, "salt")),
         F.col("i.instant").between(returned - reach, returned + reach),
         F.abs(F.col("i.posted_at") - F.col("r.posted_at")) <= F.lit(MAX_WAIT),
     ]
@@ -93,14 +98,13 @@ def declare_complete(target: TableSet, until: datetime) -> None:
     tick.write.mode("append").parquet(f"{target.root}/{_TICKS}")
 
 
-def _read_ticks(target: TableSet) -> DataFrame:
-    Folder(target.spark, target.root).make(_TICKS)
-    ticks = target.spark.readStream.schema(ddl(_TICK_SCHEMA)).parquet(f"{target.root}/{_TICKS}")
-    return ticks.withColumns({key: F.lit(0).cast("bigint") for key in INVOICE_KEY})
-
+def _with_ticks(rows: DataFrame, target: TableSet) -> DataFrame:
+    """Rows and ticks under one watermark. A tick is a row with nothing but a posting time.
 
-def _watermarked(rows: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Rows and ticks under one watermark. A tick has a salt of its own and so matches nothing."""
-    timed = rows.unionByName(ticks, allowMissingColumns=True)
-    timed = timed.withColumn("instant", F.timestamp_micros(epoch_micros("posted_at")))
+    Ticks are read under the schema of the rows. Were their nulls literals, Spark would fold them
+    into the join in a batch that brings only ticks, and misread the rows waiting in its state.
+    """
+    Folder(target.spark, target.root).make(_TICKS)
+    ticks = target.spark.readStream.schema(rows.schema).parquet(f"{target.root}/{_TICKS}")
+    timed = rows.union(ticks).withColumn("instant", F.timestamp_micros(epoch_micros("posted_at")))
     return timed.withWatermark("instant", f"{DISORDER.total_seconds():.0f} seconds")

@@ -23,6 +23,12 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.select(*columns or "*").collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan in full; after an action on ``frame``, the one that really ran."""
+    mode = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return frame._jdf.queryExecution().explainString(mode)
+
+
 def assert_same(actual: DataFrame, expected: duckdb.DuckDBPyRelation, tolerance: float = 0) -> None:
     """Equal column names, types and rows. Doubles are equal to the bit, or within a tolerance."""
     ours, theirs = actual.toArrow(), expected.to_arrow_table()
