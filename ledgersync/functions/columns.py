@@ -28,7 +28,7 @@ def typed(schema: Schema) -> list[str]:
 
 def all_present(values: Iterable[ColumnOrName]) -> Column:
     """True where none of the values is null; unlike ``dropna``, this reaches the scan."""
-    return reduce(and_, (as_column(value).isNotNull() for value in values))
+    return reduce(and_, (as_column(value).isNotNull() for value in values), F.lit(True))
 
 
 def total(value: ColumnOrName, where: Column | None = None) -> Column:

@@ -19,18 +19,27 @@ def key_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
-def to_date(date_key: ColumnOrName) -> Column:
-    """The day that a key names; null unless it has eight digits and the day exists.
+def is_valid_date(date_key: str = "date_key") -> Column:
+    """Whether the key has eight digits and names a real day; null for a null key.
 
-    Counting months and days never raises and spares a text parse per row. An impossible day
-    such as 30 February spills into the next month, which the last test catches.
+    Whole-number arithmetic, which is several times faster than trying to parse the key as text.
     """
-    key = as_column(date_key)
-    year, month, day = (key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100
-    first = F.add_months(F.lit(date(2000, 1, 1)), (year - 2000) * 12 + (month - 1))
-    counted = F.date_add(first, day - 1)
-    well_formed = key.between(1000_01_01, 9999_12_31) & month.between(1, 12)
-    return F.when(well_formed & (F.dayofmonth(counted) == day), counted)
+    year, month, day = _date_parts(date_key)
+    is_leap = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
+    last_day = f"if({month} = 2, if({is_leap}, 29, 28), if({month} IN (4, 6, 9, 11), 30, 31))"
+    return F.expr(
+        f"{date_key} >= 10000000 AND {date_key} <= 99999999"
+        f" AND {month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= {last_day}"
+    )
+
+
+def to_date(date_key: str = "date_key") -> Column:
+    """The day that a key names; null unless it `is_valid_date`."""
+    return F.when(is_valid_date(date_key), F.expr(f"make_date({', '.join(_date_parts(date_key))})"))
+
+
+def _date_parts(date_key: str) -> tuple[str, str, str]:
+    return f"({date_key} div 10000)", f"({date_key} div 100 % 100)", f"({date_key} % 100)"
 
 
 def to_date_key(day: ColumnOrName) -> Column:
@@ -43,8 +52,9 @@ def date_key_text(date_key: ColumnOrName) -> Column:
 
 def parse_date(text: ColumnOrName) -> Column:
     """A date from ``yyyyMMdd`` or ``yyyy-MM-dd`` text; null for anything else."""
-    spelled = F.regexp_extract(text, r"\A([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})\z", 1)
-    return to_date(F.translate(spelled, "-", "").try_cast("int"))
+    iso = F.regexp_replace(text, r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
+    is_spelled_out = as_column(text).rlike(r"\A[1-9][0-9]{3}(-?)[0-9]{2}\1[0-9]{2}\z")
+    return F.when(is_spelled_out, iso.try_cast("date"))
 
 
 def iso_date(day: ColumnOrName) -> Column:
@@ -65,13 +75,13 @@ def month_label(day: ColumnOrName) -> Column:
     return F.coalesce(F.substring(iso_date(day), 1, 7), F.lit(UNKNOWN_MONTH))
 
 
-def is_valid_time(time_s: ColumnOrName) -> Column:
-    return F.coalesce(as_column(time_s).between(0, SECONDS_PER_DAY - 1), F.lit(False))
+def is_valid_time(time_s: str = "time_s") -> Column:
+    return F.col(time_s).between(0, SECONDS_PER_DAY - 1)
 
 
-def event_time(date_key: ColumnOrName = "date_key", time_s: ColumnOrName = "time_s") -> Column:
+def event_time(date_key: str = "date_key", time_s: str = "time_s") -> Column:
     """Date and time as a timestamp without zone; null unless both are valid."""
-    moment = to_date(date_key).cast("timestamp_ntz") + as_column(time_s).cast("interval second")
+    moment = to_date(date_key).cast("timestamp_ntz") + F.col(time_s).cast("interval second")
     return F.when(is_valid_time(time_s), moment)
 
 

@@ -156,6 +156,6 @@ def _exported(rows: DataFrame, rows_per_file: int) -> DataFrame:
     if sheets.export_sheet(rows, path, rows_per_file):
         cells = sheets.read_cells(spark, path)
     else:
-        cells = empty_frame(spark, sheets.REJECTED.schema)
+        cells = empty_frame(spark, sheets.CELL_SCHEMA)
     numbers = {name: F.col(name).cast("double") for name in ("quantity", "total_value")}
     return cells.withColumns(numbers).fillna("")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import ddl
+from ledgersync.functions.columns import all_present, ddl
 from ledgersync.functions.dates import parse_date
 from ledgersync.operators.running import numbered
 from ledgersync.plans.feeds import FEED_SCHEMA, SALES, SHEET_SCHEMA, delivery_order
@@ -25,8 +25,9 @@ ROWS_PER_CHUNK = 100
 
 CURSOR_COLUMNS = ("col_date", "col_time", "col_nfno")
 IMPORTED = Table("imported", SHEET_SCHEMA)
-# Kept as text, so that whoever repairs a record sees what it said.
-REJECTED = Table("quarantine", dict.fromkeys(SHEET_SCHEMA, "string"))
+# The cells are also kept as text, so that whoever repairs a record sees what it said.
+REJECTED = Table("quarantine", {**SHEET_SCHEMA, "cells": "array<string>"})
+CELL_SCHEMA = dict.fromkeys(SHEET_SCHEMA, "string")
 CHUNK_SCHEMA = {**FEED_SCHEMA, "feed": "string", "position": "bigint", "chunk": "bigint"}
 
 
@@ -71,40 +72,27 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     Reading fails on a header that differs from the sheet's, and on a record of another length.
     """
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(ddl(REJECTED.schema)).options(**_CSV_OPTIONS, **strict).csv(path)
-
-
-def typed_cells(cells: DataFrame) -> DataFrame:
-    """Give dates and numbers their types back, and add whether the record has a cursor key."""
-    columns = (_typed_cell(name).alias(name) for name in SHEET_SCHEMA)
-    return cells.select(*columns, _has_cursor_key().alias("accepted"))
+    return spark.read.schema(ddl(CELL_SCHEMA)).options(**_CSV_OPTIONS, **strict).csv(path)
 
 
 def import_sheet(cells: DataFrame, target: TableSet) -> DataFrame:
     """Store records with a cursor key in a typed table and the others in a quarantine.
 
-    Both tables replace an earlier import together. Returns all records, typed and marked.
+    Both tables replace an earlier import together. Returns all records, typed, with ``accepted``.
     """
-    cells = materialize(cells, "cells")
-    accepted = target.write(IMPORTED, typed_cells(cells).where("accepted"))
-    rejected = target.write(REJECTED, cells.where(~_has_cursor_key()))
-    target.commit(accepted + rejected, target.folders(IMPORTED) + target.folders(REJECTED))
-    imported = target.read(IMPORTED).withColumn("accepted", F.lit(True))
-    return imported.unionByName(typed_cells(target.read(REJECTED)))
+    has_key = all_present(CURSOR_COLUMNS)
+    typed = cells.select(*map(_typed_cell, SHEET_SCHEMA), F.array(*SHEET_SCHEMA).alias("cells"))
+    typed = materialize(typed.withColumn("cells", F.when(~has_key, F.col("cells"))), "sheet")
+    target.replace_all([(IMPORTED, typed.where(has_key)), (REJECTED, typed.where(~has_key))])
+    stored = target.read(IMPORTED).unionByName(target.read(REJECTED).drop("cells"))
+    return stored.withColumn("accepted", has_key)
 
 
 def _typed_cell(name: str) -> Column:
     kind = SHEET_SCHEMA[name]
-    if kind == "date":
-        return parse_date(name)
-    value = F.col(name).try_cast(kind)
-    if kind == "string" or name in CURSOR_COLUMNS:
-        return value
-    # An unreadable key sends its record to the quarantine. Any other would vanish unnoticed.
-    unreadable = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), name))
-    return F.when(F.col(name).isNotNull(), F.coalesce(value, unreadable))
-
-
-def _has_cursor_key() -> Column:
-    day, time, invoice = (_typed_cell(name).isNotNull() for name in CURSOR_COLUMNS)
-    return day & time & invoice
+    value = parse_date(name) if kind == "date" else F.col(name).try_cast(kind)
+    if kind in ("bigint", "double") and name not in CURSOR_COLUMNS:
+        # An unreadable key sends its record to the quarantine; an amount would vanish unnoticed.
+        unreadable = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), name))
+        value = F.when(F.col(name).isNotNull(), F.coalesce(value, unreadable))
+    return value.alias(name)

@@ -8,8 +8,7 @@ from ledgersync.jobs.sync import up_to
 from ledgersync.plans.feeds import FEEDS, SALES, Feed, narrow_to_window
 from ledgersync.plans.scope import Scope
 from ledgersync.sources.tables import Sources
-from ledgersync.storage.ledger import BATCHES, CURSORS, Ledger, Tracking, high_water_marks
-from ledgersync.storage.tables import clustered
+from ledgersync.storage.ledger import CURSORS, Ledger, Tracking, high_water_marks
 
 # Up to this many stores are named in a filter on the scan; beyond it the join alone selects.
 MAX_STORES_IN_FILTER = 1000
@@ -24,11 +23,11 @@ def sync_stores(
     Commits and ``until`` work as in `jobs.sync.sync`.
     """
     ledger.expect(Tracking.STORE_CURSORS)
-    earlier = set(ledger.tables.folders(CURSORS))
+    scope, earlier = scope.resolve(sources), set(ledger.tables.folders(CURSORS))
     for feed in FEEDS:
         cursors = ledger.current_cursors().where(feed.owns_row()).drop("feed")
         rows = _pending_rows(feed, sources, scope, cursors, until)
-        if written := ledger.write_batch(clustered(BATCHES, rows), "sync"):
+        if written := ledger.write_batch(rows, "sync"):
             marks = high_water_marks(ledger.read_batch(written), "feed", "store_id", "batch")
             ledger.commit_batch(written, Tracking.STORE_CURSORS, marks)
     return ledger.tables.read(CURSORS, sorted(set(ledger.tables.folders(CURSORS)) - earlier))

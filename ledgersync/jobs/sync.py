@@ -58,7 +58,7 @@ def sync(
     run and leaves the feeds before it committed.
     """
     ledger.expect(Tracking.FEED_CURSORS)
-    cursors = ledger.feed_cursors()
+    scope, cursors = scope.resolve(sources), ledger.feed_cursors()
     runs = []
     for feed in feeds:
         cursor = cursors.get(feed.name, Cursor())

@@ -34,21 +34,15 @@ _SIGNALS = {
 def sold_items(movements: DataFrame) -> DataFrame:
     """Each product sold on a document, and whether it came back within `RETURN_PERIOD`."""
     item = ["store_id", "doc", "product_code"]
-    items = (
-        dated(movements, *item)
-        .where(F.col("doc").contains("/"))
-        .groupBy(*item)
-        .agg(
-            F.min(F.when(is_purchase(), F.col("day"))).alias("sale_date"),
-            F.min(F.when(is_purchase(), F.col("client_id"))).alias("client_id"),
-            F.collect_set(F.when(is_return(), F.col("day"))).alias("return_days"),
-        )
+    rows = dated(movements, *item).where(F.col("doc").contains("/"))
+    sold = rows.where(is_purchase()).groupBy(*item)
+    sold = sold.agg(F.min("client_id").alias("client_id"), F.min("day").alias("sale_date"))
+    came_back = rows.where(is_return()).groupBy(*item).agg(F.collect_set("day").alias("days"))
+    in_period = F.exists(
+        "days", lambda day: F.datediff(day, "sale_date").between(0, RETURN_PERIOD.days)
     )
-    returned = F.exists(
-        "return_days", lambda day: F.datediff(day, "sale_date").between(0, RETURN_PERIOD.days)
-    )
-    sold = items.where(F.col("sale_date").isNotNull())
-    return sold.select(*item, "client_id", "sale_date", returned.alias("returned"))
+    returned = in_period.eqNullSafe(True).alias("returned")
+    return sold.join(came_back, item, "left").select(*sold.columns, returned)
 
 
 def return_risk(movements: DataFrame, products: DataFrame, score_from: date) -> DataFrame:

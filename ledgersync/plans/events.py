@@ -1,13 +1,16 @@
 """Headers and movements on a real calendar day, as audits, reports and models start from them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import all_present
-from ledgersync.functions.dates import to_date
+from ledgersync.functions.dates import event_time, is_valid_date, is_valid_time, to_date
 
 
 def dated(events: DataFrame, *required: str) -> DataFrame:
     """The rows with a valid date, added as ``day``, and a value in each ``required`` column."""
-    events = events.withColumn("day", to_date("date_key"))
-    return events.where(all_present([*required, F.col("day")]))
+    return events.where(all_present(required) & is_valid_date()).withColumn("day", to_date())
+
+
+def timed(events: DataFrame, *required: str) -> DataFrame:
+    """Those `dated` rows that also have a valid time; both together are ``happened_at``."""
+    return dated(events, *required).where(is_valid_time()).withColumn("happened_at", event_time())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions import money
 from ledgersync.functions.codes import sku
 from ledgersync.functions.columns import Schema
-from ledgersync.functions.dates import month_label, to_date
+from ledgersync.functions.dates import is_valid_date, month_label, to_date
 from ledgersync.plans.feeds import RETURNS, SALES, union_all
 from ledgersync.plans.scope import Scope
 from ledgersync.sources.tables import Sources
@@ -32,13 +32,12 @@ def build_facts(sources: Sources) -> DataFrame:
         SALES: money.sale_cents("qty_milli", "unit_price_cents"),
         RETURNS: money.to_cents(money.movement_value()),
     }
-    day = to_date("date_key")
     items = union_all(
-        feed.items(sources, Scope(), day.isNotNull()).select(
+        feed.items(sources, Scope(), is_valid_date()).select(
             F.lit(feed.name).alias("feed"),
             "store_id",
             "txn_id",
-            day.alias("col_date"),
+            to_date().alias("col_date"),
             "client_id",
             sku().alias("sku"),
             "category_id",

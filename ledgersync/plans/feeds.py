@@ -60,8 +60,8 @@ class Feed:
 
         ``window`` is a condition on ``date_key``, ``time_s`` and ``invoice_no``.
         """
-        items = self.items(sources, scope, F.lit(True) if window is None else window)
-        return self.normalize(self.project(items))
+        window = F.lit(True) if window is None else window
+        return self.normalize(self.project(self.items(sources, scope.resolve(sources), window)))
 
     def project(self, items: DataFrame) -> DataFrame:
         """Shape joined items into the feed's columns, still in the source's encodings."""
@@ -130,6 +130,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def both_feeds(sources: Sources, scope: Scope, window: Column | None = None) -> DataFrame:
     """Sales and returns in one frame, repeats kept."""
+    scope = scope.resolve(sources)
     return union_all(feed.extract(sources, scope, window) for feed in FEEDS)
 
 

@@ -1,7 +1,8 @@
 """Which stores, products and days a feed covers."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +15,45 @@ HOME_STORE = 1
 BOARDS_CATEGORY = 5
 BACKFILL_DAYS = (20260101, 20260131)
 
+# Up to this many product codes are named in a filter on the scans; more are joined instead.
+MAX_CODES_IN_FILTER = 1000
+
 
 @dataclass(frozen=True)
 class Scope:
     """A store, a product list and categories; what is left as None is not restricted.
 
     ``products`` holds product numbers, as a collection or as a table with a ``product_no`` column.
+    ``codes`` holds exact product codes, and is normally filled in by `resolve`.
     """
 
     store: int | None = None
     products: Collection[int] | DataFrame | None = None
     categories: Collection[int] | None = None
+    codes: Collection[str] | None = None
 
     def in_store(self) -> Column:
         store = F.col("store_id")
         return store.isNotNull() if self.store is None else store == self.store
 
+    def resolve(self, sources: Sources) -> "Scope":
+        """The same scope with its products looked up in the catalogue, if they are few.
+
+        A list of codes is a filter that Parquet and a database apply themselves, so lines of
+        other products never leave the source.
+        """
+        if self.codes is not None or self._takes_all_products():
+            return self
+        found = self.catalogue(sources["product"]).select("product_code").dropna()
+        codes = [code for (code,) in found.take(MAX_CODES_IN_FILTER + 1)]
+        if len(codes) > MAX_CODES_IN_FILTER:
+            return self
+        return replace(self, products=None, codes=sorted(set(codes)))
+
     def catalogue(self, product: DataFrame) -> DataFrame:
         """The rows of the product table that are in scope."""
+        if self.codes is not None:
+            product = product.where(self._has_code)
         if self.categories is not None:
             product = product.where(F.col("category_id").isin(list(self.categories)))
         if isinstance(self.products, DataFrame):
@@ -42,15 +64,24 @@ class Scope:
 
     def keep_products(self, rows: DataFrame, product: DataFrame) -> DataFrame:
         """Drop rows of other products early, so that they are never shuffled."""
-        if self.products is None and self.categories is None:
+        if self.codes is not None:
+            return rows.where(self._has_code)
+        if self._takes_all_products():
             return rows
         wanted = self.catalogue(product).select(F.col("product_code").alias("wanted_code"))
         return rows.join(wanted, F.col("product_code") == F.col("wanted_code"), "semi")
 
+    @cached_property
+    def _has_code(self) -> Column:
+        return F.col("product_code").isin(list(self.codes))
+
+    def _takes_all_products(self) -> bool:
+        return self.products is None and self.categories is None and self.codes is None
+
 
 def listed_scope(sources: Sources, store: int | None = HOME_STORE) -> Scope:
     """The products of the ``listed_product`` table in one store, or with None in all stores."""
-    return Scope(store=store, products=sources["listed_product"])
+    return Scope(store=store, products=sources["listed_product"]).resolve(sources)
 
 
 def between_days(first_day: int, last_day: int) -> Column:

@@ -13,29 +13,42 @@ ORDER = ["feed", "store_id", "txn_id"]
 def order_totals(facts: DataFrame) -> DataFrame:
     """One row per sale or return, with the sku that weighs most in it.
 
-    Lines are summed per sku first. The sets of categories are bounded by the category table.
+    Lines are first summed per product and day, so that however long an order is, the catalogue
+    and the calendar bound what one task sees of it. The rest shares a single shuffle.
     """
-    sums = ("line_count", "qty_milli", "amount_cents")
-    skus = (
+    sums = [F.sum(name).alias(name) for name in ("line_count", "qty_milli", "amount_cents")]
+    items = (
         facts.withColumn("line_count", F.lit(1))
+        .groupBy(*ORDER, "sku", "category_id", "col_date")
+        .agg(*sums, F.min("client_id").alias("client_id"))
+    )
+    by_category = Window.partitionBy(*ORDER).orderBy("category_id")
+    skus = (
+        items.withColumn("category_no", F.dense_rank().over(by_category))
         .groupBy(*ORDER, "sku")
         .agg(
-            *(F.sum(name).alias(name) for name in sums),
+            *sums,
+            F.max("category_no").alias("category_no"),
             F.min(F.struct("col_date", "client_id")).alias("first"),
-            F.collect_set("category_id").alias("categories"),
         )
     )
-    heaviest = F.min(F.struct(-F.abs("amount_cents"), "sku"))
-    categories = F.size(F.array_distinct(F.flatten(F.collect_set("categories"))))
-    return skus.groupBy(*ORDER).agg(
-        F.min("first")["col_date"].alias("order_date"),
-        F.min("first")["client_id"].alias("client_id"),
-        F.sum("line_count").alias("line_count"),
+    orders = skus.groupBy(*ORDER).agg(
+        *sums,
         F.count("*").alias("sku_count"),
-        categories.cast("bigint").alias("category_count"),
-        F.sum("qty_milli").alias("qty_milli"),
-        F.sum("amount_cents").alias("amount_cents"),
-        heaviest["sku"].alias("top_sku"),
+        F.max("category_no").cast("bigint").alias("category_count"),
+        F.min("first").alias("first"),
+        F.min(F.struct(-F.abs("amount_cents"), "sku")).alias("heaviest"),
+    )
+    return orders.selectExpr(
+        *ORDER,
+        "first.col_date AS order_date",
+        "first.client_id",
+        "line_count",
+        "sku_count",
+        "category_count",
+        "qty_milli",
+        "amount_cents",
+        "heaviest.sku AS top_sku",
     )
 
 

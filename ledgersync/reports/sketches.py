@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.codes import sku
-from ledgersync.functions.columns import all_present
-from ledgersync.functions.dates import event_time, month_start, seconds_between
-from ledgersync.plans.events import dated
+from ledgersync.functions.dates import month_start, seconds_between
+from ledgersync.plans.events import dated, timed
 from ledgersync.plans.feeds import union_all
 from ledgersync.plans.scope import is_purchase
 from ledgersync.sources.tables import Sources
@@ -61,20 +60,16 @@ def active_clients(sketches: DataFrame) -> DataFrame:
 
 def posting_delays(sources: Sources) -> DataFrame:
     """Quantiles and maximum of the seconds from an event to its posting, per table and store."""
-    delay = seconds_between(event_time(), "posted_at").alias("delay")
+    delay = seconds_between("happened_at", "posted_at").alias("delay")
     delays = union_all(
-        sources[name].select(F.lit(name).alias("source"), "store_id", delay)
+        timed(sources[name], "store_id").select(F.lit(name).alias("source"), "store_id", delay)
         for name in ("sale_header", "movement")
     )
     quantiles = F.percentile_approx("delay", list(_DELAY_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        delays.where(all_present(["store_id", "delay"]))
-        .groupBy("source", "store_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_DELAY_QUANTILES)),
-            F.max("delay").alias("max_delay_s"),
-        )
+    return delays.groupBy("source", "store_id").agg(
+        F.count("*").alias("row_count"),
+        *(quantiles[index].alias(name) for index, name in enumerate(_DELAY_QUANTILES)),
+        F.max("delay").alias("max_delay_s"),
     )
 
 

@@ -1,12 +1,13 @@
 """Set aside the headers and movements that would blank a date, vanish or derail a cursor."""
 
-from functools import partial
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.dates import is_valid_time, to_date
-from ledgersync.session import in_parallel
+from ledgersync.functions.columns import all_present
+from ledgersync.functions.dates import is_valid_date, is_valid_time, to_date
 from ledgersync.sources.schemas import SOURCE_SCHEMAS
 from ledgersync.sources.tables import Sources
 from ledgersync.storage.tables import Table, TableSet
@@ -19,41 +20,35 @@ QUARANTINE = {
 }
 
 
-def faults(table: str) -> Column:
-    """The names of a row's faults, joined by commas; empty for a clean row."""
-    day = to_date("date_key")
+def fault_rules(table: str) -> dict[str, Column]:
+    """Each fault that a row of the table can have, with its test, in the order of reporting."""
     rules = {
         "no_txn": F.isnull("txn_id"),
         "no_store": F.isnull("store_id"),
         "no_client": F.isnull("client_id"),
-        "bad_date": day.isNull(),
-        "future_date": day > F.col("posted_at").cast("date"),
-        "bad_time": ~is_valid_time("time_s"),
+        "bad_date": ~is_valid_date().eqNullSafe(True),
+        "future_date": (to_date() > F.col("posted_at").cast("date")).eqNullSafe(True),
+        "bad_time": ~is_valid_time().eqNullSafe(True),
     }
     if table == "sale_header":
-        rules["no_invoice"] = F.isnull("invoice_no")
-    else:
-        rules["no_amount"] = (
-            F.isnull("qty_milli") | F.isnull("price_cents") | F.isnull("discount_cents")
-        )
-    return F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
+        return rules | {"no_invoice": F.isnull("invoice_no")}
+    return rules | {"no_amount": ~all_present(["qty_milli", "price_cents", "discount_cents"])}
 
 
 def quarantine(sources: Sources, target: TableSet) -> Sources:
     """Split the checked tables into clean and faulty rows, and return sources with the clean ones.
 
     Every row lands in exactly one of the stored tables, and all of them change in one commit.
+    Each table is read twice, so a source that keeps changing needs a snapshot first.
     """
-    parts = []
+    contents = []
     for name in CHECKED:
-        judged = sources[name].withColumn("faults", faults(name))
-        is_clean = F.col("faults") == ""
-        parts += [(CLEAN[name], judged.where(is_clean)), (QUARANTINE[name], judged.where(~is_clean))]
-    written = in_parallel(target.spark, (partial(target.write, *part) for part in parts))
-    target.commit(
-        add=[folder for folders in written for folder in folders],
-        drop=[folder for table, _ in parts for folder in target.folders(table)],
-    )
+        rules = fault_rules(name)
+        is_faulty = reduce(or_, rules.values())
+        faults = F.concat_ws(",", *(F.when(test, fault) for fault, test in rules.items()))
+        faulty = sources[name].where(is_faulty).withColumn("faults", faults)
+        contents += [(CLEAN[name], sources[name].where(~is_faulty)), (QUARANTINE[name], faulty)]
+    target.replace_all(contents)
     return sources.replace(**{name: target.read(table) for name, table in CLEAN.items()})
 
 

@@ -22,11 +22,7 @@ def take_snapshot(sources: Sources, target: TableSet) -> Sources:
     frames = in_parallel(target.spark, (partial(sources.__getitem__, t.name) for t in tables))
     for table, frame in zip(tables, frames):
         check_schema(table.name, dict(frame.dtypes))
-    copies = in_parallel(target.spark, (partial(target.write, *pair) for pair in zip(tables, frames)))
-    target.commit(
-        add=[folder for copy in copies for folder in copy],
-        drop=[folder for table in tables for folder in target.folders(table)],
-    )
+    target.replace_all(list(zip(tables, frames)))
     return from_snapshot(target)
 
 

@@ -13,6 +13,7 @@ Nothing is overwritten or deleted. `TableSet.unused_folders` names what housekee
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 from uuid import uuid4
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import Schema, ddl, typed
+from ledgersync.session import in_parallel
 from ledgersync.storage.files import Folder
 from ledgersync.storage.frames import empty_frame
 
@@ -97,6 +99,11 @@ class TableSet:
         writer.parquet(f"{self.root}/{table.name}/write={write}")
         return self._root.glob(table.folder_pattern(write))
 
+    def write_all(self, contents: Iterable[tuple[Table, DataFrame]]) -> list[str]:
+        """`write` several tables side by side."""
+        written = in_parallel(self.spark, (partial(self.write, *content) for content in contents))
+        return [folder for folders in written for folder in folders]
+
     def commit(
         self, add: Iterable[str] = (), drop: Iterable[str] = (), notes: Mapping | None = None
     ) -> None:
@@ -114,9 +121,14 @@ class TableSet:
                 raise ConcurrentCommit(f"another job has written {taken}") from None
             self._state = state
 
-    def replace(self, table: Table, rows: DataFrame, notes: Mapping | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self.commit(self.write(table, rows), self.folders(table), notes)
+        self.commit(self.write(table, rows), self.folders(table))
+
+    def replace_all(self, contents: Sequence[tuple[Table, DataFrame]]) -> None:
+        """`replace` several tables, all of them or none."""
+        earlier = [folder for table, _ in contents for folder in self.folders(table)]
+        self.commit(self.write_all(contents), earlier)
 
     def merge(
         self,

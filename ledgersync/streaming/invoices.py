@@ -1,44 +1,38 @@
-"""Returns paired with their invoices while both arrive.
+"""Returns paired with their invoices while both arrive, each stream in posting order.
 
-This is a stream-stream outer join on ``posted_at``, and each stream has to arrive in that order.
-A return is reported as unmatched once both streams have moved past the end of its wait. While
-nothing is posted they do not move; `declare_complete` then tells the join what time it is.
+A return is settled once invoices have been posted past the end of its wait. Until then it stays
+in a small table, together with the invoices that a waiting or future return can still match.
+
+That table takes the place of the state of a stream-stream join. Such a join cannot split a hot
+key, reports no unmatched return while the streams are idle, and makes several state lookups per
+row, which is slow when a backlog is caught up.
 """
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersync.functions.columns import all_present
-from ledgersync.functions.dates import epoch_micros, seconds_between
+from ledgersync.functions.dates import epoch_micros
 from ledgersync.plans.joins import INVOICE_KEY, LINE_KEY
 from ledgersync.plans.scope import is_return
-from ledgersync.storage.files import Folder
-from ledgersync.storage.frames import small_frame
+from ledgersync.storage.scratch import cached
 from ledgersync.storage.tables import Table, TableSet
 from ledgersync.streaming.runner import ONCE, StreamOptions, start_stream
 
 MAX_WAIT = timedelta(days=7)
-# How far a row's posting time may lie behind that of a row in an earlier batch.
-DISORDER = timedelta(days=1)
-
-RETURN_MATCHES = Table(
-    "return_matches",
-    {
-        "txn_id": "bigint",
-        "store_id": "bigint",
-        "product_code": "string",
-        "qty_milli": "bigint",
-        "matched": "boolean",
-        "invoice_no": "bigint",
-        "wait_seconds": "bigint",
-    },
+_WAIT_MICROS = MAX_WAIT // timedelta(microseconds=1)
+_NEVER = -(2**62)
+
+_ITEM = {"txn_id": "bigint", "store_id": "bigint", "product_code": "string", "qty_milli": "bigint"}
+SETTLED = Table(
+    "settled_returns",
+    {**_ITEM, "matched": "boolean", "invoice_no": "bigint", "wait_seconds": "bigint"},
 )
-_TICKS = "ticks"
-_TICK_SCHEMA = {"posted_at": "timestamp_ntz"}
+# Returns and invoices side by side; an invoice has no quantity. Times are in microseconds.
+WAITING = Table("waiting", {**_ITEM, "invoice_no": "bigint", "posted": "bigint"})
 
 
 def stream_return_matches(
@@ -46,65 +40,63 @@ def stream_return_matches(
     invoices: DataFrame,
     target: TableSet,
     options: StreamOptions = ONCE,
-    salts: int = 4,
+    disorder: timedelta = timedelta(days=1),
 ) -> StreamingQuery:
-    """Append each return with every invoice posted within `MAX_WAIT` of it, or as unmatched.
+    """Pair each return with every invoice of its transaction posted within `MAX_WAIT` of it.
 
-    Spark does not split a hot key of a streaming join, so the returns of a transaction are dealt
-    out to ``salts`` tasks and its invoices are copied to each. Keep that number across restarts.
+    A row may be posted up to ``disorder`` before the rows of earlier batches. An older one may
+    have missed its partner, so it stops the job, before anything of its batch is stored.
     """
-    # Rows without a key, ticks among them, get salts that the other side never has.
-    has_key, lot = all_present(INVOICE_KEY), (F.rand() * salts).cast("int")
-    return_salt = lot + F.when(has_key, 0).otherwise(salts)
-    invoice_salts = F.when(has_key, F.lit(list(range(salts)))).otherwise(F.array(lot - salts))
-    returns = (
-        _with_ticks(movements.select(*LINE_KEY, "qty_milli", "posted_at"), target)
-        .where(is_return() | F.isnull("qty_milli"))
-        .withColumn("salt", return_salt)
-        .alias("r")
-    )
-    invoices = _with_ticks(invoices, target).withColumn("salt", invoice_salts)
-    invoices = invoices.withColumn("salt", F.explode("salt")).alias("i")
-
-    # Spark frees its state by the range on the watermarked times. Days on those can be an hour
-    # short in the session's zone, so the range is generous and the exact test stands beside it.
-    reach, returned = F.lit(MAX_WAIT + timedelta(hours=3)), F.col("r.instant")
-    conditions = [
-        *(F.col(f"r.{key}").eqNullSafe(F.col(f"i.{key}")) for key in (*INVOICE_KEY, "salt")),
-        F.col("i.instant").between(returned - reach, returned + reach),
-        F.abs(F.col("i.posted_at") - F.col("r.posted_at")) <= F.lit(MAX_WAIT),
-    ]
-    matches = returns.join(invoices, conditions, "left").select(
-        *(f"r.{key}" for key in LINE_KEY),
-        "qty_milli",
-        F.col("i.salt").isNotNull().alias("matched"),
-        "invoice_no",
-        seconds_between("r.posted_at", "i.posted_at").alias("wait_seconds"),
-    )
+    slack = disorder // timedelta(microseconds=1)
+    posted = F.col("posted")
 
     def store(batch: DataFrame, batch_id: int, notes: Mapping) -> None:
-        without_ticks = batch.where(is_return())
-        target.commit(target.write(RETURN_MATCHES, without_ticks), notes=notes)
+        with cached(batch):
+            complete = _complete_before(batch, target.notes.get("complete_before", {}), slack)
+            rows = target.read(WAITING).unionByName(batch)
+            open_from = complete["invoices"] - _WAIT_MICROS
+            needed_from = min(open_from, complete["returns"]) - _WAIT_MICROS
+            waiting = rows.where(posted >= F.when(_is_invoice(), needed_from).otherwise(open_from))
+            settled = _match(rows.where(_is_invoice() | (posted < open_from)))
+            written = target.write_all([(SETTLED, settled), (WAITING, waiting)])
+        target.commit(written, target.folders(WAITING), {**notes, "complete_before": complete})
+
+    stamp = epoch_micros("posted_at").alias("posted")
+    arrivals = (
+        movements.where(is_return())
+        .select(*_ITEM, stamp)
+        .unionByName(invoices.select(*INVOICE_KEY, "invoice_no", stamp), allowMissingColumns=True)
+    )
+    return start_stream(arrivals, SETTLED.name, target, store, options)
 
-    return start_stream(matches, RETURN_MATCHES.name, target, store, options, growing_state=True)
 
+def read_return_matches(target: TableSet) -> DataFrame:
+    """All returns so far. Those not yet in `SETTLED` appear with the invoices known by now."""
+    return target.read(SETTLED).unionByName(_match(target.read(WAITING)))
 
-def declare_complete(target: TableSet, until: datetime) -> None:
-    """Tell the join that every row posted up to ``until`` has landed.
 
-    Its next batches settle the returns whose wait ended a few hours or more before that moment.
-    """
-    tick = small_frame(target.spark, [[(until + DISORDER).isoformat()]], _TICK_SCHEMA)
-    tick.write.mode("append").parquet(f"{target.root}/{_TICKS}")
+def _is_invoice() -> Column:
+    return F.isnull("qty_milli")
 
 
-def _with_ticks(rows: DataFrame, target: TableSet) -> DataFrame:
-    """Rows and ticks under one watermark. A tick is a row with nothing but a posting time.
+def _complete_before(batch: DataFrame, earlier: Mapping[str, int], slack: int) -> dict[str, int]:
+    """For each stream, the posting time before which no more rows will come."""
+    complete = {"returns": _NEVER, "invoices": _NEVER, **earlier}
+    stream = F.when(_is_invoice(), "invoices").otherwise("returns")
+    for name, first, last in batch.groupBy(stream).agg(F.min("posted"), F.max("posted")).collect():
+        if first < complete[name]:
+            raise RuntimeError(f"{name} arrived out of posting order")
+        complete[name] = max(complete[name], last - slack)
+    return complete
 
-    Ticks are read under the schema of the rows. Were their nulls literals, Spark would fold them
-    into the join in a batch that brings only ticks, and misread the rows waiting in its state.
-    """
-    Folder(target.spark, target.root).make(_TICKS)
-    ticks = target.spark.readStream.schema(rows.schema).parquet(f"{target.root}/{_TICKS}")
-    timed = rows.union(ticks).withColumn("instant", F.timestamp_micros(epoch_micros("posted_at")))
-    return timed.withWatermark("instant", f"{DISORDER.total_seconds():.0f} seconds")
+
+def _match(rows: DataFrame) -> DataFrame:
+    returns, invoices = rows.where(~_is_invoice()).alias("r"), rows.where(_is_invoice()).alias("i")
+    same_key = [F.col(f"r.{key}") == F.col(f"i.{key}") for key in INVOICE_KEY]
+    in_time = F.abs(F.col("i.posted") - F.col("r.posted")) <= _WAIT_MICROS
+    return returns.join(invoices, [*same_key, in_time], "left").selectExpr(
+        *(f"r.{name}" for name in (*LINE_KEY, "qty_milli")),
+        "i.posted IS NOT NULL AS matched",
+        "i.invoice_no",
+        "(i.posted - r.posted) div 1000000 AS wait_seconds",
+    )

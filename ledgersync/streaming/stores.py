@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersync.functions.columns import all_present, total
-from ledgersync.functions.dates import event_time, to_date
+from ledgersync.functions.columns import total
+from ledgersync.functions.dates import to_date
 from ledgersync.functions.money import millicents_to_currency, movement_millicents
 from ledgersync.functions.positions import position, unpack
-from ledgersync.plans.events import dated
+from ledgersync.plans.events import dated, timed
 from ledgersync.plans.scope import is_purchase, is_return
 from ledgersync.storage.tables import Table, TableSet
 from ledgersync.streaming.runner import ONCE, StreamOptions, start_upserts
@@ -93,11 +93,11 @@ def stream_store_traffic(
     headers: DataFrame, target: TableSet, options: StreamOptions = ONCE
 ) -> StreamingQuery:
     """Sales per store in hours that start every 15 minutes, and those posted over an hour late."""
-    is_late = F.col("posted_at") > F.col("sold_at") + F.expr("INTERVAL 1 HOUR")
+    is_late = F.col("posted_at") > F.col("happened_at") + F.expr("INTERVAL 1 HOUR")
     windows = (
-        headers.withColumn("sold_at", event_time())
-        .where(all_present(["store_id", "sold_at"]))
-        .select("store_id", is_late.alias("is_late"), F.window("sold_at", "1 hour", "15 minutes"))
+        timed(headers, "store_id")
+        .withColumn("is_late", is_late)
+        .withColumn("window", F.window("happened_at", "1 hour", "15 minutes"))
         .groupBy("store_id", F.col("window.start").alias("window_start"))
         .agg(F.count("*").alias("sale_count"), F.count_if("is_late").alias("late_count"))
     )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersync.functions.columns import all_present
-from ledgersync.functions.dates import event_time, month_label, seconds_between
+from ledgersync.functions.dates import month_label, seconds_between
+from ledgersync.plans.events import timed
 from ledgersync.storage.scratch import cached
 from ledgersync.storage.tables import Table, TableSet
 from ledgersync.streaming.runner import ONCE, StreamOptions, start_stream
@@ -39,7 +39,7 @@ def stream_visits(
     headers: DataFrame, target: TableSet, options: StreamOptions = ONCE
 ) -> StreamingQuery:
     """Merge arriving headers into the stored visits; a late one can extend a visit or join two."""
-    sales = headers.select(*_VISITOR, "date_key", "time_s", event_time().alias("sold_at"))
+    sales = timed(headers, *_VISITOR).select(*_VISITOR, "day", "time_s", "happened_at")
 
     def combine(stored: DataFrame, slots: DataFrame) -> DataFrame:
         return _join_neighbours(stored.unionByName(slots), [*_VISITOR, "month"])
@@ -48,7 +48,6 @@ def stream_visits(
         with cached(_slots(batch)) as slots:
             target.merge(VISIT_PIECES, slots, combine, notes)
 
-    sales = sales.where(all_present([*_VISITOR, "sold_at"]))
     return start_stream(sales, VISIT_PIECES.name, target, store, options)
 
 
@@ -67,13 +66,12 @@ def _slots(sales: DataFrame) -> DataFrame:
     However busy the walk-in account is, a month has only so many slots for the window to sort.
     """
     slot = F.floor(F.col("time_s") / GAP_SECONDS).alias("slot")
-    slots = sales.groupBy(*_VISITOR, "date_key", slot).agg(
-        F.min("sold_at").alias("visit_start"),
-        F.max("sold_at").alias("visit_end"),
+    slots = sales.groupBy(*_VISITOR, "day", slot).agg(
+        F.min("happened_at").alias("visit_start"),
+        F.max("happened_at").alias("visit_end"),
         F.count("*").alias("sale_count"),
     )
-    month = month_label(F.col("visit_start").cast("date"))
-    return slots.withColumn("month", month).select(*VISIT_PIECES.schema)
+    return slots.withColumn("month", month_label("day")).select(*VISIT_PIECES.schema)
 
 
 def _join_neighbours(spans: DataFrame, key: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from ledgersync.functions.positions import Position, is_after
 from ledgersync.jobs.sync import pending_rows
 from ledgersync.plans.facts import build_facts, read_facts, save_facts
 from ledgersync.plans.feeds import FEED_SCHEMA, RETURNS, SALES, both_feeds
-from ledgersync.plans.scope import Scope, between_days
+from ledgersync.plans.scope import Scope, between_days, listed_scope
 from ledgersync.storage.tables import TableSet
 from tests.compare import bag, plan_of
 from tests.made_up import SHOP_SCOPE
@@ -64,6 +64,14 @@ def test_scope_by_category_store_and_empty_list(shop):
     assert SALES.extract(shop, Scope(1, products=[])).isEmpty()
 
 
+def test_a_long_product_list_is_joined_and_selects_the_same_rows(shop, monkeypatch):
+    named = both_feeds(shop, listed_scope(shop))
+    monkeypatch.setattr("ledgersync.plans.scope.MAX_CODES_IN_FILTER", 2)
+    joined = both_feeds(shop, listed_scope(shop))
+    assert "In(product_code" in plan_of(named) and "In(product_code" not in plan_of(joined)
+    assert bag(joined) == bag(named)
+
+
 def test_an_increment_reaches_the_scans_of_all_large_tables(shop):
     cursor = Position(20260131, 0, 0)
     sales, returns = (

@@ -68,7 +68,8 @@ def test_records_without_a_readable_key_are_quarantined_as_they_were(spark, tmp_
     no_time, bad_date = RECORD[1:], RECORD.replace("2026-01-05", "5 Jan", 1)
     imported, target = import_lines(spark, tmp_path, ",".join(HEADER), RECORD, no_time, bad_date)
     assert bag(imported, "accepted") == {(True,): 1, (False,): 2}
-    assert set(bag(target.read(sheets.REJECTED), "col_date")) == {("2026-01-05",), ("5 Jan",)}
+    dates = target.read(sheets.REJECTED).select(F.col("cells")[HEADER.index("col_date")])
+    assert set(bag(dates)) == {("2026-01-05",), ("5 Jan",)}
 
 
 @pytest.mark.parametrize(

@@ -144,22 +144,28 @@ def test_returns_wait_exactly_seven_days_for_their_invoice(inbox):
         posted = start + timedelta(seconds=wait)
         return row("return_invoice", txn_id=txn_id, store_id=1, posted_at=posted)
 
+    shown = ("txn_id", "matched", "wait_seconds")
+
     def catch_up():
         streams = map(inbox.stream, ("movement", "return_invoice"))
-        finish(invoices.stream_return_matches(*streams, inbox.stored(), SMALL))
-        return bag(inbox.stored().read(invoices.RETURN_MATCHES), "txn_id", "matched", "wait_seconds")
+        finish(invoices.stream_return_matches(*streams, inbox.stored()))
+        return bag(invoices.read_return_matches(inbox.stored()), *shown)
 
-    inbox.land("movement", *map(returned, (1, 2, 2, 3, None)))
     inbox.land("return_invoice", invoice(1, -week), invoice(None, 0), invoice(4, 0))
-    assert catch_up() == {(1, True, -week): 1}
+    inbox.land("movement")
+    assert not catch_up()
+    inbox.land("movement", *map(returned, (1, 2, 2, 3, None)))
+    lasting = {(1, True, -week): 1, (3, False, None): 1, (None, False, None): 1}
+    assert catch_up() == lasting | {(2, False, None): 2}
     inbox.land("return_invoice", invoice(2, week), invoice(3, week + 1))
-    invoices.declare_complete(inbox.stored(), start + timedelta(days=8))
-    unmatched = {(3, False, None): 1, (None, False, None): 1}
-    settled = {(1, True, -week): 1, (2, True, week): 2} | unmatched
-    assert catch_up() == settled
+    assert catch_up() == lasting | {(2, True, week): 2}
+    assert inbox.stored().read(invoices.SETTLED).isEmpty()
+
     inbox.land("movement", returned(6, start + timedelta(days=70)))
-    inbox.land("return_invoice", invoice(6, 10 * week + 0.5))
-    assert catch_up() == settled | {(6, True, 0): 1}
+    inbox.land("return_invoice", invoice(6, 10 * week - 0.5))
+    assert catch_up() == lasting | {(2, True, week): 2, (6, True, 0): 1}
+    assert bag(inbox.stored().read(invoices.SETTLED), *shown) == lasting | {(2, True, week): 2}
+    assert bag(inbox.stored().read(invoices.WAITING), "txn_id") == {(6,): 2}
     inbox.land("movement", returned(5))
-    with pytest.raises(RuntimeError, match="out of posting order"):
+    with pytest.raises(StreamingQueryException, match="out of posting order"):
         catch_up()
