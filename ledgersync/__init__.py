@@ -1 +1 @@
-"""Keep a retail chain's sales-and-returns ledger up to date with Spark, and audit and report on it."""
+"""A retail chain's sales-and-returns ledger on Spark, with its audits and reports."""

@@ -1,6 +1,6 @@
 """What the cursor delivered, what it has yet to deliver and what it passed over."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import total
@@ -31,10 +31,7 @@ def late_rows(feed_rows: DataFrame) -> DataFrame:
     arrival = F.col("posted_at").cast("date").alias("arrival_date")
     rows = materialize(feed_rows.select("feed", arrival, *TRACE_COLUMNS), "arrivals")
     day = ["feed", "arrival_date"]
-    earlier_days = (
-        Window.partitionBy("feed").orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    met = F.greatest(F.max("mark").over(earlier_days), literal_position(ORIGIN))
+    met = F.greatest(F.max("mark").over(_earlier_arrivals("feed")), literal_position(ORIGIN))
     marks = rows.groupBy(*day).agg(F.max(position(FEED_KEY)).alias("mark"))
     cursors = materialize(marks.select(*day, *unpack(met, "cursor_")), "cursors")
     cursor = [F.col(f"cursor_{name}") for name in SOURCE_KEY]
@@ -55,7 +52,8 @@ def closing_delays(feed_rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows_arriving"))
     )
     feed = Window.partitionBy("feed")
-    everything, arrived = (F.sum("rows_arriving").over(w) for w in (feed, feed.orderBy("wait_days")))
+    everything = F.sum("rows_arriving").over(feed)
+    arrived = F.sum("rows_arriving").over(feed.orderBy("wait_days"))
     return waits.withColumns({"rows_out": everything - arrived, "share_in": arrived / everything})
 
 
@@ -68,14 +66,9 @@ def cursor_hazards(feed_rows: DataFrame) -> DataFrame:
     store, arrival = ["feed", "store_id"], F.col("posted_at").cast("date")
     cells = feed_rows.groupBy(*store, arrival.alias("arrival_date"), "date_key").count()
     ahead = F.when(F.col("date_key") > to_date_key("arrival_date"), F.col("date_key"))
-    earlier_days = (
-        Window.partitionBy(*store)
-        .orderBy(F.unix_date("arrival_date"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
     is_blocked = ahead.isNull() & (F.col("date_key") < F.col("pulled_to"))
     return (
-        cells.withColumn("pulled_to", F.max(ahead).over(earlier_days))
+        cells.withColumn("pulled_to", F.max(ahead).over(_earlier_arrivals(*store)))
         .groupBy(*store)
         .agg(
             total("count", ahead.isNotNull()).alias("future_rows"),
@@ -87,6 +80,11 @@ def cursor_hazards(feed_rows: DataFrame) -> DataFrame:
     )
 
 
+def _earlier_arrivals(*by: str) -> WindowSpec:
+    by_day = Window.partitionBy(*by).orderBy(F.unix_date("arrival_date"))
+    return by_day.rangeBetween(Window.unboundedPreceding, -1)
+
+
 def reconcile(source_rows: DataFrame, ledger_rows: DataFrame) -> DataFrame:
     """The days on which ledger and source differ in rows, quantity or value; no date is day 0."""
     measures = ("feed", "date_key", "quantity", "total_value")

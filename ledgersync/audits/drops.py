@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import ColumnOrName, all_present, total
-from ledgersync.operators.lookup import lookup
+from ledgersync.operators.lookup import having_match, lookup
 from ledgersync.plans.feeds import union_all
 from ledgersync.plans.joins import LINE_KEY
 from ledgersync.plans.scope import Scope, is_return
@@ -18,11 +18,9 @@ from ledgersync.storage.scratch import materialize
 def sales_drop_reasons(sources: Sources, scope: Scope) -> DataFrame:
     """Sale lines, transactions and quantity by the first reason that keeps them from the feed."""
     in_store = sources["sale_header"].where(scope.in_store())
-    headers = _steps_passed(
-        "txn_id",
-        "header_steps",
-        [sources["sale_header"], in_store, in_store.join(sources["client"], "client_id", "semi")],
-    )
+    with_client = having_match(in_store, sources["client"], ["client_id"])
+    survivors = [sources["sale_header"], in_store, with_client]
+    headers = _steps_passed("txn_id", "header_steps", survivors)
     prices = sources["sale_price"].where(all_present(LINE_KEY)).select(*LINE_KEY)
     keys = (
         sources["sale_line"]

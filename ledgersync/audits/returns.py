@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.codes import return_order_code, sale_order_code
 from ledgersync.functions.columns import total
 from ledgersync.functions.dates import to_date
-from ledgersync.operators.lookup import as_of_join, lookup
+from ledgersync.operators.lookup import as_of_join, having_match, lookup
 from ledgersync.plans.events import dated
 from ledgersync.plans.joins import LINE_KEY
 from ledgersync.plans.scope import is_purchase, is_return
@@ -45,10 +45,10 @@ def over_returns(movements: DataFrame, headers: DataFrame, lines: DataFrame) ->
     item = [*ORDER, "product_code"]
     returns = returned_rows(movements).where(F.col("product_code").isNotNull())
     orders = sale_orders(headers).select(*ORDER, "txn_id")
-    returned = returns.join(orders, ORDER, "semi").select(*item, "qty_milli")
+    returned = having_match(returns, orders, ORDER).select(*item, "qty_milli")
     sold = (
         lines.where(is_purchase())
-        .join(orders.join(returns, ORDER, "semi").distinct(), ["txn_id", "store_id"])
+        .join(having_match(orders.distinct(), returns, ORDER), ["txn_id", "store_id"])
         .select(*item, "qty_milli")
     )
     balances = returned.unionByName(sold).groupBy(*item)

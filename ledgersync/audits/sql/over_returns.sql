@@ -7,7 +7,8 @@ WITH returned AS (
 ), sold AS (
     SELECT store_id, order_code, product_code, sum(qty_milli)::BIGINT AS milli
     FROM sale_line
-    JOIN (SELECT DISTINCT store_id, order_code, txn_id FROM decoded_headers) USING (store_id, txn_id)
+    JOIN (SELECT DISTINCT store_id, order_code, txn_id FROM decoded_headers)
+    USING (store_id, txn_id)
     WHERE qty_milli > 0
     GROUP BY ALL
 )

@@ -9,7 +9,8 @@ WITH days AS (
                                ORDER BY count(*) DESC, price_cents DESC) = 1
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY store_id, product_code ORDER BY day)
-            - row_number() OVER (PARTITION BY store_id, product_code, price_cents ORDER BY day) AS run
+            - row_number() OVER (PARTITION BY store_id, product_code, price_cents ORDER BY day)
+              AS run
     FROM days
 )
 SELECT store_id, product_code, min(day) AS valid_from,

@@ -4,12 +4,15 @@ WITH keyed (table_name, key, rest) AS (
            [store_id, client_id, date_key, time_s, invoice_no]::VARCHAR[] || [invoice_series]
     FROM sale_header
     UNION ALL
-    SELECT 'sale_price', [txn_id, store_id]::VARCHAR[] || [product_code], [unit_price_cents::VARCHAR]
+    SELECT 'sale_price', [txn_id, store_id]::VARCHAR[] || [product_code],
+           [unit_price_cents::VARCHAR]
     FROM sale_price
     UNION ALL
-    SELECT 'return_invoice', [txn_id, store_id]::VARCHAR[], [invoice_no::VARCHAR] FROM return_invoice
+    SELECT 'return_invoice', [txn_id, store_id]::VARCHAR[], [invoice_no::VARCHAR]
+    FROM return_invoice
     UNION ALL
-    SELECT 'client', [client_id::VARCHAR], [tax_id, client_name, area_code, phone, email] FROM client
+    SELECT 'client', [client_id::VARCHAR], [tax_id, client_name, area_code, phone, email]
+    FROM client
     UNION ALL
     SELECT 'product', [product_code], [product_name, category_id::VARCHAR] FROM product
     UNION ALL

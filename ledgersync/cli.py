@@ -6,6 +6,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ledgersync.functions.dates import key_of
 from ledgersync.jobs import queries as job_queries
 from ledgersync.jobs import sheets
 from ledgersync.jobs.backfill import BACKFILL, merge_backfill, repair
+from ledgersync.jobs.compaction import compact
 from ledgersync.jobs.run import Mode, run
 from ledgersync.jobs.stores import sync_stores
 from ledgersync.models import queries as model_queries
@@ -73,9 +75,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the new sales and returns to the ledger and move the cursors."""
     sources, scope = _selection(spark, args)
-    if args.all_stores:
-        return sync_stores(sources, scope, Ledger(spark, args.ledger), args.until)
-    return run(spark, sources, scope, args.ledger, last_day=args.until)
+    before = Ledger(spark, args.ledger)
+    try:
+        if args.all_stores:
+            return sync_stores(sources, scope, Ledger(spark, args.ledger), args.until)
+        return run(spark, sources, scope, args.ledger, last_day=args.until)
+    finally:
+        # Also after a failure, as the sales may have been committed before it.
+        if args.sheet:
+            after = Ledger(spark, args.ledger)
+            folder = f"{args.sheet}/{after.tables.version:010d}"
+            sheets.export_sheet(after.appended_since(before), folder)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,7 +110,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold the ledger's batches into months and show the control totals."""
     ledger = Ledger(spark, args.ledger)
-    ledger.compact()
+    compact(ledger)
     return control_totals(ledger.rows()).orderBy("feed", "month")
 
 
@@ -135,10 +145,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a ledger current from headers and movements that arrive as files."""
     _, scope = _selection(spark, args)
     ledger, options = Ledger(spark, args.ledger), StreamOptions(args.interval)
-    started = []
+    open_sources, started = partial(_sources, spark, args), []
     for feed in FEEDS:
         events = read_deliveries(spark, feed.event_table, f"{args.inbox}/{feed.event_table}")
-        started.append(stream_feed(feed, events, lambda: _sources(spark, args), scope, ledger, options))
+        started.append(stream_feed(feed, events, open_sources, scope, ledger, options))
     finish(*started)
 
 
@@ -191,7 +201,7 @@ def _parser() -> ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="folder with one <table>.parquet per source table")
     origin.add_argument("--snapshot", help="folder that the snapshot command wrote")
-    origin.add_argument("--jdbc-url", help=f"the database; set {' and '.join(_CREDENTIALS.values())}")
+    origin.add_argument("--jdbc-url", help=f"needs {' and '.join(_CREDENTIALS.values())}")
     which_stores = scope.add_mutually_exclusive_group()
     which_stores.add_argument("--store", type=int, default=HOME_STORE)
     which_stores.add_argument("--all-stores", action="store_true")
@@ -216,6 +226,7 @@ def _parser() -> ArgumentParser:
 
     sync = command(_sync, source, scope, ledger)
     sync.add_argument("--until", type=_day, help="the last day to take, such as 2026-01-31")
+    sync.add_argument("--sheet", help="also add the new rows to this folder as CSV files")
     backfill = command(_backfill, source, scope, out)
     backfill.add_argument("--days", required=True, **days)
     backfill.add_argument("--sheet", help="also write CSV files to this new folder")
@@ -232,7 +243,8 @@ def _parser() -> ArgumentParser:
     command(_stream, source, scope, ledger, inbox)
     command(_track, inbox, out).add_argument("table", choices=_TRACKERS)
     query = command(_query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="%(choices)s")
+    names = sorted(ready_made_queries())
+    query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     query.add_argument("--source", required=True, help="folder of Parquet tables")
     query.add_argument("--out", help="new folder for the result; default: show the first rows")
     return parser

@@ -31,6 +31,12 @@ def all_present(values: Iterable[ColumnOrName]) -> Column:
     return reduce(and_, (as_column(value).isNotNull() for value in values), F.lit(True))
 
 
+def matching(**wanted) -> Column:
+    """True where each named column has the wanted value; None asks for nothing."""
+    tests = (F.col(name) == value for name, value in wanted.items() if value is not None)
+    return reduce(and_, tests, F.lit(True))
+
+
 def total(value: ColumnOrName, where: Column | None = None) -> Column:
     """The sum over the rows that meet ``where``; 0 rather than null if nothing is added."""
     value = as_column(value)

@@ -72,7 +72,8 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     Reading fails on a header that differs from the sheet's, and on a record of another length.
     """
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(ddl(CELL_SCHEMA)).options(**_CSV_OPTIONS, **strict).csv(path)
+    reader = spark.read.schema(ddl(CELL_SCHEMA)).options(**_CSV_OPTIONS, **strict)
+    return reader.csv(path, recursiveFileLookup=True)
 
 
 def import_sheet(cells: DataFrame, target: TableSet) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: deliverable_rows
 WITH staged AS (
-    SELECT *, CASE WHEN date_key <= 20251231 THEN 1 WHEN date_key <= 20260131 THEN 2 ELSE 3 END AS run
+    SELECT *,
+           CASE WHEN date_key <= 20251231 THEN 1 WHEN date_key <= 20260131 THEN 2 ELSE 3 END AS run
     FROM deliverable_rows
 ), runs AS (
     SELECT run, feed, count(date_key) AS rows_delivered,

@@ -39,9 +39,8 @@ def repurchase_chance(headers: DataFrame, cutoff: date, horizon_days: int = 90)
     # A silence says more about a client who used to come often.
     missed_visits = F.col("sales") * F.col("recency_days") / (F.col("tenure_days") + horizon_days)
     measures = ("recency_days", "tenure_days", "sales", "recent_sales", missed_visits)
-    chance = _fit_logistic(
-        histories.where(F.col("as_of") == rehearsal), [F.log1p(m) for m in measures], F.col("bought")
-    )
+    examples = histories.where(F.col("as_of") == rehearsal)
+    chance = _fit_logistic(examples, [F.log1p(measure) for measure in measures], F.col("bought"))
     current = histories.where(F.col("as_of") == cutoff)
     return current.select("client_id", "recency_days", "bought", chance.alias("probability"))
 
@@ -69,7 +68,8 @@ def segments(facts: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
         F.avg(RETURNS.owns_row().cast("double")).alias("return_share"),
     )
     buyers = materialize(buyers.where(F.col("order_count") > 0), "buyers")
-    axes = [F.log("order_count"), F.log1p(F.greatest("order_cents", F.lit(0))), F.col("return_share")]
+    order_size = F.log1p(F.greatest("order_cents", F.lit(0)))
+    axes = [F.log("order_count"), order_size, F.col("return_share")]
     spreads = buyers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     scaled = [(axis - mean) / spread for axis, (mean, spread) in zip(axes, spreads) if spread]
     if not scaled:

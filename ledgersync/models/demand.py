@@ -56,7 +56,7 @@ def weekly_forecast(movements: DataFrame, first_week: date, weeks: int = 4) -> D
 def price_elasticity(movements: DataFrame, min_rows: int = 30) -> DataFrame:
     """Per product, the least-squares line of log quantity on log price over its sold lines."""
     x, y = F.log(to_currency("price_cents")), F.log(to_units("qty_milli"))
-    varies = (F.min("price_cents") < F.max("price_cents")) & (F.min("qty_milli") < F.max("qty_milli"))
+    varies = F.expr("min(price_cents) < max(price_cents) AND min(qty_milli) < max(qty_milli)")
     moments = (
         movements.where(is_purchase() & (F.col("price_cents") > 0))
         .where(F.col("product_code").isNotNull())

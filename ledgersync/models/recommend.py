@@ -75,6 +75,8 @@ def recommend(
 
     The busiest clients found the groups, as their tastes are the best known.
     """
+    if passes < 1:
+        raise ValueError("it takes at least one pass to put every client into a group")
     bought = dated(movements, "client_id", "product_code").where(is_purchase())
     purchases = bought.where(F.col("day") < before).groupBy("client_id", sku().alias("sku")).count()
     purchases = materialize(purchases, "purchases")

@@ -14,6 +14,7 @@ from ledgersync.plans.scope import is_purchase, is_return
 from ledgersync.sources.tables import Sources
 from ledgersync.storage.scratch import materialize
 
+_ITEM = ["store_id", "doc", "product_code"]
 RETURN_PERIOD = timedelta(days=30)
 # How many items' worth of trust a broader rate gets before a group's own items take over, and
 # how many returns' worth the assumption gets that a client is ordinary.
@@ -33,16 +34,15 @@ _SIGNALS = {
 
 def sold_items(movements: DataFrame) -> DataFrame:
     """Each product sold on a document, and whether it came back within `RETURN_PERIOD`."""
-    item = ["store_id", "doc", "product_code"]
-    rows = dated(movements, *item).where(F.col("doc").contains("/"))
-    sold = rows.where(is_purchase()).groupBy(*item)
+    rows = dated(movements, *_ITEM).where(F.col("doc").contains("/"))
+    sold = rows.where(is_purchase()).groupBy(*_ITEM)
     sold = sold.agg(F.min("client_id").alias("client_id"), F.min("day").alias("sale_date"))
-    came_back = rows.where(is_return()).groupBy(*item).agg(F.collect_set("day").alias("days"))
+    came_back = rows.where(is_return()).groupBy(*_ITEM).agg(F.collect_set("day").alias("days"))
     in_period = F.exists(
         "days", lambda day: F.datediff(day, "sale_date").between(0, RETURN_PERIOD.days)
     )
     returned = in_period.eqNullSafe(True).alias("returned")
-    return sold.join(came_back, item, "left").select(*sold.columns, returned)
+    return sold.join(came_back, _ITEM, "left").select(*sold.columns, returned)
 
 
 def return_risk(movements: DataFrame, products: DataFrame, score_from: date) -> DataFrame:
@@ -74,9 +74,8 @@ def return_risk(movements: DataFrame, products: DataFrame, score_from: date) ->
     habits = past.join(rates, "product_code").groupBy("client_id").agg(habit.alias("habit"))
     odds = F.col("rate") / (1 - F.col("rate")) * F.coalesce("habit", F.lit(1.0))
     recent = items.where(F.col("sale_date") >= score_from).join(rates, "product_code")
-    return lookup(recent, habits, ["client_id"]).select(
-        "store_id", "doc", "product_code", "sale_date", "returned", (odds / (1 + odds)).alias("risk")
-    )
+    risk = (odds / (1 + odds)).alias("risk")
+    return lookup(recent, habits, ["client_id"]).select(*_ITEM, "sale_date", "returned", risk)
 
 
 def _drawn_toward(prior: Column) -> Column:

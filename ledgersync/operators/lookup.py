@@ -19,6 +19,14 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in on}), list(on), how)
 
 
+def having_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``, however hot a key is on either side.
+
+    Spark never splits the right side of a semi join, so that side is reduced to its keys first.
+    """
+    return lookup(rows, others.select(*on).distinct(), on, "semi")
+
+
 def as_of_join(
     rows: DataFrame,
     history: DataFrame,
@@ -35,11 +43,8 @@ def as_of_join(
     """
     fields = [column for column in history.columns if column not in by]
     candidate = F.struct(*time, as_column(prefer).alias("prefer"), F.struct(*fields).alias("row"))
-    offers = (
-        history.where(all_present(time))
-        .join(rows.select(*by), list(by), "semi")
-        .select(*by, *time, candidate.alias("_offer"))
-    )
+    relevant = having_match(history.where(all_present(time)), rows, by)
+    offers = relevant.select(*by, *time, candidate.alias("_offer"))
     timeline = rows.unionByName(offers, allowMissingColumns=True)
     asks = F.col("_offer").isNull()
     matched = accumulate(timeline, by, [*time, asks], _latest=running_max("_offer"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions import money
 from ledgersync.functions.codes import sku
-from ledgersync.functions.columns import Schema
+from ledgersync.functions.columns import Schema, matching
 from ledgersync.functions.dates import is_valid_date, month_label, to_date
 from ledgersync.plans.feeds import RETURNS, SALES, union_all
 from ledgersync.plans.scope import Scope
@@ -56,8 +56,4 @@ def save_facts(facts: DataFrame, tables: TableSet) -> None:
 
 def read_facts(tables: TableSet, feed: str | None = None, month: str | None = None) -> DataFrame:
     """The stored facts; given a feed or a ``yyyy-MM`` month, only its files are read."""
-    facts = tables.read(FACTS)
-    for column, wanted in (("feed", feed), ("month", month)):
-        if wanted is not None:
-            facts = facts.where(F.col(column) == wanted)
-    return facts.drop("month")
+    return tables.read(FACTS).where(matching(feed=feed, month=month)).drop("month")

@@ -100,7 +100,8 @@ def audit_sample(facts: DataFrame, orders_per_stratum: int = 20, seed: int = 0)
     layout of the rows. Spark keeps only each task's best candidates ahead of the shuffle.
     """
     stratum = ["feed", "store_id", "month"]
-    orders = facts.withColumn("month", month_start("col_date")).select(*stratum, "txn_id").distinct()
+    orders = facts.withColumn("month", month_start("col_date"))
+    orders = orders.select(*stratum, "txn_id").distinct()
     lot = F.xxhash64(F.lit(seed), *stratum, "txn_id")
     pick_no = F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, "txn_id"))
     picks = orders.select(*stratum, pick_no.alias("pick_no"), "txn_id")

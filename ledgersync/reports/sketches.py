@@ -53,7 +53,9 @@ def active_clients(sketches: DataFrame) -> DataFrame:
     level = F.get(F.lit(["sku_month", "sku", "month", "total"]), F.grouping_id().cast("int"))
     estimate = F.theta_sketch_estimate(F.theta_union_agg("clients", _SKETCH_BITS))
     levels = sketches.cube("sku", "month").agg(
-        level.alias("level"), F.sum("row_count").alias("row_count"), estimate.alias("client_estimate")
+        level.alias("level"),
+        F.sum("row_count").alias("row_count"),
+        estimate.alias("client_estimate"),
     )
     return levels.select("level", "sku", "month", "row_count", "client_estimate")
 

@@ -17,7 +17,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "ledgersync", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "ledgersync", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Master and sizes are left to the deployment."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

@@ -22,6 +22,11 @@ class Folder:
         found = self._fs.globStatus(self._at(pattern)) or ()
         return sorted("/".join(f.getPath().toString().split("/")[-depth:]) for f in found)
 
+    def last(self, folder: str, pattern: str) -> str | None:
+        """The matching file of a subfolder whose name sorts last, without fetching all names."""
+        found = self._fs.globStatus(self._at(f"{folder}/{pattern}"))
+        return f"{folder}/{found[-1].getPath().getName()}" if found else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -42,12 +47,9 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make(self, name: str) -> None:
-        self._fs.mkdirs(self._at(name))
-
     def new_temporary(self, prefix: str) -> str:
         """Create a subfolder with a fresh name, which goes away when the application ends."""
         name = f"{prefix}-{uuid4().hex}"
-        self.make(name)
+        self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"

@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import Schema
+from ledgersync.functions.columns import Schema, matching
 from ledgersync.functions.dates import month_label
 from ledgersync.functions.positions import FEED_KEY, ORIGIN, Position, position, unpack
 from ledgersync.plans.feeds import FEED_SCHEMA
 from ledgersync.sources.schemas import CONTROL_SCHEMAS
-from ledgersync.storage.tables import Table, TableSet, clustered
+from ledgersync.storage.tables import Table, TableSet
 
 # ``origin`` names the kind of job that wrote the row; backfilled rows have no batch.
 ROW_SCHEMA: Schema = {
@@ -60,14 +60,18 @@ class Ledger:
         if self.tracking not in (None, tracking):
             raise ValueError(f"this ledger is kept with {self.tracking}, not with {tracking}")
 
-    def rows(self, feed: str | None = None, month: str | None = None) -> DataFrame:
-        """The committed rows, if wanted only those of one feed or one ``yyyy-MM`` month."""
+    def rows(
+        self, feed: str | None = None, month: str | None = None, store: int | None = None
+    ) -> DataFrame:
+        """The committed rows, if wanted only those of one feed, ``yyyy-MM`` month or store."""
         recent = self.tables.read(BATCHES).withColumn("month", month_label("col_date"))
         rows = recent.unionByName(self.tables.read(MONTHS))
-        for column, wanted in (("feed", feed), ("month", month)):
-            if wanted is not None:
-                rows = rows.where(F.col(column) == wanted)
-        return rows.drop("month")
+        return rows.where(matching(feed=feed, month=month, store_id=store)).drop("month")
+
+    def appended_since(self, earlier: "Ledger") -> DataFrame:
+        """The rows of the batches that an earlier view of this ledger does not have."""
+        new = set(self.tables.folders(BATCHES)) - set(earlier.tables.folders(BATCHES))
+        return self.read_batch(sorted(new))
 
     def cursor_history(self) -> DataFrame:
         return self.tables.read(CURSORS)
@@ -126,24 +130,6 @@ class Ledger:
                 drop += touched
         self.tables.commit(add, drop)
 
-    def compact(self) -> None:
-        """Fold the appended batches into one folder per feed and month, in one commit.
-
-        Months that no batch touches stay as they are. Files are sorted by store and position, so
-        that scans skip most of a month. The cursor history is gathered into one folder, unchanged.
-        """
-        if not (batches := self.tables.folders(BATCHES)):
-            return
-        recent = self.tables.read(BATCHES).withColumn("month", month_label("col_date"))
-        touched = self.tables.folders_sharing_partitions(MONTHS, recent)
-        months = clustered(MONTHS, recent.unionByName(self.tables.read(MONTHS, touched)))
-        months = months.sortWithinPartitions(*MONTHS.partition_by, "store_id", *FEED_KEY)
-        add, drop = self.tables.write(MONTHS, months), batches + touched
-        if len(history := self.tables.folders(CURSORS)) > 1:
-            add += self.tables.write(CURSORS, clustered(CURSORS, self.cursor_history()))
-            drop += history
-        self.tables.commit(add, drop)
-
 
 def high_water_marks(rows: DataFrame, *by: str) -> DataFrame:
     """Per group of feed rows: how many there are, and the greatest position among them."""

@@ -50,8 +50,8 @@ class TableSet:
         self._root = Folder(spark, root)
         self._lock = Lock()
         self._state = {"version": 0, "folders": [], "notes": {}}
-        if commits := self._root.glob("commits/*.json"):
-            self._state = json.loads(self._root.read_text(commits[-1]))
+        if latest := self._root.last("commits", "*.json"):
+            self._state = json.loads(self._root.read_text(latest))
 
     @property
     def root(self) -> str:

@@ -31,6 +31,5 @@ def stream_distinct_headers(
     def store(batch: DataFrame, batch_id: int, notes: Mapping) -> None:
         target.commit(target.write(DISTINCT_HEADERS, batch.where("is_new")), notes=notes)
 
-    return start_stream(
-        seen, DISTINCT_HEADERS.name, target, store, options, output_mode="update", growing_state=True
-    )
+    name = DISTINCT_HEADERS.name
+    return start_stream(seen, name, target, store, options, "update", growing_state=True)

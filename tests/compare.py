@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from math import isclose
 
 import duckdb
@@ -25,8 +27,9 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan in full; after an action on ``frame``, the one that really ran."""
-    mode = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return frame._jdf.queryExecution().explainString(mode)
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def assert_same(actual: DataFrame, expected: duckdb.DuckDBPyRelation, tolerance: float = 0) -> None:
@@ -41,8 +44,8 @@ def assert_same(actual: DataFrame, expected: duckdb.DuckDBPyRelation, tolerance:
                 assert one == other or isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
         return
     our_bag, their_bag = Counter(map(repr, our_rows)), Counter(map(repr, their_rows))
-    surplus, missing = list(our_bag - their_bag), list(their_bag - our_bag)
-    assert not surplus and not missing, f"surplus {sorted(surplus)[:5]}, missing {sorted(missing)[:5]}"
+    surplus, missing = sorted(our_bag - their_bag), sorted(their_bag - our_bag)
+    assert not surplus and not missing, f"surplus {surplus[:5]}, missing {missing[:5]}"
 
 
 def _kinds(table: pa.Table) -> list:

@@ -128,15 +128,16 @@ AWKWARD_TEXTS = [
     "=1+1",
     "#hash",
     "null",
-    "café",
-    "café",
-    "\U0001fa9a￮",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\U0001fa9a\uffee",
 ]
 _CODES = ["  101", "  102", "  103", "101", " 0102", "101 ", "  104", " AB1", "104\n", "", "+101"]
-_UNKNOWN_CODES = ["0104", " 00101", "ab1", "000", "\U0001fa9a", "￮"]
+_UNKNOWN_CODES = ["0104", " 00101", "ab1", "000", "\U0001fa9a", "\uffee"]
 _BAD_DATES = [0, -1, 20260230, 20260100, 20261301, 2026015, 202601150, 20250229, 20620407, 19691231]
-_DAYS = [date(2025, 1, 31), date(2025, 2, 1), date(2025, 12, 31), date(2026, 1, 1), date(2026, 1, 7)]
-_DAYS += [date(2026, 1, 28), date(2026, 1, 31), date(2026, 2, 1), date(2026, 3, 8), date(2026, 6, 2)]
+_DAYS = [date(2025, month, day) for month, day in ((1, 31), (2, 1), (12, 31))]
+_DAYS += [date(2026, 1, day) for day in (1, 7, 28, 31)]
+_DAYS += [date(2026, 2, 1), date(2026, 3, 8), date(2026, 6, 2)]
 _TIMES = [0, 1, 1800, 3601, 8100, 9900, 84600, 86399]
 _DELAYS = [-0.5, 0, 10, 3600, 3600.5, 86400, 604800, 604800.5, 3_000_000]
 
@@ -163,10 +164,13 @@ def odd_tables(seed: int, sales: int = 240) -> dict:
     tables = {name: [] for name in ("sale_header", "sale_line", "sale_price", "movement")}
     tables["return_invoice"] = []
     for _ in range(sales):
-        txn, store, client = random.randrange(2 * sales), pick([1, 1, 2, 3]), pick([1, 1, 2, *range(12)])
+        txn, store = random.randrange(2 * sales), pick([1, 1, 2, 3])
+        client = pick([1, 1, 2, *range(12)])
         date_key, time_s, posted = moment()
-        invoice, series = random.randrange(-3, 90), pick(["1", "1", "1", "10", "101", "", "1 ", "U"])
-        tables["sale_header"].append((txn, store, client, date_key, time_s, invoice, series, posted))
+        invoice = random.randrange(-3, 90)
+        series = pick(["1", "1", "1", "10", "101", "", "1 ", "U"])
+        header = (txn, store, client, date_key, time_s, invoice, series, posted)
+        tables["sale_header"].append(header)
         for _ in range(random.randint(1, 5)):
             item, doc = code(), f"{invoice}/{series}"
             qty = pick([1000, 1000, 500, 2500, 125, 0, -500])
@@ -185,8 +189,9 @@ def odd_tables(seed: int, sales: int = 240) -> dict:
                 invoiced = back_posted + pick([1, -1]) * timedelta(seconds=pick(_DELAYS))
                 booked = (pick([back] * 9 + [0]), pick([store] * 9 + [3]), random.randrange(5))
                 tables["return_invoice"].append((*booked, invoiced))
-    tax_ids = ["00000000001", "000.000.000-01", "11111111111", "12345678000199", "123", " ", "١" * 11]
-    emails = ["a@example.com", " A@EXAMPLE.COM ", "É@x.test", "é@x.test", "b@c", "@x.test"]
+    tax_ids = ["00000000001", "000.000.000-01", "11111111111", "12345678000199", "123", " "]
+    tax_ids.append("\u0661" * 11)
+    emails = ["a@example.com", " A@EXAMPLE.COM ", "\u00c9@x.test", "\u00e9@x.test", "b@c", "@x.test"]
     emails += ["a b@x.test", "a@b@x.test", "c@x.test\n", "none", ""]
     tables["client"] = [
         (
@@ -199,7 +204,9 @@ def odd_tables(seed: int, sales: int = 240) -> dict:
         )
         for index, client in enumerate([*range(1, 11), *range(2, 9), *range(20, 50)])
     ]
-    tables["product"] = [(c, pick(AWKWARD_TEXTS), pick([5, 5, 6, 7, 9])) for c in _CODES + _CODES[:3]]
+    tables["product"] = [
+        (item, pick(AWKWARD_TEXTS), pick([5, 5, 6, 7, 9])) for item in _CODES + _CODES[:3]
+    ]
 
     def spoiled(rows: list[tuple]) -> list[tuple]:
         rows = [

@@ -2,6 +2,7 @@ import pytest
 
 from ledgersync.audits.delivery import reconcile
 from ledgersync.jobs.backfill import backfill, merge_backfill, repair
+from ledgersync.jobs.compaction import compact
 from ledgersync.jobs.run import Mode, run
 from ledgersync.jobs.stores import sync_stores
 from ledgersync.jobs.sync import sync
@@ -24,7 +25,8 @@ def ledger(spark, shop, root):
 
 def test_backfill_states_refunds_as_positive_and_a_rerun_replaces_it(spark, shop, root):
     for positive, sign in ((True, 1), (False, -1)):
-        rows = backfill(shop, SHOP_SCOPE, TableSet(spark, root), *JANUARY, refunds_positive=positive)
+        target = TableSet(spark, root)
+        rows = backfill(shop, SHOP_SCOPE, target, *JANUARY, refunds_positive=positive)
         assert rows.count() == 11
         refunds = {value for (value,) in bag(rows.where("feed = 'returns'"), "total_value")}
         assert refunds == {sign * 404.8, sign * 0.12, sign * 1.01, None}
@@ -45,7 +47,7 @@ def test_merge_recovers_a_late_row_once_and_rewrites_only_its_month(ledger, shop
     late, cursors = sources_of(**shop_with_sale(20260115)), ledger.feed_cursors()
     source_rows = both_feeds(late, SHOP_SCOPE)
     assert bag(reconcile(source_rows, ledger.rows())) == {("sales", 20260115, 1, 0, 1000, 100): 1}
-    ledger.compact()
+    compact(ledger)
     other_months = {f for f in ledger.tables.folders(MONTHS) if not f.endswith("2026-01")}
     for _ in range(2):
         merge_backfill(late, SHOP_SCOPE, ledger, between_days(*JANUARY))
@@ -77,7 +79,8 @@ def test_merge_leaves_rows_after_the_cursor_to_the_next_sync(spark, shop, root):
 def test_merging_one_store_leaves_the_others(spark, shop, sources_of, root):
     ledger = Ledger(spark, root)
     sync_stores(shop, Scope(products=SHOP_SCOPE.products), ledger)
-    merge_backfill(sources_of(**shop_with_sale(20260115)), SHOP_SCOPE, ledger, between_days(*JANUARY))
+    late = sources_of(**shop_with_sale(20260115))
+    merge_backfill(late, SHOP_SCOPE, ledger, between_days(*JANUARY))
     assert bag(ledger.rows(), "store_id") == {(1,): 14, (2,): 1}
 
 

@@ -35,7 +35,10 @@ def test_active_clients_are_exact_while_groups_fit_their_sketch(spark, folder):
 
 def test_large_groups_are_close_and_unmoved_by_batches_and_repeats(spark, tmp_path):
     sold = spark.range(200_000).selectExpr(
-        "id AS client_id", "string(id % 2) AS product_code", "20260105 AS date_key", "1 AS qty_milli"
+        "id AS client_id",
+        "string(id % 2) AS product_code",
+        "20260105 AS date_key",
+        "1 AS qty_milli",
     )
     whole, parts = (TableSet(spark, str(tmp_path / name)) for name in ("whole", "parts"))
     sketches.add_buyer_sketches(sold, 1, whole)

@@ -45,7 +45,8 @@ def test_returns_rows(shop):
 
 def test_both_feeds_have_the_declared_types(shop):
     for feed in (SALES, RETURNS):
-        assert feed.extract(shop, SHOP_SCOPE).select(*FEED_SCHEMA).dtypes == list(FEED_SCHEMA.items())
+        rows = feed.extract(shop, SHOP_SCOPE)
+        assert rows.select(*FEED_SCHEMA).dtypes == list(FEED_SCHEMA.items())
 
 
 def test_windows_exclude_the_cursor_and_include_both_days(shop):
@@ -79,7 +80,8 @@ def test_an_increment_reaches_the_scans_of_all_large_tables(shop):
         for rows in (pending_rows(feed, shop, SHOP_SCOPE, cursor) for feed in (SALES, RETURNS))
     )
     for filters in (sales, returns):
-        assert any("GreaterThan(date_key,20260131)" in f and "EqualTo(store_id,1)" in f for f in filters)
+        (on_events,) = (f for f in filters if "GreaterThan(date_key,20260131)" in f)
+        assert "EqualTo(store_id,1)" in on_events
     assert sum("GreaterThanOrEqual(txn_id,4)" in f and "product_code" in f for f in sales) == 2
 
 
@@ -89,4 +91,5 @@ def test_facts_hold_line_amounts_and_are_read_by_feed_and_month(spark, shop, roo
     february = read_facts(tables, "sales", "2026-02")
     assert bag(february, "txn_id", "amount_cents") == {(5, 19990): 1}
     assert "= 2026-02" in plan_of(february).split("PartitionFilters")[1].splitlines()[0]
-    assert bag(read_facts(tables).where("txn_id IN (1, 21)"), "amount_cents") == {(49975,): 1, (-40480,): 1}
+    amounts = bag(read_facts(tables).where("txn_id IN (1, 21)"), "amount_cents")
+    assert amounts == {(49975,): 1, (-40480,): 1}

@@ -27,8 +27,8 @@ def test_date_keys_agree_with_the_calendar(spark):
         except ValueError:
             return None
 
-    years, months, days = [999, 1000, 1582, 1900, 2000, 2024, 2026, 9999, 10000], range(14), range(100)
-    keys = [y * 10_000 + m * 100 + d for y, m, d in product(years, months, days)]
+    years = [999, 1000, 1582, 1900, 2000, 2024, 2026, 9999, 10000]
+    keys = [y * 10_000 + m * 100 + d for y, m, d in product(years, range(14), range(100))]
     keys += [0, -20260101, 2**31 - 1, -(2**31)]
     assert evaluate(spark, dates.to_date("a"), "int", *keys) == list(map(expected, keys))
 
@@ -90,9 +90,10 @@ def test_only_plain_digits_make_a_product_number(spark):
 
 def test_phone_parts_are_cut_and_null_spreads(spark):
     rows = [("119", "9876543210"), ("", ""), (None, "1")]
-    assert evaluate(spark, contacts.format_phone(*"ab"), "string", *rows) == ["(11)987654321", "()", None]
+    numbers = evaluate(spark, contacts.format_phone("a", "b"), "string", *rows)
+    assert numbers == ["(11)987654321", "()", None]
 
 
 def test_name_key_ignores_case_spacing_and_both_kinds_of_accent(spark):
-    names = ["José Aço", " JOSÉ  AÇO, "]
+    names = ["Jos\u00e9 A\u00e7o", " JOSE\u0301  AC\u0327O, "]
     assert evaluate(spark, contacts.name_key(F.col("a")), "string", *names) == ["joseaco"] * 2

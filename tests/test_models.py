@@ -4,7 +4,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgersync.models import clients, demand, identity, queries, returns
 from ledgersync.models.recommend import recommend
@@ -107,7 +106,8 @@ def test_the_forecast_beats_the_recent_mean(spark, folder, sql, is_large):
 def test_segments_are_tight_and_stable(spark, folder, sql, is_large):
     result = queries.client_segments(spark, folder)
     expected = sql(
-        """SELECT client_id, count(DISTINCT (store_id, txn_id)) FILTER (feed = 'sales') AS order_count,
+        """SELECT client_id,
+                  count(DISTINCT (store_id, txn_id)) FILTER (feed = 'sales') AS order_count,
                   sum(amount_cents) FILTER (feed = 'sales') / order_count AS order_cents,
                   count(*) FILTER (feed = 'returns') / count(*) AS return_share
            FROM ledger_facts GROUP BY client_id HAVING order_count > 0"""
@@ -138,7 +138,8 @@ def test_recommendations_are_new_ordered_and_beat_the_best_sellers(spark, folder
     assert set(found.client_id) <= set(known.client_id) and np.isfinite(found.score).all()
     baseline_hits = 0
     for client, owned in known.groupby("client_id").sku.agg(set).items():
-        eligible, picks = [s for s in best_sellers if s not in owned], found[found.client_id == client]
+        eligible = [sku for sku in best_sellers if sku not in owned]
+        picks = found[found.client_id == client]
         assert list(picks.place) == list(range(1, min(10, len(eligible)) + 1))
         assert picks.sku.is_unique and set(picks.sku) <= set(eligible)
         assert picks.score.is_monotonic_decreasing
@@ -149,7 +150,8 @@ def test_recommendations_are_new_ordered_and_beat_the_best_sellers(spark, folder
 
 def test_no_model_learns_from_the_days_that_it_predicts(spark, sample_folder):
     sources = from_parquet(spark, sample_folder)
-    movements, headers, april = sources["movement"], sources["sale_header"], date(2026, 4, 1)
+    movements, headers = sources["movement"], sources["sale_header"]
+    april, june = date(2026, 4, 1), date(2026, 6, 1)
     models = [
         (
             lambda rows: returns.return_risk(rows, sources["product"], date(2026, 2, 1)),
@@ -158,7 +160,7 @@ def test_no_model_learns_from_the_days_that_it_predicts(spark, sample_folder):
         ),
         (lambda rows: clients.repurchase_chance(rows, april), headers, "date_key < 20260401"),
         (lambda rows: recommend(rows, april), movements, "date_key < 20260401"),
-        (lambda rows: demand.weekly_forecast(rows, date(2026, 6, 1)), movements, "date_key < 20260601"),
+        (lambda rows: demand.weekly_forecast(rows, june), movements, "date_key < 20260601"),
     ]
     for model, rows, known in models:
         full, blind = (model(seen).toPandas().iloc[:, -1] for seen in (rows, rows.where(known)))
@@ -192,7 +194,8 @@ def test_planted_patterns_lead_the_unusual_returns(sources_of):
     for txn in range(2000):
         client, visit = txn % 100 + 1, txn // 100
         sale = {"txn_id": txn, "store_id": 9 if client == 2 else txn % 3}
-        headers.append(row("sale_header", **sale, client_id=client, invoice_no=txn, invoice_series="1"))
+        order = {"invoice_no": txn, "invoice_series": "1"}
+        headers.append(row("sale_header", **sale, **order, client_id=client))
         if visit < 4 or client == 1:
             doc = {3: "lost", 4: f"{txn + 3}/1"}.get(client, f"{txn}/1")
             movements += [row("movement", **sale, client_id=client, doc=doc, qty_milli=-1)] * 2

@@ -76,7 +76,8 @@ def test_as_of_join_equals_a_search(spark):
         earlier = (o for o in offers if None not in (key, at, o[1]) and o[0] == key and o[1] <= at)
         return max(earlier, default=(None,) * 3)[2]
 
-    rows, history = numbers(spark, asks, "key", "at", "n"), numbers(spark, offers, "key", "at", "id")
+    rows = numbers(spark, asks, "key", "at", "n")
+    history = numbers(spark, offers, "key", "at", "id")
     joined = as_of_join(rows, history, ["key"], ["at"], "match", prefer="id")
     assert bag(joined, "n", "match.id") == Counter((n, latest(key, at)) for key, at, n in asks)
 

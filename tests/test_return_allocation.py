@@ -29,7 +29,8 @@ def allocate_with_queues(days) -> Counter:
 def test_allocation_equals_working_through_a_queue(spark, request, tables):
     folder = request.getfixturevalue(tables)
     days = duckdb_over(folder).sql(
-        f"""SELECT client_id, product_code, day, sum(greatest(qty_milli, 0)), -sum(least(qty_milli, 0))
+        f"""SELECT client_id, product_code, day,
+                   sum(greatest(qty_milli, 0)), -sum(least(qty_milli, 0))
             FROM ({statement("decoded_movements")})
             WHERE client_id IS NOT NULL AND product_code IS NOT NULL AND day IS NOT NULL
             GROUP BY ALL"""

@@ -33,7 +33,8 @@ def csv_files(folder) -> list[list[list[str]]]:
 def import_lines(spark, tmp_path, *lines):
     (tmp_path / "sheet.csv").write_text("\n".join(lines) + "\n")
     target = TableSet(spark, str(tmp_path / "imported"))
-    return sheets.import_sheet(sheets.read_cells(spark, str(tmp_path / "sheet.csv")), target), target
+    cells = sheets.read_cells(spark, str(tmp_path / "sheet.csv"))
+    return sheets.import_sheet(cells, target), target
 
 
 def test_files_are_bounded_ordered_and_each_has_one_header(rows, root):
@@ -56,7 +57,8 @@ def test_awkward_text_survives_another_parser_and_the_import(spark, rows, tmp_pa
     named = rows.where("col_nfno = 500").withColumn("client_name", F.explode(F.lit(AWKWARD_TEXTS)))
     sheet = str(tmp_path / "sheet")
     sheets.export_sheet(named, sheet)
-    names = [record[HEADER.index("client_name")] for file in csv_files(sheet) for record in file[1:]]
+    column = HEADER.index("client_name")
+    names = [record[column] for file in csv_files(sheet) for record in file[1:]]
     assert Counter(names) == Counter(AWKWARD_TEXTS)
     target = TableSet(spark, str(tmp_path / "imported"))
     imported = sheets.import_sheet(sheets.read_cells(spark, sheet), target)

@@ -32,7 +32,8 @@ def test_verify_names_missing_and_unfit_columns_and_widens_integers(spark, shop,
     narrow = shop["category"].withColumn("category_id", F.col("category_id").cast("int"))
     narrow.write.parquet(str(tmp_path / "category.parquet"))
     sources = from_parquet(spark, str(tmp_path), verify=True)
-    with pytest.raises(SchemaMismatch, match="product.product_name is missing; product.category_id"):
+    faults = "product.product_name is missing; product.category_id is double"
+    with pytest.raises(SchemaMismatch, match=faults):
         sources["product"]
     assert bag(sources["category"]) == bag(shop["category"])
 
@@ -62,7 +63,8 @@ def test_the_database_does_the_filtering_however_the_read_is_split(spark, odd_fo
     expected = new_headers(odd, 1, cursor)
     assert not expected.where("txn_id IS NULL").isEmpty()
     for connections in (1, 5):
-        fetched = new_headers(from_database(spark, Database(url, connections=connections)), 1, cursor)
+        remote = from_database(spark, Database(url, connections=connections))
+        fetched = new_headers(remote, 1, cursor)
         assert fetched.dtypes == expected.dtypes
         assert bag(fetched) == bag(expected)
         plan = plan_of(fetched)

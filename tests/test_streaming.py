@@ -51,7 +51,7 @@ def header(date_key=20260105, time_s=0, **values):
     return row("sale_header", **defaults | values)
 
 
-def test_the_ledger_gets_each_row_once_and_back_dated_ones_too(spark, inbox, shop, sources_of, root):
+def test_each_row_is_delivered_once_even_if_back_dated(spark, inbox, shop, sources_of, root):
     def catch_up(sources):
         ledger = Ledger(spark, root)
         events = {feed: inbox.stream(feed.event_table) for feed in FEEDS}
@@ -69,7 +69,7 @@ def test_the_ledger_gets_each_row_once_and_back_dated_ones_too(spark, inbox, sho
 
 
 @pytest.mark.parametrize("stops_after_commit", [False, True])
-def test_copies_are_dropped_also_when_a_batch_is_taken_again(inbox, monkeypatch, stops_after_commit):
+def test_copies_are_dropped_across_a_retried_batch(inbox, monkeypatch, stops_after_commit):
     job, blank = headers.stream_distinct_headers, row("sale_header")
     first, other = header(txn_id=1, invoice_series="1"), header(txn_id=1, invoice_series="1 ")
     inbox.deliver(job, "sale_header", first, first, blank)
@@ -91,7 +91,8 @@ def test_copies_are_dropped_also_when_a_batch_is_taken_again(inbox, monkeypatch,
 
 def test_store_cursors_ignore_late_rows_and_bad_dates(inbox):
     job = stores.stream_store_cursors
-    inbox.deliver(job, "sale_header", header(time_s=None, invoice_no=7), header(20260230, store_id=2))
+    early = [header(time_s=None, invoice_no=7), header(20260230, store_id=2)]
+    inbox.deliver(job, "sale_header", *early)
     late = [header(20260104, 999), header(20620101), header(store_id=None)]
     stored = inbox.deliver(job, "sale_header", *late).read(stores.STORE_CURSORS)
     assert bag(stored) == {(1, 3, 1, 20260105, 0, 7): 1, (2, 1, 1, 0, 0, 0): 1}
@@ -115,8 +116,8 @@ def test_a_far_future_sale_closes_no_window(inbox):
     job, sold = stores.stream_store_traffic, datetime(2026, 3, 8, 2, 15)
     inbox.deliver(job, "sale_header", header(20620101), header(20260308, 8100, posted_at=sold))
     late = [header(20260308, 8100, posted_at=sold + timedelta(seconds=s)) for s in (3600, 3601)]
-    stored = inbox.deliver(job, "sale_header", *late, header(time_s=86400)).read(stores.STORE_TRAFFIC)
-    assert bag(stored) == Counter(
+    stored = inbox.deliver(job, "sale_header", *late, header(time_s=86400))
+    assert bag(stored.read(stores.STORE_TRAFFIC)) == Counter(
         (1, last_start - timedelta(minutes=minutes), *counts)
         for last_start, counts in ((sold, (3, 1)), (datetime(2062, 1, 1), (1, 0)))
         for minutes in (0, 15, 30, 45)

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from ledgersync.audits.delivery import control_totals
+from ledgersync.jobs.compaction import compact
 from ledgersync.jobs.stores import sync_stores
 from ledgersync.jobs.sync import sync
 from ledgersync.plans.feeds import FEED_SCHEMA, SALES, both_feeds
@@ -45,11 +46,13 @@ def test_a_late_row_is_skipped_and_a_new_one_moves_only_its_feed(spark, shop, so
     sync(shop, SHOP_SCOPE, ledger)
     assert sync(sources_of(**shop_with_sale(20260115)), SHOP_SCOPE, ledger)[0].rows_delivered == 0
     sync(sources_of(**shop_with_sale(20260202)), SHOP_SCOPE, ledger)
-    assert ledger.feed_cursors() == {"sales": (2, (20260202, 100, 550)), "returns": (1, RETURNS_END)}
+    moved = (20260202, 100, 550)
+    assert ledger.feed_cursors() == {"sales": (2, moved), "returns": (1, RETURNS_END)}
 
 
 @pytest.mark.parametrize(
-    ("step", "calls_that_succeed", "rows_visible"), [("write", 1, 0), ("commit", 0, 0), ("commit", 1, 8)]
+    ("step", "calls_that_succeed", "rows_visible"),
+    [("write", 1, 0), ("commit", 0, 0), ("commit", 1, 8)],
 )
 def test_a_stop_anywhere_loses_and_doubles_nothing(
     spark, shop, root, monkeypatch, step, calls_that_succeed, rows_visible
@@ -113,8 +116,8 @@ def test_compaction_keeps_rows_cursors_and_untouched_months(spark, shop, sources
     for until in (20260106, None):
         sync(shop, SHOP_SCOPE, ledger, until)
     opened_before = Ledger(spark, root)
-    ledger.compact()
-    ledger.compact()
+    compact(ledger)
+    compact(ledger)
     assert bag(ledger.rows()) == bag(opened_before.rows())
     assert ledger.feed_cursors() == opened_before.feed_cursors()
     assert not ledger.tables.folders(BATCHES)
@@ -128,7 +131,17 @@ def test_compaction_keeps_rows_cursors_and_untouched_months(spark, shop, sources
     months = set(ledger.tables.folders(MONTHS))
     sync(sources_of(**shop_with_sale(20260202)), SHOP_SCOPE, ledger)
     assert ledger.rows("sales", "2026-02").count() == 2
-    ledger.compact()
+    compact(ledger)
     (rewritten,) = months - set(ledger.tables.folders(MONTHS))
     assert rewritten.endswith("feed=sales/month=2026-02")
     assert ledger.rows().count() == 14
+
+
+def test_a_compaction_that_loses_a_row_is_not_committed(spark, shop, root, monkeypatch):
+    ledger = Ledger(spark, root)
+    sync(shop, SHOP_SCOPE, ledger, feeds=[SALES])
+    write = ledger.tables.write
+    monkeypatch.setattr(ledger.tables, "write", lambda t, rows: write(t, rows.where("sku = '101'")))
+    with pytest.raises(RuntimeError, match="sales of 2026-01"):
+        compact(ledger)
+    assert Ledger(spark, root).rows(store=1).count() == 8
