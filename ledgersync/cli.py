@@ -23,6 +23,7 @@ from ledgersync.jobs.stores import sync_stores
 from ledgersync.models import queries as model_queries
 from ledgersync.plans import queries as feed_queries
 from ledgersync.plans import steps
+from ledgersync.plans.facts import build_facts, refresh_facts, save_facts
 from ledgersync.plans.feeds import FEEDS
 from ledgersync.plans.scope import HOME_STORE, Scope, between_days
 from ledgersync.reports import queries as report_queries
@@ -141,6 +142,15 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     take_snapshot(_sources(spark, args), TableSet(spark, args.out))
 
 
+def _facts(spark: SparkSession, args: Namespace) -> None:
+    """Store the chain-wide facts by feed and month, all of them or the recent months."""
+    sources, tables = _sources(spark, args), TableSet(spark, args.out)
+    if args.since:
+        refresh_facts(sources, tables, args.since)
+    else:
+        save_facts(build_facts(sources), tables)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a ledger current from headers and movements that arrive as files."""
     _, scope = _selection(spark, args)
@@ -240,6 +250,8 @@ def _parser() -> ArgumentParser:
     command(_import_sheet, out).add_argument("--sheet", required=True, help="CSV file or folder")
     command(_adopt_cursors, ledger).add_argument("--file", required=True)
     command(_snapshot, source, out)
+    facts = command(_facts, source, out)
+    facts.add_argument("--since", type=date.fromisoformat, help="rebuild from this day's month on")
     command(_stream, source, scope, ledger, inbox)
     command(_track, inbox, out).add_argument("table", choices=_TRACKERS)
     query = command(_query)

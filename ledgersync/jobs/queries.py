@@ -18,7 +18,7 @@ from ledgersync.sources.cursors import saved_position
 from ledgersync.sources.tables import from_parquet
 from ledgersync.storage.frames import empty_frame
 from ledgersync.storage.ledger import BATCHES, Cursor, Ledger, high_water_marks
-from ledgersync.storage.scratch import scratch_path
+from ledgersync.storage.scratch import materialize, scratch_path
 from ledgersync.storage.tables import TableSet
 
 # The last day of each run in a staged load; None takes everything.
@@ -153,7 +153,7 @@ def _backlog(spark: SparkSession, folder: str, positions: list) -> DataFrame:
 def _exported(rows: DataFrame, rows_per_file: int) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "sheet")
-    if sheets.export_sheet(rows, path, rows_per_file):
+    if sheets.export_sheet(materialize(rows, "feeds"), path, rows_per_file):
         cells = sheets.read_cells(spark, path)
     else:
         cells = empty_frame(spark, sheets.CELL_SCHEMA)

@@ -39,9 +39,9 @@ def as_cells(rows: DataFrame) -> DataFrame:
 def export_sheet(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> bool:
     """Write feed rows to a new folder of CSV files, in delivery order, each with one header.
 
-    Without rows nothing is written, not even the folder, and the result is False.
+    Without rows nothing is written, not even the folder, and the result is False. The rows are
+    read more than once, so they should be stored ones: a ledger's, a backfill's or a scratch copy.
     """
-    rows = materialize(rows.select("feed", *FEED_SCHEMA), "export")
     if rows.isEmpty():
         return False
     # The other columns split the rows of one position, should there be very many.

@@ -1,13 +1,15 @@
 """The chain-wide fact table that reports read: all stores and products, summable amounts."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions import money
 from ledgersync.functions.codes import sku
 from ledgersync.functions.columns import Schema, matching
-from ledgersync.functions.dates import is_valid_date, month_label, to_date
-from ledgersync.plans.feeds import RETURNS, SALES, union_all
+from ledgersync.functions.dates import is_valid_date, key_of, month_label, to_date
+from ledgersync.plans.feeds import RETURNS, SALES, narrow_to_window, union_all
 from ledgersync.plans.scope import Scope
 from ledgersync.sources.tables import Sources
 from ledgersync.storage.tables import Table, TableSet, clustered
@@ -26,14 +28,21 @@ FACT_SCHEMA: Schema = {
 FACTS = Table("facts", {**FACT_SCHEMA, "month": "string"}, partition_by=("feed", "month"))
 
 
-def build_facts(sources: Sources) -> DataFrame:
-    """One row per sold or returned item that has a store, a real date and an amount."""
+def build_facts(sources: Sources, days: Column | None = None) -> DataFrame:
+    """One row per sold or returned item that has a store, a real date and an amount.
+
+    ``days`` is a condition on ``date_key``; without it all history is taken.
+    """
+    window = is_valid_date()
+    if days is not None:
+        window &= days
+        sources = narrow_to_window(sources, Scope(), window)
     amounts = {
         SALES: money.sale_cents("qty_milli", "unit_price_cents"),
         RETURNS: money.to_cents(money.movement_value()),
     }
     items = union_all(
-        feed.items(sources, Scope(), is_valid_date()).select(
+        feed.items(sources, Scope(), window).select(
             F.lit(feed.name).alias("feed"),
             "store_id",
             "txn_id",
@@ -51,9 +60,24 @@ def build_facts(sources: Sources) -> DataFrame:
 
 def save_facts(facts: DataFrame, tables: TableSet) -> None:
     """Store the facts by feed and month, in place of any earlier ones."""
-    tables.replace(FACTS, clustered(FACTS, facts.withColumn("month", month_label("col_date"))))
+    tables.replace(FACTS, _by_month(facts))
+
+
+def refresh_facts(sources: Sources, tables: TableSet, since: date) -> None:
+    """Rebuild the stored months from that of ``since`` on, and leave the earlier ones alone.
+
+    With ``since`` as far back as rows can be late, this keeps the facts current at the cost of a
+    few months instead of the whole history.
+    """
+    fresh = build_facts(sources, F.col("date_key") >= key_of(since.replace(day=1)))
+    stale = tables.folders_with(FACTS, F.col("month") >= f"{since:%Y-%m}")
+    tables.commit(tables.write(FACTS, _by_month(fresh)), stale)
 
 
 def read_facts(tables: TableSet, feed: str | None = None, month: str | None = None) -> DataFrame:
     """The stored facts; given a feed or a ``yyyy-MM`` month, only its files are read."""
     return tables.read(FACTS).where(matching(feed=feed, month=month)).drop("month")
+
+
+def _by_month(facts: DataFrame) -> DataFrame:
+    return clustered(FACTS, facts.withColumn("month", month_label("col_date")))

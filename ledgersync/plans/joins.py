@@ -15,8 +15,10 @@ LINE_KEY = ["txn_id", "store_id", "product_code"]
 INVOICE_KEY = ["txn_id", "store_id"]
 
 
-def join_line_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    return lines.join(prices, LINE_KEY)
+def join_line_price(lines: DataFrame, prices: DataFrame, store: str = "store_id") -> DataFrame:
+    """A price belongs to the line's own store, which is in column ``store``."""
+    prices = prices.withColumnRenamed("store_id", store)
+    return lines.join(prices, ["txn_id", store, "product_code"])
 
 
 def join_line_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -46,27 +48,33 @@ def join_return_invoice(movements: DataFrame, invoices: DataFrame) -> DataFrame:
 def sold_items(sources: Sources, scope: Scope, window: Column) -> DataFrame:
     """Sale lines with their price, header, client, product and category.
 
-    Clients are joined per header, of which there are fewer than lines, and the shuffle on
-    ``txn_id`` that follows spreads the walk-in account's rows again. Product and category names
-    come last, so that no shuffle carries them.
+    Without table statistics Spark joins in the order given, so the order is chosen here. For a
+    part of the chain, headers thin out the lines first and only the survivors meet their client.
+    For all of it, clients are joined to the headers, of which there are fewer than lines; the
+    shuffle that follows spreads the walk-in account again. Product names come last either way.
     """
     headers = sources["sale_header"].where(scope.in_store() & window)
     lines = scope.keep_products(sources["sale_line"], sources["product"])
     prices = scope.keep_products(sources["sale_price"], sources["product"])
-    sales = join_client(headers, sources["client"])
-    return _describe(join_line_header(join_line_price(lines, prices), sales), sources, scope)
+    if scope.store is None and scope.takes_all_products:
+        sales = join_client(headers, sources["client"])
+        items = join_line_header(join_line_price(lines, prices), sales)
+    else:
+        priced = join_line_price(join_line_header(lines, headers), prices, "line_store_id")
+        items = join_client(priced, sources["client"])
+    return _describe(items, sources, scope)
 
 
 def returned_items(sources: Sources, scope: Scope, window: Column) -> DataFrame:
-    """Negative movements with their client, invoice, product and category.
+    """Negative movements with their invoice, client, product and category.
 
     The window may test the invoice number, so it follows that join; Spark still pushes its
     date and time conditions down to the scan of the movements.
     """
     returns = sources["movement"].where(scope.in_store() & is_return())
-    returns = join_client(scope.keep_products(returns, sources["product"]), sources["client"])
+    returns = scope.keep_products(returns, sources["product"])
     invoiced = join_return_invoice(returns, sources["return_invoice"]).where(window)
-    return _describe(invoiced, sources, scope)
+    return _describe(join_client(invoiced, sources["client"]), sources, scope)
 
 
 def _describe(items: DataFrame, sources: Sources, scope: Scope) -> DataFrame:

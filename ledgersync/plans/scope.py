@@ -32,6 +32,10 @@ class Scope:
     categories: Collection[int] | None = None
     codes: Collection[str] | None = None
 
+    @property
+    def takes_all_products(self) -> bool:
+        return self.products is None and self.categories is None and self.codes is None
+
     def in_store(self) -> Column:
         store = F.col("store_id")
         return store.isNotNull() if self.store is None else store == self.store
@@ -42,7 +46,7 @@ class Scope:
         A list of codes is a filter that Parquet and a database apply themselves, so lines of
         other products never leave the source.
         """
-        if self.codes is not None or self._takes_all_products():
+        if self.codes is not None or self.takes_all_products:
             return self
         found = self.catalogue(sources["product"]).select("product_code").dropna()
         codes = [code for (code,) in found.take(MAX_CODES_IN_FILTER + 1)]
@@ -66,7 +70,7 @@ class Scope:
         """Drop rows of other products early, so that they are never shuffled."""
         if self.codes is not None:
             return rows.where(self._has_code)
-        if self._takes_all_products():
+        if self.takes_all_products:
             return rows
         wanted = self.catalogue(product).select(F.col("product_code").alias("wanted_code"))
         return rows.join(wanted, F.col("product_code") == F.col("wanted_code"), "semi")
@@ -75,9 +79,6 @@ class Scope:
     def _has_code(self) -> Column:
         return F.col("product_code").isin(list(self.codes))
 
-    def _takes_all_products(self) -> bool:
-        return self.products is None and self.categories is None and self.codes is None
-
 
 def listed_scope(sources: Sources, store: int | None = HOME_STORE) -> Scope:
     """The products of the ``listed_product`` table in one store, or with None in all stores."""

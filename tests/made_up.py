@@ -191,8 +191,8 @@ def odd_tables(seed: int, sales: int = 240) -> dict:
                 tables["return_invoice"].append((*booked, invoiced))
     tax_ids = ["00000000001", "000.000.000-01", "11111111111", "12345678000199", "123", " "]
     tax_ids.append("\u0661" * 11)
-    emails = ["a@example.com", " A@EXAMPLE.COM ", "\u00c9@x.test", "\u00e9@x.test", "b@c", "@x.test"]
-    emails += ["a b@x.test", "a@b@x.test", "c@x.test\n", "none", ""]
+    emails = ["a@example.com", " A@EXAMPLE.COM ", "\u00c9@x.test", "\u00e9@x.test"]
+    emails += ["b@c", "@x.test", "a b@x.test", "a@b@x.test", "c@x.test\n", "none", ""]
     tables["client"] = [
         (
             client,

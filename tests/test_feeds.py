@@ -5,12 +5,12 @@ import pytest
 
 from ledgersync.functions.positions import Position, is_after
 from ledgersync.jobs.sync import pending_rows
-from ledgersync.plans.facts import build_facts, read_facts, save_facts
+from ledgersync.plans.facts import FACTS, build_facts, read_facts, refresh_facts, save_facts
 from ledgersync.plans.feeds import FEED_SCHEMA, RETURNS, SALES, both_feeds
 from ledgersync.plans.scope import Scope, between_days, listed_scope
 from ledgersync.storage.tables import TableSet
 from tests.compare import bag, plan_of
-from tests.made_up import SHOP_SCOPE
+from tests.made_up import SHOP_SCOPE, shop_with_sale
 
 SHOWN = ("col_date", "col_nfno", "number", "order_code", "sku", "quantity", "total_value")
 PHONE = "(11)987654321"
@@ -93,3 +93,13 @@ def test_facts_hold_line_amounts_and_are_read_by_feed_and_month(spark, shop, roo
     assert "= 2026-02" in plan_of(february).split("PartitionFilters")[1].splitlines()[0]
     amounts = bag(read_facts(tables).where("txn_id IN (1, 21)"), "amount_cents")
     assert amounts == {(49975,): 1, (-40480,): 1}
+
+
+def test_a_refresh_rebuilds_recent_months_only(spark, sources_of, root):
+    tables = TableSet(spark, root)
+    save_facts(build_facts(sources_of(**shop_with_sale(20260301))), tables)
+    january = {folder for folder in tables.folders(FACTS) if folder.endswith("2026-01")}
+    corrected = sources_of(**shop_with_sale(20260203))
+    refresh_facts(corrected, tables, since=date(2026, 2, 15))
+    assert bag(read_facts(tables)) == bag(build_facts(corrected))
+    assert january < set(tables.folders(FACTS))

@@ -88,7 +88,8 @@ def test_adopted_cursors_count_by_batch_and_never_replace_state(spark, shop, sou
     set_back = [("sales", 1, 20260301, 0, 0), ("sales", 2, 20260131, 100, 502)]
     saved, ledger = sources_of(sync_cursor=set_back)["sync_cursor"], Ledger(spark, root)
     ledger.adopt_cursors(saved)
-    assert [run[:3] for run in sync(shop, SHOP_SCOPE, ledger)] == [("sales", 1, 3), ("returns", 5, 1)]
+    runs = sync(shop, SHOP_SCOPE, ledger)
+    assert [run[:3] for run in runs] == [("sales", 1, 3), ("returns", 5, 1)]
     with pytest.raises(ValueError, match="already has state"):
         Ledger(spark, root).adopt_cursors(saved)
     with pytest.raises(ValueError, match="one cursor per feed"):
