@@ -22,7 +22,7 @@ def key_of(day: date) -> int:
 def is_valid_date(date_key: str = "date_key") -> Column:
     """Whether the key has eight digits and names a real day; null for a null key.
 
-    Whole-number arithmetic, which is several times faster than trying to parse the key as text.
+    It is all whole-number arithmetic, so no row needs a text parse or an exception.
     """
     year, month, day = _date_parts(date_key)
     is_leap = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"

@@ -57,7 +57,7 @@ def sync(
     being posted, and dates mistyped into the future, from moving the cursor. An error stops the
     run and leaves the feeds before it committed.
     """
-    ledger.expect(Tracking.FEED_CURSORS)
+    ledger.expect(Tracking.FEED_CURSORS, scope.store)
     scope, cursors = scope.resolve(sources), ledger.feed_cursors()
     runs = []
     for feed in feeds:
@@ -65,7 +65,7 @@ def sync(
         rows = pending_rows(feed, sources, scope, cursor.position, until)
         written = ledger.write_batch(rows.withColumn("batch", F.lit(cursor.batch + 1)), "sync")
         if written:
-            runs.append(_commit(ledger, feed, cursor, ledger.read_batch(written), written))
+            runs.append(_commit(ledger, feed, scope, cursor, ledger.read_batch(written), written))
         else:
             runs.append(FeedRun(feed.name, 0, *cursor))
         log.info("%s: %d rows delivered, at batch %d and %s", *runs[-1])
@@ -84,9 +84,10 @@ def pending_rows(
 
 def advance_cursor(feed: Feed, sources: Sources, scope: Scope, ledger: Ledger) -> FeedRun:
     """Move one feed's cursor past its pending rows, when they were delivered by other means."""
-    ledger.expect(Tracking.FEED_CURSORS)
+    ledger.expect(Tracking.FEED_CURSORS, scope.store)
     cursor = ledger.feed_cursors().get(feed.name, Cursor())
-    return _commit(ledger, feed, cursor, pending_rows(feed, sources, scope, cursor.position), [])
+    rows = pending_rows(feed, sources, scope, cursor.position)
+    return _commit(ledger, feed, scope, cursor, rows, written=[])
 
 
 def run_report(spark: SparkSession, runs: Iterable[FeedRun]) -> DataFrame:
@@ -99,12 +100,12 @@ def up_to(window: Column, until: int | None) -> Column:
 
 
 def _commit(
-    ledger: Ledger, feed: Feed, previous: Cursor, rows: DataFrame, written: Sequence[str]
+    ledger: Ledger, feed: Feed, scope: Scope, previous: Cursor, rows: DataFrame, written: list[str]
 ) -> FeedRun:
     count, *mark = high_water_marks(rows).first()
     if count == 0:
         return FeedRun(feed.name, 0, *previous)
     run = FeedRun(feed.name, count, previous.batch + 1, Position(*mark))
     cursor = run_report(ledger.spark, [run]).withColumn("store_id", F.lit(None))
-    ledger.commit_batch(written, Tracking.FEED_CURSORS, cursor)
+    ledger.commit_batch(written, Tracking.FEED_CURSORS, cursor, notes={"store": scope.store})
     return run

@@ -29,9 +29,11 @@ class Baskets:
     ):
         self._min_count, self._wide = min_count, wide
         lines = lines.select(*basket, F.col(item).alias("item"))
-        common = lines.groupBy("item").count().where(F.col("count") >= min_count)
-        serial = F.monotonically_increasing_id().alias("id")
-        self._ids = materialize(common.orderBy("count", "item").select("item", serial), "items")
+        # An item is in no more baskets than it has lines, and lines are cheaper to count.
+        items = lines.groupBy("item").agg(F.count("*").alias("lines"))
+        items = items.where(F.col("lines") >= min_count).orderBy("lines", "item")
+        serial = F.monotonically_increasing_id()
+        self._ids = materialize(items.withColumn("id", serial), "items")
         grouped = lines.join(self._ids, "item", "left").groupBy(*basket)
         sets = grouped.agg(F.sort_array(F.collect_set("id")).alias("ids"))
         self._sets = materialize(sets.select(serial.alias("basket"), "ids"), "baskets")
@@ -41,7 +43,7 @@ class Baskets:
         """``item_a`` < ``item_b``, the baskets with both, and ``count_a`` and ``count_b``."""
         singles = self._sets.select(F.explode("ids").alias("id")).groupBy("id").count()
         singles = materialize(singles.join(self._ids, "id"), "item-counts")
-        pairs = self._pair_counts(self._min_count)
+        pairs = self._pair_counts(self._sets, self._min_count)
         for end in _PAIR:
             described = F.struct("item", "count").alias(f"{end}_item")
             pairs = pairs.join(singles.select(F.col("id").alias(end), described), end)
@@ -62,9 +64,11 @@ class Baskets:
         """
         if min_count < self._min_count:
             raise ValueError(f"items in fewer than {self._min_count} baskets were dropped")
-        level = self._pair_counts(min_count).withColumn("prefix", F.array("first"))
+        (rarest,) = self._ids.where(F.col("lines") >= min_count).agg(F.min("id")).first()
+        sets = self._sets.withColumn("ids", F.filter("ids", lambda item: item >= rarest))
+        level = self._pair_counts(sets, min_count).withColumn("prefix", F.array("first"))
         levels = [materialize(level.drop("first"), "sets")]
-        rests = self._sets.select(F.array().cast("array<bigint>").alias("prefix"), "ids")
+        rests = sets.select(F.array().cast("array<bigint>").alias("prefix"), "ids")
         longer = F.array_append("prefix", F.col("first")).alias("prefix")
         while not levels[-1].isEmpty():
             extensions = levels[-1].groupBy("prefix").agg(F.collect_list("second").alias("next"))
@@ -85,11 +89,11 @@ class Baskets:
             .select("items", "basket_count")
         )
 
-    def _pair_counts(self, min_count: int) -> DataFrame:
+    def _pair_counts(self, sets: DataFrame, min_count: int) -> DataFrame:
         is_wide = F.size("ids") > self._wide
-        seen = _expand(self._sets.where(~is_wide), F.size("ids"))
+        seen = _expand(sets.where(~is_wide), F.size("ids"))
         if self.count and self._widest > self._wide:
-            counts = self._wide_pairs(self._sets.where(is_wide), seen, min_count)
+            counts = self._wide_pairs(sets.where(is_wide), seen, min_count)
         else:
             counts = seen.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
         return counts.where(F.col("baskets") >= min_count)
@@ -108,7 +112,8 @@ class Baskets:
         members = members.drop("size")
         shown = members.join(held, ["basket", "id"], "anti")
         seen = seen.unionByName(self._expand_in_pieces(shown))
-        candidates = materialize(seen.groupBy(*_PAIR).agg(F.count("*").alias("baskets")), "pairs")
+        candidates = seen.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+        candidates = materialize(_within_reach(candidates, members, min_count), "pairs")
 
         def confirmed(held_end: str, other_end: str, others: DataFrame) -> DataFrame:
             asked = candidates.join(held.withColumnRenamed("id", held_end), held_end)
@@ -135,6 +140,16 @@ class Baskets:
         return _expand(pieces.repartition(tasks, "basket", "start"), F.lit(self._wide))
 
 
+def _within_reach(pairs: DataFrame, members: DataFrame, min_count: int) -> DataFrame:
+    """The pairs that would be frequent if they shared all of either item's wide baskets."""
+    reach = materialize(members.groupBy("id").count(), "reach")
+    bounded = pairs
+    for end in _PAIR:
+        bounded = bounded.join(reach.toDF(end, f"{end}_reach"), end, "left")
+    at_most = F.col("baskets") + F.least("first_reach", "second_reach")
+    return bounded.fillna(0).where(at_most >= min_count).select(*pairs.columns)
+
+
 def _split_off_first(sets: DataFrame, leading: Column, *keep: str) -> DataFrame:
     """One row for each of the ``leading`` ids of a set, as ``first``, with the ids after it."""
     heads = F.posexplode(F.slice("ids", 1, leading)).alias("at", "first")

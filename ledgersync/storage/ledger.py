@@ -56,9 +56,16 @@ class Ledger:
         saved = self.tables.notes.get("tracking")
         return Tracking(saved) if saved else None
 
-    def expect(self, tracking: Tracking) -> None:
+    def expect(self, tracking: Tracking, store: int | None = None) -> None:
+        """Refuse a job that would misread the saved progress.
+
+        A feed's cursor belongs to the store that moved it; another store's history would lie
+        behind it and be skipped.
+        """
         if self.tracking not in (None, tracking):
             raise ValueError(f"this ledger is kept with {self.tracking}, not with {tracking}")
+        if (owner := self.tables.notes.get("store", store)) != store:
+            raise ValueError(f"this ledger's cursors belong to store {owner}, not to store {store}")
 
     def rows(
         self, feed: str | None = None, month: str | None = None, store: int | None = None

@@ -161,9 +161,9 @@ class TableSet:
         schema = {**table.schema, "write": "string"}
         if not folders:
             return empty_frame(self.spark, schema)
-        root = self.root
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", f"{root}/{table.name}")
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders))
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        reader = self.spark.read.schema(ddl(schema))
+        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
 
 
 def clustered(table: Table, rows: DataFrame) -> DataFrame:

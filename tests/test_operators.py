@@ -111,9 +111,10 @@ def test_itemsets_equal_enumeration_whichever_baskets_count_as_wide(spark, wide)
         for pair, n in counts.items()
         if len(pair) == 2 and n >= 3
     )
-    expected = sorted((list(items), n) for items, n in counts.items() if len(items) > 1 and n >= 4)
-    assert max(len(items) for items, _ in expected) >= 4
-    assert sorted(map(tuple, baskets.frequent_sets(4).collect())) == expected
+    for least, largest_size in ((4, 4), (12, 2)):
+        expected = sorted((list(s), n) for s, n in counts.items() if len(s) > 1 and n >= least)
+        assert max(len(items) for items, _ in expected) >= largest_size
+        assert sorted(map(tuple, baskets.frequent_sets(least).collect())) == expected
 
 
 def test_covering_ranges_stay_tight_around_stray_keys(spark):

@@ -74,10 +74,15 @@ def test_the_database_does_the_filtering_however_the_read_is_split(spark, odd_fo
 
 def test_the_feeds_run_on_the_point_of_sale_names(spark, shop, url):
     for name, remote in POINT_OF_SALE_LAYOUT.items():
-        shop[name].drop("posted_at").withColumnsRenamed(remote.columns).write.jdbc(url, remote.name)
+        writer = shop[name].drop("posted_at").withColumnsRenamed(remote.columns).write
+        if "product_code" in remote.columns:
+            code = f"{remote.column('product_code')} VARCHAR(16)"
+            writer = writer.option("createTableColumnTypes", code)
+        writer.jdbc(url, remote.name)
     remote = from_database(spark, Database(url, layout=POINT_OF_SALE_LAYOUT, connections=2))
-    ours, theirs = (bag(both_feeds(s, SHOP_SCOPE), *FEED_SCHEMA) for s in (shop, remote))
-    assert ours == theirs
+    fetched = both_feeds(remote, SHOP_SCOPE)
+    assert bag(fetched, *FEED_SCHEMA) == bag(both_feeds(shop, SHOP_SCOPE), *FEED_SCHEMA)
+    assert "*In(prdno, [  101,  102,  103])" in plan_of(fetched)
 
 
 def test_a_date_column_becomes_a_key_and_a_missing_column_is_named(spark, shop, url):

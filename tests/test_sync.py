@@ -94,6 +94,8 @@ def test_adopted_cursors_count_by_batch_and_never_replace_state(spark, shop, sou
         Ledger(spark, root).adopt_cursors(saved)
     with pytest.raises(ValueError, match="one cursor per feed"):
         sync_stores(shop, CHAIN, ledger)
+    with pytest.raises(ValueError, match="belong to store 1"):
+        sync(shop, Scope(store=2), ledger)
 
 
 def test_each_store_follows_its_own_cursor(spark, shop, sources_of, root):
