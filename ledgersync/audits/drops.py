@@ -21,7 +21,8 @@ def sales_drop_reasons(sources: Sources, scope: Scope) -> DataFrame:
     with_client = having_match(in_store, sources["client"], ["client_id"])
     survivors = [sources["sale_header"], in_store, with_client]
     headers = _steps_passed("txn_id", "header_steps", survivors)
-    prices = sources["sale_price"].where(all_present(LINE_KEY)).select(*LINE_KEY)
+    prices = scope.keep_products(sources["sale_price"], sources["product"])
+    prices = prices.where(all_present(LINE_KEY)).select(*LINE_KEY)
     keys = (
         sources["sale_line"]
         .withColumn("is_line", F.lit(True))

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import all_present, total
-from ledgersync.operators.running import accumulate, running_max
 from ledgersync.plans.feeds import union_all
 from ledgersync.plans.joins import INVOICE_KEY, LINE_KEY
 from ledgersync.plans.scope import is_purchase
@@ -106,23 +105,6 @@ def cross_store_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def invoice_gaps(headers: DataFrame) -> DataFrame:
-    """The runs of numbers missing between the invoices of each store and series."""
-    series = ["store_id", "invoice_series"]
-    numbers = headers.select(*series, "invoice_no")
-    numbers = numbers.where(all_present(numbers.columns)).distinct()
-    neighbours = accumulate(
-        numbers, series, ["invoice_no"], include_current=False, previous=running_max("invoice_no")
-    )
-    first, last = F.col("previous") + 1, F.col("invoice_no") - 1
-    return neighbours.where(first < F.col("invoice_no")).select(
-        *series,
-        first.alias("first_missing"),
-        last.alias("last_missing"),
-        (F.col("invoice_no") - first).alias("missing_count"),
-    )
-
-
 def movement_differences(lines: DataFrame, movements: DataFrame) -> DataFrame:
     """The line keys whose sold quantity differs between the sale lines and the movement log."""
     sides = union_all(

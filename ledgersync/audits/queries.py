@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersync.audits import catalogue, contacts, delivery, drops, keys, prices, returns
+from ledgersync.audits import (
+    catalogue,
+    contacts,
+    delivery,
+    drops,
+    invoices,
+    keys,
+    prices,
+    returns,
+    sheet,
+)
 from ledgersync.functions.positions import ORIGIN, is_after
 from ledgersync.plans.feeds import both_feeds
 from ledgersync.plans.scope import BOARDS_CATEGORY, HOME_STORE, listed_scope
@@ -40,7 +50,18 @@ def repeated_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice numbers missing from each store's series."""
-    return keys.invoice_gaps(from_parquet(spark, folder)["sale_header"])
+    return invoices.invoice_gaps(from_parquet(spark, folder)["sale_header"])
+
+
+def invoice_sequence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice numbers that were used by several sales or issued out of time order."""
+    return invoices.irregular_invoices(from_parquet(spark, folder)["sale_header"])
+
+
+def uninvoiced_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The refunds per store and month that stay out of the ledger for lack of an invoice."""
+    sources = from_parquet(spark, folder)
+    return invoices.uninvoiced_returns(sources["movement"], sources["return_invoice"])
 
 
 def movement_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +106,12 @@ def batch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.batch_attribution(deliverable, sources["sync_cursor"])
 
 
+def sheet_hazards(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported text cells that a spreadsheet would turn into formulas, numbers or dates."""
+    sources = from_parquet(spark, folder)
+    return sheet.cell_hazards(both_feeds(sources, listed_scope(sources)))
+
+
 def client_contact_audit(spark: SparkSession, folder: str) -> DataFrame:
     """A grade for each client's tax id, phone and e-mail, with the sales affected."""
     sources = from_parquet(spark, folder)
@@ -97,6 +124,12 @@ def return_origin(spark: SparkSession, folder: str) -> DataFrame:
     return returns.return_origin(sources["movement"], sources["sale_header"])
 
 
+def order_code_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand-typed return documents whose order code misses their sale, with the code that fits."""
+    sources = from_parquet(spark, folder)
+    return returns.order_code_repairs(sources["movement"], sources["sale_header"])
+
+
 def over_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Orders on which more of a product came back than was sold."""
     sources = from_parquet(spark, folder)

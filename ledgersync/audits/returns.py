@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersync.functions.codes import return_order_code, sale_order_code
+from ledgersync.functions.codes import intended_order_code, return_order_code, sale_order_code
 from ledgersync.functions.columns import total
 from ledgersync.functions.dates import to_date
 from ledgersync.operators.lookup import as_of_join, having_match, lookup
@@ -40,6 +40,26 @@ def return_origin(movements: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def order_code_repairs(movements: DataFrame, headers: DataFrame) -> DataFrame:
+    """The documents whose order code in the feed misses the sale that they evidently name.
+
+    The feed keeps stray spaces and zeros, and cuts a series to two characters. Where that code
+    happens to exist too, ``names_other_sale`` warns that the return is booked on the wrong order.
+    """
+    documents = (
+        returned_rows(movements)
+        .groupBy("store_id", "doc", "order_code", intended_order_code().alias("suggested_code"))
+        .agg(F.count("*").alias("item_count"))
+        .where(F.col("suggested_code") != F.col("order_code"))
+    )
+    sales = sale_orders(headers).select(*ORDER).distinct()
+    intended = sales.withColumnRenamed("order_code", "suggested_code")
+    repairs = lookup(documents, intended, intended.columns, "semi")
+    return lookup(repairs, sales.withColumn("exists", F.lit(True)), ORDER).select(
+        *documents.columns, F.isnotnull("exists").alias("names_other_sale")
+    )
+
+
 def over_returns(movements: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The known orders on which more of a product came back than was sold."""
     item = [*ORDER, "product_code"]

@@ -28,6 +28,16 @@ def sale_order_code(
     return F.concat(as_column(invoice_no).cast("string"), F.lit("/"), series)
 
 
+def intended_order_code(doc: ColumnOrName = "doc") -> Column:
+    """The order code that a hand-typed document most likely means; null if it has none.
+
+    Spaces, leading zeros and remarks are dropped, and the series is kept whole, in upper case.
+    """
+    typed = r"\A *0*([0-9]+) */ *([0-9A-Za-z]+)"
+    invoice, series = (F.regexp_extract(doc, typed, part) for part in (1, 2))
+    return F.when(invoice != "", F.concat(invoice, F.lit("/"), F.upper(series)))
+
+
 def return_order_code(doc: ColumnOrName = "doc") -> Column:
     """The hand-typed document up to two characters past its first slash.
 

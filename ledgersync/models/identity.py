@@ -11,6 +11,8 @@ from ledgersync.storage.scratch import materialize
 # Shorter phones and names say too little to be matched with a typing error allowed.
 MIN_PHONE_DIGITS = 8
 MIN_NAME_LETTERS = 4
+# What sets off a remark that was typed after the name.
+_REMARK = r"[,;(\\\n]|\s\w+:"
 
 
 def identity_groups(clients: DataFrame) -> DataFrame:
@@ -32,8 +34,11 @@ def likely_duplicates(clients: DataFrame) -> DataFrame:
     and their phones once at most one digit is. That covers a missing, extra, wrong or swapped
     character. Look-alikes meet on such a shortened spelling, and each is reported with the least
     id there, so neither a common name nor a placeholder phone leads to comparing all pairs.
+    A name is tried whole and without a trailing remark, and every number in a phone field counts.
     """
-    phones = clients.withColumn("phone", F.explode(F.split("phone", "[/,;]")))
+    readings = F.array_distinct(F.array("client_name", F.split("client_name", _REMARK, 2)[0]))
+    names = clients.withColumn("client_name", F.explode(readings))
+    phones = names.withColumn("phone", F.explode(F.split("phone", "[/,;]")))
     phone, name = digits("phone"), name_key("client_name")
     profiles = phones.select("client_id", name.alias("name"), phone.alias("phone")).where(
         F.col("client_id").isNotNull()

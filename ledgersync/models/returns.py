@@ -10,7 +10,7 @@ from ledgersync.operators.lookup import lookup
 from ledgersync.operators.running import accumulate, running_count
 from ledgersync.plans.events import dated
 from ledgersync.plans.joins import INVOICE_KEY
-from ledgersync.plans.scope import is_purchase, is_return
+from ledgersync.plans.scope import is_client_return, is_purchase, is_return
 from ledgersync.sources.tables import Sources
 from ledgersync.storage.scratch import materialize
 
@@ -21,8 +21,6 @@ RETURN_PERIOD = timedelta(days=30)
 _PRIOR_ITEMS = 100
 _PRIOR_RETURNS = 4
 
-# The account on which stock corrections are booked; they are not returns by anybody.
-CORRECTION_ACCOUNT = 0
 # Each signal of `unusual_returns`: the suspicious events, and the events that they are a part of.
 _SIGNALS = {
     "many_returns": ("return_count", "transactions"),
@@ -119,8 +117,7 @@ def unusual_returns(sources: Sources) -> DataFrame:
 
 def _vetted_returns(sources: Sources) -> DataFrame:
     """One row per return transaction and order that it names, with what is wrong about it."""
-    returns = returned_rows(sources["movement"])
-    returns = returns.where(~F.col("client_id").eqNullSafe(CORRECTION_ACCOUNT))
+    returns = returned_rows(sources["movement"]).where(is_client_return())
     returns = returns.select(*ORDER, "txn_id", "client_id").distinct()
     orders = sale_orders(sources["sale_header"])
     for name, partners, key in (

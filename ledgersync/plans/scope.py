@@ -15,6 +15,9 @@ HOME_STORE = 1
 BOARDS_CATEGORY = 5
 BACKFILL_DAYS = (20260101, 20260131)
 
+# The client id on which stock corrections are booked.
+CORRECTION_ACCOUNT = 0
+
 # Up to this many product codes are named in a filter on the scans; more are joined instead.
 MAX_CODES_IN_FILTER = 1000
 
@@ -97,6 +100,11 @@ def is_return() -> Column:
     return F.col("qty_milli") < 0
 
 
+def is_client_return() -> Column:
+    """Returns that are not stock corrections."""
+    return is_return() & ~F.col("client_id").eqNullSafe(CORRECTION_ACCOUNT)
+
+
 def is_purchase() -> Column:
     """Lines and movements that hand an item to a client."""
     return F.col("qty_milli") > 0

@@ -180,15 +180,34 @@ def test_likely_duplicates(sources_of):
         (8, None, "Ivo Trancoso", "11", "999999999", None),  # a filler is no phone
         (9, None, "Ivo Trancoso", "11", "999999999", None),
         (10, None, None, None, None, None),
+        (11, None, "Marta Quixeira\ncollects in person", "11", "987650001", None),
         (None, None, "Marta Quixeira", "11", "987650001", None),
     ]
     walk_ins = [(n, None, "Walk In", "11", "33330000", None) for n in range(100, 400)]
     found = identity.likely_duplicates(sources_of(client=people * 2 + walk_ins)["client"])
-    expected = [(2, 1, 1, 0), (3, 1, 2, 1), *((n, 100, 0, 0) for n in range(101, 400))]
+    expected = [(2, 1, 1, 0), (3, 1, 2, 1), (11, 1, 0, 0)]
+    expected += [(n, 100, 0, 0) for n in range(101, 400)]
     shown = ("client_id", "earlier_client_id", "name_edits", "phone_edits")
     assert bag(found, *shown) == dict.fromkeys(expected, 1)
 
 
+def test_likely_duplicates_rediscover_links_whose_keys_are_hidden(spark, sample_folder, sources_of):
+    registered = from_parquet(spark, sample_folder)["client"].where("client_id IS NOT NULL")
+    known = registered.join(identity.identity_groups(registered), "client_id").toPandas()
+    known["digits"] = known.phone.str.replace("[^0-9]", "", regex=True)
+    known = known[known.digits.str.len() >= 8]
+    first = known.groupby(["group_id", "digits"]).client_id.transform("min")
+    kept_their_phone = set(known.client_id[known.client_id > first])
+
+    hidden = [(c.client_id, None, c.client_name, None, c.phone, None) for c in registered.collect()]
+    found = identity.likely_duplicates(sources_of(client=hidden)["client"]).toPandas()
+    assert len(kept_their_phone & set(found.client_id)) >= 0.95 * len(kept_their_phone) > 0
+
+    # With each client given a neighbour's phone, whatever is still found is a false match.
+    mixed = [(*one[:4], *other[4:]) for one, other in zip(hidden, hidden[7:])]
+    assert identity.likely_duplicates(sources_of(client=mixed)["client"]).isEmpty()
+
+
 def test_planted_patterns_lead_the_unusual_returns(sources_of):
     headers, movements, invoices = [], [], []
     for txn in range(2000):
