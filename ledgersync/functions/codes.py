@@ -18,7 +18,7 @@ def product_number(product_code: ColumnOrName = "product_code") -> Column:
 
 def plain_code(product_code: ColumnOrName = "product_code") -> Column:
     """The code without padding and leading zeros, under which its spellings meet."""
-    return F.ltrim(sku(product_code), F.lit("0"))
+    return F.regexp_replace(sku(product_code), r"\A0+", "")
 
 
 def sale_order_code(

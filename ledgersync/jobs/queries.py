@@ -42,7 +42,8 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
 def staged_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The log of a load in several runs, each of which knows only what the last one stored."""
     sources, root = from_parquet(spark, folder), scratch_path(spark, "ledger")
-    reports = (run(spark, sources, listed_scope(sources), root, last_day=day) for day in STAGES)
+    scope = listed_scope(sources)
+    reports = (run(spark, sources, scope, root, last_day=day) for day in STAGES)
     return union_all(
         report.select(F.lit(number).alias("run"), "*") for number, report in enumerate(reports, 1)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import ColumnOrName
+from ledgersync.storage.frames import small_frame
 from ledgersync.storage.scratch import materialize, pin_partitions
 
 
@@ -76,10 +77,13 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataF
     """
     ordered = _slices(rows, order).sortWithinPartitions(*order)
     sliced = pin_partitions(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    # One row per slice, so the sort in one task and the broadcast are both bounded.
-    ends = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    last_place = F.sum("size").over(Window.orderBy("_slice"))
-    shifts = ends.select("_slice", (last_place - F.col("last")).alias("_shift"))
+    # One row per slice is collected and broadcast, however many rows the slices hold.
+    ends = sliced.groupBy("_slice").agg(F.count("*"), F.max("_serial")).collect()
+    last_place, shifts = 0, []
+    for number, size, last_serial in sorted(ends):
+        last_place += size
+        shifts.append((number, last_place - last_serial))
+    shifts = small_frame(rows.sparkSession, shifts, {"_slice": "int", "_shift": "bigint"})
     place = F.col("_serial") + F.col("_shift")
     return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, place.alias(name))
 

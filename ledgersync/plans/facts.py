@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions import money
 from ledgersync.functions.codes import sku
-from ledgersync.functions.columns import Schema, matching
+from ledgersync.functions.columns import Schema, all_present, matching
 from ledgersync.functions.dates import is_valid_date, key_of, month_label, to_date
 from ledgersync.plans.feeds import RETURNS, SALES, narrow_to_window, union_all
 from ledgersync.plans.scope import Scope
@@ -37,12 +37,16 @@ def build_facts(sources: Sources, days: Column | None = None) -> DataFrame:
     if days is not None:
         window &= days
         sources = narrow_to_window(sources, Scope(), window)
-    amounts = {
-        SALES: money.sale_cents("qty_milli", "unit_price_cents"),
-        RETURNS: money.to_cents(money.movement_value()),
-    }
-    items = union_all(
-        feed.items(sources, Scope(), window).select(
+    sale = ["qty_milli", "unit_price_cents"]
+    refund = ["qty_milli", "price_cents", "discount_cents"]
+    amounts = [
+        (SALES, sale, money.sale_cents(*sale)),
+        (RETURNS, refund, money.to_cents(money.movement_value(*refund))),
+    ]
+    return union_all(
+        feed.items(sources, Scope(), window)
+        .where(all_present(operands))
+        .select(
             F.lit(feed.name).alias("feed"),
             "store_id",
             "txn_id",
@@ -53,9 +57,8 @@ def build_facts(sources: Sources, days: Column | None = None) -> DataFrame:
             "qty_milli",
             amount.alias("amount_cents"),
         )
-        for feed, amount in amounts.items()
+        for feed, operands, amount in amounts
     )
-    return items.where(F.col("amount_cents").isNotNull())
 
 
 def save_facts(facts: DataFrame, tables: TableSet) -> None:

@@ -23,32 +23,26 @@ def order_totals(facts: DataFrame) -> DataFrame:
         .agg(*sums, F.min("client_id").alias("client_id"))
     )
     by_category = Window.partitionBy(*ORDER).orderBy("category_id")
+    whole_order = by_category.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_client = F.when(F.col("col_date") == F.col("order_date"), F.col("client_id"))
     skus = (
         items.withColumn("category_no", F.dense_rank().over(by_category))
-        .groupBy(*ORDER, "sku")
+        .withColumn("order_date", F.min("col_date").over(whole_order))
+        .groupBy(*ORDER, "order_date", "sku")
         .agg(
             *sums,
             F.max("category_no").alias("category_no"),
-            F.min(F.struct("col_date", "client_id")).alias("first"),
+            F.min(first_client).alias("client_id"),
         )
     )
-    orders = skus.groupBy(*ORDER).agg(
-        *sums,
+    line_count, *amounts = sums
+    return skus.groupBy(*ORDER, "order_date").agg(
+        F.min("client_id").alias("client_id"),
+        line_count,
         F.count("*").alias("sku_count"),
         F.max("category_no").cast("bigint").alias("category_count"),
-        F.min("first").alias("first"),
-        F.min(F.struct(-F.abs("amount_cents"), "sku")).alias("heaviest"),
-    )
-    return orders.selectExpr(
-        *ORDER,
-        "first.col_date AS order_date",
-        "first.client_id",
-        "line_count",
-        "sku_count",
-        "category_count",
-        "qty_milli",
-        "amount_cents",
-        "heaviest.sku AS top_sku",
+        *amounts,
+        F.min(F.struct(-F.abs("amount_cents"), "sku"))["sku"].alias("top_sku"),
     )
 
 

@@ -14,6 +14,7 @@ from ledgersync.storage.frames import small_frame
 from ledgersync.storage.tables import Table, TableSet
 
 SNAPSHOT_TABLES = {name: Table(name, schema) for name, schema in SOURCE_SCHEMAS.items()}
+_COLUMNS = [(table, name) for table, schema in SOURCE_SCHEMAS.items() for name in schema]
 
 
 def take_snapshot(sources: Sources, target: TableSet) -> Sources:
@@ -37,17 +38,10 @@ def from_snapshot(snapshot: TableSet) -> Sources:
 def profile(sources: Sources) -> DataFrame:
     """Rows, nulls, blank texts and exact distinct values for each column of the source tables.
 
-    Every column is scanned on its own, which costs a columnar file nothing extra, and equal
-    values are counted together before they are shuffled.
+    Each table is read once and taken apart into narrow cells. Equal cells are counted together
+    before the shuffle, so a column of few values costs almost nothing.
     """
-    columns = [(table, name) for table, schema in SOURCE_SCHEMAS.items() for name in schema]
-    cells = reduce(
-        DataFrame.union,
-        (
-            _cells(sources[table], name, SOURCE_SCHEMAS[table][name], index)
-            for index, (table, name) in enumerate(columns)
-        ),
-    )
+    cells = reduce(DataFrame.union, (_cells(table, sources[table]) for table in SOURCE_SCHEMAS))
     is_null = F.col("number").isNull() & F.col("text").isNull()
     figures = (
         cells.groupBy("column_id", "number", "text")
@@ -62,17 +56,18 @@ def profile(sources: Sources) -> DataFrame:
     )
     names = small_frame(
         cells.sparkSession,
-        ((index, *column) for index, column in enumerate(columns)),
+        ((index, *column) for index, column in enumerate(_COLUMNS)),
         {"column_id": "int", "table_name": "string", "column_name": "string"},
     )
     return names.join(figures, "column_id", "left").drop("column_id").fillna(0)
 
 
-def _cells(rows: DataFrame, name: str, kind: str, column_id: int) -> DataFrame:
-    """One column's values as a ``number`` or as ``text``, with distinct values kept apart."""
-    if kind == "timestamp_ntz":
-        rows = rows.withColumn(name, epoch_micros(name))
-    number, text = ("NULL", name) if kind == "string" else (name, "NULL")
-    return rows.selectExpr(
-        f"{column_id} AS column_id", f"bigint({number}) AS number", f"string({text}) AS text"
-    )
+def _cells(table: str, rows: DataFrame) -> DataFrame:
+    """One row per value, as a ``number`` or as ``text``, with distinct values kept apart."""
+    cells = []
+    for name, kind in SOURCE_SCHEMAS[table].items():
+        if kind == "timestamp_ntz":
+            rows = rows.withColumn(name, epoch_micros(name))
+        number, text = ("NULL", name) if kind == "string" else (name, "NULL")
+        cells.append(f"{_COLUMNS.index((table, name))}, bigint({number}), string({text})")
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_id, number, text)")
