@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersync.audits import (
+    allocation,
     catalogue,
     contacts,
     delivery,
@@ -143,7 +144,7 @@ def return_price_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_fifo_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Returned quantities charged to the client's earlier purchases, oldest first."""
-    return returns.allocate_returns(from_parquet(spark, folder)["movement"])
+    return allocation.allocate_returns(from_parquet(spark, folder)["movement"])
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:

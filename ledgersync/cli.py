@@ -23,17 +23,19 @@ from ledgersync.jobs.stores import sync_stores
 from ledgersync.models import queries as model_queries
 from ledgersync.plans import queries as feed_queries
 from ledgersync.plans import steps
-from ledgersync.plans.facts import build_facts, refresh_facts, save_facts
+from ledgersync.plans.facts import build_facts, read_facts, refresh_facts, save_facts
 from ledgersync.plans.feeds import FEEDS
 from ledgersync.plans.scope import HOME_STORE, Scope, between_days
+from ledgersync.reports import clients, products, sales
 from ledgersync.reports import queries as report_queries
 from ledgersync.session import build_session
 from ledgersync.sources import queries as source_queries
 from ledgersync.sources.cursors import read_cursor_file
 from ledgersync.sources.database import POINT_OF_SALE_LAYOUT, Database, from_database
+from ledgersync.sources.quarantine import quarantine
 from ledgersync.sources.snapshot import from_snapshot, take_snapshot
 from ledgersync.sources.tables import Sources, from_parquet
-from ledgersync.storage.ledger import Ledger
+from ledgersync.storage.ledger import BATCHES, CURSORS, MONTHS, Ledger
 from ledgersync.storage.tables import TableSet
 from ledgersync.streaming import headers, invoices, stores, visits
 from ledgersync.streaming.ledger import stream_feed
@@ -53,6 +55,20 @@ _QUERY_MODULES = (
     report_queries,
     model_queries,
 )
+_FACT_REPORTS = {
+    "order_totals": sales.order_totals,
+    "daily_net_sales": sales.daily_net_sales,
+    "category_rollup": sales.category_rollup,
+    "audit_sample": sales.audit_sample,
+    "top_products": products.top_products,
+    "product_return_rates": products.return_rates,
+    "rolling_product_sales": products.rolling_sales,
+    "monthly_quantity_pivot": products.monthly_quantities,
+    "client_statement": clients.statements,
+    "client_abc": clients.abc_classes,
+    "client_rfm": lambda facts: clients.rfm_scores(facts, date.today()),
+    "client_cohorts": clients.cohorts,
+}
 # Each table that a stream can keep current: its job, and the tables that the job reads.
 _TRACKERS = {
     "distinct-headers": (headers.stream_distinct_headers, ["sale_header"]),
@@ -76,6 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the new sales and returns to the ledger and move the cursors."""
     sources, scope = _selection(spark, args)
+    if args.quarantine:
+        sources = quarantine(sources, TableSet(spark, args.quarantine))
     before = Ledger(spark, args.ledger)
     try:
         if args.all_stores:
@@ -115,6 +133,15 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return control_totals(ledger.rows()).orderBy("feed", "month")
 
 
+def _status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the ledger's current cursors, and log the folders that it no longer uses."""
+    ledger = Ledger(spark, args.ledger)
+    for table in (BATCHES, MONTHS, CURSORS):
+        for folder in ledger.tables.unused_folders(table):
+            log.info("unused: %s", folder)
+    return ledger.current_cursors().orderBy("feed", "store_id")
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write ledger rows as spreadsheet-ready CSV files."""
     rows = Ledger(spark, args.ledger).rows(args.feed, args.month)
@@ -151,6 +178,12 @@ def _facts(spark: SparkSession, args: Namespace) -> None:
         save_facts(build_facts(sources), tables)
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Write a report from stored facts, which spares it the joins of the source tables."""
+    facts = read_facts(TableSet(spark, args.facts), month=args.month)
+    _FACT_REPORTS[args.name](facts).write.parquet(args.out)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a ledger current from headers and movements that arrive as files."""
     _, scope = _selection(spark, args)
@@ -197,9 +230,9 @@ def _sources(spark: SparkSession, args: Namespace) -> Sources:
 
 
 def _selection(spark: SparkSession, args: Namespace) -> tuple[Sources, Scope]:
-    products = spark.read.parquet(args.product_table) if args.product_table else args.products
+    listed = spark.read.parquet(args.product_table) if args.product_table else args.products
     store = None if args.all_stores else args.store
-    return _sources(spark, args), Scope(store, products, args.categories)
+    return _sources(spark, args), Scope(store, listed, args.categories)
 
 
 def _day(text: str) -> int:
@@ -237,11 +270,13 @@ def _parser() -> ArgumentParser:
     sync = command(_sync, source, scope, ledger)
     sync.add_argument("--until", type=_day, help="the last day to take, such as 2026-01-31")
     sync.add_argument("--sheet", help="also add the new rows to this folder as CSV files")
+    sync.add_argument("--quarantine", help="first set faulty rows aside in this folder")
     backfill = command(_backfill, source, scope, out)
     backfill.add_argument("--days", required=True, **days)
     backfill.add_argument("--sheet", help="also write CSV files to this new folder")
     command(_repair, source, scope, ledger).add_argument("--days", **days)
     command(_compact, ledger)
+    command(_status, ledger)
     export = command(_export, ledger, out)
     export.add_argument("--feed", choices=[feed.name for feed in FEEDS])
     export.add_argument("--month", help="such as 2026-01")
@@ -252,6 +287,10 @@ def _parser() -> ArgumentParser:
     command(_snapshot, source, out)
     facts = command(_facts, source, out)
     facts.add_argument("--since", type=date.fromisoformat, help="rebuild from this day's month on")
+    report = command(_report, out)
+    report.add_argument("name", choices=_FACT_REPORTS)
+    report.add_argument("--facts", required=True, help="folder that the facts command wrote")
+    report.add_argument("--month", help="such as 2026-01; default: all")
     command(_stream, source, scope, ledger, inbox)
     command(_track, inbox, out).add_argument("table", choices=_TRACKERS)
     query = command(_query)

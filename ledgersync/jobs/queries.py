@@ -7,7 +7,7 @@ and returns what was stored. No live ledger is touched.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersync.functions.positions import FEED_KEY, SOURCE_KEY
+from ledgersync.functions.positions import FEED_KEY, SOURCE_KEY, Position
 from ledgersync.jobs import sheets, sync
 from ledgersync.jobs.backfill import BACKFILL
 from ledgersync.jobs.run import Mode, run
@@ -136,7 +136,7 @@ def blank_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.as_cells(union_feeds(spark, folder)).drop("quantity", "total_value")
 
 
-def _backlog(spark: SparkSession, folder: str, positions: list) -> DataFrame:
+def _backlog(spark: SparkSession, folder: str, positions: list[Position]) -> DataFrame:
     sources = from_parquet(spark, folder)
     return union_all(
         sync.pending_rows(feed, sources, listed_scope(sources), position).agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import all_present, ddl
 from ledgersync.functions.dates import parse_date
-from ledgersync.operators.running import numbered
+from ledgersync.operators.running import numbered, sorted_evenly
 from ledgersync.plans.feeds import FEED_SCHEMA, SALES, SHEET_SCHEMA, delivery_order
 from ledgersync.storage.scratch import materialize
 from ledgersync.storage.tables import Table, TableSet
@@ -44,8 +44,7 @@ def export_sheet(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE)
     """
     if rows.isEmpty():
         return False
-    # The other columns split the rows of one position, should there be very many.
-    cells = as_cells(rows.orderBy(*delivery_order(), F.xxhash64(*SHEET_SCHEMA)))
+    cells = as_cells(sorted_evenly(rows, delivery_order()))
     cells.write.options(**_CSV_OPTIONS, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
     return True
 

@@ -70,6 +70,11 @@ def accumulate(
     )
 
 
+def sorted_evenly(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Like ``orderBy``, except that a great many equal rows do not all land in one task."""
+    return _slices(rows, order).drop("_slice").sortWithinPartitions(*order)
+
+
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """The rows sorted, with their place from 1 in column ``name``; ties come in any order.
 

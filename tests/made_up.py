@@ -123,6 +123,7 @@ AWKWARD_TEXTS = [
     '""',
     "back\\slash\\",
     "two\nlines",
+    "lone\rreturn",
     "carriage\r\nreturn\r",
     "\ttab",
     "=1+1",

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state returns exactly what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgersync.cli import ready_made_queries
@@ -12,11 +14,24 @@ STATED = sorted(QUERIES.keys() & statement_files().keys())
 TOLERANCES = {"price_elasticity": 1e-9}
 
 
-@pytest.mark.parametrize("tables", ["odd_folder", "sample_folder"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def compare_with_sql(spark, name, folder):
     result = QUERIES[name](spark, folder)
     assert_same(result, duckdb_over(folder).sql(statement(name)), TOLERANCES.get(name, 0))
+    return result
+
+
+@pytest.fixture(scope="module", params=["odd", "sample"])
+def comparisons(request, spark, odd_folder, sample_folder):
+    """The outcome for each selected query. They run side by side, as each leaves cores idle."""
+    folder = {"odd": odd_folder, "sample": sample_folder}[request.param]
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare_with_sql, spark, name, folder) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    plan = plan_of(comparisons[name].result())
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in plan_of(result)
+        assert slow_step not in plan
