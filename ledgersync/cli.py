@@ -20,6 +20,7 @@ from ledgersync.jobs.backfill import BACKFILL, merge_backfill, repair
 from ledgersync.jobs.compaction import compact
 from ledgersync.jobs.run import Mode, run
 from ledgersync.jobs.stores import sync_stores
+from ledgersync.jobs.sync import run_report, sync
 from ledgersync.models import queries as model_queries
 from ledgersync.plans import queries as feed_queries
 from ledgersync.plans import steps
@@ -94,17 +95,15 @@ def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     sources, scope = _selection(spark, args)
     if args.quarantine:
         sources = quarantine(sources, TableSet(spark, args.quarantine))
-    before = Ledger(spark, args.ledger)
+    ledger = Ledger(spark, args.ledger)
     try:
         if args.all_stores:
-            return sync_stores(sources, scope, Ledger(spark, args.ledger), args.until)
-        return run(spark, sources, scope, args.ledger, last_day=args.until)
+            return sync_stores(sources, scope, ledger, args.until)
+        return run_report(spark, sync(sources, scope, ledger, args.until))
     finally:
         # Also after a failure, as the sales may have been committed before it.
         if args.sheet:
-            after = Ledger(spark, args.ledger)
-            folder = f"{args.sheet}/{after.tables.version:010d}"
-            sheets.export_sheet(after.appended_since(before), folder)
+            sheets.export_sheet(ledger.new_rows(), f"{args.sheet}/{ledger.tables.version:010d}")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -267,10 +266,10 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=handler)
         return added
 
-    sync = command(_sync, source, scope, ledger)
-    sync.add_argument("--until", type=_day, help="the last day to take, such as 2026-01-31")
-    sync.add_argument("--sheet", help="also add the new rows to this folder as CSV files")
-    sync.add_argument("--quarantine", help="first set faulty rows aside in this folder")
+    nightly = command(_sync, source, scope, ledger)
+    nightly.add_argument("--until", type=_day, help="the last day to take, such as 2026-01-31")
+    nightly.add_argument("--sheet", help="also add the new rows to this folder as CSV files")
+    nightly.add_argument("--quarantine", help="first set faulty rows aside in this folder")
     backfill = command(_backfill, source, scope, out)
     backfill.add_argument("--days", required=True, **days)
     backfill.add_argument("--sheet", help="also write CSV files to this new folder")

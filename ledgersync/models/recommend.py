@@ -34,6 +34,7 @@ class _Tastes:
             F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("by_taste"),
         )
         self._skus = materialize(skus, "tastes")
+        # One row per group.
         sizes = self._skus.select(F.explode("by_taste")).groupBy("key").sum("value").collect()
         self._all = sum(size for _, size in sizes) or 1
         self._sizes = {taste: size for taste, size in sorted(sizes) if taste >= 0} or {0: 0}

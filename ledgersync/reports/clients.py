@@ -74,10 +74,11 @@ def rfm_scores(facts: DataFrame, report_date: date) -> DataFrame:
     histogram = values.groupBy("name", "merit").count()
     ranked = accumulate(histogram, ["name"], ["merit"], no_better=running_sum("count"))
     score = F.expr(f"1 + {SCORES} * (no_better - count) div {max(buyers.count(), 1)}")
+    # At most one row for each of the three merits and five scores.
     starts = ranked.groupBy("name", score).agg(F.min("merit")).collect()
     scores = dict.fromkeys(merits, F.lit(1))
-    for name, score, least in sorted(starts):
-        scores[name] = F.when(merits[name] >= least, score).otherwise(scores[name])
+    for name, points, least in sorted(starts):
+        scores[name] = F.when(merits[name] >= least, points).otherwise(scores[name])
     return buyers.withColumns(scores)
 
 

@@ -50,6 +50,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = TableSet(spark, root)
+        self._opened_with = set(self.tables.folders(BATCHES))
 
     @property
     def tracking(self) -> Tracking | None:
@@ -75,10 +76,9 @@ class Ledger:
         rows = recent.unionByName(self.tables.read(MONTHS))
         return rows.where(matching(feed=feed, month=month, store_id=store)).drop("month")
 
-    def appended_since(self, earlier: "Ledger") -> DataFrame:
-        """The rows of the batches that an earlier view of this ledger does not have."""
-        new = set(self.tables.folders(BATCHES)) - set(earlier.tables.folders(BATCHES))
-        return self.read_batch(sorted(new))
+    def new_rows(self) -> DataFrame:
+        """The rows of the batches that were committed through this object."""
+        return self.read_batch(sorted(set(self.tables.folders(BATCHES)) - self._opened_with))
 
     def cursor_history(self) -> DataFrame:
         return self.tables.read(CURSORS)
@@ -126,7 +126,7 @@ class Ledger:
     def replace_rows(self, condition: Column, fresh: DataFrame) -> None:
         """Exchange the rows that meet ``condition`` for ``fresh`` ones, in one commit.
 
-        Only folders that hold such a row are rewritten: after `compact`, the months concerned.
+        Only folders that hold such a row are rewritten: after a compaction, the months concerned.
         """
         add = self.write_batch(fresh.withColumn("batch", F.lit(None)), "backfill")
         drop = []

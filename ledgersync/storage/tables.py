@@ -130,6 +130,10 @@ class TableSet:
         earlier = [folder for table, _ in contents for folder in self.folders(table)]
         self.commit(self.write_all(contents), earlier)
 
+    def gather(self, table: Table) -> None:
+        """Rewrite a table that many small appends have scattered; its rows stay the same."""
+        self.replace(table, clustered(table, self.read(table)))
+
     def merge(
         self,
         table: Table,

@@ -43,6 +43,15 @@ def test_merge_rewrites_only_the_partitions_that_it_touches(spark, root):
     assert untouched in tables.folders(NUMBERS)
 
 
+def test_gathering_keeps_repeated_rows_in_fewer_folders(spark, root):
+    tables = TableSet(spark, root)
+    for _ in range(3):
+        tables.commit(tables.write(NUMBERS, small_frame(spark, [("a", 1)], NUMBERS.schema)))
+    tables.gather(NUMBERS)
+    assert len(tables.folders(NUMBERS)) == 1
+    assert bag(tables.read(NUMBERS)) == {("a", 1): 3}
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     for file in materialize(spark.range(3)).inputFiles():
         assert shared_folder(spark).removeprefix("file:") in file

@@ -81,7 +81,8 @@ def test_of_two_overlapping_runs_only_one_delivers(spark, shop, root):
     sync(shop, SHOP_SCOPE, one, feeds=[SALES])
     with pytest.raises(ConcurrentCommit):
         sync(shop, SHOP_SCOPE, other, feeds=[SALES])
-    assert Ledger(spark, root).rows().count() == 8
+    assert Ledger(spark, root).rows().count() == one.new_rows().count() == 8
+    assert other.new_rows().isEmpty()
 
 
 def test_adopted_cursors_count_by_batch_and_never_replace_state(spark, shop, sources_of, root):
