@@ -21,7 +21,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgersync.llm import arrays
 
-DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers this many chunks of up to this many bytes, in about 100 MB.
@@ -30,10 +29,13 @@ _MEMORY_CHUNK_BYTES = 48
 _CHUNKS_PER_CALL = 256
 
 
+def default_file() -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def share_tokenizer(spark: SparkSession, file: str | None = None) -> Broadcast:
-    """Send a tokenizer file, by default `DEFAULT_FILE` in ``$TOKENIZER_DIR``, to the executors."""
-    path = Path(file) if file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-    return spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    """Send the content of a tokenizer file to the executors, which need not have the file."""
+    return spark.sparkContext.broadcast(Path(file or default_file()).read_text(encoding="utf-8"))
 
 
 @lru_cache(maxsize=1)
