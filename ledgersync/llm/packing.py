@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +44,7 @@ def pack(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
-    texts = docs.select("doc_id", task_text(), F.spark_partition_id().alias("part"))
+    texts = docs.select("doc_id", task_text())
     cut = partial(_cut_part, tokenizer, end_id, max_length)
     pieces = materialize(map_partitions(texts, cut, _PIECES), "pieces")
     shares = pieces.groupBy("length", "part").count()
@@ -89,6 +89,6 @@ def _cut_part(
             "length": lengths,
             "doc_tokens": sizes[rows],
             "ids": arrays.to_binaries(piece_offsets, ids),
-            "part": block["part"].take(rows),
+            "part": np.full(len(rows), TaskContext.get().partitionId()),
             "rank": ranks,
         }

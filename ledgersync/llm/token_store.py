@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +50,7 @@ class TokenStore:
         """
         ordered = sorted_evenly(docs.select("doc_id", task_text()), ["doc_id", F.xxhash64("text")])
         encode = partial(_encode_part, share_tokenizer(self._spark, tokenizer_file), end_id)
-        tokens = map_partitions(ordered.withColumn("part", F.spark_partition_id()), encode, _TOKENS)
+        tokens = map_partitions(ordered, encode, _TOKENS)
         layout = {
             "orc.stripe.size": stripe_bytes,
             # Documents are long rows, so the writer has to look at its stripe's size often.
@@ -95,7 +95,7 @@ def _encode_part(
         offsets, ids = encoder_for(tokenizer.value).encode(block["text"], end_id)
         yield {
             "doc_id": block["doc_id"],
-            "part": block["part"],
+            "part": [TaskContext.get().partitionId()] * block.num_rows,
             "offset": written + offsets[:-1],
             "n_tokens": offsets[1:] - offsets[:-1],
             "ids": to_lists(offsets, ids.view("<i4")),
