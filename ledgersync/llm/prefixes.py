@@ -16,7 +16,7 @@ until that many have passed.
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import combinations
-from math import ceil
+from math import ceil, factorial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from ledgersync.llm.tasks import Columns
 # ``max_partner`` is the largest set that could be similar if this is the first shared signature.
 # ``typicality``, the mean rank of a set's tokens, is greatest in the middle of a group of copies.
 SCHEMA = "signature bigint, row bigint, size bigint, max_partner bigint, typicality float"
+_MAX_SIGNATURES_PER_TOKEN = 4
 
 
 def signatures(
@@ -36,8 +37,11 @@ def signatures(
     """The index entries of `shingles.shared_sets`.
 
     A pair meets at the level of its smaller set, the whole part of the binary logarithm of its
-    size. So each set is indexed at every level that it or a smaller partner can have.
+    size. So each set is indexed at every level that it or a smaller partner can have. A low
+    threshold makes prefixes long, so the classes that would give too many combinations are merged.
     """
+    while _signatures_per_token(len(class_bounds) + 1, threshold) > _MAX_SIGNATURES_PER_TOKEN:
+        class_bounds = class_bounds[:-1]
     for sets in blocks:
         sizes = sets["size"].to_numpy()
         smallest = -(-sizes * threshold.numerator // threshold.denominator)
@@ -47,6 +51,13 @@ def signatures(
                 yield _index_level(sets.filter(present), level, threshold, class_bounds)
 
 
+def _signatures_per_token(n_classes: int, threshold: Fraction) -> Fraction:
+    """An estimate for the worst case: a level's largest set, with all tokens in the last class."""
+    group = max(1, n_classes * (n_classes - 1) / threshold**2)
+    in_prefix = (1 - threshold) * group + n_classes - 1
+    return in_prefix**n_classes / factorial(n_classes) / group
+
+
 def _index_level(
     sets: pa.RecordBatch, level: int, threshold: Fraction, class_bounds: Sequence[int]
 ) -> Columns:
