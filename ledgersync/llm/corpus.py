@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgersync.functions.columns import ColumnOrName, as_column
 from ledgersync.operators.running import numbered
 
+_OWN = "own_"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -32,16 +34,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def wrap(docs: DataFrame, **working: ColumnOrName) -> DataFrame:
-    """Each row as one struct, ``doc``, so that no name in it can clash with a working column."""
-    columns = (as_column(value).alias(name) for name, value in working.items())
-    return docs.select(F.struct("*").alias("doc"), *columns)
+    """Add working columns, and put ``own_`` before all other names so that none can clash."""
+    own = (_named(name).alias(_OWN + name) for name in docs.columns)
+    return docs.select(*own, *(as_column(value).alias(name) for name, value in working.items()))
 
 
 def unwrap(rows: DataFrame, results: Sequence[str] = ()) -> DataFrame:
-    """The columns in ``doc`` again, and the ``results``, which replace those of the same name."""
-    columns = {name.lower(): F.col("doc")[name].alias(name) for name in _fields(rows)}
-    columns |= {name.lower(): F.col(name) for name in results}
-    return rows.select(*columns.values())
+    """The rows' own columns again, and the ``results``, which replace those of the same name."""
+    kept = [name for name in rows.columns if name.startswith(_OWN)] + list(results)
+    sources = {name.removeprefix(_OWN).lower(): name for name in kept}
+    return rows.select(*(_named(name).alias(name.removeprefix(_OWN)) for name in sources.values()))
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -52,8 +54,8 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:
         return wrap(docs, row=F.col("doc_id").cast("bigint"))
-    return numbered(wrap(docs), [F.asc_nulls_last("doc.doc_id"), F.xxhash64("doc.text")], "row")
+    return numbered(wrap(docs), [F.asc_nulls_last("own_doc_id"), F.xxhash64("own_text")], "row")
 
 
-def _fields(rows: DataFrame) -> list[str]:
-    return rows.schema["doc"].dataType.fieldNames()
+def _named(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -51,7 +51,7 @@ class JaccardJoin:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._rows = with_row_keys(docs)
-        texts = self._rows.select("row", "doc.doc_id", task_text("doc.text"))
+        texts = self._rows.select("row", F.col("own_doc_id").alias("doc_id"), task_text("own_text"))
         described = _store(describe_sets(texts, width), "documents")
         self._documents = described.select("row", "doc_id", "size")
         filled = described.where(F.col("size") > 0)

@@ -120,8 +120,8 @@ class LineIndex:
             .groupBy("doc_id", "variant")
             .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
         )
-        same_id = F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
-        same_row = same_id & (F.xxhash64("doc.text") == F.col("variant"))
+        same_id = F.col("own_doc_id").eqNullSafe(F.col("doc_id"))
+        same_row = same_id & (F.xxhash64("own_text") == F.col("variant"))
         return _without_lines(wrap(docs).join(materialize(drops, "drops"), same_row, "left"))
 
     def _keyed_lines(self, docs: DataFrame) -> DataFrame:
@@ -204,12 +204,12 @@ def _without_lines(rows: DataFrame) -> DataFrame:
         return F.transform(dropped, lambda at: _placed_line(at, parts[at]))
 
     results = {
-        "text": F.nvl2("dropped", text.bind(lines, remainder), "doc.text"),
+        "text": F.nvl2("dropped", text.bind(lines, remainder), "own_text"),
         "n_lines": F.size(lines).cast("bigint"),
         "n_dropped": F.size(dropped).cast("bigint"),
         "dropped_lines": text.bind(lines, removed),
     }
-    return unwrap(rows.withColumn("lines", text.lines("doc.text")).withColumns(results), [*results])
+    return unwrap(rows.withColumn("lines", text.lines("own_text")).withColumns(results), [*results])
 
 
 def _placed_line(position: Column, line: Column) -> Column:

@@ -60,17 +60,16 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     in id and text draw the same numbers, so they get the same count and lie side by side.
     """
     drawn = wrap(docs, draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
-    same_source = F.col("doc.source").eqNullSafe(F.col("source"))
+    same_source = F.col("own_source").eqNullSafe(F.col("source"))
     below = F.size(F.filter("cumulative", lambda chance: chance <= _uniform(F.col("draw"))))
-    counted = drawn.join(_poisson_tables(rates), same_source).select(
-        "doc", "draw", (F.col("fewest") + below - 1).alias("last")
-    )
     firsts = F.sequence(F.lit(0), "last", F.lit(_COPIES_AT_ONCE))
     numbers = F.sequence("first", F.least("last", F.col("first") + (_COPIES_AT_ONCE - 1)))
     copies = (
-        counted.withColumn("first", F.explode(F.when(F.col("last") >= 0, firsts)))
+        drawn.join(_poisson_tables(rates), same_source)
+        .withColumn("last", F.col("fewest") + below - 1)
+        .withColumn("first", F.explode(F.when(F.col("last") >= 0, firsts)))
         .withColumn("copy", F.explode(numbers))
-        .select("doc", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
+        .withColumn("shuffle_key", F.xxhash64("draw", "copy"))
     )
     # The keys are uniform, so even ranges are known without the sampling pass of a sort.
     partitions = shuffle_partitions(docs)

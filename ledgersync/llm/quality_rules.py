@@ -79,15 +79,15 @@ def judge(docs: DataFrame, ratio: LikelihoodRatio, threshold: float = -0.2) -> D
     A document is kept if it passes the base rules and its score is at least ``threshold``, a tie
     included. A null or empty text has all counts 0 and fails. Equal texts get equal verdicts.
     """
-    text = or_empty("doc.text")
-    measured = wrap(docs).select("doc", F.inline(F.array(base_statistics(text))))
+    rows, text = wrap(docs), or_empty("own_text")
+    measured = rows.select("*", F.inline(F.array(base_statistics(text))))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     judged = (
         measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
         .withColumn("log_ratio", ratio.score(text))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
     )
-    return unwrap(judged, judged.drop("doc").columns)
+    return unwrap(judged, judged.columns[len(rows.columns) :])
 
 
 def keep_good(docs: DataFrame, ratio: LikelihoodRatio, **settings: float) -> DataFrame:
