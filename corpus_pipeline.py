@@ -32,7 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Every row stays, also one that is left empty. A row that loses no line is not changed.
     """
     cleaned = deduplicate_lines(wrap(docs, doc_id="doc_id", text="text"))
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
+    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("own_n_chars"))
     return unwrap(cleaned.withColumn("n_chars", n_chars), ["text", "n_chars"])
 
 
