@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import ColumnOrName, all_present, as_column
-from ledgersync.operators.running import accumulate, running_max
+from ledgersync.operators.running import accumulate_groups, running_max
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -47,6 +47,6 @@ def as_of_join(
     offers = relevant.select(*by, *time, candidate.alias("_offer"))
     timeline = rows.unionByName(offers, allowMissingColumns=True)
     asks = F.col("_offer").isNull()
-    matched = accumulate(timeline, by, [*time, asks], _latest=running_max("_offer"))
+    matched = accumulate_groups(timeline, by, [*time, asks], _latest=running_max("_offer"))
     match = F.when(all_present(time), F.col("_latest.row"))
     return matched.where(asks).select(*rows.columns, match.alias(name))

@@ -8,13 +8,16 @@ their groups. Each slice is scanned alone and then takes over what the slices be
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import ColumnOrName
 from ledgersync.storage.frames import small_frame
 from ledgersync.storage.scratch import materialize, pin_partitions
 
+_MAX_LARGE_GROUPS = 10_000
+_COUNTERS_PER_GROUP = 20
+
 
 class Running(NamedTuple):
     """A value, how to aggregate it, and how to join two partial results that may be null."""
@@ -55,19 +58,30 @@ def accumulate(
     sliced = materialize(_slices(rows, [*by, *order]), "slices")
     # Without groups, all rows form one; a constant would turn the joins on it into loops.
     sliced = sliced.withColumn("_group", F.struct(*by) if by else F.isnull("_slice"))
-    so_far = (
-        Window.partitionBy("_slice", *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
-    scanned = sliced.withColumns(
-        {name: total.aggregate(total.value).over(so_far) for name, total in totals.items()}
-    )
+    scanned = _scan(sliced, _so_far(["_slice", *by], order, include_current), totals)
     joined = scanned.join(F.broadcast(_carry_over(sliced, totals)), ["_slice", "_group"], "left")
-    return joined.select(
-        *rows.columns,
-        *(t.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, t in totals.items()),
-    )
+    combined = {name: t.combine(F.col(f"_{name}"), F.col(name)) for name, t in totals.items()}
+    return joined.withColumns(combined).drop("_slice", "_group", *(f"_{name}" for name in totals))
+
+
+def accumulate_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **totals: Running
+) -> DataFrame:
+    """`accumulate`, for a great many small groups and perhaps a few very large ones.
+
+    A sketch finds the groups that outweigh an average partition, so fewer than there are
+    partitions. Only those are sliced. All others take a plain window, which is one shuffle.
+    """
+    rows, group = materialize(rows, "groups"), F.xxhash64(*by)
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_LARGE_GROUPS)
+    heaviest = F.expr(f"approx_top_k(_group, {tasks}, {_COUNTERS_PER_GROUP * tasks})")
+    count, found = rows.select(group.alias("_group")).agg(F.count("*"), heaviest).first()
+    large = [hashed for hashed, size in found if size * tasks > count]
+    so_far = _so_far(by, order, include_current=True)
+    scanned = _scan(rows.where(~group.isin(large)), so_far, totals)
+    if not large:
+        return scanned
+    return scanned.unionByName(accumulate(rows.where(group.isin(large)), by, order, **totals))
 
 
 def sorted_evenly(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -90,7 +104,17 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataF
         shifts.append((number, last_place - last_serial))
     shifts = small_frame(rows.sparkSession, shifts, {"_slice": "int", "_shift": "bigint"})
     place = F.col("_serial") + F.col("_shift")
-    return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, place.alias(name))
+    placed = sliced.join(F.broadcast(shifts), "_slice").withColumn(name, place)
+    return placed.drop("_slice", "_serial", "_shift")
+
+
+def _so_far(by: Sequence[str], order: Sequence[ColumnOrName], include_current: bool) -> WindowSpec:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+
+
+def _scan(rows: DataFrame, so_far: WindowSpec, totals: dict[str, Running]) -> DataFrame:
+    return rows.withColumns({name: t.aggregate(t.value).over(so_far) for name, t in totals.items()})
 
 
 def _slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -112,8 +136,6 @@ def _carry_over(sliced: DataFrame, totals: dict[str, Running]) -> DataFrame:
         .groupBy("_slice", "_group")
         .agg(*(t.aggregate(t.value).alias(name) for name, t in totals.items()))
     )
-    before = (
-        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    before = _so_far(["_group"], ["_slice"], include_current=False)
     carried = (t.aggregate(name).over(before).alias(f"_{name}") for name, t in totals.items())
     return parts.select("_slice", "_group", *carried)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersync.functions.dates import month_number, month_start
-from ledgersync.operators.running import accumulate, running_count, running_sum
+from ledgersync.operators.running import accumulate, accumulate_groups, running_count, running_sum
 from ledgersync.plans.feeds import RETURNS, SALES
 from ledgersync.storage.scratch import materialize
 
@@ -17,7 +17,7 @@ def statements(facts: DataFrame) -> DataFrame:
     """Each client's sales and returns in order, numbered, with the running net amount."""
     entry = ["col_date", "feed", "store_id", "txn_id"]
     entries = facts.groupBy("client_id", *entry).agg(F.sum("amount_cents").alias("amount_cents"))
-    return accumulate(
+    return accumulate_groups(
         entries,
         by=["client_id"],
         order=["col_date", RETURNS.owns_row(), "store_id", "txn_id"],

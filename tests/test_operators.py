@@ -12,7 +12,14 @@ from ledgersync.operators.components import connected_components
 from ledgersync.operators.itemsets import Baskets
 from ledgersync.operators.lookup import as_of_join, lookup
 from ledgersync.operators.ranges import covering_ranges
-from ledgersync.operators.running import accumulate, numbered, running_max, running_min, running_sum
+from ledgersync.operators.running import (
+    accumulate,
+    accumulate_groups,
+    numbered,
+    running_max,
+    running_min,
+    running_sum,
+)
 from ledgersync.session import session_settings
 from ledgersync.storage.frames import small_frame
 from tests.compare import bag, plan_of
@@ -42,6 +49,16 @@ def test_accumulate_equals_a_window(spark, by, include_current):
     assert bag(accumulate(frame, by, [F.desc("at")], include_current, **totals)) == bag(expected)
 
 
+def test_only_a_large_group_is_sliced(spark):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, NULL, id % 500) AS key", "id AS value")
+    so_far = F.sum("value").over(Window.partitionBy("key").orderBy("value"))
+    summed = accumulate_groups(rows, ["key"], ["value"], sum=running_sum("value"))
+    assert bag(summed) == bag(rows.withColumn("sum", so_far))
+    placed = summed.withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(key for key, _ in {(row.key, row.task) for row in placed})
+    assert tasks.pop(None) > 1 and set(tasks.values()) == {1}
+
+
 def test_numbering_spreads_even_identical_rows(spark):
     copies = spark.range(4000, numPartitions=16).select((F.col("id") * 0).alias("same"))
     placed = numbered(copies, ["same"], "place")
