@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,20 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def create_folder(self, name: str, fill: Callable[[str], object]) -> bool:
+        """Make a subfolder appear whole or not at all, with what ``fill`` writes to a given path.
+
+        If it writes nothing, no folder appears and the result is False. Until it is complete the
+        folder's name starts with an underscore, so readers pass it over.
+        """
+        target, draft = self._at(name), f"_draft-{uuid4().hex}"
+        fill(f"{self.path}/{draft}")
+        if not self._fs.exists(self._at(draft)):
+            return False
+        if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
+            raise FileExistsError(f"{self.path}/{name}")
+        return True
+
     def new_temporary(self, prefix: str) -> str:
         """Create a subfolder with a fresh name, which goes away when the application ends."""
         name = f"{prefix}-{uuid4().hex}"

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgersync-")
+        folder = Folder(spark, f"file:{tempfile.gettempdir()}").new_temporary("ledgersync")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

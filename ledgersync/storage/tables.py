@@ -26,6 +26,13 @@ from ledgersync.storage.files import Folder
 from ledgersync.storage.frames import empty_frame
 
 
+# Commits go on in a new folder after this many, so that opening never has to list them all.
+_COMMITS_PER_FOLDER = 1000
+
+# Picks rows of a table: a condition, or a function for what needs a join.
+Selection = Column | Callable[[DataFrame], DataFrame]
+
+
 class ConcurrentCommit(RuntimeError):
     """Another job committed since these tables were opened; open them anew and run again."""
 
@@ -43,15 +50,20 @@ class Table:
 
 
 class TableSet:
-    """The tables under one root, as of the commit that was the latest when it was opened."""
+    """The tables under one root, as of a ``version``: by default the latest when it was opened.
+
+    Version 0 is the empty state before the first commit.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self._root = Folder(spark, root)
         self._lock = Lock()
         self._state = {"version": 0, "folders": [], "notes": {}}
-        if latest := self._root.last("commits", "*.json"):
-            self._state = json.loads(self._root.read_text(latest))
+        if commit := self._find_commit(version):
+            self._state = json.loads(self._root.read_text(commit))
+        elif version:
+            raise ValueError(f"{root} has no version {version}")
 
     @property
     def root(self) -> str:
@@ -79,12 +91,13 @@ class TableSet:
         folders = self.folders(table) if folders is None else folders
         return self._scan(table, folders).selectExpr(*typed(table.schema))
 
-    def folders_with(self, table: Table, condition: Column) -> list[str]:
-        """The committed folders that hold a row meeting the condition."""
+    def folders_with(self, table: Table, selection: Selection) -> list[str]:
+        """The committed folders that hold a selected row."""
         if not (folders := self.folders(table)):
             return []
-        levels = ("write", *table.partition_by)
-        found = self._scan(table, folders).where(condition).select(_subfolder(levels)).distinct()
+        rows = self._scan(table, folders)
+        rows = rows.where(selection) if isinstance(selection, Column) else selection(rows)
+        found = rows.select(_subfolder(("write", *table.partition_by))).distinct()
         return [table.name + folder for (folder,) in found.collect()]
 
     def write(self, table: Table, rows: DataFrame) -> list[str]:
@@ -116,7 +129,7 @@ class TableSet:
                 "notes": {**self.notes, **(notes or {})},
             }
             try:
-                self._root.create_text(f"commits/{state['version']:010d}.json", json.dumps(state))
+                self._root.create_text(_commit_file(state["version"]), json.dumps(state))
             except FileExistsError as taken:
                 raise ConcurrentCommit(f"another job has written {taken}") from None
             self._state = state
@@ -161,6 +174,11 @@ class TableSet:
         partitions = tuple(partition for (partition,) in found)
         return [folder for folder in folders if folder.endswith(partitions)]
 
+    def _find_commit(self, version: int | None) -> str | None:
+        pattern = "*.json" if version is None else f"{version:010d}.json"
+        found = (self._root.last(folder, pattern) for folder in self._root.glob("commits*")[::-1])
+        return next(filter(None, found), None)
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = {**table.schema, "write": "string"}
         if not folders:
@@ -175,5 +193,11 @@ def clustered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by)
 
 
+def _commit_file(version: int) -> str:
+    first = version - version % _COMMITS_PER_FOLDER
+    folder = f"commits-{first:010d}" if first else "commits"
+    return f"{folder}/{version:010d}.json"
+
+
 def _subfolder(levels: Sequence[str]) -> Column:
     return F.format_string("".join(f"/{name}=%s" for name in levels), *levels)
