@@ -9,9 +9,12 @@ from ledgersync.functions import money
 from ledgersync.functions.codes import sku
 from ledgersync.functions.columns import Schema, all_present, matching
 from ledgersync.functions.dates import is_valid_date, key_of, month_label, to_date
+from ledgersync.operators.ranges import covering_ranges
 from ledgersync.plans.feeds import RETURNS, SALES, narrow_to_window, union_all
 from ledgersync.plans.scope import Scope
+from ledgersync.sources.schemas import SOURCE_SCHEMAS
 from ledgersync.sources.tables import Sources
+from ledgersync.storage.scratch import materialize
 from ledgersync.storage.tables import Table, TableSet, clustered
 
 FACT_SCHEMA: Schema = {
@@ -77,6 +80,25 @@ def refresh_facts(sources: Sources, tables: TableSet, since: date) -> None:
     tables.commit(tables.write(FACTS, _by_month(fresh)), stale)
 
 
+def restate_facts(sources: Sources, tables: TableSet, transactions: DataFrame) -> None:
+    """Derive the given transactions, a table of ``txn_id``, anew and exchange their stored rows.
+
+    A transaction may appear, vanish, or move to another store or month. Only its own source rows
+    are joined, and only the months that held one are rewritten, in one commit.
+    """
+    ids = materialize(transactions.select("txn_id").distinct(), "transactions")
+    within = covering_ranges(ids, "txn_id")
+
+    def concerned(rows: DataFrame) -> DataFrame:
+        return rows.where(within).join(ids, "txn_id", "semi")
+
+    by_transaction = (name for name, schema in SOURCE_SCHEMAS.items() if "txn_id" in schema)
+    fresh = build_facts(sources.replace(**{n: concerned(sources[n]) for n in by_transaction}))
+    stale = tables.folders_with(FACTS, concerned)
+    kept = tables.read(FACTS, stale).join(ids, "txn_id", "anti")
+    tables.commit(tables.write_all([(FACTS, kept), (FACTS, _by_month(fresh))]), stale)
+
+
 def read_facts(tables: TableSet, feed: str | None = None, month: str | None = None) -> DataFrame:
     """The stored facts; given a feed or a ``yyyy-MM`` month, only its files are read."""
     return tables.read(FACTS).where(matching(feed=feed, month=month)).drop("month")

@@ -8,6 +8,9 @@ from ledgersync.functions.dates import month_number, month_start
 from ledgersync.plans.feeds import RETURNS, SALES
 
 ORDER = ["feed", "store_id", "txn_id"]
+_ROLLUP = ("month", "category_id", "sku")
+# The subtotals, by how many of those columns they group by.
+_LEVELS = ("total", "month", "category", "sku")
 
 
 def order_totals(facts: DataFrame) -> DataFrame:
@@ -47,35 +50,50 @@ def order_totals(facts: DataFrame) -> DataFrame:
 
 
 def daily_net_sales(facts: DataFrame) -> DataFrame:
-    """Each store's sales, returns and net amount per day, with the month's total so far."""
-    is_sale = SALES.owns_row()
-    days = facts.groupBy("store_id", "col_date").agg(
+    """Each store's sales, returns and net amount per day, with the month's total so far.
+
+    Lines are summed per order before anything is counted. Only the orders, not their lines, are
+    then spread out for the two distinct counts.
+    """
+    day, is_sale = ["store_id", "col_date"], SALES.owns_row()
+    sold = (F.when(is_sale, F.col(name)).alias(name) for name in ("txn_id", "client_id"))
+    orders = facts.groupBy(*day, "feed", *sold).agg(F.sum("amount_cents").alias("amount_cents"))
+    days = orders.groupBy(*day).agg(
         total("amount_cents", is_sale).alias("sales_cents"),
         total("amount_cents", RETURNS.owns_row()).alias("returns_cents"),
         total("amount_cents").alias("net_cents"),
-        F.count_distinct(F.when(is_sale, F.col("txn_id"))).alias("order_count"),
-        F.count_distinct(F.when(is_sale, F.col("client_id"))).alias("client_count"),
+        F.count_distinct("txn_id").alias("order_count"),
+        F.count_distinct("client_id").alias("client_count"),
     )
     month_so_far = Window.partitionBy("store_id", month_start("col_date")).orderBy("col_date")
     return days.withColumn("month_to_date_cents", F.sum("net_cents").over(month_so_far))
 
 
 def category_rollup(facts: DataFrame) -> DataFrame:
-    """Net figures by month, category and sku, with subtotals and the amount a year earlier."""
-    level = (
-        F.when(F.grouping("month") == 1, "total")
-        .when(F.grouping("category_id") == 1, "month")
-        .when(F.grouping("sku") == 1, "category")
-        .otherwise("sku")
-    )
+    """Net figures by month, category and sku, with subtotals and the amount a year earlier.
+
+    A client's rows are summed per month and sku, which the calendar and the catalogue bound, and
+    the first of them in each subtotal is marked. Distinct clients are then sums of those marks, so
+    only the finished sku rows are rolled up.
+    """
+    sums = [F.sum(name).alias(name) for name in ("qty_milli", "net_cents")]
+    in_order = Window.partitionBy("client_id").orderBy(*_ROLLUP)
+    keys = (F.struct("client_id", *_ROLLUP[:depth]) for depth in range(len(_LEVELS)))
+    is_first = (F.isnotnull("client_id") & ~F.lag(k).over(in_order).eqNullSafe(k) for k in keys)
+    marks = {f"{level}_clients": mark for level, mark in zip(_LEVELS, is_first)}
+    depth = len(_ROLLUP) - F.bit_count(F.grouping_id())
     groups = (
-        facts.withColumn("month", month_start("col_date"))
-        .rollup("month", "category_id", "sku")
+        facts.withColumns({"month": month_start("col_date"), "net_cents": F.col("amount_cents")})
+        .groupBy("client_id", *_ROLLUP)
+        .agg(*sums)
+        .withColumns(marks)
+        .groupBy(*_ROLLUP)
+        .agg(*sums, *(F.count_if(name).alias(name) for name in marks))
+        .rollup(*_ROLLUP)
         .agg(
-            level.alias("level"),
-            F.sum("qty_milli").alias("qty_milli"),
-            F.sum("amount_cents").alias("net_cents"),
-            F.count_distinct("client_id").alias("client_count"),
+            F.lit(list(_LEVELS))[depth].alias("level"),
+            *sums,
+            F.array(*map(F.sum, marks))[depth].alias("client_count"),
         )
     )
     year_before = (
@@ -87,6 +105,26 @@ def category_rollup(facts: DataFrame) -> DataFrame:
     return groups.select("level", *groups.drop("level").columns, earlier.alias("year_before_cents"))
 
 
+def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per feed, store and month: rows, quantity, amount and clients in two versions of the facts."""
+    key = ["feed", "store_id", "month"]
+    figures = {
+        "rows": F.count("*"),
+        "milli": F.sum("qty_milli"),
+        "cents": F.sum("amount_cents"),
+        "clients": F.count_distinct("client_id"),
+    }
+    versions = {"before": before, "after": after}
+    old, new = (
+        facts.withColumn("month", month_start("col_date"))
+        .groupBy(*key)
+        .agg(*(figure.alias(f"{name}_{side}") for name, figure in figures.items()))
+        for side, facts in versions.items()
+    )
+    columns = [f"{name}_{side}" for name in figures for side in versions]
+    return old.join(new, key, "full").select(*key, *columns).fillna(0, columns)
+
+
 def audit_sample(facts: DataFrame, orders_per_stratum: int = 20, seed: int = 0) -> DataFrame:
     """A random sample of orders from every feed, store and month, each order equally likely.
 

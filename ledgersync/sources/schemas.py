@@ -71,7 +71,13 @@ CONTROL_SCHEMAS: dict[str, Schema] = {
     },
 }
 
-SCHEMAS = SOURCE_SCHEMAS | CONTROL_SCHEMAS
+# The back office's later versions of whole transactions, one table for each table that it edits.
+REVISED_TABLES = ("sale_header", "sale_line", "sale_price", "movement")
+REVISION_SCHEMAS: dict[str, Schema] = {
+    f"{name}_revision": {**SOURCE_SCHEMAS[name], "deleted": "boolean"} for name in REVISED_TABLES
+}
+
+SCHEMAS = SOURCE_SCHEMAS | CONTROL_SCHEMAS | REVISION_SCHEMAS
 
 # Stored types that a declared type can hold without loss, besides itself.
 _NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}

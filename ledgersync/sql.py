@@ -1,7 +1,8 @@
 """Plain SQL that states what a query returns, for checking the Spark jobs with DuckDB.
 
 The statements lie in ``sql`` folders beside the code that they describe, and read the source
-tables as views. A line ``-- uses: a, b`` makes other statements available under their names.
+tables as views. A line ``-- uses: a, b`` makes other statements available under their names;
+``a as b`` makes one available under another name, which may hide a source table.
 """
 
 import re
@@ -17,8 +18,8 @@ def statement_files(*roots: Path) -> dict[str, Path]:
 def statement(name: str, *roots: Path) -> str:
     """The named statement with all that it uses, looked up in this package and in ``roots``."""
     text = statement_files(*roots)[name].read_text(encoding="utf-8")
-    used = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
-    if used is None:
+    lines = " ".join(re.findall(r"^-- uses: (.+)$", text, re.MULTILINE))
+    if not (used := re.findall(r"(\w+)(?: as (\w+))?", lines)):
         return text
-    parts = ",\n".join(f"{part} AS (\n{statement(part, *roots)})" for part in used[1].split(", "))
+    parts = ",\n".join(f"{alias or part} AS (\n{statement(part, *roots)})" for part, alias in used)
     return f"WITH {parts}\nSELECT * FROM (\n{text})\n"

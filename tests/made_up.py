@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 
 from ledgersync.functions.dates import key_of
 from ledgersync.plans.scope import Scope
-from ledgersync.sources.schemas import SCHEMAS
+from ledgersync.sources.schemas import REVISED_TABLES, SCHEMAS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -93,6 +94,15 @@ def shop_with_sale(date_key: int | None, store: int = 1) -> dict:
     return SHOP | {table: [*SHOP[table], row] for table, row in extra.items()}
 
 
+def shop_with_edit(table: str, txn_id: int, tables: dict = SHOP, **values) -> dict:
+    """The shop after these columns were overwritten in one transaction's rows of a table."""
+
+    def edited(old: tuple) -> tuple:
+        return row(table, **dict(zip(SCHEMAS[table], old)) | values)
+
+    return tables | {table: [edited(old) if old[0] == txn_id else old for old in tables[table]]}
+
+
 def row(table: str, **values) -> tuple:
     """A row of the table with the given values, and null in its other columns."""
     assert values.keys() <= SCHEMAS[table].keys()
@@ -216,9 +226,16 @@ def odd_tables(seed: int, sales: int = 240) -> dict:
         ]
         return rows + random.sample(rows, len(rows) // 12)
 
+    def revisions(rows: list[tuple]) -> list[tuple]:
+        """Rows that are saved unchanged, cancelled, or given the values of some other row."""
+        chosen = random.sample(rows, len(rows) // 8)
+        return [(old[0], *pick([old, pick(rows)])[1:], random.random() < 0.2) for old in chosen]
+
     cursors = [(20250131, 1800, 2), (20260101, 0, 0), (20251231, 8100, 3), (20260131, 9900, 2)]
     cursors.append((20260107, 3601, 2))
-    return {name: spoiled(rows) for name, rows in tables.items()} | {
+    stored = {name: spoiled(rows) for name, rows in tables.items()}
+    stored |= {f"{name}_revision": revisions(tables[name]) for name in REVISED_TABLES}
+    return stored | {
         "category": [(5, "Boards"), (6, None), (7, "Boards"), (7, ""), (None, "Lost")],
         "listed_product": [(101,), (102,), (104,), (999,)],
         "sync_cursor": [

@@ -5,12 +5,20 @@ import pytest
 
 from ledgersync.functions.positions import Position, is_after
 from ledgersync.jobs.sync import pending_rows
-from ledgersync.plans.facts import FACTS, build_facts, read_facts, refresh_facts, save_facts
+from ledgersync.plans.facts import (
+    FACTS,
+    build_facts,
+    read_facts,
+    refresh_facts,
+    restate_facts,
+    save_facts,
+)
 from ledgersync.plans.feeds import FEED_SCHEMA, RETURNS, SALES, both_feeds
 from ledgersync.plans.scope import Scope, between_days, listed_scope
+from ledgersync.reports.sales import restatement
 from ledgersync.storage.tables import TableSet
 from tests.compare import bag, plan_of
-from tests.made_up import SHOP_SCOPE, shop_with_sale
+from tests.made_up import SHOP_SCOPE, shop_with_edit, shop_with_sale
 
 SHOWN = ("col_date", "col_nfno", "number", "order_code", "sku", "quantity", "total_value")
 PHONE = "(11)987654321"
@@ -103,3 +111,19 @@ def test_a_refresh_rebuilds_recent_months_only(spark, sources_of, root):
     refresh_facts(corrected, tables, since=date(2026, 2, 15))
     assert bag(read_facts(tables)) == bag(build_facts(corrected))
     assert january < set(tables.folders(FACTS))
+
+
+def test_a_restatement_exchanges_only_the_given_transactions(spark, sources_of, root):
+    tables, original = TableSet(spark, root), shop_with_sale(20260301)
+    save_facts(build_facts(sources_of(**original)), tables)
+    before, january = read_facts(tables), {f for f in tables.folders(FACTS) if f.endswith("-01")}
+    moved = shop_with_edit("sale_header", 50, original, date_key=20260203, client_id=2)
+    unasked = sources_of(**shop_with_edit("sale_line", 1, moved, qty_milli=1))
+    for _ in range(2):
+        restate_facts(unasked, tables, spark.range(50, 52).toDF("txn_id"))
+        assert bag(read_facts(tables)) == bag(build_facts(sources_of(**moved)))
+    assert january < set(tables.folders(FACTS))
+    assert set(bag(restatement(before, read_facts(tables)).where("month > '2026-01-01'"))) == {
+        ("sales", 1, date(2026, 2, 1), 1, 2, 1000, 2000, 19990, 20090, 1, 2),
+        ("sales", 1, date(2026, 3, 1), 1, 0, 1000, 0, 100, 0, 1, 0),
+    }
