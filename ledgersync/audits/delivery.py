@@ -1,21 +1,23 @@
 """What the cursor delivered, what it has yet to deliver and what it passed over."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import total
-from ledgersync.functions.dates import month_label, to_date_key
+from ledgersync.functions.dates import is_valid_date, month_label, to_date_key
 from ledgersync.functions.money import to_cents, to_milli
 from ledgersync.functions.positions import (
     FEED_KEY,
     ORIGIN,
     SOURCE_KEY,
+    is_after,
     is_passed,
     literal_position,
     position,
     unpack,
 )
 from ledgersync.operators.running import accumulate, running_min
+from ledgersync.plans.feeds import FEED_SCHEMA, union_all
 from ledgersync.storage.scratch import materialize
 
 # Enough of a feed row to find it in the source and to value it.
@@ -60,21 +62,34 @@ def closing_delays(feed_rows: DataFrame) -> DataFrame:
 def cursor_hazards(feed_rows: DataFrame) -> DataFrame:
     """Per feed and store, the rows dated after their posting, and the sound rows that they cost.
 
-    Such a row pulls its store's cursor into the future unless the sync stops at a closed day.
-    Rows that arrive on later days and bear an earlier date are then passed over.
+    Such a row pulls its store's cursor into the future unless the sync stops at a closed day. A
+    row is blocked if it has a real date, is passed by that cursor, and would have been delivered
+    by a cursor that only the other rows had moved.
     """
     store, arrival = ["feed", "store_id"], F.col("posted_at").cast("date")
-    cells = feed_rows.groupBy(*store, arrival.alias("arrival_date"), "date_key").count()
-    ahead = F.when(F.col("date_key") > to_date_key("arrival_date"), F.col("date_key"))
-    is_blocked = ahead.isNull() & (F.col("date_key") < F.col("pulled_to"))
+    day, is_future = [*store, "arrival_date"], F.col("is_future")
+    rows = feed_rows.select(
+        *store,
+        *FEED_KEY,
+        arrival.alias("arrival_date"),
+        (F.col("date_key") > to_date_key(arrival)).eqNullSafe(True).alias("is_future"),
+    )
+    rows = materialize(rows, "arrivals")
+    marks = rows.groupBy(*day).agg(
+        F.max(position(FEED_KEY)).alias("pulled"),
+        F.max(F.when(~is_future, position(FEED_KEY))).alias("ordinary"),
+    )
+    met = {name: F.max(name).over(_earlier_arrivals(*store)) for name in ("pulled", "ordinary")}
+    is_due = is_valid_date() & is_after(unpack(F.col("ordinary")), FEED_KEY)
+    is_blocked = ~is_future & is_due & is_passed(unpack(F.col("pulled")), FEED_KEY)
     return (
-        cells.withColumn("pulled_to", F.max(ahead).over(_earlier_arrivals(*store)))
+        rows.join(materialize(marks.withColumns(met), "cursors"), day)
         .groupBy(*store)
         .agg(
-            total("count", ahead.isNotNull()).alias("future_rows"),
-            F.min(F.when(ahead.isNotNull(), F.col("arrival_date"))).alias("first_arrival"),
-            F.max(ahead).alias("furthest_date_key"),
-            total("count", is_blocked).alias("blocked_rows"),
+            F.count_if(is_future).alias("future_rows"),
+            F.min(F.when(is_future, F.col("arrival_date"))).alias("first_arrival"),
+            F.max(F.when(is_future, F.col("date_key"))).alias("furthest_date_key"),
+            F.count_if(is_blocked).alias("blocked_rows"),
         )
         .where(F.col("future_rows") > 0)
     )
@@ -87,12 +102,8 @@ def _earlier_arrivals(*by: str) -> WindowSpec:
 
 def reconcile(source_rows: DataFrame, ledger_rows: DataFrame) -> DataFrame:
     """The days on which ledger and source differ in rows, quantity or value; no date is day 0."""
-    measures = ("feed", "date_key", "quantity", "total_value")
-    sides = source_rows.select(*measures, F.lit(1).alias("sign")).unionByName(
-        ledger_rows.select(*measures, F.lit(-1).alias("sign"))
-    )
     sign = F.col("sign")
-    days = sides.groupBy("feed", F.coalesce("date_key", F.lit(0)).alias("date_key")).agg(
+    days = _both_sides_by_day(source_rows, ledger_rows).agg(
         F.count_if(sign > 0).alias("source_rows"),
         F.count_if(sign < 0).alias("ledger_rows"),
         total(sign * to_milli("quantity")).alias("missing_qty_milli"),
@@ -103,6 +114,29 @@ def reconcile(source_rows: DataFrame, ledger_rows: DataFrame) -> DataFrame:
     )
 
 
+def differing_days(source_rows: DataFrame, ledger_rows: DataFrame) -> DataFrame:
+    """Each ``feed`` and ``date_key`` on which ledger and source differ at all; no date is day 0.
+
+    Sums of whole-row hashes are compared, so this also finds what control totals miss: a changed
+    name or number, and edits that cancel out. Only one row per day and task is shuffled.
+    """
+    # A hash passes over nulls, so it is also told where they are.
+    cells = (cell for name in (*FEED_SCHEMA, "store_id") for cell in (name, F.isnull(name)))
+    signed_hash = F.col("sign") * F.xxhash64(*cells).cast("decimal(19)")
+    days = _both_sides_by_day(source_rows, ledger_rows).agg(
+        F.sum("sign").alias("rows"), F.sum(signed_hash).alias("hashes")
+    )
+    return days.where("rows != 0 OR hashes != 0").select("feed", "date_key")
+
+
+def _both_sides_by_day(source_rows: DataFrame, ledger_rows: DataFrame) -> GroupedData:
+    sides = union_all(
+        rows.select("feed", "store_id", *FEED_SCHEMA, F.lit(sign).alias("sign"))
+        for rows, sign in ((source_rows, 1), (ledger_rows, -1))
+    )
+    return sides.groupBy("feed", F.coalesce("date_key", F.lit(0)).alias("date_key"))
+
+
 def control_totals(ledger_rows: DataFrame) -> DataFrame:
     """Rows, quantity and value per feed and month, in whole numbers that compare exactly."""
     return ledger_rows.groupBy("feed", month_label("col_date").alias("month")).agg(

@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.audits.delivery import reconcile
+from ledgersync.audits.delivery import differing_days
 from ledgersync.functions.money import negate
 from ledgersync.functions.positions import FEED_KEY, is_passed, unpack
+from ledgersync.operators.ranges import covering_ranges
 from ledgersync.plans.feeds import FEED_SCHEMA, RETURNS, both_feeds, narrow_to_window
 from ledgersync.plans.scope import Scope, between_days
 from ledgersync.sources.tables import Sources
 from ledgersync.storage.ledger import Ledger, Tracking
+from ledgersync.storage.scratch import materialize
 from ledgersync.storage.tables import Table, TableSet
 
 BACKFILL = Table("backfill", {"feed": "string", **FEED_SCHEMA}, partition_by=("feed",))
-# A repair names its days in a filter. Only a source with garbled dates has more than this.
-MAX_LISTED_DAYS = 20_000
 
 
 def backfill(
@@ -45,38 +45,59 @@ def merge_backfill(sources: Sources, scope: Scope, ledger: Ledger, days: Column)
 
     Rows have no unique key, so whole days are exchanged instead of matched row by row. Cursors
     stay as they are, and rows that lie after them are left for the next sync, which would
-    otherwise deliver them a second time. The scope must name the ledger's products; it may
-    name just one of its stores.
+    otherwise deliver them a second time. Any scope but the ledger's own is refused; where each
+    store has its cursor, it may name just one of the stores.
     """
-    fresh = _behind_cursors(_extract(sources, scope, days), ledger)
-    ledger.replace_rows(days & scope.in_store(), fresh)
+    _expect_own_scope(scope, ledger)
+    fresh = behind_cursors(_extract(sources, scope, days), ledger)
+    goes = days & scope.in_store()
+    ledger.replace_rows(lambda rows: rows.withColumn("goes", goes), fresh, scope=scope)
 
 
-def repair(sources: Sources, scope: Scope, ledger: Ledger) -> list[int]:
-    """Compare the ledger with the source and merge anew the days that differ, which are returned.
+def repair(sources: Sources, scope: Scope, ledger: Ledger) -> DataFrame:
+    """Like `merge_backfill`, for each ``feed`` and ``date_key`` that differs, which are returned.
 
-    This also picks up edits and deletions that change a day's control totals. Day 0 stands for
-    the rows without a date key.
+    That covers late rows, deletions, and edits of any column. Day 0 stands for the rows without a
+    date key.
     """
-    due = _behind_cursors(both_feeds(sources, scope), ledger)
-    stored = ledger.rows().where(scope.in_store())
-    differing = reconcile(due, stored).select("date_key").distinct()
-    days = sorted(day for (day,) in differing.take(MAX_LISTED_DAYS + 1))
-    if len(days) > MAX_LISTED_DAYS:
-        raise ValueError("too many days differ to list them; merge a range of days instead")
-    if days:
-        undated = F.col("date_key").isNull() & F.lit(0 in days)
-        merge_backfill(sources, scope, ledger, F.col("date_key").isin(days) | undated)
+    _expect_own_scope(scope, ledger)
+    scope = scope.resolve(sources)
+    due = behind_cursors(both_feeds(sources, scope), ledger)
+    days = materialize(differing_days(due, ledger.rows().where(scope.in_store())), "days")
+    differing = days.select("feed", F.col("date_key").alias("day"), F.lit(True).alias("differs"))
+
+    def mark(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("day", F.zeroifnull("date_key"))
+        joined = rows.join(differing, ["feed", "day"], "left")
+        return joined.withColumn("goes", F.col("differs") & scope.in_store())
+
+    if not days.isEmpty():
+        window = covering_ranges(days, "date_key") | F.col("date_key").isNull()
+        fresh = behind_cursors(_extract(sources, scope, window), ledger)
+        ledger.replace_rows(mark, mark(fresh).where("goes"), scope=scope)
     return days
 
 
-def _behind_cursors(rows: DataFrame, ledger: Ledger) -> DataFrame:
-    if ledger.tracking is Tracking.FILES:
-        raise ValueError("a streamed ledger has no cursor that could have passed rows over")
+def behind_cursors(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """The feed rows that no later sync of the ledger will deliver."""
     key = ["feed", "store_id"] if ledger.tracking is Tracking.STORE_CURSORS else ["feed"]
     rows = rows.join(ledger.current_cursors().select(*key, "cursor"), key, "left")
     return rows.where(is_passed(unpack(F.col("cursor")), FEED_KEY)).drop("cursor")
 
 
+def recorded_scope(ledger: Ledger) -> Scope | None:
+    """The scope of a ledger whose rows may be exchanged; None only for one without rows."""
+    if ledger.tracking is Tracking.FILES:
+        raise ValueError("a streamed ledger has no cursor that could have passed rows over")
+    if (scope := ledger.scope()) is None and not ledger.rows().isEmpty():
+        raise ValueError("this ledger records no scope yet; its next delivery will record it")
+    return scope
+
+
+def _expect_own_scope(scope: Scope, ledger: Ledger) -> None:
+    recorded_scope(ledger)
+    ledger.expect(ledger.tracking, scope)
+
+
 def _extract(sources: Sources, scope: Scope, days: Column) -> DataFrame:
     return both_feeds(narrow_to_window(sources, scope, days), scope, days)

@@ -10,16 +10,21 @@ from ledgersync.storage.ledger import BATCHES, CURSORS, MONTHS, Ledger
 from ledgersync.storage.tables import clustered
 
 
-def compact(ledger: Ledger) -> None:
+def compact(ledger: Ledger, min_batches: int = 1) -> None:
     """Rewrite the batches by month, and switch to the new layout if its control totals agree.
 
     Months that no batch touches stay as they are. Files are sorted by store and position, so that
     scans skip most of a month. The cursor history is gathered into one folder, unchanged.
+    Nothing happens with fewer than ``min_batches``. Streams may append to ``ledger`` meanwhile.
     """
+    with ledger.rewriting:
+        if len(batches := ledger.tables.folders(BATCHES)) >= max(min_batches, 1):
+            _fold(ledger, batches)
+
+
+def _fold(ledger: Ledger, batches: list[str]) -> None:
     tables = ledger.tables
-    if not (batches := tables.folders(BATCHES)):
-        return
-    recent = tables.read(BATCHES).withColumn("month", month_label("col_date"))
+    recent = tables.read(BATCHES, batches).withColumn("month", month_label("col_date"))
     touched = tables.folders_sharing_partitions(MONTHS, recent)
     rows = recent.unionByName(tables.read(MONTHS, touched))
     order = [*MONTHS.partition_by, "store_id", *FEED_KEY]

@@ -22,14 +22,14 @@ def sync_stores(
     A store without a cursor takes all history, and a store without new rows keeps its cursor.
     Commits and ``until`` work as in `jobs.sync.sync`.
     """
-    ledger.expect(Tracking.STORE_CURSORS)
-    scope, earlier = scope.resolve(sources), set(ledger.tables.folders(CURSORS))
+    ledger.expect(Tracking.STORE_CURSORS, scope)
+    resolved, earlier = scope.resolve(sources), set(ledger.tables.folders(CURSORS))
     for feed in FEEDS:
         cursors = ledger.current_cursors().where(feed.owns_row()).drop("feed")
-        rows = _pending_rows(feed, sources, scope, cursors, until)
+        rows = _pending_rows(feed, sources, resolved, cursors, until)
         if written := ledger.write_batch(rows, "sync"):
             marks = high_water_marks(ledger.read_batch(written), "feed", "store_id", "batch")
-            ledger.commit_batch(written, Tracking.STORE_CURSORS, marks)
+            ledger.commit_batch(written, Tracking.STORE_CURSORS, marks, scope=scope)
     return ledger.tables.read(CURSORS, sorted(set(ledger.tables.folders(CURSORS)) - earlier))
 
 

@@ -5,7 +5,7 @@ the source, which may have changed in the meantime. Rows and cursor become visib
 run that stops anywhere can simply be started again.
 
 A row that appears at or behind the cursor is never delivered. `audits.delivery` finds such rows
-and `jobs.backfill` recovers them.
+and `jobs.backfill` or a `rewind` recovers them.
 """
 
 import logging
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import Schema
-from ledgersync.functions.positions import ORIGIN, Position, is_after
+from ledgersync.functions.positions import FEED_KEY, ORIGIN, Position, is_after
 from ledgersync.plans.feeds import FEEDS, SALES, Feed, narrow_to_window
 from ledgersync.plans.scope import Scope
 from ledgersync.sources.tables import Sources
@@ -57,12 +57,12 @@ def sync(
     being posted, and dates mistyped into the future, from moving the cursor. An error stops the
     run and leaves the feeds before it committed.
     """
-    ledger.expect(Tracking.FEED_CURSORS, scope.store)
-    scope, cursors = scope.resolve(sources), ledger.feed_cursors()
+    ledger.expect(Tracking.FEED_CURSORS, scope)
+    resolved, cursors = scope.resolve(sources), ledger.feed_cursors()
     runs = []
     for feed in feeds:
         cursor = cursors.get(feed.name, Cursor())
-        rows = pending_rows(feed, sources, scope, cursor.position, until)
+        rows = pending_rows(feed, sources, resolved, cursor.position, until)
         written = ledger.write_batch(rows.withColumn("batch", F.lit(cursor.batch + 1)), "sync")
         if written:
             runs.append(_commit(ledger, feed, scope, cursor, ledger.read_batch(written), written))
@@ -84,12 +84,29 @@ def pending_rows(
 
 def advance_cursor(feed: Feed, sources: Sources, scope: Scope, ledger: Ledger) -> FeedRun:
     """Move one feed's cursor past its pending rows, when they were delivered by other means."""
-    ledger.expect(Tracking.FEED_CURSORS, scope.store)
+    ledger.expect(Tracking.FEED_CURSORS, scope)
     cursor = ledger.feed_cursors().get(feed.name, Cursor())
     rows = pending_rows(feed, sources, scope, cursor.position)
     return _commit(ledger, feed, scope, cursor, rows, written=[])
 
 
+def rewind(ledger: Ledger, feed: Feed, position: Position) -> bool:
+    """Set one feed's cursor back, so that the next sync takes everything after ``position`` anew.
+
+    The feed's rows after the position are withdrawn in the same commit, so none comes twice, and
+    the earlier cursors stay in the history. Unless the position lies behind the cursor, nothing
+    changes and the result is False: moving a cursor forward would skip rows.
+    """
+    ledger.expect(Tracking.FEED_CURSORS)
+    cursor = ledger.feed_cursors().get(feed.name, Cursor())
+    if position >= cursor.position:
+        return False
+    goes = feed.owns_row() & is_after(position, FEED_KEY)
+    set_back = _cursor_row(ledger, FeedRun(feed.name, 0, cursor.batch + 1, position))
+    ledger.replace_rows(lambda rows: rows.withColumn("goes", goes), cursors=set_back)
+    return True
+
+
 def run_report(spark: SparkSession, runs: Iterable[FeedRun]) -> DataFrame:
     rows = ((run.feed, run.rows_delivered, run.batch, *run.cursor) for run in runs)
     return small_frame(spark, rows, REPORT_SCHEMA)
@@ -106,6 +123,9 @@ def _commit(
     if count == 0:
         return FeedRun(feed.name, 0, *previous)
     run = FeedRun(feed.name, count, previous.batch + 1, Position(*mark))
-    cursor = run_report(ledger.spark, [run]).withColumn("store_id", F.lit(None))
-    ledger.commit_batch(written, Tracking.FEED_CURSORS, cursor, notes={"store": scope.store})
+    ledger.commit_batch(written, Tracking.FEED_CURSORS, _cursor_row(ledger, run), scope=scope)
     return run
+
+
+def _cursor_row(ledger: Ledger, run: FeedRun) -> DataFrame:
+    return run_report(ledger.spark, [run]).withColumn("store_id", F.lit(None))

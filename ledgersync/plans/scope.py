@@ -1,14 +1,16 @@
 """Which stores, products and days a feed covers."""
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersync.functions.codes import product_number
 from ledgersync.sources.tables import Sources
+from ledgersync.storage.frames import small_frame
 
 # What the ready-made queries cover; the jobs take all of these as arguments.
 HOME_STORE = 1
@@ -20,6 +22,8 @@ CORRECTION_ACCOUNT = 0
 
 # Up to this many product codes are named in a filter on the scans; more are joined instead.
 MAX_CODES_IN_FILTER = 1000
+# A product list is recognized by the sum of so many leading hexadecimal digits of its hashes.
+_DIGEST_DIGITS = 15
 
 
 @dataclass(frozen=True)
@@ -27,17 +31,31 @@ class Scope:
     """A store, a product list and categories; what is left as None is not restricted.
 
     ``products`` holds product numbers, as a collection or as a table with a ``product_no`` column.
-    ``codes`` holds exact product codes, and is normally filled in by `resolve`.
+    ``codes`` is filled in by `resolve`. It only speeds up reading, and only for the catalogue that
+    it was ``looked_up_in``, so a scope may outlive any change of the catalogue.
     """
 
     store: int | None = None
     products: Collection[int] | DataFrame | None = None
     categories: Collection[int] | None = None
-    codes: Collection[str] | None = None
+    codes: Collection[str] = field(default=(), repr=False)
+    looked_up_in: DataFrame | None = field(default=None, repr=False)
 
     @property
     def takes_all_products(self) -> bool:
-        return self.products is None and self.categories is None and self.codes is None
+        return self.products is None and self.categories is None
+
+    @cached_property
+    def selection(self) -> dict:
+        """The products and categories in a small form that is the same for the same choice."""
+        categories = None if self.categories is None else sorted(set(self.categories))
+        products = None if self.products is None else _digest(self.products)
+        return {"products": products, "categories": categories}
+
+    def product_table(self, spark: SparkSession) -> DataFrame:
+        if isinstance(self.products, DataFrame):
+            return self.products
+        return small_frame(spark, ([number] for number in self.products), {"product_no": "bigint"})
 
     def in_store(self) -> Column:
         store = F.col("store_id")
@@ -49,18 +67,17 @@ class Scope:
         A list of codes is a filter that Parquet and a database apply themselves, so lines of
         other products never leave the source.
         """
-        if self.codes is not None or self.takes_all_products:
+        product = sources["product"]
+        if self.takes_all_products or product is self.looked_up_in:
             return self
-        found = self.catalogue(sources["product"]).select("product_code").dropna()
+        found = self.catalogue(product).select("product_code").dropna()
         codes = [code for (code,) in found.take(MAX_CODES_IN_FILTER + 1)]
         if len(codes) > MAX_CODES_IN_FILTER:
             return self
-        return replace(self, products=None, codes=sorted(set(codes)))
+        return replace(self, codes=sorted(set(codes)), looked_up_in=product)
 
     def catalogue(self, product: DataFrame) -> DataFrame:
         """The rows of the product table that are in scope."""
-        if self.codes is not None:
-            product = product.where(self._has_code)
         if self.categories is not None:
             product = product.where(F.col("category_id").isin(list(self.categories)))
         if isinstance(self.products, DataFrame):
@@ -71,7 +88,7 @@ class Scope:
 
     def keep_products(self, rows: DataFrame, product: DataFrame) -> DataFrame:
         """Drop rows of other products early, so that they are never shuffled."""
-        if self.codes is not None:
+        if product is self.looked_up_in:
             return rows.where(self._has_code)
         if self.takes_all_products:
             return rows
@@ -85,7 +102,7 @@ class Scope:
 
 def listed_scope(sources: Sources, store: int | None = HOME_STORE) -> Scope:
     """The products of the ``listed_product`` table in one store, or with None in all stores."""
-    return Scope(store=store, products=sources["listed_product"]).resolve(sources)
+    return Scope(store=store, products=sources["listed_product"])
 
 
 def between_days(first_day: int, last_day: int) -> Column:
@@ -108,3 +125,12 @@ def is_client_return() -> Column:
 def is_purchase() -> Column:
     """Lines and movements that hand an item to a client."""
     return F.col("qty_milli") > 0
+
+
+def _digest(products: Collection[int] | DataFrame) -> int:
+    if not isinstance(products, DataFrame):
+        hashes = (sha256(str(number).encode()).hexdigest() for number in set(products))
+        return sum(int(hashed[:_DIGEST_DIGITS], 16) for hashed in hashes)
+    hashed = F.sha2(F.col("product_no").cast("string"), 256)
+    value = F.conv(F.substring(hashed, 1, _DIGEST_DIGITS), 16, 10).cast("decimal(28)")
+    return int(products.agg(F.sum_distinct(value)).first()[0] or 0)

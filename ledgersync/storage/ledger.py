@@ -1,16 +1,18 @@
 """The ledger: delivered feed rows, and the cursors that say how far each feed has come."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from enum import StrEnum
+from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import Schema, matching
 from ledgersync.functions.dates import month_label
 from ledgersync.functions.positions import FEED_KEY, ORIGIN, Position, position, unpack
-from ledgersync.plans.feeds import FEED_SCHEMA
+from ledgersync.plans.feeds import FEED_SCHEMA, union_all
+from ledgersync.plans.scope import Scope
 from ledgersync.sources.schemas import CONTROL_SCHEMAS
 from ledgersync.storage.tables import Table, TableSet
 
@@ -24,11 +26,14 @@ ROW_SCHEMA: Schema = {
 }
 BATCHES = Table("batches", ROW_SCHEMA, partition_by=("feed", "store_id"))
 MONTHS = Table("months", {**ROW_SCHEMA, "month": "string"}, partition_by=("feed", "month"))
+_ROWS = (BATCHES, MONTHS)
 # One row per commit. ``store_id`` is null on a cursor that covers a whole feed.
 CURSORS = Table(
     "cursors",
     {**CONTROL_SCHEMAS["sync_cursor"], "store_id": "bigint", "rows_delivered": "bigint"},
 )
+# The product list of the ledger's scope, if it has one.
+PRODUCTS = Table("products", CONTROL_SCHEMAS["listed_product"])
 
 
 class Tracking(StrEnum):
@@ -45,29 +50,43 @@ class Cursor(NamedTuple):
 
 
 class Ledger:
-    """The ledger under ``root``, which is created by its first commit."""
+    """The ledger under ``root``, which is created by its first commit; or an earlier version."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
-        self.tables = TableSet(spark, root)
-        self._opened_with = set(self.tables.folders(BATCHES))
+        self.tables = TableSet(spark, root, version)
+        # Held while committed rows are rewritten. Appending needs no turn.
+        self.rewriting = Lock()
+
+    def as_of(self, version: int) -> "Ledger":
+        return Ledger(self.spark, self.tables.root, version)
 
     @property
     def tracking(self) -> Tracking | None:
         saved = self.tables.notes.get("tracking")
         return Tracking(saved) if saved else None
 
-    def expect(self, tracking: Tracking, store: int | None = None) -> None:
-        """Refuse a job that would misread the saved progress.
-
-        A feed's cursor belongs to the store that moved it; another store's history would lie
-        behind it and be skipped.
-        """
+    def expect(self, tracking: Tracking, scope: Scope | None = None) -> None:
+        """Refuse a job that would misread the saved progress."""
         if self.tracking not in (None, tracking):
             raise ValueError(f"this ledger is kept with {self.tracking}, not with {tracking}")
+        if scope is not None:
+            self.expect_store(scope.store)
+            if self.tables.notes.get("selection", scope.selection) != scope.selection:
+                raise ValueError("this ledger holds other products; change its scope first")
+
+    def expect_store(self, store: int | None) -> None:
+        """A feed's cursor belongs to the store that moved it; another's history lies behind it."""
         if (owner := self.tables.notes.get("store", store)) != store:
             raise ValueError(f"this ledger's cursors belong to store {owner}, not to store {store}")
 
+    def scope(self) -> Scope | None:
+        """The scope that is recorded with the ledger, if any rows have been synced."""
+        if (saved := self.tables.notes.get("selection")) is None:
+            return None
+        products = None if saved["products"] is None else self.tables.read(PRODUCTS)
+        return Scope(self.tables.notes.get("store"), products, saved["categories"])
+
     def rows(
         self, feed: str | None = None, month: str | None = None, store: int | None = None
     ) -> DataFrame:
@@ -76,9 +95,17 @@ class Ledger:
         rows = recent.unionByName(self.tables.read(MONTHS))
         return rows.where(matching(feed=feed, month=month, store_id=store)).drop("month")
 
-    def new_rows(self) -> DataFrame:
-        """The rows of the batches that were committed through this object."""
-        return self.read_batch(sorted(set(self.tables.folders(BATCHES)) - self._opened_with))
+    def rows_stored_apart_from(self, other: "Ledger") -> DataFrame | None:
+        """The rows of the folders that another version lacks; None if there is no such folder.
+
+        Folders never change, so these are the only rows by which this version can exceed it.
+        """
+        parts = [
+            self.tables.read(table, sorted(folders)).drop("month")
+            for table in _ROWS
+            if (folders := {*self.tables.folders(table)} - {*other.tables.folders(table)})
+        ]
+        return union_all(parts) if parts else None
 
     def cursor_history(self) -> DataFrame:
         return self.tables.read(CURSORS)
@@ -118,24 +145,53 @@ class Ledger:
         tracking: Tracking,
         cursors: DataFrame | None = None,
         notes: Mapping | None = None,
+        scope: Scope | None = None,
     ) -> None:
-        """Save the cursors or notes that cover written rows, and publish both in one step."""
-        saved = [] if cursors is None else self.tables.write(CURSORS, cursors)
-        self.tables.commit([*written, *saved], notes={"tracking": tracking, **(notes or {})})
+        """Save the cursors, notes or scope that go with written rows, and publish all at once."""
+        self._commit(written, [], cursors, scope, {"tracking": tracking, **(notes or {})})
 
-    def replace_rows(self, condition: Column, fresh: DataFrame) -> None:
-        """Exchange the rows that meet ``condition`` for ``fresh`` ones, in one commit.
+    def replace_rows(
+        self,
+        mark: Callable[[DataFrame], DataFrame],
+        fresh: DataFrame | None = None,
+        origin: str = "backfill",
+        cursors: DataFrame | None = None,
+        scope: Scope | None = None,
+    ) -> None:
+        """Exchange the rows on which ``mark`` sets ``goes`` for ``fresh`` ones, in one commit.
 
         Only folders that hold such a row are rewritten: after a compaction, the months concerned.
+        New ``cursors`` or a new ``scope`` take effect in the same commit.
         """
-        add = self.write_batch(fresh.withColumn("batch", F.lit(None)), "backfill")
-        drop = []
-        for table in (BATCHES, MONTHS):
-            if touched := self.tables.folders_with(table, condition):
-                kept = self.tables.read(table, touched).where(~condition.eqNullSafe(True))
-                add += self.tables.write(table, kept)
-                drop += touched
-        self.tables.commit(add, drop)
+        add, drop = [], []
+        if fresh is not None:
+            add += self.write_batch(fresh.withColumn("batch", F.lit(None)), origin)
+        with self.rewriting:
+            for table in _ROWS:
+                if touched := self.tables.folders_with(table, lambda r: mark(r).where("goes")):
+                    marked = mark(self.tables.read(table, touched))
+                    add += self.tables.write(table, marked.where("goes IS NOT TRUE"))
+                    drop += touched
+            self._commit(add, drop, cursors, scope, {})
+
+    def _commit(
+        self,
+        add: Sequence[str],
+        drop: Sequence[str],
+        cursors: DataFrame | None,
+        scope: Scope | None,
+        notes: Mapping,
+    ) -> None:
+        if cursors is not None:
+            add = [*add, *self.tables.write(CURSORS, cursors)]
+        if scope is not None and scope.selection != self.tables.notes.get("selection"):
+            if scope.products is not None:
+                add = [*add, *self.tables.write(PRODUCTS, scope.product_table(self.spark))]
+            drop = [*drop, *self.tables.folders(PRODUCTS)]
+            notes = {**notes, "selection": scope.selection}
+        if scope is not None and notes.get("tracking", self.tracking) is Tracking.FEED_CURSORS:
+            notes = {**notes, "store": scope.store}
+        self.tables.commit(add, drop, notes)
 
 
 def high_water_marks(rows: DataFrame, *by: str) -> DataFrame:

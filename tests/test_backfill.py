@@ -11,7 +11,7 @@ from ledgersync.plans.scope import Scope, between_days
 from ledgersync.storage.ledger import MONTHS, Ledger
 from ledgersync.storage.tables import TableSet
 from tests.compare import bag
-from tests.made_up import SHOP, SHOP_SCOPE, shop_with_sale
+from tests.made_up import SHOP, SHOP_SCOPE, shop_with_edit, shop_with_sale
 
 JANUARY = (20260101, 20260131)
 
@@ -86,6 +86,36 @@ def test_merging_one_store_leaves_the_others(spark, shop, sources_of, root):
 
 def test_repair_follows_deletions_and_rows_without_a_date(ledger, sources_of):
     changed = sources_of(**shop_with_sale(None) | {"movement": SHOP["movement"][1:]})
-    assert repair(changed, SHOP_SCOPE, ledger) == [0, 20260101]
+    assert set(bag(repair(changed, SHOP_SCOPE, ledger))) == {("sales", 0), ("returns", 20260101)}
     assert bag(ledger.rows(), *FEED_SCHEMA) == bag(both_feeds(changed, SHOP_SCOPE), *FEED_SCHEMA)
-    assert repair(changed, SHOP_SCOPE, ledger) == []
+    assert repair(changed, SHOP_SCOPE, ledger).isEmpty()
+
+
+def test_repair_finds_edits_that_leave_all_totals_as_they_were(ledger, sources_of):
+    tables = shop_with_edit("movement", 21, client_id=2)
+    for table in ("sale_line", "sale_price"):
+        tables = shop_with_edit(table, 5, tables, product_code="  102")
+    for txn_id, price in ((1, 19990 - 40), (2, 550 + 40)):
+        tables = shop_with_edit("sale_price", txn_id, tables, unit_price_cents=price)
+    edited = sources_of(**tables)
+    assert reconcile(both_feeds(edited, SHOP_SCOPE), ledger.rows()).isEmpty()
+    days = {("returns", 20260101), ("sales", 20260201), ("sales", 20260105)}
+    assert set(bag(repair(edited, SHOP_SCOPE, ledger))) == days
+    assert bag(ledger.rows(), *FEED_SCHEMA) == bag(both_feeds(edited, SHOP_SCOPE), *FEED_SCHEMA)
+    assert set(bag(ledger.rows().where("origin = 'backfill'"), "feed", "date_key")) == days
+
+
+def test_another_store_or_selection_is_refused(ledger, shop):
+    version = ledger.tables.version
+    for scope, complaint in (
+        (Scope(2, SHOP_SCOPE.products), "belong to store 1"),
+        (Scope(None, SHOP_SCOPE.products), "belong to store 1"),
+        (Scope(1, [102]), "other products"),
+        (Scope(1, SHOP_SCOPE.products, categories=[5]), "other products"),
+    ):
+        with pytest.raises(ValueError, match=complaint):
+            repair(shop, scope, ledger)
+        with pytest.raises(ValueError, match=complaint):
+            merge_backfill(shop, scope, ledger, between_days(*JANUARY))
+    assert repair(shop, Scope(1, shop["listed_product"]), ledger).isEmpty()
+    assert ledger.tables.version == version

@@ -3,9 +3,11 @@ from pathlib import Path
 import pytest
 
 from ledgersync.audits.delivery import control_totals
+from ledgersync.functions.positions import Position
 from ledgersync.jobs.compaction import compact
+from ledgersync.jobs.scope_change import change_scope
 from ledgersync.jobs.stores import sync_stores
-from ledgersync.jobs.sync import sync
+from ledgersync.jobs.sync import rewind, sync
 from ledgersync.plans.feeds import FEED_SCHEMA, SALES, both_feeds
 from ledgersync.plans.scope import Scope
 from ledgersync.storage.ledger import BATCHES, MONTHS, Ledger
@@ -81,8 +83,8 @@ def test_of_two_overlapping_runs_only_one_delivers(spark, shop, root):
     sync(shop, SHOP_SCOPE, one, feeds=[SALES])
     with pytest.raises(ConcurrentCommit):
         sync(shop, SHOP_SCOPE, other, feeds=[SALES])
-    assert Ledger(spark, root).rows().count() == one.new_rows().count() == 8
-    assert other.new_rows().isEmpty()
+    assert Ledger(spark, root).rows().count() == one.rows().count() == 8
+    assert other.rows().isEmpty()
 
 
 def test_adopted_cursors_count_by_batch_and_never_replace_state(spark, shop, sources_of, root):
@@ -149,3 +151,55 @@ def test_a_compaction_that_loses_a_row_is_not_committed(spark, shop, root, monke
     with pytest.raises(RuntimeError, match="sales of 2026-01"):
         compact(ledger)
     assert Ledger(spark, root).rows(store=1).count() == 8
+
+
+def test_a_rewind_recovers_late_rows_once_and_leaves_the_other_feed(spark, shop, sources_of, root):
+    ledger, late = Ledger(spark, root), sources_of(**shop_with_sale(20260115))
+    sync(shop, SHOP_SCOPE, ledger)
+    returns, back = bag(ledger.rows("returns")), Position(20260105, 36000, 500)
+    assert not rewind(ledger, SALES, Position(20260202, 0, 0))
+    for batch in (2, 4):
+        assert rewind(ledger, SALES, back)
+        # A job that stopped here is started again from the top.
+        ledger = Ledger(spark, root)
+        assert not rewind(ledger, SALES, back)
+        assert bag(ledger.rows("sales"), "col_nfno") == {(500,): 1}
+        assert sync(late, SHOP_SCOPE, ledger)[0] == ("sales", 8, batch + 1, SALES_END)
+        assert feed_rows(ledger.rows()) == feed_rows(both_feeds(late, SHOP_SCOPE))
+    assert bag(ledger.rows("returns")) == returns
+    assert bag(ledger.cursor_history(), "feed") == {("sales",): 5, ("returns",): 1}
+
+
+def test_a_change_of_scope_swaps_products_and_moves_no_cursor(spark, shop, sources_of, root):
+    boards, hinges = Scope(1, categories=[5]), Scope(1, products=[102])
+    ledger = Ledger(spark, root)
+    sync(shop, boards, ledger, until=20260105)
+    cursors, late = ledger.feed_cursors(), sources_of(**shop_with_sale(20260102))
+    with pytest.raises(ValueError, match="other products"):
+        sync(shop, SHOP_SCOPE, ledger)
+
+    assert change_scope(late, SHOP_SCOPE, ledger)
+    assert not change_scope(late, Scope(1, shop["listed_product"]), Ledger(spark, root))
+    kept = {(500, "sync"): 1, (499, "sync"): 1, (900, "sync"): 1}
+    assert bag(ledger.rows(), "col_nfno", "origin") == kept | {(501, "history"): 1}
+    assert change_scope(late, hinges, ledger)
+    assert bag(ledger.rows(), "col_nfno") == {(501,): 1}
+    assert ledger.feed_cursors() == cursors
+    sync(shop, hinges, ledger)
+    assert feed_rows(ledger.rows()) == feed_rows(both_feeds(shop, hinges))
+    with pytest.raises(ValueError, match="belong to store 1"):
+        change_scope(shop, Scope(2, products=[101]), ledger)
+
+
+def test_a_stopped_change_of_scope_leaves_the_old_one_whole(spark, shop, root, monkeypatch):
+    def fail(*args):
+        raise OSError("made-up outage")
+
+    ledger = Ledger(spark, root)
+    sync(shop, SHOP_SCOPE, ledger)
+    monkeypatch.setattr(ledger.tables, "commit", fail)
+    with pytest.raises(OSError):
+        change_scope(shop, Scope(1, products=[104]), ledger)
+    restarted = Ledger(spark, root)
+    assert restarted.scope().selection == SHOP_SCOPE.selection
+    assert restarted.rows().count() == 13
