@@ -1,12 +1,15 @@
 """Feed rows as spreadsheet-ready files, and such files back as typed rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import all_present, ddl
 from ledgersync.functions.dates import parse_date
 from ledgersync.operators.running import numbered, sorted_evenly
 from ledgersync.plans.feeds import FEED_SCHEMA, SALES, SHEET_SCHEMA, delivery_order
+from ledgersync.storage.frames import empty_frame
 from ledgersync.storage.scratch import materialize
 from ledgersync.storage.tables import Table, TableSet
 
@@ -31,20 +34,24 @@ CELL_SCHEMA = dict.fromkeys(SHEET_SCHEMA, "string")
 CHUNK_SCHEMA = {**FEED_SCHEMA, "feed": "string", "position": "bigint", "chunk": "bigint"}
 
 
-def as_cells(rows: DataFrame) -> DataFrame:
+def as_cells(rows: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
     """The sheet's columns as text: ISO dates, and a blank for whatever is missing."""
-    return rows.selectExpr(*(f"coalesce(CAST({c} AS STRING), '') AS {c}" for c in SHEET_SCHEMA))
+    names = (*leading, *SHEET_SCHEMA)
+    return rows.selectExpr(*(f"coalesce(CAST({c} AS STRING), '') AS {c}" for c in names))
 
 
-def export_sheet(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> bool:
+def export_sheet(
+    rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, leading: Sequence[str] = ()
+) -> bool:
     """Write feed rows to a new folder of CSV files, in delivery order, each with one header.
 
-    Without rows nothing is written, not even the folder, and the result is False. The rows are
-    read more than once, so they should be stored ones: a ledger's, a backfill's or a scratch copy.
+    The ``leading`` columns go in front of the sheet's. Without rows nothing is written, not even
+    the folder, and the result is False. The rows are read more than once, so they should be stored
+    ones: a ledger's, a backfill's or a scratch copy.
     """
     if rows.isEmpty():
         return False
-    cells = as_cells(sorted_evenly(rows, delivery_order()))
+    cells = as_cells(sorted_evenly(rows, delivery_order()), leading)
     cells.write.options(**_CSV_OPTIONS, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
     return True
 
@@ -66,13 +73,29 @@ def export_chunks(rows: DataFrame, path: str, rows_per_chunk: int = ROWS_PER_CHU
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The records of exported files as text, with null for an empty field.
+    """The records of sheet files from anywhere as text, with null for an empty field.
 
     Reading fails on a header that differs from the sheet's, and on a record of another length.
     """
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    reader = spark.read.schema(ddl(CELL_SCHEMA)).options(**_CSV_OPTIONS, **strict)
-    return reader.csv(path, recursiveFileLookup=True)
+    # Spark's own check of the headers is blind to case, so they are also read as records.
+    records = _reader(spark).options(header=False, mode="PERMISSIVE").csv(path)
+    spelled, header = F.concat_ws(",", *SHEET_SCHEMA), ",".join(SHEET_SCHEMA)
+    misspelled = records.where((F.lower(spelled) == header) & (spelled != header))
+    if found := misspelled.select(F.input_file_name()).first():
+        raise ValueError(f"the header of {found[0]} differs from the sheet's in case")
+    return _reader(spark).csv(path)
+
+
+def read_exported(
+    spark: SparkSession, paths: Sequence[str], leading: Sequence[str] = ()
+) -> DataFrame:
+    """What `export_sheet` wrote, as a spreadsheet shows it: two numbers, and text or blanks."""
+    if paths:
+        cells = _reader(spark, leading).csv(list(paths))
+    else:
+        cells = empty_frame(spark, dict.fromkeys(leading, "string") | CELL_SCHEMA)
+    numbers = {name: F.col(name).cast("double") for name in ("quantity", "total_value")}
+    return cells.withColumns(numbers).fillna("")
 
 
 def import_sheet(cells: DataFrame, target: TableSet) -> DataFrame:
@@ -88,6 +111,12 @@ def import_sheet(cells: DataFrame, target: TableSet) -> DataFrame:
     return stored.withColumn("accepted", has_key)
 
 
+def _reader(spark: SparkSession, leading: Sequence[str] = ()) -> DataFrameReader:
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    reader = spark.read.schema(ddl(dict.fromkeys(leading, "string") | CELL_SCHEMA))
+    return reader.options(**_CSV_OPTIONS, **strict, recursiveFileLookup=True)
+
+
 def _typed_cell(name: str) -> Column:
     kind = SHEET_SCHEMA[name]
     value = parse_date(name) if kind == "date" else F.col(name).try_cast(kind)

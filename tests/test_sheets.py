@@ -79,6 +79,7 @@ def test_records_without_a_readable_key_are_quarantined_as_they_were(spark, tmp_
     [
         (HEADER[::-1], RECORD, "header"),
         (HEADER[:-1], RECORD, "header"),
+        ([name.upper() for name in HEADER], RECORD, "header"),
         (HEADER, RECORD + ",extra", "MALFORMED"),
         (HEADER, RECORD.replace("1.5", "lots"), "quantity is not a number: lots"),
     ],
