@@ -11,12 +11,14 @@ from ledgersync.functions.positions import FEED_KEY, SOURCE_KEY, Position
 from ledgersync.jobs import sheets, sync
 from ledgersync.jobs.backfill import BACKFILL
 from ledgersync.jobs.run import Mode, run
-from ledgersync.plans.feeds import FEED_SCHEMA, FEEDS, RETURNS, SALES, union_all
+from ledgersync.plans.facts import build_facts, read_facts, restate_facts, save_facts
+from ledgersync.plans.feeds import FEED_SCHEMA, FEEDS, RETURNS, union_all
 from ledgersync.plans.queries import union_feeds
 from ledgersync.plans.scope import BACKFILL_DAYS, listed_scope
+from ledgersync.reports.sales import restatement
 from ledgersync.sources.cursors import saved_position
+from ledgersync.sources.revisions import revised, revised_transactions
 from ledgersync.sources.tables import from_parquet
-from ledgersync.storage.frames import empty_frame
 from ledgersync.storage.ledger import BATCHES, Cursor, Ledger, high_water_marks
 from ledgersync.storage.scratch import materialize, scratch_path
 from ledgersync.storage.tables import TableSet
@@ -57,19 +59,20 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger after the returns were appended in two batches, cut at the first stage."""
+    """The ledger that both feeds share, each appended in two batches cut at the first stage."""
     sources, ledger = from_parquet(spark, folder), Ledger(spark, scratch_path(spark, "ledger"))
+    scope = listed_scope(sources)
     for until in (STAGES[0], None):
-        sync.sync(sources, listed_scope(sources), ledger, until, feeds=[RETURNS])
+        sync.sync(sources, scope, ledger, until)
     return ledger.rows().select("feed", "batch", *FEED_SCHEMA)
 
 
 def skip_empty_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Two syncs of the returns, with what is stored after each: the second adds nothing."""
+    """Two syncs of both feeds, with what is stored after each: the second adds nothing."""
     sources, ledger = from_parquet(spark, folder), Ledger(spark, scratch_path(spark, "ledger"))
-    reports = []
+    scope, reports = listed_scope(sources), []
     for number in (1, 2):
-        runs = sync.sync(sources, listed_scope(sources), ledger, feeds=[RETURNS])
+        runs = sync.sync(sources, scope, ledger)
         stored = {
             "run": F.lit(number),
             "stored_batches": F.lit(len(ledger.tables.folders(BATCHES))),
@@ -121,19 +124,29 @@ def ledger_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_with_header(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales as read back from an export in small files, each of which has the header."""
-    return _exported(union_feeds(spark, folder).where(SALES.owns_row()), rows_per_file=10_000)
+    """Both feeds as read back from an export in small files, each of which has the header."""
+    return _exported(union_feeds(spark, folder), rows_per_file=10_000)
 
 
 def export_chunked(spark: SparkSession, folder: str) -> DataFrame:
     """The position and chunk of every feed row, as read back from a chunked export."""
-    chunks = sheets.export_chunks(union_feeds(spark, folder), scratch_path(spark, "chunks"))
+    rows = materialize(union_feeds(spark, folder), "feeds")
+    chunks = sheets.export_chunks(rows, scratch_path(spark, "chunks"))
     return chunks.select("position", "feed", "chunk", *FEED_KEY)
 
 
 def blank_nulls(spark: SparkSession, folder: str) -> DataFrame:
-    """The text cells of the sheet, in which every missing value is a blank."""
-    return sheets.as_cells(union_feeds(spark, folder)).drop("quantity", "total_value")
+    """All cells of the sheet as text, in which every missing value is a blank."""
+    return sheets.as_cells(union_feeds(spark, folder))
+
+
+def facts_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's monthly figures in the stored facts, before and after the revisions."""
+    sources, tables = from_parquet(spark, folder), TableSet(spark, scratch_path(spark, "facts"))
+    save_facts(build_facts(sources), tables)
+    before = read_facts(tables)
+    restate_facts(revised(sources), tables, revised_transactions(sources))
+    return restatement(before, read_facts(tables))
 
 
 def _backlog(spark: SparkSession, folder: str, positions: list[Position]) -> DataFrame:
@@ -154,9 +167,5 @@ def _backlog(spark: SparkSession, folder: str, positions: list[Position]) -> Dat
 def _exported(rows: DataFrame, rows_per_file: int) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "sheet")
-    if sheets.export_sheet(materialize(rows, "feeds"), path, rows_per_file):
-        cells = sheets.read_cells(spark, path)
-    else:
-        cells = empty_frame(spark, sheets.CELL_SCHEMA)
-    numbers = {name: F.col(name).cast("double") for name in ("quantity", "total_value")}
-    return cells.withColumns(numbers).fillna("")
+    written = sheets.export_sheet(materialize(rows, "feeds"), path, rows_per_file)
+    return sheets.read_exported(spark, [path] if written else [])

@@ -1,2 +1,2 @@
--- uses: ledger_export
-SELECT * EXCLUDE (quantity, total_value) FROM ledger_export
+-- uses: union_feeds
+SELECT coalesce(COLUMNS(* EXCLUDE (feed, date_key))::VARCHAR, '') FROM union_feeds

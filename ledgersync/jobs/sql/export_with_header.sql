@@ -1,4 +1,2 @@
--- uses: sales_feed
-SELECT coalesce(COLUMNS(* EXCLUDE (date_key, quantity, total_value))::VARCHAR, ''),
-       quantity, total_value
-FROM sales_feed
+-- uses: ledger_export
+SELECT * FROM ledger_export

@@ -1,4 +1,8 @@
 -- uses: initial_load
+WITH stored AS (
+    SELECT feed, rows_delivered, (count(nullif(rows_delivered, 0)) OVER ())::INT AS batches
+    FROM initial_load
+)
 SELECT feed, unnest([rows_delivered, 0]) AS rows_delivered, unnest([1, 2]) AS run,
-       (rows_delivered > 0)::INT AS stored_batches, (rows_delivered > 0)::INT AS commits
-FROM initial_load WHERE feed = 'returns'
+       batches AS stored_batches, batches AS commits
+FROM stored

@@ -1,5 +1,9 @@
--- uses: sales_feed
-SELECT date_key, col_time, col_nfno,
-       row_number() OVER (ORDER BY date_key NULLS FIRST, col_time NULLS FIRST,
-                                   col_nfno NULLS FIRST) AS position
-FROM sales_feed
+-- uses: union_feeds
+SELECT *, row_number() OVER (
+    ORDER BY feed DESC, date_key NULLS FIRST, col_time NULLS FIRST, col_nfno NULLS FIRST,
+             document NULLS FIRST, client_internal_code, client_name NULLS FIRST,
+             number NULLS FIRST, email NULLS FIRST, order_code NULLS FIRST, sku,
+             product_description NULLS FIRST, category NULLS FIRST, quantity NULLS FIRST,
+             total_value NULLS FIRST
+) AS position
+FROM union_feeds

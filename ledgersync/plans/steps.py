@@ -11,8 +11,16 @@ from ledgersync.functions import codes, contacts, dates, money
 from ledgersync.functions.positions import FEED_KEY, SOURCE_KEY, is_after, position, unpack
 from ledgersync.operators.running import numbered
 from ledgersync.plans import joins
-from ledgersync.plans.feeds import FEED_SCHEMA, FEEDS, RETURNS, SALES, Feed, union_all
-from ledgersync.plans.queries import sales_feed
+from ledgersync.plans.feeds import (
+    FEED_SCHEMA,
+    FEEDS,
+    RETURNS,
+    SALES,
+    Feed,
+    delivery_order,
+    union_all,
+)
+from ledgersync.plans.queries import union_feeds
 from ledgersync.plans.scope import (
     BACKFILL_DAYS,
     BOARDS_CATEGORY,
@@ -24,6 +32,7 @@ from ledgersync.plans.scope import (
 )
 from ledgersync.sources.cursors import saved_position
 from ledgersync.sources.tables import Sources, from_parquet
+from ledgersync.storage.scratch import materialize
 
 _AMOUNT_OPERANDS = ("txn_id", "qty_milli", "price_cents", "discount_cents")
 
@@ -36,7 +45,8 @@ def filter_store(spark: SparkSession, folder: str) -> DataFrame:
 def filter_products(spark: SparkSession, folder: str) -> DataFrame:
     """The sale lines of listed catalogue products."""
     sources = from_parquet(spark, folder)
-    return listed_scope(sources).keep_products(sources["sale_line"], sources["product"])
+    scope = listed_scope(sources).resolve(sources)
+    return scope.keep_products(sources["sale_line"], sources["product"])
 
 
 def filter_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +127,12 @@ def normalize_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sort_by_cursor_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The positions of the sales feed in the order in which a cursor passes them."""
-    return numbered(sales_feed(spark, folder).select(*FEED_KEY), FEED_KEY, "position")
+    """Both feeds, sales first, each in the order in which its cursor passes the rows.
+
+    Rows that tie in the cursor key are ordered by their other columns, so positions are repeatable.
+    """
+    rows = materialize(union_feeds(spark, folder), "feeds")
+    return numbered(rows, [*delivery_order(), *rows.drop("feed", *FEED_KEY).columns], "position")
 
 
 def date_key_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +213,7 @@ def round_half_even(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _projected(feed: Feed, sources: Sources) -> DataFrame:
-    return feed.project(feed.items(sources, listed_scope(sources), F.lit(True)))
+    return feed.project(feed.items(sources, listed_scope(sources).resolve(sources), F.lit(True)))
 
 
 def _header_dates(spark: SparkSession, folder: str, derived: Column) -> DataFrame:
