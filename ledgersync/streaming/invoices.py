@@ -2,6 +2,8 @@
 
 A return is settled once invoices have been posted past the end of its wait. Until then it stays
 in a small table, together with the invoices that a waiting or future return can still match.
+A row that arrives out of order may concern returns that are settled already. It is stored apart,
+and its transaction is matched anew from the archived rows whenever the result is read.
 
 That table takes the place of the state of a stream-stream join. Such a join cannot split a hot
 key, reports no unmatched return while the streams are idle, and makes several state lookups per
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersync.functions.dates import epoch_micros
+from ledgersync.operators.lookup import having_match, lookup
 from ledgersync.plans.joins import INVOICE_KEY, LINE_KEY
 from ledgersync.plans.scope import is_return
 from ledgersync.storage.scratch import cached
@@ -33,6 +36,8 @@ SETTLED = Table(
 )
 # Returns and invoices side by side; an invoice has no quantity. Times are in microseconds.
 WAITING = Table("waiting", {**_ITEM, "invoice_no": "bigint", "posted": "bigint"})
+ARCHIVE = Table("archive", WAITING.schema)
+LATE = Table("late", WAITING.schema)
 
 
 def stream_return_matches(
@@ -44,21 +49,29 @@ def stream_return_matches(
 ) -> StreamingQuery:
     """Pair each return with every invoice of its transaction posted within `MAX_WAIT` of it.
 
-    A row may be posted up to ``disorder`` before the rows of earlier batches. An older one may
-    have missed its partner, so it stops the job, before anything of its batch is stored.
+    A row may be posted up to ``disorder`` before the rows of earlier batches. Older ones go to
+    `LATE`; they are matched all the same, but make `read_return_matches` slower.
     """
     slack = disorder // timedelta(microseconds=1)
     posted = F.col("posted")
 
     def store(batch: DataFrame, batch_id: int, notes: Mapping) -> None:
+        earlier = {"returns": _NEVER, "invoices": _NEVER, **target.notes.get("complete_before", {})}
+        is_late = posted < F.when(_is_invoice(), earlier["invoices"]).otherwise(earlier["returns"])
         with cached(batch):
-            complete = _complete_before(batch, target.notes.get("complete_before", {}), slack)
-            rows = target.read(WAITING).unionByName(batch)
+            complete, has_late_rows = _complete_before(batch, earlier, slack)
+            rows = target.read(WAITING).unionByName(batch.where(~is_late))
             open_from = complete["invoices"] - _WAIT_MICROS
             needed_from = min(open_from, complete["returns"]) - _WAIT_MICROS
-            waiting = rows.where(posted >= F.when(_is_invoice(), needed_from).otherwise(open_from))
-            settled = _match(rows.where(_is_invoice() | (posted < open_from)))
-            written = target.write_all([(SETTLED, settled), (WAITING, waiting)])
+            waits = posted >= F.when(_is_invoice(), needed_from).otherwise(open_from)
+            contents = [
+                (SETTLED, _match(rows.where(_is_invoice() | ~waits))),
+                (WAITING, rows.where(waits)),
+                (ARCHIVE, rows.where(~waits)),
+            ]
+            if has_late_rows:
+                contents.append((LATE, batch.where(is_late)))
+            written = target.write_all(contents)
         target.commit(written, target.folders(WAITING), {**notes, "complete_before": complete})
 
     stamp = epoch_micros("posted_at").alias("posted")
@@ -72,26 +85,36 @@ def stream_return_matches(
 
 def read_return_matches(target: TableSet) -> DataFrame:
     """All returns so far. Those not yet in `SETTLED` appear with the invoices known by now."""
-    return target.read(SETTLED).unionByName(_match(target.read(WAITING)))
+    matches = target.read(SETTLED).unionByName(_match(target.read(WAITING)))
+    if not target.folders(LATE):
+        return matches
+    late, on_time = target.read(LATE), target.read(ARCHIVE).unionByName(target.read(WAITING))
+    undisturbed = lookup(matches, late.select(*INVOICE_KEY).distinct(), INVOICE_KEY, "anti")
+    disturbed = late.unionByName(having_match(on_time, late, INVOICE_KEY))
+    return undisturbed.unionByName(_match(disturbed))
 
 
 def _is_invoice() -> Column:
     return F.isnull("qty_milli")
 
 
-def _complete_before(batch: DataFrame, earlier: Mapping[str, int], slack: int) -> dict[str, int]:
-    """For each stream, the posting time before which no more rows will come."""
-    complete = {"returns": _NEVER, "invoices": _NEVER, **earlier}
+def _complete_before(
+    batch: DataFrame, earlier: Mapping[str, int], slack: int
+) -> tuple[dict[str, int], bool]:
+    """For each stream, the time before which no more rows are due; and whether any came late."""
+    complete, has_late_rows = dict(earlier), False
     stream = F.when(_is_invoice(), "invoices").otherwise("returns")
     for name, first, last in batch.groupBy(stream).agg(F.min("posted"), F.max("posted")).collect():
-        if first < complete[name]:
-            raise RuntimeError(f"{name} arrived out of posting order")
-        complete[name] = max(complete[name], last - slack)
-    return complete
+        has_late_rows |= first < earlier[name]
+        complete[name] = max(earlier[name], last - slack)
+    return complete, has_late_rows
 
 
 def _match(rows: DataFrame) -> DataFrame:
-    returns, invoices = rows.where(~_is_invoice()).alias("r"), rows.where(_is_invoice()).alias("i")
+    returns = rows.where(~_is_invoice())
+    # Spark cannot split the right side of a left join, and invoices of no return all share key 0.
+    invoices = having_match(rows.where(_is_invoice()), returns, INVOICE_KEY)
+    returns, invoices = returns.alias("r"), invoices.alias("i")
     same_key = [F.col(f"r.{key}") == F.col(f"i.{key}") for key in INVOICE_KEY]
     in_time = F.abs(F.col("i.posted") - F.col("r.posted")) <= _WAIT_MICROS
     return returns.join(invoices, [*same_key, in_time], "left").selectExpr(

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgersync.jobs.compaction import compact
 from ledgersync.plans.feeds import SALES, Feed, narrow_to_window
 from ledgersync.plans.scope import Scope
 from ledgersync.sources.tables import Sources
 from ledgersync.storage.ledger import Ledger, Tracking
 from ledgersync.streaming.runner import ONCE, StreamOptions, start_stream
 
+COMPACT_AFTER = 200
+
 
 def stream_feed(
     feed: Feed,
@@ -20,11 +23,13 @@ def stream_feed(
     scope: Scope,
     ledger: Ledger,
     options: StreamOptions = ONCE,
+    compact_after: int = COMPACT_AFTER,
 ) -> StreamingQuery:
     """Append the feed's rows for each batch of ``events``, a stream of its headers or movements.
 
     The other tables are opened anew for every batch. Lines, prices, invoices and clients have to
     land before the event that needs them. Both feeds may stream into one `Ledger` object at once.
+    Once ``compact_after`` batches have been appended, the stream folds them into their months.
     """
     ledger.expect(Tracking.FILES)
 
@@ -34,5 +39,6 @@ def stream_feed(
             sources = narrow_to_window(sources, scope, F.lit(True))
         rows = feed.extract(sources, scope).withColumn("batch", F.lit(batch_id + 1))
         ledger.commit_batch(ledger.write_batch(rows, "stream"), Tracking.FILES, notes=notes)
+        compact(ledger, compact_after)
 
     return start_stream(events.where(scope.in_store()), feed.name, ledger.tables, store, options)

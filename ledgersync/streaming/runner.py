@@ -1,6 +1,7 @@
 """What the streaming jobs share: the file source, the start, and exactly-once commits."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgersync.functions.columns import ddl
 from ledgersync.session import session_settings
 from ledgersync.sources.schemas import SCHEMAS
+from ledgersync.storage.scratch import cached
 from ledgersync.storage.tables import Table, TableSet
 
 _ROCKSDB_SETTINGS = {
@@ -90,10 +92,9 @@ def start_stream(
 def start_upserts(
     aggregate: DataFrame, table: Table, key: Sequence[str], target: TableSet, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, storing the keys that each batch changed."""
+    """Keep ``table`` equal to a streaming aggregate, rewriting the partitions that change."""
 
     def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        # The changes are used once only, as every use would run the stateful step again.
         both = stored.withColumn("is_new", F.lit(False)).unionByName(
             changes.withColumn("is_new", F.lit(True))
         )
@@ -101,7 +102,9 @@ def start_upserts(
         return both.groupBy(*key).agg(*(F.max_by(name, "is_new").alias(name) for name in values))
 
     def store(changes: DataFrame, batch_id: int, notes: Mapping) -> None:
-        target.merge(table, changes, upsert, notes)
+        # Finding the partitions is a second use, which would run the stateful step again.
+        with cached(changes) if table.partition_by else nullcontext():
+            target.merge(table, changes, upsert, notes)
 
     return start_stream(aggregate, table.name, target, store, options, output_mode="update")
 

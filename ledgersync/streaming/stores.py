@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersync.functions.columns import total
-from ledgersync.functions.dates import to_date
+from ledgersync.functions.dates import month_label, to_date
 from ledgersync.functions.money import millicents_to_currency, movement_millicents
 from ledgersync.functions.positions import position, unpack
 from ledgersync.plans.events import dated, timed
@@ -39,7 +39,9 @@ DAILY_MOVEMENTS = Table(
         "returned_rows": "bigint",
         "returned_milli": "bigint",
         "net_amount": "double",
+        "month": "string",
     },
+    partition_by=("month",),
 )
 STORE_TRAFFIC = Table(
     "store_traffic",
@@ -48,7 +50,9 @@ STORE_TRAFFIC = Table(
         "window_start": "timestamp_ntz",
         "sale_count": "bigint",
         "late_count": "bigint",
+        "month": "string",
     },
+    partition_by=("month",),
 )
 
 
@@ -85,10 +89,15 @@ def stream_daily_movements(
             total("qty_milli", is_return()).alias("returned_milli"),
             millicents_to_currency(total(movement_millicents())).alias("net_amount"),
         )
+        .withColumn("month", month_label("business_date"))
     )
     return start_upserts(days, DAILY_MOVEMENTS, ["store_id", "business_date"], target, options)
 
 
+def read_daily_movements(target: TableSet) -> DataFrame:
+    return target.read(DAILY_MOVEMENTS).drop("month")
+
+
 def stream_store_traffic(
     headers: DataFrame, target: TableSet, options: StreamOptions = ONCE
 ) -> StreamingQuery:
@@ -100,5 +109,10 @@ def stream_store_traffic(
         .withColumn("window", F.window("happened_at", "1 hour", "15 minutes"))
         .groupBy("store_id", F.col("window.start").alias("window_start"))
         .agg(F.count("*").alias("sale_count"), F.count_if("is_late").alias("late_count"))
+        .withColumn("month", month_label("window_start"))
     )
     return start_upserts(windows, STORE_TRAFFIC, ["store_id", "window_start"], target, options)
+
+
+def read_store_traffic(target: TableSet) -> DataFrame:
+    return target.read(STORE_TRAFFIC).drop("month")

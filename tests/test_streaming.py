@@ -1,20 +1,24 @@
 """Each delivery is followed by a new start of the job, so every test also covers restarts."""
 
 import os
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from ledgersync.plans.feeds import FEED_SCHEMA, FEEDS, both_feeds
+from ledgersync.plans.feeds import FEED_SCHEMA, FEEDS, SALES, both_feeds
+from ledgersync.plans.scope import listed_scope
+from ledgersync.session import RECOMMENDED_SETTINGS, session_settings
 from ledgersync.storage.ledger import Ledger
 from ledgersync.storage.tables import TableSet
 from ledgersync.streaming import headers, invoices, stores, visits
 from ledgersync.streaming.ledger import stream_feed
 from ledgersync.streaming.runner import StreamOptions, finish, read_deliveries
-from tests.compare import bag
+from tests.compare import bag, plan_of
 from tests.made_up import SHOP, SHOP_SCOPE, row, shop_with_sale, write_table
 
 SMALL = StreamOptions(state_partitions=2)
@@ -68,6 +72,19 @@ def test_each_row_is_delivered_once_even_if_back_dated(spark, inbox, shop, sourc
     catch_up(sources_of(**grown))
 
 
+@pytest.mark.parametrize("longest_filter", [0, 1000])
+def test_a_product_added_between_batches_is_delivered(
+    spark, inbox, shop, sources_of, root, monkeypatch, longest_filter
+):
+    monkeypatch.setattr("ledgersync.plans.scope.MAX_CODES_IN_FILTER", longest_filter)
+    without_boards = sources_of(**SHOP | {"product": SHOP["product"][1:]})
+    scope, ledger = listed_scope(without_boards).resolve(without_boards), Ledger(spark, root)
+    for sources, part in ((without_boards, slice(2)), (shop, slice(2, None))):
+        inbox.land("sale_header", *SHOP["sale_header"][part])
+        finish(stream_feed(SALES, inbox.stream("sale_header"), lambda: sources, scope, ledger))
+    assert bag(ledger.rows(), "batch", "sku") == {(1, "102"): 1, (2, "101"): 6}
+
+
 @pytest.mark.parametrize("stops_after_commit", [False, True])
 def test_copies_are_dropped_across_a_retried_batch(inbox, monkeypatch, stops_after_commit):
     job, blank = headers.stream_distinct_headers, row("sale_header")
@@ -105,11 +122,13 @@ def test_a_late_movement_revises_its_day(inbox):
 
     job = stores.stream_daily_movements
     inbox.deliver(job, "movement", moved(20250101, 1500), moved(20260101, 1000), moved(20260102, 0))
+    _, untouched_month = inbox.stored().folders(stores.DAILY_MOVEMENTS)
     late = [moved(20250101, -500), moved(20250101, 1000, None), moved(0, 1000)]
-    assert bag(inbox.deliver(job, "movement", *late).read(stores.DAILY_MOVEMENTS)) == {
+    assert bag(stores.read_daily_movements(inbox.deliver(job, "movement", *late))) == {
         (1, date(2025, 1, 1), 2, 2500, 1, -500, 1.8): 1,
         (1, date(2026, 1, 1), 1, 1000, 0, 0, 1.9): 1,
     }
+    assert untouched_month in inbox.stored().folders(stores.DAILY_MOVEMENTS)
 
 
 def test_a_far_future_sale_closes_no_window(inbox):
@@ -117,7 +136,7 @@ def test_a_far_future_sale_closes_no_window(inbox):
     inbox.deliver(job, "sale_header", header(20620101), header(20260308, 8100, posted_at=sold))
     late = [header(20260308, 8100, posted_at=sold + timedelta(seconds=s)) for s in (3600, 3601)]
     stored = inbox.deliver(job, "sale_header", *late, header(time_s=86400))
-    assert bag(stored.read(stores.STORE_TRAFFIC)) == Counter(
+    assert bag(stores.read_store_traffic(stored)) == Counter(
         (1, last_start - timedelta(minutes=minutes), *counts)
         for last_start, counts in ((sold, (3, 1)), (datetime(2062, 1, 1), (1, 0)))
         for minutes in (0, 15, 30, 45)
@@ -167,6 +186,36 @@ def test_returns_wait_exactly_seven_days_for_their_invoice(inbox):
     assert catch_up() == lasting | {(2, True, week): 2, (6, True, 0): 1}
     assert bag(inbox.stored().read(invoices.SETTLED), *shown) == lasting | {(2, True, week): 2}
     assert bag(inbox.stored().read(invoices.WAITING), "txn_id") == {(6,): 2}
-    inbox.land("movement", returned(5))
-    with pytest.raises(StreamingQueryException, match="out of posting order"):
-        catch_up()
+
+    # Rows that are ten weeks out of order still find their partners, and hold nothing up.
+    expected = lasting | {(2, True, week): 2, (6, True, 0): 1}
+    del expected[3, False, None]
+    expected |= {(3, True, 60): 1, (4, True, 0): 1, (5, False, None): 1, (None, False, None): 2}
+    inbox.land("movement", *map(returned, (4, 5, None)))
+    inbox.land("return_invoice", invoice(3, 60))
+    assert catch_up() == expected
+    inbox.land("movement", returned(7, start + timedelta(days=71)))
+    assert catch_up() == expected | {(7, False, None): 1}
+
+
+def test_invoices_of_no_return_do_not_pile_up_in_one_task(spark, root):
+    waiting = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id div 3 + 1) AS txn_id",
+        "1 AS store_id",
+        "NULL AS product_code",
+        "if(id % 3 = 1, -1, NULL) AS qty_milli",
+        "xxhash64(id) AS invoice_no",
+        "id AS posted",
+    )
+    target = TableSet(spark, root)
+    target.replace(invoices.WAITING, waiting)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with session_settings(spark, RECOMMENDED_SETTINGS | as_if_large):
+        summary = invoices.read_return_matches(target).agg(F.count("invoice_no"))
+        assert summary.collect()[0][0] == 30_000
+        assert re.search(r"skew=true\) LeftSemi", plan_of(summary))
