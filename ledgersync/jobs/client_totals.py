@@ -1,29 +1,38 @@
-"""Lifetime totals per client, kept current by merging in one batch of facts at a time."""
+"""Lifetime totals per client, kept current by merging in one batch of facts at a time.
+
+A batch touches few clients, but from all over the range of ids. So their new totals go to a small
+table of recent clients, which overrides the large one and is only now and then folded into it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.plans.feeds import RETURNS, SALES
+from ledgersync.storage.scratch import materialize
 from ledgersync.storage.tables import Table, TableSet
 
-CLIENT_TOTALS = Table(
-    "client_totals",
-    {
-        "client_id": "bigint",
-        "row_count": "bigint",
-        "sales_cents": "bigint",
-        "returns_cents": "bigint",
-        "first_date": "date",
-        "last_date": "date",
-        "last_batch": "int",
-    },
-)
+_SCHEMA = {
+    "client_id": "bigint",
+    "row_count": "bigint",
+    "sales_cents": "bigint",
+    "returns_cents": "bigint",
+    "first_date": "date",
+    "last_date": "date",
+    "last_batch": "int",
+}
+FOLDED, RECENT = Table("client_totals", _SCHEMA), Table("recent_totals", _SCHEMA)
+# The recent clients are folded in once they number more than this share of the others.
+_FOLD_AT = 0.25
 
 
 def applied_batches(target: TableSet) -> list[int]:
     return list(target.notes.get("applied_batches", []))
 
 
+def read_client_totals(target: TableSet) -> DataFrame:
+    return _overridden(target.read(FOLDED), target.read(RECENT))
+
+
 def merge_client_totals(facts: DataFrame, batch: int, target: TableSet) -> bool:
     """Add a batch of facts to the stored totals; False if that batch was added before.
 
@@ -32,8 +41,23 @@ def merge_client_totals(facts: DataFrame, batch: int, target: TableSet) -> bool:
     applied = applied_batches(target)
     if batch in applied:
         return False
+    changes = materialize(_add_up(_as_totals(facts, batch)), "totals")
+    folded, recent = target.read(FOLDED), target.read(RECENT)
+    touched = _overridden(*(rows.join(changes, "client_id", "semi") for rows in (folded, recent)))
+    updated = _add_up(touched.unionByName(changes))
+    if recent.count() + changes.count() > _FOLD_AT * folded.count():
+        table, earlier, replaced = FOLDED, read_client_totals(target), target.folders(FOLDED)
+    else:
+        table, earlier, replaced = RECENT, recent, []
+    written = target.write(table, earlier.join(changes, "client_id", "anti").unionByName(updated))
+    notes = {"applied_batches": [*applied, batch]}
+    target.commit(written, replaced + target.folders(RECENT), notes)
+    return True
+
+
+def _as_totals(facts: DataFrame, batch: int) -> DataFrame:
     amount = F.col("amount_cents")
-    changes = facts.select(
+    return facts.select(
         "client_id",
         F.lit(1).alias("row_count"),
         F.when(SALES.owns_row(), amount).otherwise(0).alias("sales_cents"),
@@ -42,17 +66,15 @@ def merge_client_totals(facts: DataFrame, batch: int, target: TableSet) -> bool:
         F.col("col_date").alias("last_date"),
         F.lit(batch).alias("last_batch"),
     )
-    target.merge(CLIENT_TOTALS, changes, _add_up, {"applied_batches": [*applied, batch]})
-    return True
 
 
-def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(changes)
-        .groupBy("client_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("row_count", "sales_cents", "returns_cents")),
-            F.min("first_date").alias("first_date"),
-            *(F.max(name).alias(name) for name in ("last_date", "last_batch")),
-        )
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("client_id").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "sales_cents", "returns_cents")),
+        F.min("first_date").alias("first_date"),
+        *(F.max(name).alias(name) for name in ("last_date", "last_batch")),
     )
+
+
+def _overridden(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    return earlier.join(later, "client_id", "anti").unionByName(later)

@@ -3,7 +3,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgersync.jobs.client_totals import CLIENT_TOTALS, applied_batches, merge_client_totals
+from ledgersync.jobs.client_totals import (
+    FOLDED,
+    applied_batches,
+    merge_client_totals,
+    read_client_totals,
+)
 from ledgersync.plans.facts import build_facts
 from ledgersync.storage.frames import small_frame
 from ledgersync.storage.scratch import materialize, shared_folder
@@ -33,6 +38,15 @@ def test_a_half_written_commit_is_ignored(spark, root):
     assert bag(TableSet(spark, root).read(NUMBERS)) == {("a", 1): 1}
 
 
+def test_every_version_is_found_when_commits_fill_several_folders(spark, root, monkeypatch):
+    monkeypatch.setattr("ledgersync.storage.tables._COMMITS_PER_FOLDER", 2)
+    for step in range(1, 6):
+        TableSet(spark, root).commit(notes={"step": step})
+    assert len(list(Path(root).glob("commits*"))) == 3
+    steps = [TableSet(spark, root, version).notes.get("step") for version in (0, 1, 2, 5, None)]
+    assert steps == [None, 1, 2, 5, 5]
+
+
 def test_merge_rewrites_only_the_partitions_that_it_touches(spark, root):
     tables = TableSet(spark, root)
     tables.replace(NUMBERS, small_frame(spark, [("a", 1), ("aa", 2)], NUMBERS.schema))
@@ -73,6 +87,23 @@ def test_client_totals_equal_one_pass_however_batches_are_retried(spark, shop, t
     assert merged == [True, True, False, False]
     assert applied_batches(TableSet(spark, in_steps)) == [1, 2]
     merge_client_totals(facts, 2, TableSet(spark, at_once))
-    stepwise, whole = (bag(TableSet(spark, p).read(CLIENT_TOTALS)) for p in (in_steps, at_once))
+    stepwise, whole = (bag(read_client_totals(TableSet(spark, p))) for p in (in_steps, at_once))
     assert stepwise == whole
     assert {totals[:4] for totals in whole} == {(1, 11, 171755, -40581), (2, 2, 550, -12)}
+
+
+def test_small_batches_leave_the_large_table_of_totals_alone(spark, root):
+    target = TableSet(spark, root)
+
+    def merge(batch, *clients):
+        sale = ("'sales' AS feed", "DATE '2026-01-01' AS col_date", "10L AS amount_cents")
+        merge_client_totals(spark.range(*clients).selectExpr("id client_id", *sale), batch, target)
+        return bag(read_client_totals(target), "sales_cents")
+
+    merge(1, 100)
+    folded = target.folders(FOLDED)
+    assert merge(2, 98, 102) == {(10,): 100, (20,): 2}
+    assert merge(3, 99, 101) == {(10,): 99, (20,): 2, (30,): 1}
+    assert target.folders(FOLDED) == folded
+    assert merge(4, 50, 100) == {(10,): 51, (20,): 49, (30,): 1, (40,): 1}
+    assert target.folders(FOLDED) != folded
