@@ -7,24 +7,34 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgersync.audits import queries as audit_queries
 from ledgersync.audits.delivery import control_totals
-from ledgersync.functions.dates import key_of
+from ledgersync.functions.columns import matching
+from ledgersync.functions.dates import key_of, month_label
+from ledgersync.functions.positions import Position
 from ledgersync.jobs import queries as job_queries
 from ledgersync.jobs import sheets
 from ledgersync.jobs.backfill import BACKFILL, merge_backfill, repair
 from ledgersync.jobs.compaction import compact
+from ledgersync.jobs.delivery import (
+    ADDED,
+    Sheet,
+    changes_between,
+    export_corrections,
+    sync_to_sheet,
+)
 from ledgersync.jobs.run import Mode, run
+from ledgersync.jobs.scope_change import change_scope
 from ledgersync.jobs.stores import sync_stores
-from ledgersync.jobs.sync import run_report, sync
+from ledgersync.jobs.sync import rewind, run_report, sync
 from ledgersync.models import queries as model_queries
 from ledgersync.plans import queries as feed_queries
 from ledgersync.plans import steps
-from ledgersync.plans.facts import build_facts, read_facts, refresh_facts, save_facts
+from ledgersync.plans.facts import build_facts, read_facts, refresh_facts, restate_facts, save_facts
 from ledgersync.plans.feeds import FEEDS
 from ledgersync.plans.scope import HOME_STORE, Scope, between_days
 from ledgersync.reports import clients, products, sales
@@ -32,14 +42,15 @@ from ledgersync.reports import queries as report_queries
 from ledgersync.session import build_session
 from ledgersync.sources import queries as source_queries
 from ledgersync.sources.cursors import read_cursor_file
-from ledgersync.sources.database import POINT_OF_SALE_LAYOUT, Database, from_database
+from ledgersync.sources.database import POINT_OF_SALE_LAYOUT, Database, from_database, read_layout
 from ledgersync.sources.quarantine import quarantine
+from ledgersync.sources.revisions import revised, revised_transactions
 from ledgersync.sources.snapshot import from_snapshot, take_snapshot
 from ledgersync.sources.tables import Sources, from_parquet
 from ledgersync.storage.ledger import BATCHES, CURSORS, MONTHS, Ledger
 from ledgersync.storage.tables import TableSet
 from ledgersync.streaming import headers, invoices, stores, visits
-from ledgersync.streaming.ledger import stream_feed
+from ledgersync.streaming.ledger import COMPACT_AFTER, stream_feed
 from ledgersync.streaming.runner import StreamOptions, finish, read_deliveries
 
 log = logging.getLogger(__name__)
@@ -47,6 +58,7 @@ log = logging.getLogger(__name__)
 # JDBC options and the environment variables that hold them, out of sight of the process list.
 _CREDENTIALS = {"user": "LEDGERSYNC_DB_USER", "password": "LEDGERSYNC_DB_PASSWORD"}
 
+_FEEDS = {feed.name: feed for feed in FEEDS}
 _QUERY_MODULES = (
     feed_queries,
     steps,
@@ -96,14 +108,33 @@ def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.quarantine:
         sources = quarantine(sources, TableSet(spark, args.quarantine))
     ledger = Ledger(spark, args.ledger)
-    try:
-        if args.all_stores:
-            return sync_stores(sources, scope, ledger, args.until)
-        return run_report(spark, sync(sources, scope, ledger, args.until))
-    finally:
-        # Also after a failure, as the sales may have been committed before it.
-        if args.sheet:
-            sheets.export_sheet(ledger.new_rows(), f"{args.sheet}/{ledger.tables.version:010d}")
+    sheet = Sheet(spark, args.sheet) if args.sheet else None
+    if args.all_stores:
+        saved = sync_stores(sources, scope, ledger, args.until)
+        if sheet:
+            sheet.deliver(ledger)
+        return saved
+    job = partial(sync_to_sheet, sheet=sheet) if sheet else sync
+    return run_report(spark, job(sources, scope, ledger, until=args.until))
+
+
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Bring a sheet up to date with the ledger, for example after a repair or beside a stream."""
+    Sheet(spark, args.sheet).deliver(Ledger(spark, args.ledger))
+
+
+def _rewind(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set one feed's cursor back and withdraw its rows from there on, for the next sync to take."""
+    ledger = Ledger(spark, args.ledger)
+    if not rewind(ledger, _FEEDS[args.feed], Position(args.day, args.time, args.invoice)):
+        log.info("the cursor has not passed that position")
+    return ledger.current_cursors().orderBy("feed")
+
+
+def _change_scope(spark: SparkSession, args: Namespace) -> None:
+    """Move the ledger to other products: withdraw those that leave, and load those that join."""
+    if not change_scope(*_selection(spark, args), Ledger(spark, args.ledger)):
+        log.info("the ledger has this selection already")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,14 +146,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return report
 
 
-def _repair(spark: SparkSession, args: Namespace) -> None:
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Bring the ledger in line with the source, on the given days or wherever they differ."""
     sources, scope = _selection(spark, args)
     ledger = Ledger(spark, args.ledger)
+    log.info("repairing version %d", ledger.tables.version)
     if args.days:
-        merge_backfill(sources, scope, ledger, between_days(*args.days))
-    else:
-        log.info("days repaired: %s", repair(sources, scope, ledger))
+        return merge_backfill(sources, scope, ledger, between_days(*args.days))
+    return repair(sources, scope, ledger).orderBy("feed", "date_key")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,8 +164,9 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _status(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show the ledger's current cursors, and log the folders that it no longer uses."""
+    """Show the ledger's cursors, and log its version and the folders that it no longer uses."""
     ledger = Ledger(spark, args.ledger)
+    log.info("version %d", ledger.tables.version)
     for table in (BATCHES, MONTHS, CURSORS):
         for folder in ledger.tables.unused_folders(table):
             log.info("unused: %s", folder)
@@ -143,11 +175,22 @@ def _status(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write ledger rows as spreadsheet-ready CSV files."""
-    rows = Ledger(spark, args.ledger).rows(args.feed, args.month)
-    if args.after_batch is not None:
-        rows = rows.where(F.col("batch") > args.after_batch)
-    if not sheets.export_sheet(rows, args.out, args.rows_per_file):
-        log.info("nothing to export")
+    ledger = Ledger(spark, args.ledger)
+    if args.after_version is None:
+        rows = ledger.rows(args.feed, args.month)
+    else:
+        rows = changes_between(ledger.as_of(args.after_version), ledger)
+        wanted = matching(change=ADDED, feed=args.feed, month=args.month)
+        rows = rows.withColumn("month", month_label("col_date")).where(wanted)
+    written = sheets.export_sheet(rows, args.out, args.rows_per_file)
+    log.info("%s up to version %d", "exported" if written else "nothing", ledger.tables.version)
+
+
+def _corrections(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the rows added and withdrawn between two versions of the ledger as CSV files."""
+    ledger = Ledger(spark, args.ledger, args.to_version)
+    written = export_corrections(ledger, args.after_version, ledger.tables.version, args.out)
+    return written.groupBy("feed", "change").count()
 
 
 def _import_sheet(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,10 +212,13 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def _facts(spark: SparkSession, args: Namespace) -> None:
-    """Store the chain-wide facts by feed and month, all of them or the recent months."""
+    """Store the chain-wide facts: all of them, the recent months or the revised transactions."""
     sources, tables = _sources(spark, args), TableSet(spark, args.out)
     if args.since:
         refresh_facts(sources, tables, args.since)
+    elif args.restate:
+        current = sources if args.revised else revised(sources)
+        restate_facts(current, tables, revised_transactions(sources))
     else:
         save_facts(build_facts(sources), tables)
 
@@ -189,15 +235,17 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     ledger, options = Ledger(spark, args.ledger), StreamOptions(args.interval)
     open_sources, started = partial(_sources, spark, args), []
     for feed in FEEDS:
-        events = read_deliveries(spark, feed.event_table, f"{args.inbox}/{feed.event_table}")
-        started.append(stream_feed(feed, events, open_sources, scope, ledger, options))
+        events = _arrivals(spark, args, feed.event_table)
+        started.append(
+            stream_feed(feed, events, open_sources, scope, ledger, options, args.compact_after)
+        )
     finish(*started)
 
 
 def _track(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the streaming tables current from arriving files."""
     job, tables = _TRACKERS[args.table]
-    streams = (read_deliveries(spark, table, f"{args.inbox}/{table}") for table in tables)
+    streams = (_arrivals(spark, args, table) for table in tables)
     finish(job(*streams, TableSet(spark, args.out), StreamOptions(args.interval)))
 
 
@@ -219,13 +267,23 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return read_deliveries(spark, table, f"{args.inbox}/{table}", args.files_per_batch)
+
+
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
+    tables = _source_tables(spark, args)
+    return revised(tables) if args.revised else tables
+
+
+def _source_tables(spark: SparkSession, args: Namespace) -> Sources:
     if args.snapshot:
         return from_snapshot(TableSet(spark, args.snapshot))
     if args.source:
         return from_parquet(spark, args.source, verify=True)
     secrets = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    return from_database(spark, Database(args.jdbc_url, secrets, POINT_OF_SALE_LAYOUT))
+    layout = read_layout(args.layout.read_text("utf-8")) if args.layout else POINT_OF_SALE_LAYOUT
+    return from_database(spark, Database(args.jdbc_url, secrets, layout, args.connections))
 
 
 def _selection(spark: SparkSession, args: Namespace) -> tuple[Sources, Scope]:
@@ -244,6 +302,9 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--source", help="folder with one <table>.parquet per source table")
     origin.add_argument("--snapshot", help="folder that the snapshot command wrote")
     origin.add_argument("--jdbc-url", help=f"needs {' and '.join(_CREDENTIALS.values())}")
+    source.add_argument("--connections", type=int, default=8, help="per table of the database")
+    source.add_argument("--layout", type=Path, help="JSON file with the names in the database")
+    source.add_argument("--revised", action="store_true", help="apply the revision tables")
     which_stores = scope.add_mutually_exclusive_group()
     which_stores.add_argument("--store", type=int, default=HOME_STORE)
     which_stores.add_argument("--all-stores", action="store_true")
@@ -255,6 +316,7 @@ def _parser() -> ArgumentParser:
     out.add_argument("--out", required=True, help="folder to write to")
     inbox.add_argument("--inbox", required=True, help="folder with a subfolder per arriving table")
     inbox.add_argument("--interval", help="such as '5 minutes'; default: stop when caught up")
+    inbox.add_argument("--files-per-batch", type=int, default=1000, help="cuts up a backlog")
     days = {"type": _day, "nargs": 2, "metavar": ("FIRST", "LAST")}
 
     parser = ArgumentParser(prog="ledgersync")
@@ -268,8 +330,15 @@ def _parser() -> ArgumentParser:
 
     nightly = command(_sync, source, scope, ledger)
     nightly.add_argument("--until", type=_day, help="the last day to take, such as 2026-01-31")
-    nightly.add_argument("--sheet", help="also add the new rows to this folder as CSV files")
+    nightly.add_argument("--sheet", help="also keep this folder of CSV files up to date")
     nightly.add_argument("--quarantine", help="first set faulty rows aside in this folder")
+    command(_deliver, ledger).add_argument("--sheet", required=True, help="the folder of CSV files")
+    set_back = command(_rewind, ledger)
+    set_back.add_argument("--feed", required=True, choices=_FEEDS)
+    set_back.add_argument("--day", required=True, type=_day, help="such as 2026-01-15")
+    set_back.add_argument("--time", type=int, default=0, help="seconds since midnight")
+    set_back.add_argument("--invoice", type=int, default=0)
+    command(_change_scope, source, scope, ledger)
     backfill = command(_backfill, source, scope, out)
     backfill.add_argument("--days", required=True, **days)
     backfill.add_argument("--sheet", help="also write CSV files to this new folder")
@@ -277,20 +346,25 @@ def _parser() -> ArgumentParser:
     command(_compact, ledger)
     command(_status, ledger)
     export = command(_export, ledger, out)
-    export.add_argument("--feed", choices=[feed.name for feed in FEEDS])
+    export.add_argument("--feed", choices=_FEEDS)
     export.add_argument("--month", help="such as 2026-01")
-    export.add_argument("--after-batch", type=int, help="only what later syncs appended")
+    export.add_argument("--after-version", type=int, help="only what syncs and repairs added since")
     export.add_argument("--rows-per-file", type=int, default=sheets.ROWS_PER_FILE)
+    corrections = command(_corrections, ledger, out)
+    corrections.add_argument("--after-version", type=int, required=True)
+    corrections.add_argument("--to-version", type=int, help="default: the latest")
     command(_import_sheet, out).add_argument("--sheet", required=True, help="CSV file or folder")
     command(_adopt_cursors, ledger).add_argument("--file", required=True)
     command(_snapshot, source, out)
-    facts = command(_facts, source, out)
+    facts = command(_facts, source, out).add_mutually_exclusive_group()
+    facts.add_argument("--restate", action="store_true", help="only the revised transactions")
     facts.add_argument("--since", type=date.fromisoformat, help="rebuild from this day's month on")
     report = command(_report, out)
     report.add_argument("name", choices=_FACT_REPORTS)
     report.add_argument("--facts", required=True, help="folder that the facts command wrote")
     report.add_argument("--month", help="such as 2026-01; default: all")
-    command(_stream, source, scope, ledger, inbox)
+    stream = command(_stream, source, scope, ledger, inbox)
+    stream.add_argument("--compact-after", type=int, default=COMPACT_AFTER, help="so many batches")
     command(_track, inbox, out).add_argument("table", choices=_TRACKERS)
     query = command(_query)
     names = sorted(ready_made_queries())

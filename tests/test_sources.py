@@ -4,18 +4,28 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersync.cli import main
 from ledgersync.functions.dates import to_date
 from ledgersync.functions.positions import Position
 from ledgersync.plans.feeds import FEED_SCHEMA, both_feeds
 from ledgersync.sources.cursors import read_cursor_file
-from ledgersync.sources.database import POINT_OF_SALE_LAYOUT, Database, from_database, new_headers
+from ledgersync.sources.database import (
+    POINT_OF_SALE_LAYOUT,
+    Database,
+    RemoteTable,
+    from_database,
+    new_headers,
+)
 from ledgersync.sources.quarantine import CHECKED, QUARANTINE, quarantine
+from ledgersync.sources.revisions import revised
 from ledgersync.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
 from ledgersync.sources.snapshot import from_snapshot, take_snapshot
 from ledgersync.sources.tables import from_parquet
+from ledgersync.storage.frames import small_frame
+from ledgersync.storage.ledger import Ledger
 from ledgersync.storage.tables import TableSet
 from tests.compare import bag, plan_of
-from tests.made_up import SHOP_SCOPE
+from tests.made_up import SHOP, SHOP_SCOPE, shop_with_sale
 
 
 @pytest.fixture
@@ -26,6 +36,24 @@ def url(spark) -> str:
     return f"jdbc:derby:memory:test{uuid4().hex};create=true"
 
 
+def insert(sources, url: str, layout: dict) -> None:
+    for name, remote in layout.items():
+        writer = sources[name].drop("posted_at").withColumnsRenamed(remote.columns).write
+        if "product_code" in remote.columns:
+            code = f"{remote.column('product_code')} VARCHAR(16)"
+            writer = writer.option("createTableColumnTypes", code)
+        writer.jdbc(url, remote.name, "append")
+
+
+def test_a_revision_replaces_its_whole_transaction_in_its_own_table(sources_of):
+    lines = [(1, 1, "a", 1), (1, 2, "b", 2), (2, 1, "c", 3), (3, 1, "d", 4), (None, 1, "e", 5)]
+    revisions = [(1, 1, "f", 6, False)] * 2 + [(2, 1, "c", 3, True), (4, 1, "g", 7, False)]
+    sources = sources_of(sale_line=lines, sale_price=lines, sale_line_revision=revisions)
+    codes = bag(revised(sources)["sale_line"], "product_code")
+    assert codes == {("d",): 1, ("e",): 1, ("f",): 2, ("g",): 1}
+    assert bag(revised(sources)["sale_price"]) == bag(sources["sale_price"])
+
+
 def test_verify_names_missing_and_unfit_columns_and_widens_integers(spark, shop, tmp_path):
     broken = shop["product"].drop("product_name").withColumn("category_id", F.lit(1.5))
     broken.write.parquet(str(tmp_path / "product.parquet"))
@@ -72,13 +100,38 @@ def test_the_database_does_the_filtering_however_the_read_is_split(spark, odd_fo
         assert "*EqualTo(store_id,1)" in plan and "*Or(GreaterThan(date_key,20250131)" in plan
 
 
+def test_stray_keys_leave_the_reads_even(spark, url):
+    strays = [None, -(2**63), 2**40, 2**63 - 1]
+    ids = spark.range(4000).union(small_frame(spark, zip(strays), {"id": "bigint"}))
+    ids.coalesce(1).write.jdbc(url, "numbers")
+    split = Database(url, connections=4, rows_per_read=600).load_split(spark, "numbers", "id")
+    assert bag(split) == bag(ids)
+    assert "numPartitions=8" in plan_of(split)
+    for rows, even in ((split, 1000), (split.where("id > 3000"), 250)):
+        sizes = list(bag(rows.select(F.spark_partition_id())).values())
+        assert sizes == pytest.approx([even] * 4, rel=0.25)
+
+
+def test_two_syncs_follow_a_growing_database(spark, sources_of, url, root, tmp_path):
+    layout = POINT_OF_SALE_LAYOUT | {"category": RemoteTable("product_groups")}
+    (tmp_path / "layout.json").write_text(json.dumps(layout, default=vars))
+    # The database takes this code for the one without the trailing space; the feeds must not.
+    padded = {"sale_line": (1, 1, "  101 ", 1), "sale_price": (1, 1, "  101 ", 1)}
+    grown = shop_with_sale(20260202)
+    grown |= {table: [*grown[table], extra] for table, extra in padded.items()}
+    later = {table: rows[len(SHOP[table]) :] for table, rows in grown.items()}
+    database = ["--jdbc-url", url, "--layout", str(tmp_path / "layout.json"), "--connections", "2"]
+    for tables in (SHOP, later):
+        insert(sources_of(**tables), url, layout)
+        main(["sync", *database, "--products", "101", "102", "103", "--ledger", root])
+    ledger, expected = Ledger(spark, root), both_feeds(sources_of(**grown), SHOP_SCOPE)
+    assert bag(ledger.rows(), *FEED_SCHEMA) == bag(expected, *FEED_SCHEMA)
+    assert bag(ledger.rows(), "batch") == {(1,): 13, (2,): 1}
+    assert ledger.feed_cursors()["sales"] == (2, (20260202, 100, 550))
+
+
 def test_the_feeds_run_on_the_point_of_sale_names(spark, shop, url):
-    for name, remote in POINT_OF_SALE_LAYOUT.items():
-        writer = shop[name].drop("posted_at").withColumnsRenamed(remote.columns).write
-        if "product_code" in remote.columns:
-            code = f"{remote.column('product_code')} VARCHAR(16)"
-            writer = writer.option("createTableColumnTypes", code)
-        writer.jdbc(url, remote.name)
+    insert(shop, url, POINT_OF_SALE_LAYOUT)
     remote = from_database(spark, Database(url, layout=POINT_OF_SALE_LAYOUT, connections=2))
     fetched = both_feeds(remote, SHOP_SCOPE)
     assert bag(fetched, *FEED_SCHEMA) == bag(both_feeds(shop, SHOP_SCOPE), *FEED_SCHEMA)
