@@ -8,7 +8,7 @@ from ledgersync.operators.components import connected_components, link_by_shared
 from ledgersync.operators.lookup import lookup
 from ledgersync.storage.scratch import materialize
 
-# Shorter phones and names say too little to be matched with a typing error allowed.
+# Shorter phones and names say too little for a typing error to be allowed; they must be equal.
 MIN_PHONE_DIGITS = 8
 MIN_NAME_LETTERS = 4
 # What sets off a remark that was typed after the name.
@@ -41,15 +41,14 @@ def likely_duplicates(clients: DataFrame) -> DataFrame:
     phones = names.withColumn("phone", F.explode(F.split("phone", "[/,;]")))
     phone, name = digits("phone"), name_key("client_name")
     profiles = phones.select("client_id", name.alias("name"), phone.alias("phone")).where(
-        F.col("client_id").isNotNull()
-        & (F.length("name") >= MIN_NAME_LETTERS)
-        & (F.length("phone") >= MIN_PHONE_DIGITS)
-        & ~is_filler(F.col("phone"))
+        F.col("client_id").isNotNull() & (F.col("name") != "") & ~is_filler(F.col("phone"))
     )
     profiles = materialize(profiles.distinct(), "profiles")
     meeting_point = ["name_spelling", "phone_spelling"]
-    spelled = lookup(profiles, _shared_spellings(profiles, "name"), ["name"], "inner")
-    spelled = lookup(spelled, _shared_spellings(profiles, "phone"), ["phone"], "inner")
+    spelled = profiles
+    for column, min_length in (("name", MIN_NAME_LETTERS), ("phone", MIN_PHONE_DIGITS)):
+        spellings = _shared_spellings(profiles, column, min_length)
+        spelled = lookup(spelled, spellings, [column], "inner")
     spelled = materialize(spelled, "spellings")
     firsts = spelled.groupBy(*meeting_point).agg(F.min(F.struct(*profiles.columns)).alias("first"))
     evidence = F.struct(
@@ -79,18 +78,22 @@ def _hard_keys(clients: DataFrame) -> DataFrame:
     return keys.dropna()
 
 
-def _shared_spellings(profiles: DataFrame, column: str) -> DataFrame:
-    """Hashes of each value, and of those forms one character shorter that another value has too."""
+def _shared_spellings(profiles: DataFrame, column: str, min_length: int) -> DataFrame:
+    """Hashes of each value, and of those forms one character shorter that another value has too.
+
+    A value under ``min_length`` has only a hash of its own kind, which no other value can have.
+    """
     value, spelling = F.col(column), f"{column}_spelling"
-    at = F.col("left_out")
+    at, is_long = F.col("left_out"), F.length(value) >= min_length
     shortened = F.concat(F.left(value, at - 1), F.substr(value, at + 1))
     spellings = (
         profiles.select(column)
+        .where(is_long)
         .distinct()
         .withColumn("left_out", F.explode(F.sequence(F.lit(0), F.length(value))))
-        .select(column, F.xxhash64(shortened).alias(spelling))
+        .select(column, F.xxhash64(shortened, is_long).alias(spelling))
     )
     owners = spellings.select(spelling, F.xxhash64(value).alias("owner")).groupBy(spelling)
     shared = owners.agg((F.min("owner") != F.max("owner")).alias("is_shared")).where("is_shared")
-    whole = profiles.select(column, F.xxhash64(value).alias(spelling))
+    whole = profiles.select(column, F.xxhash64(value, is_long).alias(spelling))
     return whole.unionByName(lookup(spellings, shared, [spelling], "semi")).distinct()

@@ -23,8 +23,9 @@ _DELAY_QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 # The rank of an estimated quantile is off by at most the rows divided by this.
 _QUANTILE_ACCURACY = 5000
 
-# With this many counters, a count is off by less than 0.05% of the rows.
-_TRACKED_KEYS = 5000
+# Counters for each value that could be heavy; a count is then off by under a ninth of the share.
+_COUNTERS_PER_PLACE = 23
+_MAX_COUNTERS = 1_000_000
 # Summaries of the scan's partitions are merged in this many tasks before the last merge.
 _MERGE_TASKS = 256
 
@@ -81,6 +82,10 @@ def heavy_keys(rows: DataFrame, columns: list[str], min_share: float = 0.0045) -
     One pass, and only frequent-item summaries are shuffled. With the default share, every value
     on 0.5% of the rows is reported and none on less than 0.4%.
     """
+    # No more values than this can reach the share; null may take one of the places.
+    places = int(1 / min_share) + 2
+    if (counters := _COUNTERS_PER_PLACE * places) > _MAX_COUNTERS:
+        raise ValueError(f"Spark's summaries cannot tell a share of {min_share}; count exactly")
     texts = rows.select(*(F.col(name).cast("string") for name in columns))
     cells = texts.unpivot([], columns, "column_name", "value")
     summaries = (
@@ -88,16 +93,14 @@ def heavy_keys(rows: DataFrame, columns: list[str], min_share: float = 0.0045) -
         .groupBy("column_name", "task")
         .agg(
             F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_KEYS})").alias("summary"),
+            F.expr(f"approx_top_k_accumulate(value, {counters})").alias("summary"),
         )
         .groupBy("column_name")
         .agg(
             F.sum("rows").alias("total_rows"),
-            F.expr(f"approx_top_k_combine(summary, {_TRACKED_KEYS})").alias("summary"),
+            F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"),
         )
     )
-    # No more values than this can reach the share; null may take one of the places.
-    places = min(int(1 / min_share) + 2, _TRACKED_KEYS)
     top = summaries.select("*", F.expr(f"inline(approx_top_k_estimate(summary, {places}))"))
     is_heavy = F.col("item").isNotNull() & (F.col("count") >= min_share * F.col("total_rows"))
     return top.where(is_heavy).selectExpr(

@@ -98,6 +98,13 @@ def test_heavy_keys_among_far_more_keys_than_counters(spark):
     check_heavy_keys(sketches.heavy_keys(rows, ["key"]).collect(), rows, ["key"])
 
 
+def test_a_tiny_share_gets_a_summary_that_can_hold_all_its_keys(spark):
+    rows = spark.range(60_000).select((F.col("id") % 6000).alias("key"))
+    assert sketches.heavy_keys(rows, ["key"], min_share=0.0001).count() == 6000
+    with pytest.raises(ValueError, match="count exactly"):
+        sketches.heavy_keys(rows, ["key"], min_share=1e-6)
+
+
 def test_the_sample_is_complete_fair_and_repeatable(spark, folder):
     strata = duckdb_over(folder).sql(
         f"""SELECT feed, store_id, date_trunc('month', col_date)::DATE, list(DISTINCT txn_id)

@@ -182,10 +182,16 @@ def test_likely_duplicates(sources_of):
         (10, None, None, None, None, None),
         (11, None, "Marta Quixeira\ncollects in person", "11", "987650001", None),
         (None, None, "Marta Quixeira", "11", "987650001", None),
+        (20, None, "Ana", "11", "30002222", None),  # short names and phones must be equal
+        (21, None, "ANA", "11", "3000-2223", None),
+        (22, None, "Anna", "11", "30002222", None),
+        (23, None, "Ivo Trancoso", "11", "4321", None),
+        (24, None, "Ivo Trancozo", "11", "4321", None),
+        (25, None, "Ivo Trancoso", "11", "4322", None),
     ]
     walk_ins = [(n, None, "Walk In", "11", "33330000", None) for n in range(100, 400)]
     found = identity.likely_duplicates(sources_of(client=people * 2 + walk_ins)["client"])
-    expected = [(2, 1, 1, 0), (3, 1, 2, 1), (11, 1, 0, 0)]
+    expected = [(2, 1, 1, 0), (3, 1, 2, 1), (11, 1, 0, 0), (21, 20, 0, 1), (24, 23, 1, 0)]
     expected += [(n, 100, 0, 0) for n in range(101, 400)]
     shown = ("client_id", "earlier_client_id", "name_edits", "phone_edits")
     assert bag(found, *shown) == dict.fromkeys(expected, 1)
