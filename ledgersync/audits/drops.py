@@ -7,42 +7,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import ColumnOrName, all_present, total
-from ledgersync.operators.lookup import having_match, lookup
+from ledgersync.operators.lookup import lookup
 from ledgersync.plans.feeds import union_all
 from ledgersync.plans.joins import LINE_KEY
 from ledgersync.plans.scope import Scope, is_return
 from ledgersync.sources.tables import Sources
 from ledgersync.storage.scratch import materialize
 
+_PRODUCT_FAULTS = ("no_product", "not_listed", "no_category")
+_SUMS = ("line_count", "qty_milli")
+
 
 def sales_drop_reasons(sources: Sources, scope: Scope) -> DataFrame:
-    """Sale lines, transactions and quantity by the first reason that keeps them from the feed."""
-    in_store = sources["sale_header"].where(scope.in_store())
-    with_client = having_match(in_store, sources["client"], ["client_id"])
-    survivors = [sources["sale_header"], in_store, with_client]
-    headers = _steps_passed("txn_id", "header_steps", survivors)
+    """Sale lines, transactions and quantity by the first reason that keeps them from the feed.
+
+    Lines and headers meet in one shuffle, as a row per transaction with sums for each line reason.
+    """
+    reasons, reason = (*_PRODUCT_FAULTS, "no_price", "delivered"), F.col("reason")
+    rows = _judged_lines(sources, scope.resolve(sources))
+    rows = rows.unionByName(_judged_headers(sources, scope), allowMissingColumns=True)
+    outcomes = (
+        F.struct(F.lit(name).alias("reason"), *(total(c, reason == name).alias(c) for c in _SUMS))
+        for name in reasons
+    )
+    sales = rows.groupBy("txn_id").agg(
+        F.max("header_steps").alias("header_steps"),
+        *(total(name).alias(name) for name in _SUMS),
+        F.array(*outcomes).alias("outcomes"),
+    )
+    header_fault = _first_failed("header_steps", "no_header", "other_store", "no_client")
+    all_dropped = F.array(F.struct(header_fault.alias("reason"), *_SUMS))
+    outcomes = sales.select("txn_id", F.inline(F.nvl2(header_fault, all_dropped, "outcomes")))
+    line_count, qty_milli = (F.sum(name).alias(name) for name in _SUMS)
+    found = outcomes.where(F.col("line_count") > 0).groupBy("reason")
+    return found.agg(line_count, F.count("txn_id").alias("txn_count"), qty_milli)
+
+
+def _judged_headers(sources: Sources, scope: Scope) -> DataFrame:
+    """Each header with the steps that it passes: to exist, to be in the store, to have a client."""
+    headers = sources["sale_header"].where(F.col("txn_id").isNotNull())
+    others = headers.where(~scope.in_store().eqNullSafe(True)).withColumn("header_steps", F.lit(1))
+    clients = sources["client"].select("client_id", F.lit(3).alias("header_steps")).distinct()
+    own = lookup(headers.where(scope.in_store()), clients, ["client_id"]).fillna(2, "header_steps")
+    return union_all(rows.select("txn_id", "header_steps") for rows in (others, own))
+
+
+def _judged_lines(sources: Sources, scope: Scope) -> DataFrame:
+    """Lines with their reason if the header is sound. Only those in scope look for a price."""
+    lines = sources["sale_line"].withColumn("line_count", F.lit(1))
+    lines, fault = _with_product_fault(lines, sources, scope), F.col("product_fault")
+    faulty = lines.where(fault.isNotNull()).withColumn("reason", fault)
+    sound = scope.keep_products(lines.where(fault.isNull()), sources["product"])
     prices = scope.keep_products(sources["sale_price"], sources["product"])
-    prices = prices.where(all_present(LINE_KEY)).select(*LINE_KEY)
-    keys = (
-        sources["sale_line"]
-        .withColumn("is_line", F.lit(True))
-        .unionByName(prices, allowMissingColumns=True)
+    is_priced = F.max(F.isnull("line_count"))
+    priced = (
+        sound.unionByName(prices.where(all_present(LINE_KEY)), allowMissingColumns=True)
         .groupBy(*LINE_KEY)
         .agg(
-            F.count("is_line").alias("line_count"),
-            F.sum("qty_milli").alias("qty_milli"),
-            F.max(F.isnull("is_line")).alias("priced"),
+            *(F.sum(name).alias(name) for name in _SUMS),
+            F.when(is_priced, "delivered").otherwise("no_price").alias("reason"),
         )
-        .where(F.col("line_count") > 0)
     )
-    line_fault = F.coalesce("product_fault", F.when(~F.col("priced"), "no_price"))
-    lines = (
-        _with_product_fault(keys, sources, scope)
-        .groupBy("txn_id", line_fault.alias("line_fault"))
-        .agg(F.sum("line_count").alias("line_count"), F.sum("qty_milli").alias("qty_milli"))
-    )
-    header_fault = _first_failed("header_steps", "no_header", "other_store", "no_client")
-    return _tally(lines.join(headers, "txn_id", "left"), header_fault, "line_fault")
+    return union_all(rows.select("txn_id", "reason", *_SUMS) for rows in (faulty, priced))
 
 
 def returns_drop_reasons(sources: Sources, scope: Scope) -> DataFrame:
@@ -82,7 +108,7 @@ def _with_product_fault(rows: DataFrame, sources: Sources, scope: Scope) -> Data
     listed = scope.catalogue(sources["product"])
     categorized = listed.join(sources["category"], "category_id", "semi")
     codes = _steps_passed("product_code", "steps", [sources["product"], listed, categorized])
-    fault = _first_failed("steps", "no_product", "not_listed", "no_category")
+    fault = _first_failed("steps", *_PRODUCT_FAULTS)
     judged = rows.join(materialize(codes, "codes"), "product_code", "left")
     return judged.withColumn("product_fault", fault)
 

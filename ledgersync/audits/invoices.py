@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import all_present, total
-from ledgersync.functions.dates import month_start
+from ledgersync.functions.dates import event_time, month_start
 from ledgersync.functions.money import movement_value, to_cents
 from ledgersync.operators.lookup import lookup
 from ledgersync.operators.running import accumulate, running_max
-from ledgersync.plans.events import dated, timed
+from ledgersync.plans.events import dated
 from ledgersync.plans.joins import INVOICE_KEY
 from ledgersync.plans.scope import is_client_return
 
@@ -34,18 +34,19 @@ def invoice_gaps(headers: DataFrame) -> DataFrame:
 def irregular_invoices(headers: DataFrame) -> DataFrame:
     """The numbers that several sales share, or that were issued before the next lower number.
 
-    A shared number makes the order code of a return ambiguous. Only headers with a valid date
-    and time are judged, and a header that was sent twice counts once.
+    A shared number makes the order code of a return ambiguous. A header that was sent twice
+    counts once. Reuse is judged on all headers, the order only among the numbers that have a
+    header with a valid date and time.
     """
     invoices = (
-        timed(headers, *_SERIES, "invoice_no")
+        headers.where(all_present([*_SERIES, "invoice_no"]))
         .groupBy(*_SERIES, "invoice_no")
         .agg(
-            F.min("happened_at").alias("issued_at"),
+            F.min(event_time()).alias("issued_at"),
             (F.min("txn_id") < F.max("txn_id")).eqNullSafe(True).alias("is_reused"),
         )
     )
-    previous = running_max(F.struct("invoice_no", "issued_at"))
+    previous = running_max(F.when(F.isnotnull("issued_at"), F.struct("invoice_no", "issued_at")))
     paired = accumulate(invoices, _SERIES, ["invoice_no"], include_current=False, previous=previous)
     is_early = (F.col("issued_at") < F.col("previous.issued_at")).eqNullSafe(True)
     return paired.select(

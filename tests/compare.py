@@ -25,6 +25,10 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.select(*columns or "*").collect()))
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    assert bag(frame) == Counter(expected)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan in full; after an action on ``frame``, the one that really ran."""
     with redirect_stdout(StringIO()) as printed:
