@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.llm.corpus import unwrap, wrap
-from ledgersync.llm.text import SPACE, bind, lines, or_empty, positions, window_hashes, words
+from ledgersync.llm.text import (
+    SPACE,
+    bind,
+    lines,
+    or_empty,
+    positions,
+    split_at_spaces,
+    window_hashes,
+    words,
+)
 
 # The base rules: the fewest words, and the greatest share of words in repeated windows.
 MIN_WORDS = 20
@@ -23,8 +32,8 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 
-# Runs of letters and digits, where all that is not ASCII counts as a letter; runs of punctuation.
-_TOKEN = r"[^\x00-/:-@\[-`{-\x7F]+|[!-/:-@\[-`{-~]+"
+# A run of ASCII punctuation or control characters, such as a line break, is a token of its own.
+_MARKS = r"[\p{Punct}\p{Cntrl}]+"
 # Up to this many trusted ids are broadcast, which spares the texts a shuffle.
 _MAX_BROADCAST_IDS = 2_000_000
 
@@ -108,7 +117,7 @@ def ngram_buckets(text: Column, buckets: int) -> Column:
 
         return F.concat(unigrams, F.transform(positions(F.size(unigrams) - 1), bigram))
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    tokens = split_at_spaces(F.regexp_replace(text, _MARKS, " $0 "))
     return bind(F.transform(tokens, lambda token: F.pmod(F.hash(token), buckets)), with_bigrams)
 
 
@@ -142,7 +151,7 @@ def _surplus(values: Column) -> Column:
 def _words_in_repeated_windows(windows: Column) -> Column:
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
+            return window["hash"].isin(*(F.get(ordered, at + step)["hash"] for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

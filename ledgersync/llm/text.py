@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgersync.functions.columns import ColumnOrName
 
 # What separates words: the space, and tab to carriage return.
-SPACE = r"\x20\x09-\x0D"
+_OTHER_SPACE = r"\x09-\x0D"
+SPACE = rf"\x20{_OTHER_SPACE}"
 
 
 def or_empty(text: ColumnOrName = "text") -> Column:
@@ -16,7 +17,12 @@ def or_empty(text: ColumnOrName = "text") -> Column:
 
 
 def words(text: ColumnOrName = "text") -> Column:
-    return F.array_remove(F.split(or_empty(text), f"[{SPACE}]"), "")
+    return split_at_spaces(F.regexp_replace(or_empty(text), f"[{_OTHER_SPACE}]", " "))
+
+
+def split_at_spaces(text: Column) -> Column:
+    """Splitting at one fixed character is several times faster than splitting at a pattern."""
+    return F.array_remove(F.split(text, " "), "")
 
 
 def characters(text: ColumnOrName = "text") -> Column:
