@@ -1,8 +1,8 @@
 """Token ids from a ``tokenizers`` file, fast enough for whole corpora.
 
-A byte-level BPE never merges across the space before a word. So texts are cut there, the library
-encodes each distinct chunk once, and the ids are put together again. The result is exactly that
-of encoding each text whole, which is what happens with any other kind of tokenizer.
+A byte-level BPE never merges across the space before a word, or the punctuation after it. So texts
+are cut there, the library encodes each distinct chunk once, and the ids are put together again. The
+result is exactly that of encoding each text whole, as is done with any other kind of tokenizer.
 """
 
 import json
@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from functools import lru_cache, partial
 from itertools import chain, islice
 from pathlib import Path
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ ID_TYPE = np.dtype("<u4")
 _MEMORY_CHUNKS = 690_000
 _MEMORY_CHUNK_BYTES = 48
 _CHUNKS_PER_CALL = 256
+# The characters before which a text may be cut.
+_BLANKS, _STOPS = " \n", ".,;:!?*#$%&"
 
 
 def default_file() -> Path:
@@ -56,9 +59,12 @@ class Encoder:
         self._memory: dict[bytes, bytes] = {}
         # A byte-level vocabulary spells each byte as one character; added tokens are plain text.
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-        for number, token in tokenizer.get_added_tokens_decoder().items():
-            sizes[number] = len(token.content.encode())
+        added = {n: token.content for n, token in tokenizer.get_added_tokens_decoder().items()}
+        sizes |= {number: len(token.encode()) for number, token in added.items()}
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+        # An added token ends the text before it, so blanks in front of it are split differently.
+        openers = {token[:1] for token in added.values()}
+        self._is_visible = _byte_table({*ascii_letters, *digits, *punctuation} - openers)
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Offsets and ids of the texts, each followed by ``end_id`` and by no other addition."""
@@ -71,13 +77,29 @@ class Encoder:
 
     def _encode_by_chunks(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         text_offsets, data = arrays.utf8_bytes(texts)
-        cuts = _chunk_offsets(text_offsets, data)
+        cuts = self._chunk_offsets(text_offsets, data)
         chunks = arrays.to_binaries(cuts, data).dictionary_encode()
         distinct = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False))
         byte_offsets, ids = arrays.utf8_bytes(distinct.take(chunks.indices))
         offsets = byte_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         return offsets, ids.view(ID_TYPE)
 
+    def _chunk_offsets(self, text_offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Cut between texts, and where ASCII neighbours prove that the tokenizer cuts as well.
+
+        That is before a blank that touches a visible character, between a line feed and a visible
+        character, and between a letter and punctuation.
+        """
+        starts = np.zeros(len(data) + 1, bool)
+        starts[text_offsets] = True
+        at = np.flatnonzero(_byte_table(_BLANKS + _STOPS).take(data[1:-1])) + 1
+        before, here = data[at - 1], data[at]
+        leads = self._is_visible[data[at + 1]] & ~starts[at + 1]
+        touches, ends_word = leads | self._is_visible[before], _byte_table(ascii_letters)[before]
+        starts[at[np.where(_byte_table(_BLANKS)[here], touches, ends_word)]] = True
+        starts[at[leads & (here == ord("\n"))] + 1] = True
+        return np.flatnonzero(starts)
+
     def _ids_of(self, chunks: np.ndarray) -> pa.BinaryArray:
         """The packed ids of distinct chunks, from memory where possible."""
         packed = np.fromiter(map(self._memory.get, chunks), object, len(chunks))
@@ -105,14 +127,8 @@ def _all_ids(encodings: Iterable[Encoding]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
 
 
-def _chunk_offsets(text_offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space that touches a visible ASCII character."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[text_offsets] = True
-    visible = (data > ord(" ")) & (data <= ord("~"))
-    touches = visible[:-2] | (visible[2:] & ~starts[2:-1])
-    starts[1:-2] |= (data[1:-1] == ord(" ")) & touches
-    return np.flatnonzero(starts)
+def _byte_table(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), [ord(character) for character in characters])
 
 
 def _splits_before_words(definition: dict) -> bool:
@@ -128,7 +144,7 @@ def _splits_before_words(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
         and not any(
-            " " in token["content"] or any(map(token.get, reaches_out))
+            set(_BLANKS + _STOPS) & set(token["content"]) or any(map(token.get, reaches_out))
             for token in definition["added_tokens"]
         )
     )
