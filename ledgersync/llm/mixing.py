@@ -16,8 +16,8 @@ from ledgersync.llm.text import or_empty
 from ledgersync.storage.frames import small_frame
 from ledgersync.storage.scratch import materialize
 
-# Copies are spelled out this many at a time, so that no count makes a huge array.
-_COPIES_AT_ONCE = 4096
+# A source that is repeated more often than this has too few tasks of its own to make its copies.
+_SPREAD_ABOVE_RATE = 16
 
 
 def repetition_rates(
@@ -36,13 +36,14 @@ def repetition_rates(
     plus 1 for its end; a source of size 0 has rate 0.
     """
     if epochs < 0 or temperature <= 0 or min((weights or {}).values(), default=0) < 0:
-        raise ValueError("weights and epochs must not be negative, and temperature must be positive")
+        raise ValueError("weights and epochs must not be negative, nor temperature 0 or less")
     size = F.octet_length(or_empty()) + 1 if size is None else size
     sizes = docs.groupBy("source").agg(F.sum(size).alias("size"))
     if weights is None:
         weighed = sizes.withColumn("weight", F.pow("size", 1 / temperature))
     else:
-        named = small_frame(docs.sparkSession, weights.items(), {"name": "string", "weight": "double"})
+        schema = {"name": "string", "weight": "double"}
+        named = small_frame(docs.sparkSession, weights.items(), schema)
         weighed = sizes.join(named, F.col("source").eqNullSafe(F.col("name")), "left")
     usable = F.when(F.col("size") > 0, F.zeroifnull("weight")).otherwise(0.0)
     weighed = materialize(weighed.select("source", "size", usable.alias("weight")), "sources")
@@ -62,22 +63,32 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     drawn = wrap(docs, draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
     same_source = F.col("own_source").eqNullSafe(F.col("source"))
     below = F.size(F.filter("cumulative", lambda chance: chance <= _uniform(F.col("draw"))))
-    firsts = F.sequence(F.lit(0), "last", F.lit(_COPIES_AT_ONCE))
-    numbers = F.sequence("first", F.least("last", F.col("first") + (_COPIES_AT_ONCE - 1)))
-    copies = (
-        drawn.join(_poisson_tables(rates), same_source)
-        .withColumn("last", F.col("fewest") + below - 1)
-        .withColumn("first", F.explode(F.when(F.col("last") >= 0, firsts)))
-        .withColumn("copy", F.explode(numbers))
-        .withColumn("shuffle_key", F.xxhash64("draw", "copy"))
-    )
+    counted = drawn.join(_poisson_tables(rates), same_source)
+    counted = counted.withColumn("last", F.col("fewest") + below - 1)
+    counted = counted.withColumn("first", F.lit(0).cast("bigint"))
+    partitions, is_heavy = shuffle_partitions(docs), F.col("rate") > _SPREAD_ABOVE_RATE
+    if not rates.where(is_heavy).isEmpty():
+        spread = _in_batches(counted.where(is_heavy)).repartition(partitions, "draw", "first")
+        counted = counted.where(~is_heavy).unionByName(spread)
+    copies = counted.withColumn("copy", _each_from_first_to_last(F.lit(1)))
+    copies = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy"))
     # The keys are uniform, so even ranges are known without the sampling pass of a sort.
-    partitions = shuffle_partitions(docs)
     key_range = (_uniform(F.col("shuffle_key")) * partitions).cast("int")
     shuffled = copies.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
     return unwrap(shuffled, ["copy", "shuffle_key"])
 
 
+def _in_batches(counted: DataFrame) -> DataFrame:
+    """Split the n copies of each row into about sqrt(n) ranges, which can go to different tasks."""
+    size = F.ceil(F.sqrt(F.col("last") + 1))
+    batches = counted.withColumn("first", _each_from_first_to_last(size))
+    return batches.withColumn("last", F.least("last", F.col("first") + size - 1))
+
+
+def _each_from_first_to_last(step: Column) -> Column:
+    return F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", step)))
+
+
 def _uniform(hashed: Column) -> Column:
     """A signed 64-bit hash as a number from 0 to just under 1, in the same order."""
     return F.shiftright(hashed, 16) / 2.0**48 + 0.5
@@ -100,7 +111,7 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
         .withColumn("count", F.explode(F.sequence(fewest, F.ceil(rate + reach))))
         .withColumn("odds", F.exp(F.sum(step).over(so_far)))
         .withColumn("chance", F.sum("odds").over(so_far) / F.sum("odds").over(source))
-        .groupBy("source", "fewest")
+        .groupBy("source", "rate", "fewest")
         .agg(F.sort_array(F.collect_list("chance")).alias("cumulative"))
     )
     return materialize(tables, "poisson")
