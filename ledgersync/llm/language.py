@@ -68,7 +68,7 @@ def fit_languages(
     share of their language. The field is fitted on a sample of at most ``max_runs`` short runs of
     words, from about ``documents_per_language`` documents of each language. Runs from different
     documents are spliced into code-switched chains, so no labels per word are needed. The sample
-    is chosen by hashes of the texts, so it is the same on every run.
+    is chosen by hashes of the texts, so it is the same on every run, and holds no run twice.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", task_text())
     runs = _sample_runs(labelled, documents_per_language, max_runs)
@@ -109,7 +109,7 @@ def _sample_runs(labelled: DataFrame, documents_per_language: int, max_runs: int
         return F.transform(starts, lambda at: F.array_join(F.slice(words, at, run_words), " "))
 
     runs = text.bind(text.words(), lambda words: text.bind(width, partial(cut, words)))
-    runs = chosen.select("lang", F.explode(runs).alias("text"))
+    runs = chosen.select("lang", F.explode(runs).alias("text")).distinct()
     return runs.orderBy(draw, "lang").limit(max_runs).toArrow()
 
 
