@@ -3,14 +3,14 @@
 ::
 
     path/tokens/part-*.orc    doc_id, part, offset, n_tokens, ids
-    path/parts/part-*.orc     per file: first and last doc_id, documents, tokens, start
+    path/parts/part-*.orc     per file: its name, first and last doc_id, tokens and start
 
 ORC stores the integers run-length encoded and bit-packed, in stripes that are read in parallel.
 Files, stripes and row groups record their range of ``doc_id``, and each row group has a Bloom
 filter on it, so a filter on ids reads only the row groups that hold them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ from ledgersync.llm.tokenizer import encoder_for, share_tokenizer
 from ledgersync.operators.running import accumulate, running_sum, sorted_evenly
 
 _TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
-_PARTS = "part int, first_id bigint, last_id bigint, documents bigint, tokens bigint, start bigint"
+_PARTS = "part int, file string, first_id bigint, last_id bigint, tokens bigint, start bigint"
 
 
 class TokenStore:
@@ -67,19 +67,28 @@ class TokenStore:
 
     def read(self) -> DataFrame:
         """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``."""
-        rows = self._stored().join(self.parts().select("part", "start"), "part")
+        return self._placed(self._stored([self._tokens]))
+
+    def read_between(self, first_id: int, last_id: int) -> DataFrame:
+        """`read` a range of ids, both ends included, opening only the files that reach into it."""
+        overlaps = (F.col("first_id") <= last_id) & (F.col("last_id") >= first_id)
+        files = [f"{self._tokens}/{part.file}" for part in self.parts().where(overlaps).collect()]
+        return self._placed(self._stored(files).where(F.col("doc_id").between(first_id, last_id)))
+
+    def _stored(self, paths: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(_TOKENS).orc(paths)
+
+    def _placed(self, stored: DataFrame) -> DataFrame:
+        rows = stored.join(self.parts().select("part", "start"), "part")
         start = F.col("start") + F.col("offset")
         return rows.select("doc_id", start.alias("start"), "n_tokens", "ids")
 
-    def _stored(self) -> DataFrame:
-        return self._spark.read.schema(_TOKENS).orc(self._tokens)
-
     def _write_parts(self) -> None:
         """Sum up the written files, which reads none of their ids."""
-        parts = self._stored().groupBy("part").agg(
+        stored = self._stored([self._tokens])
+        parts = stored.groupBy("part", F.col("_metadata.file_name").alias("file")).agg(
             F.min("doc_id").alias("first_id"),
             F.max("doc_id").alias("last_id"),
-            F.count("*").alias("documents"),
             F.sum("n_tokens").alias("tokens"),
         )
         parts = accumulate(parts, [], ["part"], end=running_sum("tokens"))

@@ -11,7 +11,7 @@ def small_folder(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
-    """Odd texts twice, a line in several spellings, near copies and a long text, on far-flung ids."""
+    """Odd texts twice, a line in many spellings, near copies and a long text, on far-flung ids."""
     line, text = prose(1, 12), prose(2, 120)
     spellings = [line, line.upper(), f" \t{line}\r", f"{line}\n{line}", f" {line}", line]
     texts = [*ODD_TEXTS, *ODD_TEXTS, line, prose(3, 3000), text, text.upper(), f"{text} more"]

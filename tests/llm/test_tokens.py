@@ -78,6 +78,10 @@ def test_the_store_gives_every_row_back_in_one_gapless_order(spark, root, many_p
     assert len(files) > 2
     stored = [ids for file in files for ids in orc.read_table(file)["ids"].to_pylist()]
     assert stored == [ids for *_, ids in expected]
+    fives = TokenStore(spark, root).read_between(5, 5)
+    assert sorted(map(tuple, fives.collect())) == [row for row in expected if row[0] == 5]
+    assert sum("/tokens/" in file for file in fives.inputFiles()) <= 2
+    assert TokenStore(spark, root).read_between(900, 999).isEmpty()
     with pytest.raises(Exception, match="already exists"):
         TokenStore(spark, root).write(frame(spark, ODD_ROWS), end_id=0)
 
