@@ -64,6 +64,11 @@ class Syncmers:
         return F.filter(positions(F.size(inner) - last), is_closed)
 
 
+def add_fingerprints(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
+    """Add each row's ``fingerprint``. Equal texts get equal ones, and no row is shuffled."""
+    return docs.withColumn("fingerprint", syncmers.fingerprint())
+
+
 def spelled(fingerprint: ColumnOrName) -> Column:
     """A fingerprint as text: its hashes in hexadecimal, separated by spaces."""
     return F.array_join(F.transform(fingerprint, lambda anchor: F.hex(anchor)), " ")

@@ -150,7 +150,8 @@ class LineIndex:
         full = filters.where(F.col("slots").isNull())
         if not full.isEmpty():
             counts = self._sharded(self.tables.read(COUNTS, self.tables.folders(COUNTS) + written))
-            members = _latest(counts.join(full, "shard", "semi")).where(self._is_repeated("holders"))
+            members = _latest(counts.join(full, "shard", "semi"))
+            members = members.where(self._is_repeated("holders"))
             updated = self._write_filters(members, filters.dropna())
         self.tables.commit(
             [*add, *written, *updated], [*drop, *self.tables.folders(FILTERS)], self._settings

@@ -57,7 +57,8 @@ def pack(
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
     """Write the result of `pack` as a new Parquet table with one folder per ``length``."""
-    sequences.sortWithinPartitions("length", "sequence_id").write.partitionBy("length").parquet(path)
+    ordered = sequences.sortWithinPartitions("length", "sequence_id")
+    ordered.write.partitionBy("length").parquet(path)
 
 
 def decompose(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
