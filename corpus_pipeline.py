@@ -1,10 +1,14 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
+Run it as ``spark-submit corpus_pipeline.py FOLDER OUT``, or call `run`.
+
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last return the columns that they were given, whatever those are named. An empty table
 passes through every stage as an empty one, and no text is too long for any.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +16,10 @@ from ledgersync.llm.corpus import read_documents, read_trusted_ids, unwrap, wrap
 from ledgersync.llm.jaccard import JaccardJoin
 from ledgersync.llm.line_dedup import deduplicate_lines
 from ledgersync.llm.mixing import mix_sources, repetition_rates
-from ledgersync.llm.packing import pack
+from ledgersync.llm.packing import pack, write_buckets
 from ledgersync.llm.quality_rules import LikelihoodRatio, keep_good
 from ledgersync.llm.queries import describe_pieces
+from ledgersync.session import build_session
 from ledgersync.storage.scratch import materialize
 
 
@@ -73,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("folder", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the sequences, with a subfolder per length")
+    args = parser.parse_args()
+    write_buckets(run(build_session("corpus-pipeline"), args.folder), args.out)
+
+
+if __name__ == "__main__":
+    main()
