@@ -1,6 +1,6 @@
 """Facts rolled up by order, by day and by category."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import total
@@ -8,9 +8,8 @@ from ledgersync.functions.dates import month_number, month_start
 from ledgersync.plans.feeds import RETURNS, SALES
 
 ORDER = ["feed", "store_id", "txn_id"]
-_ROLLUP = ("month", "category_id", "sku")
-# The subtotals, by how many of those columns they group by.
-_LEVELS = ("total", "month", "category", "sku")
+# Ids travel in sets of neighbours, which have at most 2 ** _BLOCK_BITS members.
+_BLOCK_BITS = 12
 
 
 def order_totals(facts: DataFrame) -> DataFrame:
@@ -52,18 +51,24 @@ def order_totals(facts: DataFrame) -> DataFrame:
 def daily_net_sales(facts: DataFrame) -> DataFrame:
     """Each store's sales, returns and net amount per day, with the month's total so far.
 
-    Lines are summed per order before anything is counted. Only the orders, not their lines, are
-    then spread out for the two distinct counts.
+    Lines are reduced to sets of orders and of clients before they are shuffled. The sets of
+    different blocks of ids cannot overlap, so their sizes add up to the distinct counts.
     """
-    day, is_sale = ["store_id", "col_date"], SALES.owns_row()
-    sold = (F.when(is_sale, F.col(name)).alias(name) for name in ("txn_id", "client_id"))
-    orders = facts.groupBy(*day, "feed", *sold).agg(F.sum("amount_cents").alias("amount_cents"))
-    days = orders.groupBy(*day).agg(
-        total("amount_cents", is_sale).alias("sales_cents"),
-        total("amount_cents", RETURNS.owns_row()).alias("returns_cents"),
-        total("amount_cents").alias("net_cents"),
-        F.count_distinct("txn_id").alias("order_count"),
-        F.count_distinct("client_id").alias("client_count"),
+    day, is_sale, is_order = ["store_id", "col_date"], SALES.owns_row(), F.col("is_order")
+    roles = "stack(2, true, txn_id, amount_cents, false, client_id, 0L) AS (is_order, id, cents)"
+    blocks = (
+        facts.selectExpr(*day, "feed", roles)
+        .where(is_sale | is_order)
+        .withColumn("id", F.when(is_sale, F.col("id")))
+        .groupBy(*day, "feed", is_order, _block_of("id"))
+        .agg(F.sum("cents").alias("cents"), F.collect_set("id").alias("ids"))
+    )
+    days = blocks.groupBy(*day).agg(
+        total("cents", is_sale).alias("sales_cents"),
+        total("cents", RETURNS.owns_row()).alias("returns_cents"),
+        total("cents").alias("net_cents"),
+        total(F.size("ids"), is_order).alias("order_count"),
+        total(F.size("ids"), ~is_order).alias("client_count"),
     )
     month_so_far = Window.partitionBy("store_id", month_start("col_date")).orderBy("col_date")
     return days.withColumn("month_to_date_cents", F.sum("net_cents").over(month_so_far))
@@ -72,29 +77,30 @@ def daily_net_sales(facts: DataFrame) -> DataFrame:
 def category_rollup(facts: DataFrame) -> DataFrame:
     """Net figures by month, category and sku, with subtotals and the amount a year earlier.
 
-    A client's rows are summed per month and sku, which the calendar and the catalogue bound, and
-    the first of them in each subtotal is marked. Distinct clients are then sums of those marks, so
-    only the finished sku rows are rolled up.
+    Facts are first summed per sku and block of client ids, each with its set of clients. A block
+    is rolled up by itself, and the blocks' distinct counts then simply add up.
     """
+    keys = ["month", "category_id", "sku"]
+    levels = F.expr(
+        """stack(4,
+            'sku', month, category_id, sku,
+            'category', month, category_id, NULL,
+            'month', month, NULL, NULL,
+            'total', NULL, NULL, NULL
+        ) AS (level, month, category_id, sku)"""
+    )
     sums = [F.sum(name).alias(name) for name in ("qty_milli", "net_cents")]
-    in_order = Window.partitionBy("client_id").orderBy(*_ROLLUP)
-    keys = (F.struct("client_id", *_ROLLUP[:depth]) for depth in range(len(_LEVELS)))
-    is_first = (F.isnotnull("client_id") & ~F.lag(k).over(in_order).eqNullSafe(k) for k in keys)
-    marks = {f"{level}_clients": mark for level, mark in zip(_LEVELS, is_first)}
-    depth = len(_ROLLUP) - F.bit_count(F.grouping_id())
+    clients = F.size(F.array_distinct(F.flatten(F.collect_list("clients"))))
     groups = (
         facts.withColumns({"month": month_start("col_date"), "net_cents": F.col("amount_cents")})
-        .groupBy("client_id", *_ROLLUP)
-        .agg(*sums)
-        .withColumns(marks)
-        .groupBy(*_ROLLUP)
-        .agg(*sums, *(F.count_if(name).alias(name) for name in marks))
-        .rollup(*_ROLLUP)
-        .agg(
-            F.lit(list(_LEVELS))[depth].alias("level"),
-            *sums,
-            F.array(*map(F.sum, marks))[depth].alias("client_count"),
-        )
+        .groupBy(*keys, _block_of("client_id").alias("block"))
+        .agg(*sums, F.collect_set("client_id").alias("clients"))
+        .repartition("block")
+        .select("block", "qty_milli", "net_cents", "clients", levels)
+        .groupBy("block", "level", *keys)
+        .agg(*sums, clients.alias("client_count"))
+        .groupBy("level", *keys)
+        .agg(*sums, F.sum("client_count").alias("client_count"))
     )
     year_before = (
         Window.partitionBy("level", "category_id", "sku")
@@ -106,7 +112,7 @@ def category_rollup(facts: DataFrame) -> DataFrame:
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per feed, store and month: rows, quantity, amount and clients in two versions of the facts."""
+    """Per feed, store and month: rows, quantity, amount and clients in two versions of facts."""
     key = ["feed", "store_id", "month"]
     figures = {
         "rows": F.count("*"),
@@ -139,3 +145,7 @@ def audit_sample(facts: DataFrame, orders_per_stratum: int = 20, seed: int = 0)
     picks = orders.select(*stratum, pick_no.alias("pick_no"), "txn_id")
     sizes = orders.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     return picks.where(F.col("pick_no") <= orders_per_stratum).join(sizes, stratum)
+
+
+def _block_of(ids: str) -> Column:
+    return F.shiftright(ids, _BLOCK_BITS)
