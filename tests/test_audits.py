@@ -94,9 +94,10 @@ def test_cross_store_lines(audit):
 def test_repeated_keys(audit):
     resent = header(1, posted_at=datetime(2026, 4, 1))
     headers = [header(1), resent, resent, header(2), header(2, 5), header(3), header(None)]
-    tables = {"sale_header": headers, "category": [(5, "a"), (5, "A")], "sale_price": SHOP["sale_price"]}
+    tables = {"sale_header": headers, "sale_price": SHOP["sale_price"]}
+    tables |= {"category": [(5, "a"), (5, "A")], "return_invoice": [(1, None, 1, POSTED)]}
     assert_rows(
-        audit(queries.repeated_key_audit, **tables, return_invoice=[(1, None, 1, POSTED)]),
+        audit(queries.repeated_key_audit, **tables),
         ("sale_header", 7, 1, 3, 2, 1, 3),
         ("sale_price", 10, 0, 9, 1, 1, 2),
         ("return_invoice", 1, 1, 0, 0, 0, 0),
@@ -119,7 +120,10 @@ def test_reuse_counts_without_a_date_and_order_skips_undated_numbers(audit):
 
     issued = [(1, 10, 9), (1, 10, 9), (2, 11, 11), (3, 11, None), (4, 12, None), (5, 12, None)]
     issued += [(6, 13, 10), (7, 14, 10)]
-    headers = [header(t, n, date_key=20260105, time_s=hour and hour * 3600) for t, n, hour in issued]
+    headers = [
+        header(txn_id, number, date_key=20260105, time_s=hour and hour * 3600)
+        for txn_id, number, hour in issued
+    ]
     assert_rows(
         audit(queries.invoice_sequence_audit, sale_header=headers),
         (1, "1", 11, at(11), True, False, 10, at(9)),
@@ -136,7 +140,8 @@ def test_uninvoiced_returns(audit):
 
 
 def test_movement_reconcile(audit):
-    lines = [(9, 1, code, qty) for code, qty in zip("aabcc", (2, 3, 4, 6, -6))] + [(9, None, "a", 1)]
+    lines = [(9, 1, code, qty) for code, qty in zip("aabcc", (2, 3, 4, 6, -6))]
+    lines.append((9, None, "a", 1))
     movements = [moved(qty, product_code=code) for code, qty in zip("abbd", (5, 4, 4, 7))]
     assert_rows(
         audit(queries.movement_reconcile, sale_line=lines, movement=[*movements, moved(-5)]),
@@ -253,7 +258,8 @@ def test_client_contacts(audit):
 def test_return_origin(audit):
     headers = [header(txn, 5, "10", date_key=day) for txn, day in ((1, None), (3, 20260105))]
     headers += [header(2, 5, "10", date_key=20260105), header(4, 6, store_id=2)]
-    movements = [moved(-1, "5/101", date_key=20260204), moved(-2, "6/1"), moved(-3), moved(4, "5/10")]
+    movements = [moved(-1, "5/101", date_key=20260204), moved(-2, "6/1"), moved(-3)]
+    movements.append(moved(4, "5/10"))
     assert_rows(
         audit(queries.return_origin, sale_header=headers, movement=movements),
         (9, 1, "a", -1, "5/10", 3, 2, 20260105, 30),
@@ -283,7 +289,8 @@ def test_return_price_check(audit):
     def priced(qty_milli, day, time_s, price_cents):
         return moved(qty_milli, date_key=20260100 + day, time_s=time_s, price_cents=price_cents)
 
-    purchases = [priced(1, 2, 50, 70), priced(1, 3, 10, 90), priced(1, 3, 10, 80), priced(1, 3, 11, 5)]
+    purchases = [priced(1, 2, 50, 70), priced(1, 3, 10, 90), priced(1, 3, 10, 80)]
+    purchases.append(priced(1, 3, 11, 5))
     returns = [priced(-1, 3, 10, 100), priced(-1, 2, 49, 60), priced(-1, 0, 10, 60)]
     assert_rows(
         audit(queries.return_price_check, movement=purchases + returns),

@@ -90,7 +90,8 @@ def test_corrections_count_repeats_and_skip_what_looks_alike(spark, shop, source
     assert not Path(path).exists()
 
     rung_again = {"sale_line": SHOP["sale_line"] + SHOP["sale_line"][:1] * 2}
-    repair(sources_of(**blank | rung_again | {"movement": SHOP["movement"][1:]}), SHOP_SCOPE, ledger)
+    cancelled = {"movement": SHOP["movement"][1:]}
+    repair(sources_of(**blank | rung_again | cancelled), SHOP_SCOPE, ledger)
     expected = {("sales", "added", "500", 199.9): 2, ("returns", "withdrawn", "900", -404.8): 1}
     for _ in range(2):
         records = export_corrections(ledger, synced, synced + 2, path)

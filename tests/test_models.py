@@ -148,6 +148,34 @@ def test_recommendations_are_new_ordered_and_beat_the_best_sellers(spark, folder
         assert len(set(zip(found.client_id, found.sku)) & bought_later) > baseline_hits
 
 
+def test_among_thousands_of_clients_recommendations_lead_by_a_margin(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    connection = duckdb_over(folder)
+    connection.sql(statement("decoded_movements")).create_view("decoded")
+    connection.register("found", queries.product_recommendations(spark, folder).toArrow())
+    clients_known, hits, baseline_hits = connection.sql(
+        """WITH bought AS (
+               SELECT client_id, trim(product_code, ' ') AS sku, min(day) < '2026-04-01' AS known
+               FROM decoded WHERE qty_milli > 0 AND day IS NOT NULL GROUP BY 1, 2
+           ), known AS (
+               FROM bought WHERE known AND client_id IS NOT NULL AND sku IS NOT NULL
+           ), ranked AS (
+               SELECT sku, row_number() OVER (ORDER BY count(*) DESC, sku) AS place
+               FROM known GROUP BY sku
+           ), best_seller_hits AS (
+               SELECT b.client_id FROM bought b JOIN ranked r ON r.sku = b.sku
+               JOIN known k ON k.client_id = b.client_id JOIN ranked owned ON owned.sku = k.sku
+               WHERE NOT b.known GROUP BY b.client_id, r.place
+               HAVING r.place - count(*) FILTER (owned.place < r.place) <= 10
+           )
+           SELECT (SELECT count(DISTINCT client_id) FROM known),
+                  (SELECT count(*) FROM found JOIN bought USING (client_id, sku) WHERE NOT known),
+                  (SELECT count(*) FROM best_seller_hits)"""
+    ).fetchall()[0]
+    assert clients_known >= 5000
+    assert hits >= 1.2 * baseline_hits > 0
+
+
 def test_no_model_learns_from_the_days_that_it_predicts(spark, sample_folder):
     sources = from_parquet(spark, sample_folder)
     movements, headers = sources["movement"], sources["sale_header"]
