@@ -77,10 +77,10 @@ def spelled(fingerprint: ColumnOrName) -> Column:
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The Jaccard similarity of two fingerprints; 1 if both are empty."""
 
-    def share(common: Column) -> Column:
-        return F.coalesce(F.try_divide(common, F.size(one) + F.size(other) - common), F.lit(1.0))
+    def share(sizes: Column) -> Column:
+        return F.coalesce(F.try_divide(sizes[0], sizes[1] - sizes[0]), F.lit(1.0))
 
-    return bind(F.size(F.array_intersect(one, other)), share)
+    return bind(F.array(F.size(F.array_intersect(one, other)), F.size(one) + F.size(other)), share)
 
 
 def align(docs: DataFrame, pairs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
