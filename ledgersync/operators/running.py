@@ -15,8 +15,7 @@ from ledgersync.functions.columns import ColumnOrName
 from ledgersync.storage.frames import small_frame
 from ledgersync.storage.scratch import materialize, pin_partitions
 
-_MAX_LARGE_GROUPS = 10_000
-_COUNTERS_PER_GROUP = 20
+_PROBES_PER_TASK = 50
 
 
 class Running(NamedTuple):
@@ -69,14 +68,15 @@ def accumulate_groups(
 ) -> DataFrame:
     """`accumulate`, for a great many small groups and perhaps a few very large ones.
 
-    A sketch finds the groups that outweigh an average partition, so fewer than there are
-    partitions. Only those are sliced. All others take a plain window, which is one shuffle.
+    Only the groups that outweigh an average partition are sliced, and there are fewer of those than
+    partitions. All others take a plain window, which is one shuffle. Like the bounds of a sort, the
+    large groups are estimated from a few rows per partition; the result does not depend on that.
     """
     rows, group = materialize(rows, "groups"), F.xxhash64(*by)
-    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_LARGE_GROUPS)
-    heaviest = F.expr(f"approx_top_k(_group, {tasks}, {_COUNTERS_PER_GROUP * tasks})")
-    count, found = rows.select(group.alias("_group")).agg(F.count("*"), heaviest).first()
-    large = [hashed for hashed, size in found if size * tasks > count]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = rows.sample(min(1.0, _PROBES_PER_TASK * tasks / max(rows.count(), 1)), seed=0)
+    sizes = probes.groupBy(group).count().where(F.col("count") > _PROBES_PER_TASK)
+    large = [hashed for hashed, _ in sizes.collect()]
     so_far = _so_far(by, order, include_current=True)
     scanned = _scan(rows.where(~group.isin(large)), so_far, totals)
     if not large:
