@@ -68,18 +68,7 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> None:
         """Count the lines of these documents. Inserting a document again changes nothing."""
-        held = self._keyed_lines(docs.where(F.col("doc_id").isNotNull())).select("key", "doc_id")
-        known = having_match(self.tables.read(HOLDINGS), docs, ["doc_id"])
-        fresh = held.distinct().join(known, ["key", "doc_id"], "anti")
-        written = self.tables.write(HOLDINGS, fresh.withColumn("batch", self._next_batch()))
-        added = self.tables.read(HOLDINGS, written)
-        before = self.counts(added).toDF("key", "earlier", "earlier_keeper")
-        changes = _tally(added).join(before, "key", "left").fillna({"earlier": 0})
-        after = {
-            "holders": F.col("earlier") + F.col("holders"),
-            "keeper": F.greatest("keeper", "earlier_keeper"),
-        }
-        self._commit(changes.withColumns(after), written)
+        self._insert(self._keyed_lines(docs))
 
     def delete(self, docs: DataFrame) -> None:
         """Forget the documents with these ids, as if they had never been inserted.
@@ -112,7 +101,29 @@ class LineIndex:
         gives the text back. A text that loses nothing stays as it is, null included. One that
         loses every line becomes empty.
         """
-        lines = materialize(self._keyed_lines(docs), "lines")
+        return self._deduplicate(docs, self._keyed_lines(docs))
+
+    def ingest(self, docs: DataFrame) -> DataFrame:
+        """`insert` a batch and `deduplicate` it, going through its lines only once."""
+        lines = self._keyed_lines(docs)
+        self._insert(lines)
+        return self._deduplicate(docs, lines)
+
+    def _insert(self, lines: DataFrame) -> None:
+        held = lines.where(F.col("doc_id").isNotNull()).select("key", "doc_id")
+        known = having_match(self.tables.read(HOLDINGS), held, ["doc_id"])
+        fresh = held.distinct().join(known, ["key", "doc_id"], "anti")
+        written = self.tables.write(HOLDINGS, fresh.withColumn("batch", self._next_batch()))
+        added = self.tables.read(HOLDINGS, written)
+        before = self.counts(added).toDF("key", "earlier", "earlier_keeper")
+        changes = _tally(added).join(before, "key", "left").fillna({"earlier": 0})
+        after = {
+            "holders": F.col("earlier") + F.col("holders"),
+            "keeper": F.greatest("keeper", "earlier_keeper"),
+        }
+        self._commit(changes.withColumns(after), written)
+
+    def _deduplicate(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         repeated = self.counts(self._suspects(lines)).where(self._is_repeated("holders"))
         drops = (
             lookup(lines, repeated, ["key"], "inner")
@@ -128,7 +139,7 @@ class LineIndex:
         """The lines that are long enough; ``variant`` tells apart texts that share an id."""
         texts = docs.select("doc_id", F.xxhash64("text").alias("variant"), task_text())
         schema = "doc_id bigint, variant bigint, position int, key binary"
-        return map_blocks(texts, partial(_key_lines, self._min_chars), schema)
+        return materialize(map_blocks(texts, partial(_key_lines, self._min_chars), schema), "lines")
 
     def _suspects(self, lines: DataFrame) -> DataFrame:
         """The keys that the filters do not rule out. Each is asked once, however hot it is."""
@@ -177,11 +188,9 @@ class LineIndex:
 
 
 def deduplicate_lines(docs: DataFrame, **settings: int) -> DataFrame:
-    """`LineIndex.deduplicate` for a corpus on its own, with an index in scratch space."""
+    """`LineIndex.ingest` for a corpus on its own, with an index in scratch space."""
     spark = docs.sparkSession
-    index = LineIndex(spark, scratch_path(spark, "line-index"), **settings)
-    index.insert(docs)
-    return index.deduplicate(docs)
+    return LineIndex(spark, scratch_path(spark, "line-index"), **settings).ingest(docs)
 
 
 def restore_lines(deduplicated: DataFrame) -> DataFrame:
