@@ -4,8 +4,6 @@ The chains are laid out step by step, longest first. Each step of the recursion
 product over all chains that are still running, and nothing is padded.
 """
 
-from itertools import pairwise
-
 import numpy as np
 
 from ledgersync.llm import arrays
@@ -21,11 +19,7 @@ class Chains:
         self._slots = step_offsets[steps] + np.repeat(rank, lengths)
         self._codes = np.empty_like(codes)
         self._codes[self._slots] = codes
-        # For each step after the first: its slots, and those of the same chains one step earlier.
-        self._steps = [
-            (slice(start, end), slice(before, before + end - start))
-            for (before, _), (start, end) in pairwise(pairwise(step_offsets.tolist()))
-        ]
+        self._step_offsets = step_offsets.tolist()
         self.followers = np.flatnonzero(steps)
 
     def marginals(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -50,12 +44,18 @@ class Chains:
         add_up = np.ones((len(moves), 1))
         evidence = np.exp(scores - scores.max(axis=1, keepdims=True)).take(self._codes, axis=0)
         forward, backward = evidence.copy(), np.ones_like(evidence)
-        for now, before in self._steps:
+        steps = range(1, len(self._step_offsets) - 1)
+        for now, before in map(self._slots_of, steps):
             message = forward[before].dot(moves) * evidence[now]
             forward[now] = message / message.dot(add_up)
-        for now, before in reversed(self._steps):
+        for now, before in map(self._slots_of, reversed(steps)):
             message = (backward[now] * evidence[now]).dot(moves.T)
             backward[before] = message / message.dot(add_up)
         backward *= forward
         backward /= backward @ add_up
         return forward, backward
+
+    def _slots_of(self, step: int) -> tuple[slice, slice]:
+        """The slots of a step, and those of the same chains one step earlier."""
+        before, start, end = self._step_offsets[step - 1 : step + 2]
+        return slice(start, end), slice(before, before + end - start)
