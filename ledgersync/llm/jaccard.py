@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, and near-duplicate removal built on it.
 
 Equal sets are collapsed into one representative. The others meet on the signatures of
-`prefixes`, pass a size and position filter, and are verified on their tokens. There is no
+`prefixes`, pass size, position and bitmap filters, and are verified on their tokens. There is no
 sampling and no cap; the only approximation is that shingles are compared by 64-bit hashes.
 """
 
@@ -24,10 +24,11 @@ from ledgersync.session import session_settings
 from ledgersync.storage.frames import empty_frame
 from ledgersync.storage.scratch import materialize
 
-# Another round of pivots is tried while more comparisons than this are open per index entry,
-# and the last round left no more than this share of them.
+# New pivots are tried while more comparisons than this are open per index entry,
+# and the last ones left no more than this share of them.
 _OPEN_PER_ENTRY = 16
-_USEFUL_ROUND = 0.75
+_USEFUL_SHARE = 0.75
+_COMPARED = ("row", "root", "size", "max_partner", "unshared", "parities")
 
 
 class JaccardJoin:
@@ -71,7 +72,7 @@ class JaccardJoin:
         A group of n different near copies can have n * n links. `components` does without them.
         """
         entries = self._index.withColumn("root", F.col("row"))
-        links = self._verify(_candidates(entries, entries))
+        links = self._verify(_candidates(entries, entries, self._threshold))
         for end in ("left", "right"):
             links = links.join(self._ids(end, f"{end}_id"), end)
         return links.select("left_id", "right_id", "similarity")
@@ -106,12 +107,12 @@ class JaccardJoin:
             entries = _store(_contested(_follow(entries, "row", roots)), "entries")
             outsiders = entries.where("is_outside")
             before, (still_open,) = still_open, outsiders.agg(total("rivals")).first()
-            if still_open <= few or still_open > _USEFUL_ROUND * before:
+            if still_open <= few or still_open > _USEFUL_SHARE * before:
                 return self._merge(roots, outsiders, entries) if still_open else roots
             probes = _pivots(outsiders, F.xxhash64("row", F.lit(attempt)))
 
     def _merge(self, roots: DataFrame, probes: DataFrame, entries: DataFrame) -> DataFrame:
-        links = self._verify(_candidates(probes, entries)).select("left", "right")
+        links = self._verify(_candidates(probes, entries, self._threshold)).select("left", "right")
         return connected_components(_store(links, "links").union(roots))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
@@ -120,8 +121,7 @@ class JaccardJoin:
             pairs = pairs.join(sets, end)
         common = F.size(F.array_intersect("left_set", "right_set")).cast("bigint")
         both = F.col("left_size") + F.col("right_size")
-        numerator, denominator = self._threshold.as_integer_ratio()
-        similar = pairs.where(common * (numerator + denominator) >= both * numerator)
+        similar = pairs.where(_reaches(self._threshold, common, both))
         return similar.select("left", "right", (common / (both - common)).alias("similarity"))
 
     def _ids(self, row: str, doc_id: str) -> DataFrame:
@@ -147,7 +147,7 @@ def _follow(rows: DataFrame, start: str, links: DataFrame) -> DataFrame:
 
 def _pivots(entries: DataFrame, priority: Column) -> DataFrame:
     """For each signature, its entry of the highest priority."""
-    entry = F.struct(priority.alias("priority"), "row", "root", "size", "max_partner")
+    entry = F.struct(priority.alias("priority"), *_COMPARED)
     best = entries.groupBy("signature").agg(F.max(entry).alias("entry"))
     return best.select("signature", "entry.*")
 
@@ -158,7 +158,7 @@ def _contested(entries: DataFrame) -> DataFrame:
     Each tells whether it ``is_outside`` the component of its signature's most typical entry, and
     how many ``rivals`` have that signature.
     """
-    entries = entries.select("signature", "row", "root", "size", "max_partner", "typicality")
+    entries = entries.select("signature", "typicality", *_COMPARED)
     signatures = entries.groupBy("signature").agg(
         F.max(F.struct("typicality", "row", "root"))["root"].alias("main"),
         (F.min("root") < F.max("root")).alias("is_divided"),
@@ -172,16 +172,26 @@ def _contested(entries: DataFrame) -> DataFrame:
     return contested.select(*entries.columns, "rivals", is_outside)
 
 
-def _candidates(probes: DataFrame, entries: DataFrame) -> DataFrame:
+def _candidates(probes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of rows in different components that share a signature and could be similar."""
-    fields = ["row", "root", "size", "max_partner"]
-    probes = probes.select("signature", *(F.col(name).alias(f"probe_{name}") for name in fields))
+    probes = probes.select("signature", *(F.col(name).alias(f"probe_{name}") for name in _COMPARED))
     fits = _fit("size", "max_partner", "probe_size", "probe_max_partner")
+    words = range(prefixes.PARITY_WORDS)
+    flipped = sum(F.expr(f"bit_count(parities[{at}] ^ probe_parities[{at}])") for at in words)
+    both = F.col("size") + F.col("probe_size")
+    most_common = F.shiftright(both - flipped - F.col("unshared") - F.col("probe_unshared"), 1)
+    fits &= _reaches(threshold, most_common, both)
     met = lookup(entries, probes, ["signature"], "inner")
     met = met.where(fits & (F.col("root") != F.col("probe_root")))
     ends = F.least("row", "probe_row").alias("left"), F.greatest("row", "probe_row").alias("right")
     return met.select(*ends).distinct()
 
 
+def _reaches(threshold: Fraction, common: Column, both_sizes: Column) -> Column:
+    """Whether common / (both_sizes - common) is at least the threshold, in whole numbers."""
+    numerator, denominator = threshold.as_integer_ratio()
+    return common * (numerator + denominator) >= both_sizes * numerator
+
+
 def _fit(size: str, max_partner: str, other_size: str, other_max_partner: str) -> Column:
     return (F.col(size) <= F.col(other_max_partner)) & (F.col(other_size) <= F.col(max_partner))

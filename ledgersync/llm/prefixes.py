@@ -27,7 +27,12 @@ from ledgersync.llm.tasks import Columns
 
 # ``max_partner`` is the largest set that could be similar if this is the first shared signature.
 # ``typicality``, the mean rank of a set's tokens, is greatest in the middle of a group of copies.
-SCHEMA = "signature bigint, row bigint, size bigint, max_partner bigint, typicality float"
+# ``parities`` folds the shared tokens into bits; ``unshared`` counts the others.
+SCHEMA = (
+    "signature bigint, row bigint, size bigint, max_partner bigint, typicality float, "
+    "unshared bigint, parities array<bigint>"
+)
+PARITY_WORDS = 8
 _MAX_SIGNATURES_PER_TOKEN = 4
 
 
@@ -86,9 +91,22 @@ def _index_level(
         "size": sizes[owners],
         "max_partner": best_overlap[ends] * (numerator + denominator) // numerator - sizes[owners],
         "typicality": (arrays.list_sums(offsets, ranks) / sizes).astype(np.float32)[owners],
+        "unshared": (sizes - np.diff(offsets))[owners],
+        "parities": _parities(offsets, tokens).take(owners),
     }
 
 
+def _parities(offsets: np.ndarray, tokens: np.ndarray) -> pa.FixedSizeListArray:
+    """Each token flips one bit, so two sets differ in at least as many tokens as bits.
+
+    This is the bitmap filter of Sandes et al. (2020).
+    """
+    words = np.zeros((len(offsets) - 1, PARITY_WORDS), np.int64)
+    at = arrays.owners(offsets), (tokens >> 38) % PARITY_WORDS
+    np.bitwise_xor.at(words, at, 1 << (tokens >> 32) % 64)
+    return pa.FixedSizeListArray.from_arrays(words.ravel(), PARITY_WORDS)
+
+
 def _classify(
     tokens: np.ndarray, ranks: np.ndarray, least_overlap: int, class_bounds: Sequence[int]
 ) -> tuple[np.ndarray, np.ndarray]:
