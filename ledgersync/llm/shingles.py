@@ -26,8 +26,8 @@ _TOKENS_PER_BUCKET = 2_000_000
 # Tokens with so many holders would overfill their bucket. The hottest are listed and broadcast.
 _HOT_HOLDERS = 2048
 _MAX_HOT_TOKENS = 1 << 18
-# A block reports a token once for every so many of its documents that hold it.
-_HOLDERS_PER_REPORT = 4
+# A block reports the tokens that at least so many of its documents hold.
+_MIN_HOLDERS_REPORTED = 4
 # An odd multiplier that chains the words of a shingle.
 _CHAIN = 0x9E3779B97F4A7C15
 
@@ -60,7 +60,8 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
 
     Some rows also carry the ``reports`` of frequent tokens for their whole block.
     """
-    schema = "row bigint, doc_id bigint, size bigint, digest binary, reports array<bigint>"
+    reports = "reports array<struct<token: bigint, holders: bigint>>"
+    schema = f"row bigint, doc_id bigint, size bigint, digest binary, {reports}"
     return map_blocks(texts, partial(_describe, width), schema)
 
 
@@ -88,9 +89,9 @@ def shared_sets(
 def _hot_tokens(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The hottest tokens, sorted, and a lower bound on the holders of each."""
     hottest = (
-        described.select(F.explode("reports").alias("token"))
+        described.select(F.inline("reports"))
         .groupBy("token")
-        .agg((F.count("*") * _HOLDERS_PER_REPORT).alias("holders"))
+        .agg(F.sum("holders").alias("holders"))
         .where(F.col("holders") >= _HOT_HOLDERS)
         .orderBy(F.desc("holders"), "token")
         .limit(_MAX_HOT_TOKENS)
@@ -109,9 +110,9 @@ def _home(rows: Column | np.ndarray, buckets: int) -> Column | np.ndarray:
 def _describe(width: int, block: pa.RecordBatch) -> Columns:
     offsets, tokens = shingle_sets(block["text"], width)
     sets = (tokens[start:end] for start, end in pairwise(offsets.tolist()))
-    ordered = np.sort(tokens)
-    groups = ordered[len(ordered) % _HOLDERS_PER_REPORT :].reshape(-1, _HOLDERS_PER_REPORT)
-    reports = groups[groups[:, 0] == groups[:, -1], 0]
+    distinct, holders = np.unique(tokens, return_counts=True)
+    common = holders >= _MIN_HOLDERS_REPORTED
+    reports = pa.StructArray.from_arrays([distinct[common], holders[common]], ["token", "holders"])
     return {
         "row": block["row"],
         "doc_id": block["doc_id"],
