@@ -17,12 +17,10 @@ from ledgersync.functions.columns import total
 from ledgersync.llm import prefixes
 from ledgersync.llm.corpus import unwrap, with_row_keys
 from ledgersync.llm.shingles import describe_sets, shared_sets
-from ledgersync.llm.tasks import map_partitions, task_text
+from ledgersync.llm.tasks import map_partitions, store, task_text
 from ledgersync.operators.components import connected_components, link_by_shared_key
 from ledgersync.operators.lookup import lookup
-from ledgersync.session import session_settings
 from ledgersync.storage.frames import empty_frame
-from ledgersync.storage.scratch import materialize
 
 # New pivots are tried while more comparisons than this are open per index entry,
 # and the last ones left no more than this share of them.
@@ -53,14 +51,14 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._rows = with_row_keys(docs)
         texts = self._rows.select("row", F.col("own_doc_id").alias("doc_id"), task_text("own_text"))
-        described = _store(describe_sets(texts, width), "documents")
+        described = store(describe_sets(texts, width), "documents")
         self._documents = described.select("row", "doc_id", "size")
         filled = described.where(F.col("size") > 0)
-        self._copies = _store(link_by_shared_key(filled, "row", ["digest"]), "copies")
+        self._copies = store(link_by_shared_key(filled, "row", ["digest"]), "copies")
         distinct = filled.join(self._copies, F.col("row") == F.col("node"), "anti")
-        self._sets = _store(shared_sets(texts, described, distinct, width, self._threshold), "sets")
+        self._sets = store(shared_sets(texts, described, distinct, width, self._threshold), "sets")
         sign = partial(prefixes.signatures, self._threshold, sorted(class_bounds))
-        self._index = _store(map_partitions(self._sets, sign, prefixes.SCHEMA, "tokens"), "index")
+        self._index = store(map_partitions(self._sets, sign, prefixes.SCHEMA, "tokens"), "index")
 
     def members(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``class_id``, the least id with the same set."""
@@ -104,7 +102,7 @@ class JaccardJoin:
         few = _OPEN_PER_ENTRY * self._index.count()
         for attempt in count():
             roots = self._merge(roots, probes, entries)
-            entries = _store(_contested(_follow(entries, "row", roots)), "entries")
+            entries = store(_contested(_follow(entries, "row", roots)), "entries")
             outsiders = entries.where("is_outside")
             before, (still_open,) = still_open, outsiders.agg(total("rivals")).first()
             if still_open <= few or still_open > _USEFUL_SHARE * before:
@@ -113,7 +111,7 @@ class JaccardJoin:
 
     def _merge(self, roots: DataFrame, probes: DataFrame, entries: DataFrame) -> DataFrame:
         links = self._verify(_candidates(probes, entries, self._threshold)).select("left", "right")
-        return connected_components(_store(links, "links").union(roots))
+        return connected_components(store(links, "links").union(roots))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         for end in ("left", "right"):
@@ -132,13 +130,6 @@ class JaccardJoin:
         return named.select("doc_id", F.col("size").alias("n_shingles"), label)
 
 
-def _store(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize` the rows, and have Spark free the shuffles that led to them at once."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, cleanup):
-        return materialize(rows, label)
-
-
 def _follow(rows: DataFrame, start: str, links: DataFrame) -> DataFrame:
     """Set ``root`` to where ``links`` lead from the column ``start``, or to that if nowhere."""
     joined = rows.join(links.select("node", "root").toDF(start, "target"), start, "left")

@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from ledgersync.llm import arrays, text
 from ledgersync.llm.corpus import unwrap, wrap
 from ledgersync.llm.cuckoo import CuckooFilter, FilterFull
-from ledgersync.llm.tasks import Columns, map_blocks, map_cogroups, task_text
+from ledgersync.llm.tasks import Columns, map_blocks, map_cogroups, store, task_text
 from ledgersync.operators.lookup import having_match, lookup
 from ledgersync.storage.scratch import materialize, scratch_path
 from ledgersync.storage.tables import Table, TableSet
@@ -139,7 +139,7 @@ class LineIndex:
         """The lines that are long enough; ``variant`` tells apart texts that share an id."""
         texts = docs.select("doc_id", F.xxhash64("text").alias("variant"), task_text())
         schema = "doc_id bigint, variant bigint, position int, key binary"
-        return materialize(map_blocks(texts, partial(_key_lines, self._min_chars), schema), "lines")
+        return store(map_blocks(texts, partial(_key_lines, self._min_chars), schema), "lines")
 
     def _suspects(self, lines: DataFrame) -> DataFrame:
         """The keys that the filters do not rule out. Each is asked once, however hot it is."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.llm import arrays
-from ledgersync.llm.tasks import Columns, map_partitions, task_text
+from ledgersync.llm.tasks import Columns, map_partitions, store, task_text
 from ledgersync.llm.tokenizer import encoder_for, share_tokenizer
 from ledgersync.operators.running import accumulate, running_sum
 from ledgersync.storage.scratch import materialize
@@ -46,7 +46,7 @@ def pack(
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     texts = docs.select("doc_id", task_text())
     cut = partial(_cut_part, tokenizer, end_id, max_length)
-    pieces = materialize(map_partitions(texts, cut, _PIECES), "pieces")
+    pieces = store(map_partitions(texts, cut, _PIECES), "pieces")
     shares = pieces.groupBy("length", "part").count()
     shares = accumulate(shares, [], [F.desc("length"), "part"], end=running_sum("count"))
     firsts = shares.select("length", "part", (F.col("end") - F.col("count")).alias("first"))

@@ -22,7 +22,7 @@ from ledgersync.llm import arrays
 from ledgersync.llm.tasks import Columns, map_blocks, map_cogroups, map_groups, packets
 
 # Tokens are counted in buckets of about this many, each in the memory of one task.
-_TOKENS_PER_BUCKET = 2_000_000
+_TOKENS_PER_BUCKET = 1_200_000
 # Tokens with so many holders would overfill their bucket. The hottest are listed and broadcast.
 _HOT_HOLDERS = 2048
 _MAX_HOT_TOKENS = 1 << 18

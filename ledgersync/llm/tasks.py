@@ -22,14 +22,19 @@ from pyspark.sql.types import StructType
 from ledgersync.functions.columns import ColumnOrName
 from ledgersync.llm.arrays import run_offsets, to_lists
 from ledgersync.llm.text import or_empty
+from ledgersync.session import session_settings
 from ledgersync.storage.files import Folder
-from ledgersync.storage.scratch import scratch_path
+from ledgersync.storage.scratch import materialize, scratch_path
 
 Columns = Mapping[str, object]
 
 # Bytes of text, or of list elements, in a block. Working arrays take some tens of times as much.
 BLOCK_BYTES = 3 << 20
 _ROW_BYTES = 64
+_LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 5 // 2),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def task_text(text: ColumnOrName = "text") -> Column:
@@ -88,6 +93,15 @@ def map_cogroups(
     return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(run, struct)
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` the rows in small Arrow batches, and then free the shuffles that led to them.
+
+    Batches lie outside the JVM's heap, and by default hold ten thousand documents each.
+    """
+    with session_settings(rows.sparkSession, _LEAN_SETTINGS):
+        return materialize(rows, label)
+
+
 def packets(buckets: np.ndarray, **values: np.ndarray) -> Columns:
     """One row per ``bucket``, with its share of each array: far cheaper to shuffle than rows."""
     narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
@@ -125,5 +139,6 @@ def _blocks(batch: pa.RecordBatch, by: str) -> Iterator[pa.RecordBatch]:
     else:
         sizes = pc.binary_length(column).to_numpy()
     filled = np.cumsum(sizes + _ROW_BYTES, dtype=np.int64)
-    for start, end in pairwise(run_offsets(filled // BLOCK_BYTES)):
+    whole = filled.max(initial=0) + 1
+    for start, end in pairwise(run_offsets(filled * (whole // BLOCK_BYTES + 1) // whole)):
         yield batch.slice(start, end - start)
