@@ -26,6 +26,8 @@ from ledgersync.storage.frames import empty_frame
 # and the last ones left no more than this share of them.
 _OPEN_PER_ENTRY = 16
 _USEFUL_SHARE = 0.75
+# The last comparisons meet at most about this many entries of a signature in one place.
+_ENTRIES_PER_TILE = 2048
 _COMPARED = ("row", "root", "size", "max_partner", "unshared", "parities")
 
 
@@ -106,7 +108,7 @@ class JaccardJoin:
             outsiders = entries.where("is_outside")
             before, (still_open,) = still_open, outsiders.agg(total("rivals")).first()
             if still_open <= few or still_open > _USEFUL_SHARE * before:
-                return self._merge(roots, outsiders, entries) if still_open else roots
+                return self._merge(roots, *_in_tiles(outsiders, entries)) if still_open else roots
             probes = _pivots(outsiders, F.xxhash64("row", F.lit(attempt)))
 
     def _merge(self, roots: DataFrame, probes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -163,6 +165,18 @@ def _contested(entries: DataFrame) -> DataFrame:
     return contested.select(*entries.columns, "rivals", is_outside)
 
 
+def _in_tiles(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a crowded signature into several, with each entry in one and each probe in all.
+
+    Spark splits a hot join key by its bytes, which says nothing about its comparisons.
+    """
+    tiles = F.ceil(F.col("rivals") / _ENTRIES_PER_TILE)
+    probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    entries = entries.withColumn("tile", F.pmod(F.xxhash64("row"), tiles))
+    split = F.xxhash64("signature", "tile")
+    return probes.withColumn("signature", split), entries.withColumn("signature", split)
+
+
 def _candidates(probes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of rows in different components that share a signature and could be similar."""
     probes = probes.select("signature", *(F.col(name).alias(f"probe_{name}") for name in _COMPARED))

@@ -102,6 +102,7 @@ def test_combinations_keep_apart_sets_of_common_tokens_and_stay_linear():
 def test_links_members_and_components_equal_brute_force(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(shingles, "_HOT_HOLDERS", 8)
     monkeypatch.setattr(jaccard, "_OPEN_PER_ENTRY", 0)
+    monkeypatch.setattr(jaccard, "_ENTRIES_PER_TILE", 3)
     rows = list(zip(sorted(Random(1).sample(range(-(2**61), 2**61), 200)), families(7, 200)))
     join = JaccardJoin(frame(spark, rows).coalesce(2), 3, 0.8, class_bounds=(4, 10))
     sets = [shingle_set(text, 3) for _, text in rows]
@@ -115,6 +116,14 @@ def test_links_members_and_components_equal_brute_force(spark, many_partitions,
     assert bag(join.components()) == components(rows, 3, Fraction("0.8"))
 
 
+def test_what_no_pivot_links_is_found_by_the_last_comparison(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_pivots", lambda entries, priority: entries.limit(0))
+    monkeypatch.setattr(jaccard, "_ENTRIES_PER_TILE", 3)
+    rows = list(enumerate(families(3, 120)))
+    found = JaccardJoin(frame(spark, rows), 2, 0.8).components()
+    assert bag(found) == components(rows, 2, Fraction("0.8"))
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     verify, verified = JaccardJoin._verify, []
 
