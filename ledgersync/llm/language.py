@@ -19,7 +19,7 @@ from ledgersync.llm import arrays, text
 from ledgersync.llm.adam import minimise
 from ledgersync.llm.crf import Chains
 from ledgersync.llm.spelling import Spellings
-from ledgersync.llm.tasks import Columns, map_blocks, task_text
+from ledgersync.llm.tasks import BLOCK_BYTES, Columns, map_blocks, task_text
 from ledgersync.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -95,7 +95,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     spans = "array<struct<start: int, end: int, lang: string>>"
     schema = f"doc_id bigint, lang_pred string, score double, spans {spans}"
-    return map_blocks(docs.select("doc_id", task_text()), partial(_label_block, shared), schema)
+    # Every word takes memory for every language, so more languages get smaller blocks.
+    block_bytes = BLOCK_BYTES // (1 + len(model.languages) // 6)
+    texts = docs.select("doc_id", task_text())
+    return map_blocks(texts, partial(_label_block, shared), schema, block_bytes=block_bytes)
 
 
 def _sample_runs(labelled: DataFrame, documents_per_language: int, max_runs: int) -> pa.Table:

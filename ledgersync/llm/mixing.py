@@ -3,7 +3,8 @@
 A source's repetition rate is its target size over its present size. Each of its documents is
 repeated a Poisson number of times with that mean, found by inverting the distribution at a
 number that is hashed from the document. So the mixture meets the weights in expectation, needs no
-coordination between documents, and is the same on every run and under any partitioning.
+coordination between documents, and is the same on every run and under any partitioning. At a rate
+of r, a share of exp(-r) of the documents is not drawn at all; another seed draws others.
 """
 
 from collections.abc import Mapping

@@ -43,10 +43,14 @@ def task_text(text: ColumnOrName = "text") -> Column:
 
 
 def map_blocks(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    by: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to blocks of whole rows, cut by the size of the column ``by``."""
-    return map_partitions(rows, partial(map, function), schema, by)
+    return map_partitions(rows, partial(map, function), schema, by, block_bytes)
 
 
 def map_partitions(
@@ -54,12 +58,14 @@ def map_partitions(
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
     schema: str,
     by: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Like `map_blocks`, for a function that goes through all blocks of a partition in order."""
     struct, arrow_schema = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(block for batch in batches for block in _blocks(batch, by)):
+        blocks = (block for batch in batches for block in _blocks(batch, by, block_bytes))
+        for columns in function(blocks):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, struct)
@@ -132,7 +138,7 @@ def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     return struct, to_arrow_schema(struct)
 
 
-def _blocks(batch: pa.RecordBatch, by: str) -> Iterator[pa.RecordBatch]:
+def _blocks(batch: pa.RecordBatch, by: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
     column = batch[by]
     if pa.types.is_list(column.type):
         sizes = pc.list_value_length(column).to_numpy() * column.type.value_type.byte_width
@@ -140,5 +146,5 @@ def _blocks(batch: pa.RecordBatch, by: str) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(column).to_numpy()
     filled = np.cumsum(sizes + _ROW_BYTES, dtype=np.int64)
     whole = filled.max(initial=0) + 1
-    for start, end in pairwise(run_offsets(filled * (whole // BLOCK_BYTES + 1) // whole)):
+    for start, end in pairwise(run_offsets(filled * (whole // block_bytes + 1) // whole)):
         yield batch.slice(start, end - start)
