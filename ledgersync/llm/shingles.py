@@ -80,8 +80,10 @@ def shared_sets(
     packet = "bucket int, rows array<bigint>, tokens array<bigint>"
     dealt = map_blocks(texts.select("row", "text"), partial(_deal, width, buckets, hot), packet)
     ranks = "ranks array<tinyint>"
+    dealt = dealt.repartitionById(buckets, "bucket")
     shared = map_groups(dealt, ["bucket"], partial(_count, buckets, hot), f"{packet}, {ranks}")
     homes = wanted.select(_home(F.col("row"), buckets).cast("int").alias("bucket"), "row", "size")
+    shared, homes = (rows.repartitionById(buckets, "bucket") for rows in (shared, homes))
     schema = f"row bigint, size bigint, tokens array<bigint>, {ranks}"
     return map_cogroups(shared, homes, ["bucket"], partial(_assemble, threshold), schema)
 
