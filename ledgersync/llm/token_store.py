@@ -48,9 +48,9 @@ class TokenStore:
         A null or empty text is the end id alone. Null ids come first. Rows that share an id are
         all written, ordered by a hash of their text.
         """
-        ordered = sorted_evenly(docs.select("doc_id", task_text()), ["doc_id", F.xxhash64("text")])
+        ordered = sorted_evenly(docs.select("doc_id", "text"), ["doc_id", F.xxhash64("text")])
         encode = partial(_encode_part, share_tokenizer(self._spark, tokenizer_file), end_id)
-        tokens = map_partitions(ordered, encode, _TOKENS)
+        tokens = map_partitions(ordered.select("doc_id", task_text()), encode, _TOKENS)
         layout = {
             "orc.stripe.size": stripe_bytes,
             # Documents are long rows, so the writer has to look at its stripe's size often.

@@ -9,7 +9,7 @@ import json
 import os
 from collections.abc import Iterable
 from functools import lru_cache, partial
-from itertools import chain, islice
+from itertools import chain, groupby, islice
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
 
@@ -114,8 +114,8 @@ class Encoder:
         return pa.array(packed, pa.binary())
 
     def _encode_chunks(self, chunks: list[bytes]) -> np.ndarray:
-        texts = [chunk.decode() for chunk in chunks]
-        calls = (texts[at : at + _CHUNKS_PER_CALL] for at in range(0, len(texts), _CHUNKS_PER_CALL))
+        starts = range(0, len(chunks), _CHUNKS_PER_CALL)
+        calls = (_rejoined(chunks[at : at + _CHUNKS_PER_CALL]) for at in starts)
         ids = _all_ids(self._encode([call], is_pretokenized=True)[0] for call in calls)
         # A chunk's ids end where they have spelled as many bytes as the chunks up to it have.
         spelled = arrays.offsets_of(self._token_bytes[ids])
@@ -127,6 +127,18 @@ def _all_ids(encodings: Iterable[Encoding]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
 
 
+def _rejoined(chunks: list[bytes]) -> list[str]:
+    """Join runs of words with their space. The library cuts them apart again, but much faster."""
+    pieces = []
+    for is_word, run in groupby(map(bytes.decode, chunks), _is_spaced_word):
+        pieces += ["".join(run)] if is_word else run
+    return pieces
+
+
+def _is_spaced_word(chunk: str) -> bool:
+    return chunk[0] == " " and chunk[1:].isalnum()
+
+
 def _byte_table(characters: Iterable[str]) -> np.ndarray:
     return np.isin(np.arange(256), [ord(character) for character in characters])
 
