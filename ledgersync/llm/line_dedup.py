@@ -14,7 +14,6 @@ counts. The counts in turn say when a key enters or leaves a filter, and overrul
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgersync.llm.fingerprints import Syncmers, align, likeness, spelled

@@ -6,7 +6,6 @@ import pytest
 
 from ledgersync.llm.queries import document_shards
 from ledgersync.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
-from tests.compare import bag
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, frame, prose, read_texts
 
