@@ -12,7 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersync.llm.corpus import read_documents, read_trusted_ids, unwrap, wrap
+from ledgersync.llm.corpus import read_documents, read_trusted_ids, spread, unwrap, wrap
 from ledgersync.llm.jaccard import JaccardJoin
 from ledgersync.llm.line_dedup import deduplicate_lines
 from ledgersync.llm.mixing import mix_sources, repetition_rates
@@ -74,7 +74,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences. Each stage's result is written to shared storage and read again."""
-    docs = read_documents(spark, sf_dir)
+    docs = spread(read_documents(spark, sf_dir))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

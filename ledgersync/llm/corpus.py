@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import ColumnOrName, as_column
 from ledgersync.operators.running import numbered
+from ledgersync.storage.scratch import materialize
 
 _OWN = "own_"
 
@@ -24,6 +25,19 @@ def read_trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
     return read_labels(spark, folder).where(F.col("quality") == 1).select("doc_id")
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """The same rows, rewritten as one file per core if their scan would leave most cores idle.
+
+    Spark cannot split a row group, so a corpus that was exported as a single one would go through
+    one task in every pass. A table with enough files or row groups is returned as it is.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) >= cores:
+        return docs
+    busy = docs.select(F.spark_partition_id()).distinct().count()
+    return materialize(docs.repartition(cores), "documents") if 0 < 2 * busy < cores else docs
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether ``doc_id`` falls into one of several stable folds, for holding documents out."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

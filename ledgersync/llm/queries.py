@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersync.llm.arrays import list_offsets, list_values
-from ledgersync.llm.corpus import in_fold, read_documents, read_labels, read_trusted_ids
+from ledgersync.llm.corpus import in_fold, read_documents, read_labels, read_trusted_ids, spread
 from ledgersync.llm.jaccard import JaccardJoin
 from ledgersync.llm.language import fit_languages, identify_languages
 from ledgersync.llm.line_dedup import deduplicate_lines
@@ -38,7 +38,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth that is ``held_out``."""
-    docs, held_out = read_documents(spark, folder), in_fold(0, 5)
+    docs, held_out = spread(read_documents(spark, folder)), in_fold(0, 5)
     found = identify_languages(docs, fit_languages(docs.where(~held_out)))
     n_spans = F.size("spans").alias("n_spans")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
@@ -46,7 +46,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that a similarity of 0.85 on four-word shingles links."""
-    return JaccardJoin(read_documents(spark, folder), width=4, threshold=0.85).components()
+    return JaccardJoin(spread(read_documents(spark, folder)), width=4, threshold=0.85).components()
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and verdict, with the documents labelled good as the target."""
-    docs = read_documents(spark, folder).select("doc_id", "text")
+    docs = spread(read_documents(spark, folder).select("doc_id", "text"))
     judged = judge(docs, LikelihoodRatio.fit(docs, read_trusted_ids(spark, folder)))
     return judged.select(*judged.drop("text", "log_ratio").columns, "log_ratio")
 
@@ -69,7 +69,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     size, held_out = F.octet_length(or_empty()), in_fold(1, 3)
     metadata = {"size_class": F.floor(F.log2(size + 1)), "is_ascii": size == F.length(or_empty())}
-    docs = read_documents(spark, folder).withColumns(metadata)
+    docs = spread(read_documents(spark, folder)).withColumns(metadata)
     model = fit_quality(docs, read_labels(spark, folder).where(~held_out), [*metadata])
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scores = score_quality(docs, model)
@@ -97,7 +97,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences whose lengths are powers of two, up to 2048."""
-    return describe_pieces(pack(read_documents(spark, folder), end_id=1)).drop("ids")
+    return describe_pieces(pack(spread(read_documents(spark, folder)), end_id=1)).drop("ids")
 
 
 def describe_pieces(sequences: DataFrame) -> DataFrame:
