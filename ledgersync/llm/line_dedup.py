@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from ledgersync.functions.columns import total
 from ledgersync.llm import arrays, text
 from ledgersync.llm.corpus import unwrap, wrap
 from ledgersync.llm.cuckoo import CuckooFilter, FilterFull
@@ -37,6 +38,8 @@ FILTERS = Table("filters", {"shard": "int", "slots": "binary"})
 
 # How many keys one task tests against a filter at a time.
 _PROBES_PER_GROUP = 1_000_000
+# A filter lives in the memory of one task, so shards are added once they average more keys.
+_KEYS_PER_SHARD = 1_000_000
 
 
 class LineIndex:
@@ -47,6 +50,9 @@ class LineIndex:
     ``min_documents`` documents hold it, and the one with the largest id is its keeper.
 
     Rows that share an id are one holder. A row without an id holds and keeps nothing.
+
+    A new index starts with ``shards`` filters. When the repeated keys outgrow them, their number
+    is at least doubled and they are built anew from the counts, in the same commit.
     """
 
     def __init__(
@@ -60,10 +66,16 @@ class LineIndex:
         if min_documents < 1 or shards < 1:
             raise ValueError("min_documents and shards must be positive")
         self.tables = TableSet(spark, root)
-        self._min_chars, self._min_documents, self._shards = min_chars, min_documents, shards
+        self._min_chars, self._min_documents = min_chars, min_documents
         self._settings = {"min_chars": min_chars, "min_documents": min_documents, "shards": shards}
-        if self.tables.version and self.tables.notes != self._settings:
-            raise ValueError(f"this index was built with {self.tables.notes}")
+        saved = {name: self.tables.notes.get(name, value) for name, value in self._settings.items()}
+        if saved != self._settings:
+            raise ValueError(f"this index was built with {saved}")
+
+    @property
+    def shards(self) -> int:
+        """The number of filters that the index has grown to."""
+        return self.tables.notes.get("grown_shards", self._settings["shards"])
 
     def insert(self, docs: DataFrame) -> None:
         """Count the lines of these documents. Inserting a document again changes nothing."""
@@ -142,8 +154,8 @@ class LineIndex:
 
     def _suspects(self, lines: DataFrame) -> DataFrame:
         """The keys that the filters do not rule out. Each is asked once, however hot it is."""
-        lanes = 1 + lines.count() // (self._shards * _PROBES_PER_GROUP)
-        keys = self._sharded(lines.select("key").distinct())
+        lanes = 1 + lines.count() // (self.shards * _PROBES_PER_GROUP)
+        keys = _sharded(lines.select("key").distinct(), self.shards)
         keys = keys.withColumn("lane", F.pmod(F.hash("key"), F.lit(lanes)))
         every_lane = F.explode(text.positions(F.lit(lanes)))
         filters = self.tables.read(FILTERS).withColumn("lane", every_lane)
@@ -153,32 +165,40 @@ class LineIndex:
     def _commit(self, changes: DataFrame, add: Sequence[str], drop: Sequence[str] = ()) -> None:
         """Publish new counts and the filters that follow from them, along with the holdings."""
         written = self.tables.write(COUNTS, changes.withColumn("batch", self._next_batch()))
-        crosses = self._is_repeated("holders") != self._is_repeated("earlier")
-        crossing = self.tables.read(COUNTS, written).where(crosses)
-        updated = self._write_filters(crossing, self.tables.read(FILTERS))
+        counts = self.tables.read(COUNTS, self.tables.folders(COUNTS) + written)
+        enters = self._is_repeated("holders")
+        crossing = self.tables.read(COUNTS, written).where(enters != self._is_repeated("earlier"))
+        (gained,) = crossing.agg(total(F.when(enters, 1).otherwise(-1))).first()
+        repeated, shards = self.tables.notes.get("repeated_keys", 0) + gained, self.shards
+        if repeated > shards * _KEYS_PER_SHARD:
+            shards = 2 * repeated // _KEYS_PER_SHARD
+            no_filters = self.tables.read(FILTERS, [])
+            updated = self._write_filters(_latest(counts).where(enters), no_filters, shards)
+        else:
+            updated = self._update_filters(crossing, counts)
+        notes = {**self._settings, "grown_shards": shards, "repeated_keys": repeated}
+        replaced = [*drop, *self.tables.folders(FILTERS)]
+        self.tables.commit([*add, *written, *updated], replaced, notes)
+
+    def _update_filters(self, crossing: DataFrame, counts: DataFrame) -> list[str]:
+        """Insert and delete the keys in place. A filter that overflows is built anew, larger."""
+        updated = self._write_filters(crossing, self.tables.read(FILTERS), self.shards)
         filters = self.tables.read(FILTERS, updated)
         full = filters.where(F.col("slots").isNull())
-        if not full.isEmpty():
-            counts = self._sharded(self.tables.read(COUNTS, self.tables.folders(COUNTS) + written))
-            members = _latest(counts.join(full, "shard", "semi"))
-            members = members.where(self._is_repeated("holders"))
-            updated = self._write_filters(members, filters.dropna())
-        self.tables.commit(
-            [*add, *written, *updated], [*drop, *self.tables.folders(FILTERS)], self._settings
-        )
+        if full.isEmpty():
+            return updated
+        members = _latest(_sharded(counts, self.shards).join(full, "shard", "semi"))
+        members = members.where(self._is_repeated("holders"))
+        return self._write_filters(members, filters.dropna(), self.shards)
 
-    def _write_filters(self, keys: DataFrame, filters: DataFrame) -> list[str]:
+    def _write_filters(self, keys: DataFrame, filters: DataFrame, shards: int) -> list[str]:
         enters = self._is_repeated("holders").alias("enters")
-        changes = self._sharded(keys).select("shard", "hash", enters)
+        changes = _sharded(keys, shards).select("shard", "hash", enters)
         schema = "shard int, slots binary"
         return self.tables.write(
             FILTERS, map_cogroups(changes, filters, ["shard"], _update_filter, schema)
         )
 
-    def _sharded(self, keys: DataFrame) -> DataFrame:
-        shard = F.pmod(F.xxhash64("key"), F.lit(self._shards)).cast("int")
-        return keys.withColumns({"hash": F.xxhash64("key"), "shard": shard})
-
     def _is_repeated(self, holders: str) -> Column:
         return F.col(holders) >= self._min_documents
 
@@ -225,6 +245,11 @@ def _placed_line(position: Column, line: Column) -> Column:
     return F.struct(position.alias("position"), line.alias("line"))
 
 
+def _sharded(keys: DataFrame, shards: int) -> DataFrame:
+    shard = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+    return keys.withColumns({"hash": F.xxhash64("key"), "shard": shard})
+
+
 def _tally(holdings: DataFrame) -> DataFrame:
     totals = F.count("*").alias("holders"), F.max("doc_id").alias("keeper")
     return holdings.groupBy("key").agg(*totals)

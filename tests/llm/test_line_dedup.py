@@ -91,6 +91,22 @@ def test_insertions_and_deletions_equal_a_fresh_start(spark, root, monkeypatch):
         LineIndex(spark, root)
 
 
+def test_a_growing_index_adds_shards_and_can_still_forget(spark, root, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_KEYS_PER_SHARD", 4)
+    early, late = documents(range(12), 3), documents(range(12, 90), 60)
+    everything, index = frame(spark, early + late), LineIndex(spark, root, **SETTINGS)
+    index.insert(frame(spark, early))
+    assert index.shards == 2
+    assert bag(index.ingest(everything), *SHOWN) == brute_force(early + late)
+    holders = Counter(line for _, text in early + late for line in set(text.split("\n")))
+    repeated = sum(count >= 3 for count in holders.values())
+    reopened = LineIndex(spark, root, **SETTINGS)
+    assert reopened.shards >= reopened.tables.read(FILTERS).count() > repeated / 4 > 2
+    reopened.delete(frame(spark, late))
+    assert bag(reopened.deduplicate(everything), *SHOWN) == brute_force(early + late, early)
+    assert reopened.tables.notes["repeated_keys"] == 3
+
+
 def test_exact_counts_overrule_a_filter_that_lets_everything_through(spark, monkeypatch):
     monkeypatch.setattr(LineIndex, "_suspects", lambda self, lines: lines.select("key"))
     rows = documents(range(12), 20)
