@@ -19,10 +19,13 @@ from xxhash import xxh3_128_digest
 
 from ledgersync.functions.columns import total
 from ledgersync.llm import arrays
+from ledgersync.llm.corpus import shuffle_partitions
 from ledgersync.llm.tasks import Columns, map_blocks, map_cogroups, map_groups, packets
 
 # Tokens are counted in buckets of about this many, each in the memory of one task.
 _TOKENS_PER_BUCKET = 1_200_000
+# Beyond so many buckets, or the shuffle partitions if those are more, a task takes several in turn.
+_MAX_TASKS = 1 << 14
 # Tokens with so many holders would overfill their bucket. The hottest are listed and broadcast.
 _HOT_HOLDERS = 2048
 _MAX_HOT_TOKENS = 1 << 18
@@ -76,14 +79,15 @@ def shared_sets(
     context = texts.sparkSession.sparkContext
     (n_tokens,) = described.agg(total("size")).first()
     buckets = max(context.defaultParallelism, n_tokens // _TOKENS_PER_BUCKET)
+    tasks = min(buckets, max(_MAX_TASKS, shuffle_partitions(texts)))
     hot = context.broadcast(_hot_tokens(described))
     packet = "bucket int, rows array<bigint>, tokens array<bigint>"
     dealt = map_blocks(texts.select("row", "text"), partial(_deal, width, buckets, hot), packet)
     ranks = "ranks array<tinyint>"
-    dealt = dealt.repartitionById(buckets, "bucket")
+    dealt = dealt.repartitionById(tasks, "bucket")
     shared = map_groups(dealt, ["bucket"], partial(_count, buckets, hot), f"{packet}, {ranks}")
     homes = wanted.select(_home(F.col("row"), buckets).cast("int").alias("bucket"), "row", "size")
-    shared, homes = (rows.repartitionById(buckets, "bucket") for rows in (shared, homes))
+    shared, homes = (rows.repartitionById(tasks, "bucket") for rows in (shared, homes))
     schema = f"row bigint, size bigint, tokens array<bigint>, {ranks}"
     return map_cogroups(shared, homes, ["bucket"], partial(_assemble, threshold), schema)
 

@@ -99,6 +99,23 @@ def test_combinations_keep_apart_sets_of_common_tokens_and_stay_linear():
     assert meetings((2, 2)) * 20 < meetings(())
 
 
+def test_many_buckets_share_few_tasks_and_lose_no_token(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_TOKENS_PER_BUCKET", 20)
+    monkeypatch.setattr(shingles, "_MAX_TASKS", 11)
+    rows = list(enumerate(families(3, 80)))
+    texts = frame(spark, rows).selectExpr("doc_id AS row", "doc_id", "text")
+    described = shingles.describe_sets(texts, 3)
+    found = shingles.shared_sets(texts, described, described, 3, Fraction(1, 2))
+    sets = [shingle_set(text, 3) for _, text in rows]
+    holders = Counter(shingle for own in sets for shingle in own)
+    shared = [sum(holders[shingle] > 1 for shingle in own) for own in sets]
+    expected = {n: count for n, count in enumerate(shared) if 2 * count >= len(sets[n])}
+    placed = found.selectExpr("row", "size(tokens)", "spark_partition_id()").collect()
+    assert holders.total() > 20 * 50
+    assert {row: count for row, count, _ in placed} == expected
+    assert max(task for *_, task in placed) < 11
+
+
 def test_links_members_and_components_equal_brute_force(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(shingles, "_HOT_HOLDERS", 8)
     monkeypatch.setattr(jaccard, "_OPEN_PER_ENTRY", 0)
