@@ -57,14 +57,17 @@ class LikelihoodRatio:
         ids = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
         if trusted.count() <= _MAX_BROADCAST_IDS:
             ids = F.broadcast(ids)
-        counts = (
+        # Only the explode of a finished column is compiled together with the aggregation. Unless
+        # it is an outer one, Spark adds a filter that computes the column all over again.
+        tallies = (
             docs.select("doc_id", "text")
             .join(ids, "doc_id", "left")
-            .select("is_trusted", F.explode(ngram_buckets(or_empty(), buckets)).alias("bucket"))
+            .select("is_trusted", ngram_buckets(or_empty(), buckets).alias("buckets"))
+            .select("is_trusted", F.explode_outer("buckets").alias("bucket"))
             .groupBy("bucket")
             .agg(F.count("is_trusted").alias("target"), F.count("*").alias("raw"))
-            .collect()
         )
+        counts = [row for row in tallies.collect() if row.bucket is not None]
         scale = sum(row.target for row in counts) / max(1, sum(row.raw for row in counts))
         ratios = [0.0] * buckets
         for bucket, target, raw in counts:

@@ -49,8 +49,11 @@ def positions(count: Column) -> Column:
 
 
 def window_hash(hashes: Column, start: Column, width: int) -> Column:
-    """One hash for the ``width`` elements from the 0-based ``start`` on."""
-    return F.xxhash64(F.slice(hashes, start + 1, width))
+    """One hash for the ``width`` elements from the 0-based ``start`` on.
+
+    It equals the hash of that slice, without the cost of building an array at every position.
+    """
+    return F.xxhash64(hashes[start], *(hashes[start + step] for step in range(1, width)))
 
 
 def window_hashes(hashes: Column, width: int) -> Column:

@@ -42,7 +42,8 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark, monkeypatch,
     monkeypatch.setattr(quality_rules, "_MAX_BROADCAST_IDS", broadcast_limit)
     rows = [(n, prose(n, 30 + n) + " !!" * (n % 3)) for n in range(12)]
     docs = frame(spark, [*rows, rows[0], (None, "a b")])
-    ratio = LikelihoodRatio.fit(docs, docs.where("doc_id % 3 = 0"), buckets=64, smoothing=2)
+    corpus = docs.union(frame(spark, [(12, None), (13, ""), (15, " ")]))
+    ratio = LikelihoodRatio.fit(corpus, corpus.where("doc_id % 3 = 0"), buckets=64, smoothing=2)
     text = F.col("text")
     found = docs.select("doc_id", ngram_buckets(text, 64), ratio.score(text)).collect()
     raw = Counter(bucket for _, buckets, _ in found for bucket in buckets)
