@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import ColumnOrName, as_column
 from ledgersync.operators.running import numbered
-from ledgersync.storage.scratch import materialize
+from ledgersync.storage.scratch import scratch_path
 
 _OWN = "own_"
+_ROW_GROUP_BYTES = 1 << 19
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,16 +27,22 @@ def read_trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """The same rows, rewritten as one file per core if their scan would leave most cores idle.
+    """The same rows, rewritten in small row groups if their scan would leave most cores idle.
 
     Spark cannot split a row group, so a corpus that was exported as a single one would go through
-    one task in every pass. A table with enough files or row groups is returned as it is.
+    one task in every pass. Nothing is shuffled, so the rows of a file keep their order. A table
+    with enough files or row groups is returned as it is.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+    spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if 2 * len(docs.inputFiles()) >= cores:
         return docs
     busy = docs.select(F.spark_partition_id()).distinct().count()
-    return materialize(docs.repartition(cores), "documents") if 0 < 2 * busy < cores else docs
+    if not 0 < 2 * busy < cores:
+        return docs
+    path = scratch_path(spark, "documents")
+    docs.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return spark.read.schema(docs.schema).parquet(path)
 
 
 def in_fold(fold: int, folds: int) -> Column:

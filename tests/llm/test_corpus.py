@@ -1,3 +1,5 @@
+from random import Random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
@@ -5,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgersync.llm.corpus import read_documents, spread
 from ledgersync.session import session_settings
-from tests.compare import bag
 from tests.llm.corpora import ODD_TEXTS, prose, table, write_folder
 
 ROWS = [*enumerate(ODD_TEXTS), *[(None, "twin")] * 40, *((n, prose(n, 50)) for n in range(27))]
@@ -16,11 +17,18 @@ def eight_cores(monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
 
 
-def test_a_single_row_group_is_dealt_evenly_and_loses_no_row(spark, tmp_path):
-    docs = read_documents(spark, write_folder(tmp_path, ROWS, {}))
-    dealt = spread(docs)
-    assert bag(dealt, *docs.columns) == bag(docs, *docs.columns)
-    assert bag(dealt.groupBy(F.input_file_name()).count(), "count") == {(10,): 8}
+def rows_per_task(docs) -> list[int]:
+    return [count for _, count in docs.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_single_row_group_is_dealt_evenly_and_keeps_its_rows_in_order(spark, tmp_path):
+    rows = ROWS + [(n, Random(n).randbytes(1000).hex()) for n in range(100, 5100)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        docs = read_documents(spark, write_folder(tmp_path, rows, {}))
+        dealt = spread(docs)
+        assert dealt.collect() == docs.collect()
+        assert rows_per_task(docs) == [len(rows)]
+        assert max(rows_per_task(dealt)) < len(rows) / 6
 
 
 def test_a_file_that_spark_can_split_is_not_rewritten(spark, tmp_path):
