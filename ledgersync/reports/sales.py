@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from ledgersync.functions.columns import total
 from ledgersync.functions.dates import month_number, month_start
 from ledgersync.plans.feeds import RETURNS, SALES
+from ledgersync.storage.sizes import tasks_for
 
 ORDER = ["feed", "store_id", "txn_id"]
 # Ids travel in sets of neighbours, which have at most 2 ** _BLOCK_BITS members.
 _BLOCK_BITS = 12
+# Sorting and summing lines by order takes some tens of times the bytes of their files.
+_BYTES_PER_TASK = 8 << 20
+# The lines of one product, day and order are spread over up to so many tasks.
+_SLICES = 64
 
 
 def order_totals(facts: DataFrame) -> DataFrame:
@@ -17,12 +22,20 @@ def order_totals(facts: DataFrame) -> DataFrame:
 
     Lines are first summed per product and day, so that however long an order is, the catalogue
     and the calendar bound what one task sees of it. The rest shares a single shuffle.
+
+    Nearly every line is a group of its own, so a task's memory follows its number of lines. They
+    are therefore dealt out before anything is summed, to a number of tasks that grows with them.
     """
+    tasks = tasks_for(facts, _BYTES_PER_TASK)
+    item = [*ORDER, "sku", "category_id", "col_date", "slice"]
+    line_slice = F.pmod(F.xxhash64("client_id", "qty_milli", "amount_cents"), F.lit(_SLICES))
     sums = [F.sum(name).alias(name) for name in ("line_count", "qty_milli", "amount_cents")]
     items = (
-        facts.withColumn("line_count", F.lit(1))
-        .groupBy(*ORDER, "sku", "category_id", "col_date")
+        facts.withColumns({"line_count": F.lit(1), "slice": line_slice})
+        .repartition(tasks, *item)
+        .groupBy(*item)
         .agg(*sums, F.min("client_id").alias("client_id"))
+        .repartition(tasks, *ORDER)
     )
     by_category = Window.partitionBy(*ORDER).orderBy("category_id")
     whole_order = by_category.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,7 +9,7 @@ from ledgersync.models.demand import price_elasticity
 from ledgersync.plans.facts import FACT_SCHEMA
 from ledgersync.reports import clients, products, sales
 from ledgersync.storage.frames import small_frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, bag
 from tests.made_up import row
 
 LAST_YEAR, JANUARY, FEBRUARY = date(2025, 1, 1), date(2026, 1, 1), date(2026, 2, 1)
@@ -45,6 +45,32 @@ def test_order_totals(facts):
     )
 
 
+def test_more_orders_take_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales, "_BYTES_PER_TASK", 4096, raising=False)
+
+    def orders_in_fullest_task(orders: int) -> int:
+        path = str(tmp_path / f"{orders} orders, 100%")
+        spark.range(orders, numPartitions=1).selectExpr(
+            "'sales'", "1L", "id", "DATE '2026-01-05'", "7L", "'a'", "5L", "1L", "100L"
+        ).toDF(*FACT_SCHEMA).write.parquet(path)
+        totals = sales.order_totals(spark.read.parquet(path))
+        per_task = bag(totals.selectExpr("spark_partition_id()"))
+        assert per_task.total() == orders
+        return max(per_task.values())
+
+    few = 1000 * spark.sparkContext.defaultParallelism
+    assert orders_in_fullest_task(5 * few) < 1.5 * orders_in_fullest_task(few)
+
+
+def test_a_long_order_is_totalled_across_its_slices(spark):
+    lines = [("sales", 1, 1, "2026-01-05", 900 - n, "a", 5, 1, n) for n in range(200)]
+    lines.append(("sales", 1, 1, "2026-01-06", 2, "b", 6, 1, 19_899))
+    assert_rows(
+        sales.order_totals(small_frame(spark, lines, FACT_SCHEMA)),
+        ("sales", 1, 1, january(5), 701, 201, 2, 2, 201, 39_799, "a"),
+    )
+
+
 def test_daily_net_sales(facts):
     assert_rows(
         sales.daily_net_sales(facts),
