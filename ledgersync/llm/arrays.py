@@ -7,6 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+# The least numbers that take two bytes of seven bits, three, and so on.
+_WIDTH_BOUNDS = 1 << np.arange(7, 64, 7, dtype=np.uint64)
+
 
 class Words(NamedTuple):
     """The words of several texts, as ``codes`` into the ``vocabulary`` of distinct ones."""
@@ -104,3 +107,31 @@ def to_binaries(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     buffers = [None, bounds, pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def pack_steps(lists: pa.ListArray) -> pa.BinaryArray:
+    """Lists of 64-bit integers as the steps between neighbours, of which a small one takes a byte.
+
+    A step has its sign in the lowest bit. It is written seven bits at a time, lowest first, and
+    the eighth bit says that more follow.
+    """
+    offsets, values = list_offsets(lists), list_values(lists)
+    steps, firsts = np.diff(values, prepend=0), offsets[offsets < len(values)]
+    steps[firsts] = values[firsts]
+    codes = ((steps << 1) ^ (steps >> 63)).view(np.uint64)
+    widths = 1 + np.searchsorted(_WIDTH_BOUNDS, codes, side="right")
+    bounds = offsets_of(widths)
+    digits = (np.repeat(codes, widths) >> 7 * places(bounds).view(np.uint64)).astype(np.uint8)
+    digits |= 0x80
+    digits[bounds[1:] - 1] &= 0x7F
+    return to_binaries(bounds[offsets], digits)
+
+
+def unpack_steps(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The values of all lists that went into `pack_steps`."""
+    digits = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.uint8)
+    bounds = np.append(0, np.flatnonzero(digits < 0x80) + 1)
+    codes = list_sums(bounds, (digits & 0x7F) << 7 * places(bounds).view(np.uint64))
+    sums = offsets_of((codes >> 1).view(np.int64) ^ -(codes & 1).view(np.int64))
+    offsets = np.searchsorted(bounds, offsets_of(pc.binary_length(packed).to_numpy()))
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))

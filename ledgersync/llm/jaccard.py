@@ -58,7 +58,7 @@ class JaccardJoin:
         filled = described.where(F.col("size") > 0)
         self._copies = store(link_by_shared_key(filled, "row", ["digest"]), "copies")
         distinct = filled.join(self._copies, F.col("row") == F.col("node"), "anti")
-        self._sets = store(shared_sets(texts, described, distinct, width, self._threshold), "sets")
+        self._sets = shared_sets(texts, described, distinct, width, self._threshold)
         sign = partial(prefixes.signatures, self._threshold, sorted(class_bounds))
         self._index = store(map_partitions(self._sets, sign, prefixes.SCHEMA, "tokens"), "index")
 
@@ -99,7 +99,7 @@ class JaccardJoin:
         component provides the next pivots, and is at last compared with all of other components.
         """
         roots = empty_frame(self._index.sparkSession, {"node": "bigint", "root": "bigint"})
-        entries = self._index.withColumn("root", F.col("row"))
+        entries = self._index.withColumns({"root": F.col("row"), "is_outside": F.lit(False)})
         probes, still_open = _pivots(entries, F.col("typicality")), float("inf")
         few = _OPEN_PER_ENTRY * self._index.count()
         for attempt in count():
@@ -139,10 +139,11 @@ def _follow(rows: DataFrame, start: str, links: DataFrame) -> DataFrame:
 
 
 def _pivots(entries: DataFrame, priority: Column) -> DataFrame:
-    """For each signature, its entry of the highest priority."""
+    """For each signature, its entry of the highest priority, unless that has no other to meet."""
     entry = F.struct(priority.alias("priority"), *_COMPARED)
-    best = entries.groupBy("signature").agg(F.max(entry).alias("entry"))
-    return best.select("signature", "entry.*")
+    has_rival = ((F.count("*") > 1) | F.max("is_outside")).alias("has_rival")
+    best = entries.groupBy("signature").agg(F.max(entry).alias("entry"), has_rival)
+    return best.where("has_rival").select("signature", "entry.*")
 
 
 def _contested(entries: DataFrame) -> DataFrame:

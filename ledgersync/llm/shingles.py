@@ -6,7 +6,7 @@ too few to resemble anything, and take no further part.
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,12 +20,15 @@ from xxhash import xxh3_128_digest
 from ledgersync.functions.columns import total
 from ledgersync.llm import arrays
 from ledgersync.llm.corpus import shuffle_partitions
-from ledgersync.llm.tasks import Columns, map_blocks, map_cogroups, map_groups, packets
+from ledgersync.llm.tasks import Columns, map_blocks, map_cogroups, map_groups, packets, store
+from ledgersync.storage.scratch import workspace
 
 # Tokens are counted in buckets of about this many, each in the memory of one task.
 _TOKENS_PER_BUCKET = 1_200_000
 # Beyond so many buckets, or the shuffle partitions if those are more, a task takes several in turn.
 _MAX_TASKS = 1 << 14
+# All tokens together outweigh their texts, so the buckets are counted in up to so many passes.
+_MAX_PASSES = 3
 # Tokens with so many holders would overfill their bucket. The hottest are listed and broadcast.
 _HOT_HOLDERS = 2048
 _MAX_HOT_TOKENS = 1 << 18
@@ -75,21 +78,32 @@ def shared_sets(
 
     Each has its ``size``, its shared ``tokens`` from rarest to commonest, and their ``ranks``.
     Tokens travel in packets, first to the bucket that counts them and then back to their row's.
+    Each pass over the texts counts a share of the buckets and frees its shuffle before the next.
+    The result is stored, and nothing else is left on disk.
     """
     context = texts.sparkSession.sparkContext
     (n_tokens,) = described.agg(total("size")).first()
-    buckets = max(context.defaultParallelism, n_tokens // _TOKENS_PER_BUCKET)
+    cores = context.defaultParallelism
+    buckets = max(cores, n_tokens // _TOKENS_PER_BUCKET)
     tasks = min(buckets, max(_MAX_TASKS, shuffle_partitions(texts)))
     hot = context.broadcast(_hot_tokens(described))
-    packet = "bucket int, rows array<bigint>, tokens array<bigint>"
-    dealt = map_blocks(texts.select("row", "text"), partial(_deal, width, buckets, hot), packet)
-    ranks = "ranks array<tinyint>"
-    dealt = dealt.repartitionById(tasks, "bucket")
-    shared = map_groups(dealt, ["bucket"], partial(_count, buckets, hot), f"{packet}, {ranks}")
+    packet, ranks = "bucket int, rows binary, tokens array<bigint>", "ranks array<tinyint>"
+
+    def counted(share: range) -> DataFrame:
+        deal = partial(_deal, width, buckets, share, hot)
+        dealt = map_blocks(texts.select("row", "text"), deal, packet)
+        dealt = dealt.repartitionById(min(tasks, len(share)), "bucket")
+        return map_groups(dealt, ["bucket"], partial(_count, buckets, hot), f"{packet}, {ranks}")
+
+    passes = min(_MAX_PASSES, buckets // cores)
+    shares = (range(n * buckets // passes, (n + 1) * buckets // passes) for n in range(passes))
     homes = wanted.select(_home(F.col("row"), buckets).cast("int").alias("bucket"), "row", "size")
-    shared, homes = (rows.repartitionById(tasks, "bucket") for rows in (shared, homes))
     schema = f"row bigint, size bigint, tokens array<bigint>, {ranks}"
-    return map_cogroups(shared, homes, ["bucket"], partial(_assemble, threshold), schema)
+    with workspace(texts.sparkSession) as folder:
+        shared = reduce(DataFrame.union, (store(counted(s), "tokens", folder) for s in shares))
+        shared, homes = (rows.repartitionById(tasks, "bucket") for rows in (shared, homes))
+        sets = map_cogroups(shared, homes, ["bucket"], partial(_assemble, threshold), schema)
+        return store(sets, "sets")
 
 
 def _hot_tokens(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -128,19 +142,29 @@ def _describe(width: int, block: pa.RecordBatch) -> Columns:
     }
 
 
-def _deal(width: int, buckets: int, hot: Broadcast, block: pa.RecordBatch) -> Columns:
-    """Send each token to the bucket of its hash. Hot ones need no counting and follow their row."""
+def _packets(targets: np.ndarray, rows: np.ndarray, **values: np.ndarray) -> Columns:
+    """Rows travel as steps: the more buckets there are, the worse whole ones would compress."""
+    columns = packets(targets, rows=rows, **values)
+    return {**columns, "rows": arrays.pack_steps(columns["rows"])}
+
+
+def _deal(width: int, buckets: int, share: range, hot: Broadcast, block: pa.RecordBatch) -> Columns:
+    """Send each token to the bucket of its hash, if that is in this pass's ``share``.
+
+    Hot ones need no counting and follow their row.
+    """
     offsets, tokens = shingle_sets(block["text"], width)
     rows = np.repeat(block["row"].to_numpy(), np.diff(offsets))
     is_hot, _ = arrays.find(hot.value[0], tokens)
     targets = tokens % buckets
     targets[is_hot] = _home(rows[is_hot], buckets)
-    return packets(targets, rows=rows, tokens=tokens)
+    due = np.flatnonzero((targets >= share.start) & (targets < share.stop))
+    return _packets(targets[due], rows[due], tokens=tokens[due])
 
 
 def _count(buckets: int, hot: Broadcast, bucket: pa.Table) -> Columns:
     """Rank a bucket's tokens by their holders, and send the shared ones to their rows' buckets."""
-    tokens, rows = arrays.list_values(bucket["tokens"]), arrays.list_values(bucket["rows"])
+    tokens, rows = arrays.list_values(bucket["tokens"]), arrays.unpack_steps(bucket["rows"])
     order = np.argsort(tokens)
     offsets = arrays.run_offsets(tokens[order])
     hot_tokens, hot_holders = hot.value
@@ -150,13 +174,13 @@ def _count(buckets: int, hot: Broadcast, bucket: pa.Table) -> Columns:
     ranks = np.repeat(frequency_rank(holders), np.diff(offsets))
     shared, ranks = order[ranks > 0], ranks[ranks > 0]
     rows = rows[shared]
-    return packets(_home(rows, buckets), rows=rows, tokens=tokens[shared], ranks=ranks)
+    return _packets(_home(rows, buckets), rows, tokens=tokens[shared], ranks=ranks)
 
 
 def _assemble(threshold: Fraction, received: pa.Table, wanted: pa.Table) -> Columns:
     wanted = wanted.sort_by("row")
     rows, sizes = wanted["row"].to_numpy(), wanted["size"].to_numpy()
-    is_wanted, owners = arrays.find(rows, arrays.list_values(received["rows"]))
+    is_wanted, owners = arrays.find(rows, arrays.unpack_steps(received["rows"]))
     n_shared = np.bincount(owners, minlength=len(rows))
     may_link = n_shared * threshold.denominator >= sizes * threshold.numerator
     at, owners = np.flatnonzero(is_wanted)[may_link[owners]], owners[may_link[owners]]

@@ -1,13 +1,15 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgersync.llm import jaccard, prefixes, shingles
+from ledgersync.llm import arrays, jaccard, prefixes, shingles
 from ledgersync.llm.jaccard import JaccardJoin
 from tests.compare import bag
 from tests.llm import corpora
@@ -116,6 +118,52 @@ def test_many_buckets_share_few_tasks_and_lose_no_token(spark, monkeypatch):
     assert max(task for *_, task in placed) < 11
 
 
+def test_tokens_are_counted_in_passes_that_leave_only_the_sets_on_disk(spark, monkeypatch):
+    store, stored = shingles.store, []
+
+    def watching(rows, *place):
+        table = store(rows, *place)
+        files = [Path(urlparse(file).path) for file in table.inputFiles()]
+        assert files and all(file.exists() for file in files)
+        stored.append((bag(table.selectExpr("explode(tokens)")), files))
+        return table
+
+    monkeypatch.setattr(shingles, "store", watching)
+    monkeypatch.setattr(shingles, "_TOKENS_PER_BUCKET", 100)
+    rows = [(n, prose(n // 2, 102)) for n in range(4 * spark.sparkContext.defaultParallelism)]
+    texts = frame(spark, rows).selectExpr("doc_id AS row", "doc_id", "text")
+    described = shingles.describe_sets(texts, 3)
+    found = shingles.shared_sets(texts, described, described, 3, Fraction(1))
+    whole, passes = bag(found.selectExpr("explode(tokens)")), stored[:-1]
+    assert whole.total() == sum(len(shingle_set(text, 3)) for _, text in rows)
+    assert sum((tokens for tokens, _ in passes), Counter()) == whole
+    assert all(tokens.total() < 0.6 * whole.total() for tokens, _ in passes)
+    assert not any(file.exists() for _, files in passes for file in files)
+
+
+@pytest.mark.parametrize(
+    "lists", [[], [[]], [[5, 5, 69, 4], [], [-(2**63), 2**63 - 1, 0, -1], [2**62], []]]
+)
+def test_packed_rows_come_back_unchanged(lists):
+    packed = arrays.pack_steps(pa.array(lists, pa.list_(pa.int64())))
+    backwards = pa.chunked_array([[part] for part in packed.to_pylist()[::-1]], pa.binary())
+    assert arrays.unpack_steps(packed).tolist() == sum(lists, [])
+    assert arrays.unpack_steps(backwards).tolist() == sum(lists[::-1], [])
+
+
+def test_neighbouring_rows_take_a_byte_each():
+    packed = arrays.pack_steps(pa.array([[10**12 + 30 * n for n in range(1000)]]))
+    assert len(packed[0].as_py()) < 1010
+
+
+def test_a_signature_of_one_set_gets_no_pivot(spark):
+    rows = [(10, 1, False), (20, 2, False), (20, 3, False), (30, 4, True)]
+    entries = spark.createDataFrame(rows, "signature bigint, row bigint, is_outside boolean")
+    entries = entries.withColumns(dict.fromkeys(jaccard._COMPARED, entries["row"]))
+    pivots = jaccard._pivots(entries, entries["row"])
+    assert bag(pivots, "signature", "row") == {(20, 3): 1, (30, 4): 1}
+
+
 def test_links_members_and_components_equal_brute_force(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(shingles, "_HOT_HOLDERS", 8)
     monkeypatch.setattr(jaccard, "_OPEN_PER_ENTRY", 0)
